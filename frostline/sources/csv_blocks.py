@@ -1,0 +1,100 @@
+"""CSV texts of differing layouts, judged whole and read by column name.
+
+A *block* is a row that holds consecutive data lines of one text, with these columns:
+
+``state``
+    The verdict on the whole text: ``empty`` (no header), ``broken`` (an unclosed quote, or a line
+    wider than the header) or ``sound``.
+``header``
+    The text's column names.
+``lines``
+    The data lines; none unless the text is sound.
+``first_line_no``
+    The number of the first of them, counted from 1 over the text's data lines.
+
+A text that fits in a row is one block, so it is judged and decoded without a shuffle. Only very
+large files have several.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from frostline.functions import computed_once, csv_text, exprs
+
+BLOCK_COLUMNS = ("state", "header", "lines", "first_line_no")
+
+
+class CsvColumn(NamedTuple):
+    """Where a column is found, as header names in order of preference, and how it is typed."""
+
+    aliases: tuple[str, ...]
+    read: Callable[[str], str] = csv_text.as_text
+
+
+def parse_texts(texts: DataFrame, column: str = "csv_text") -> DataFrame:
+    """Add the block columns to rows that hold a whole CSV text in ``column``."""
+    state = f"""
+        CASE WHEN header IS NULL THEN 'empty'
+             WHEN size(header) = 0 OR {csv_text.is_broken(column, "header")} THEN 'broken'
+             ELSE 'sound' END"""
+    lines = "if(state = 'sound', slice(content, 2, size(content)), array())"
+    return (
+        texts.selectExpr("*", f"{csv_text.content_lines(column)} AS content")
+        .selectExpr("*", f"{csv_text.header_names('get(content, 0)')} AS header")
+        .selectExpr("*", f"{state} AS state")
+        .selectExpr(*texts.columns, computed_once("state", "header", f"{lines} AS lines", "1L AS first_line_no"))
+    )
+
+
+def raw_values(
+    blocks: DataFrame, keys: Sequence[str], columns: Mapping[str, CsvColumn], keep_empty: bool = False
+) -> DataFrame:
+    """Return one row per data line: ``keys``, ``line_no``, ``line`` and each of ``columns`` as unquoted text.
+
+    With ``keep_empty``, a block without lines gives one row of nulls, so that its text stays in sight.
+    """
+    indexes = {f"{name}_index": csv_text.column_index("header", column.aliases) for name, column in columns.items()}
+    located = blocks.selectExpr("*", *(f"{index} AS {name}" for name, index in indexes.items()))
+    values = [f"{csv_text.unquoted(f'get(fields, {name}_index)')} AS {name}" for name in columns]
+    return _split_lines(located, [*keys, *indexes], keep_empty).selectExpr(*keys, "line_no", "line", *values)
+
+
+def typed_values(
+    blocks: DataFrame, keys: Sequence[str], columns: Mapping[str, CsvColumn], keep_empty: bool = False
+) -> DataFrame:
+    """Like :func:`raw_values`, but typed. Missing, unreadable and absent values are null; the line stays."""
+    typed = [f"{column.read(name)} AS {name}" for name, column in columns.items()]
+    return raw_values(blocks, keys, columns, keep_empty).selectExpr(*keys, "line_no", computed_once(*typed))
+
+
+def missing_counts(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the missing values of each text per column of its own header, keeping counts above zero.
+
+    Returns ``keys``, ``column_name``, ``null_count`` and the text's ``record_count``.
+    """
+    cells = _split_lines(blocks, [*keys, "header"]).selectExpr("*", "posexplode(header) AS (position, name)")
+    missing = f"""
+        {csv_text.is_missing(csv_text.unquoted("get(fields, position)"))}
+        AND array_position(header, name) = position + 1"""
+    # The first cell of every line is kept too, which counts the lines in the same pass.
+    tallies = (
+        cells.selectExpr(*keys, "position", "name", f"{missing} AS missing")
+        .where("position = 0 OR missing")
+        .groupBy(*keys, "position", "name")
+        .agg(*exprs("count_if(missing) AS null_count", "count(*) AS cells"))
+    )
+    columns = "collect_list(if(null_count > 0, struct(name AS column_name, null_count), NULL))"
+    return (
+        tallies.groupBy(*keys)
+        .agg(*exprs(f"{columns} AS columns", "max(cells) AS record_count"))
+        .selectExpr(*keys, "inline(columns)", "record_count")
+    )
+
+
+def _split_lines(blocks: DataFrame, keys: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    return blocks.selectExpr(*keys, "first_line_no", f"{explode}(lines) AS (offset, line)").selectExpr(
+        *keys, "first_line_no + offset AS line_no", "line", f"{csv_text.raw_fields('line')} AS fields"
+    )

@@ -1,0 +1,51 @@
+"""The columns of extract files and payloads, and the readings in them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from frostline.functions import csv_text, exprs
+from frostline.schemas import MEASURES
+from frostline.sources.csv_blocks import CsvColumn, typed_values
+
+EXTRACT_PATTERN = "station_*.csv"
+
+# The headers under which stations deliver each column, in order of preference.
+READING_COLUMNS = {
+    "observed_at": CsvColumn(("Date/Time (LST)", "Date/Time"), csv_text.as_time),
+    "temperature_celsius": CsvColumn(("Temp (°C)", "Mean Temp (°C)"), csv_text.as_number),
+    "dew_point_celsius": CsvColumn(("Dew Point Temp (°C)",), csv_text.as_number),
+    "humidity_pct": CsvColumn(("Rel Hum (%)",), csv_text.as_number),
+    "wind_dir_10deg": CsvColumn(("Wind Dir (10s deg)",), csv_text.as_number),
+    "wind_kmh": CsvColumn(("Wind Spd (km/h)",), csv_text.as_number),
+    "visibility_km": CsvColumn(("Visibility (km)",), csv_text.as_number),
+    "pressure_kpa": CsvColumn(("Stn Press (kPa)",), csv_text.as_number),
+    "weather": CsvColumn(("Weather",)),
+}
+TIME = READING_COLUMNS["observed_at"]
+TEMPERATURE = READING_COLUMNS["temperature_celsius"]
+
+
+def decode_readings(
+    blocks: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES, keep_empty: bool = False
+) -> DataFrame:
+    """Return ``keys``, ``line_no``, ``observed_at`` and ``measures`` for every data line, by its own header."""
+    columns = {name: READING_COLUMNS[name] for name in ("observed_at", *measures)}
+    return typed_values(blocks, keys, columns, keep_empty)
+
+
+def standardize(frame: DataFrame) -> DataFrame:
+    """Rename and type the columns of a DataFrame that still has the stations' own headers.
+
+    Other columns ride along. Raises ``ValueError`` if there is no time or no temperature column.
+    """
+    frame = frame.toDF(*(name.strip() for name in frame.columns))
+    renames = {}
+    for name, column in READING_COLUMNS.items():
+        found = [alias for alias in column.aliases if alias in frame.columns]
+        if found:
+            renames[found[0]] = name
+        elif column in (TIME, TEMPERATURE):
+            raise ValueError(f"The readings have none of the columns {column.aliases}")
+    typed = [READING_COLUMNS[name].read(f"trim(string({name}))") for name in renames.values()]
+    return frame.withColumnsRenamed(renames).withColumns(dict(zip(renames.values(), exprs(*typed))))
