@@ -13,7 +13,7 @@ from frostline.functions import literal
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:[^,"\n]++|"[^"\n]*+")*+'
+_FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d(:\d\d)?)?\z"
 _NUMBER = r"\A[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+\z"
 
@@ -24,15 +24,17 @@ def content_lines(text: str) -> str:
     return rf"filter(split(replace({unmarked}, '\r\n', '\n'), '\n'), line -> trim(line) != '')"
 
 
-def is_broken(text: str, header: str) -> str:
-    """True if some line of ``text`` has an unclosed quote or more fields than ``header``."""
-    other_line = f"concat(r'(?md)^(?!{_FIELD}(?:,{_FIELD}){{0,', size({header}) - 1, r'}}+$)')"
-    return f"regexp_like({text}, {other_line})"
+def is_broken(lines: str, header: str) -> str:
+    """True if one of ``lines`` has an unclosed quote or more fields than ``header``."""
+    outside_quotes = """if(contains(line, '"'), regexp_replace(line, '"[^"]*+"', ''), line)"""
+    return f"""
+        exists(transform({lines}, line -> {outside_quotes}),
+               line -> contains(line, '"') OR substring_index(line, ',', size({header})) != line)"""
 
 
 def raw_fields(line: str) -> str:
     """Split a line at the commas outside quotes."""
-    quoted = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
+    quoted = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
     return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 

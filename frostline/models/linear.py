@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from frostline import storage
 from frostline.sources.tables import small_table
@@ -38,20 +36,21 @@ class LinearModel:
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit the SQL expression ``label`` in one pass. Without examples the model scores zero."""
-    return _fit(LinearRegression(solver="normal", regParam=1e-4), examples, features, label, neutral=(-1.0, 1.0))
+    return _fit(examples, features, label, "gaussian", neutral_labels=(-1.0, 1.0))
 
 
 def fit_log_odds(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit the log-odds of a boolean ``label``. Without examples the model scores zero, which is even odds."""
-    estimator = LogisticRegression(regParam=1e-3, tol=1e-4)
-    return _fit(estimator, examples, features, label, neutral=(0.0, 1.0))
+    return _fit(examples, features, label, "binomial", neutral_labels=(0.0, 1.0))
 
 
-def _fit(estimator, examples: DataFrame, features: Sequence[str], label: str, neutral: Sequence[float]) -> LinearModel:
+def _fit(
+    examples: DataFrame, features: Sequence[str], label: str, family: str, neutral_labels: Sequence[float]
+) -> LinearModel:
+    rows = examples.selectExpr(*(f"double({name}) AS {name}" for name in features), f"double({label}) AS label")
     # Two featureless examples that cancel out keep the fit defined on empty or one-sided data.
-    prior = [([0.0] * len(features), value) for value in neutral]
-    rows = examples.selectExpr(f"CAST(array({', '.join(features)}) AS array<double>) AS x", f"double({label}) AS label")
-    rows = rows.unionByName(small_table(examples.sparkSession, prior, "x array<double>, label double").coalesce(1))
-    fitted = estimator.fit(rows.select(array_to_vector(F.col("x")).alias("features"), "label"))
+    prior = small_table(rows.sparkSession, ([0.0] * len(features) + [y] for y in neutral_labels), rows.schema)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.union(prior))
+    fitted = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3).fit(vectors)
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, fitted.coefficients.toArray())}
     return LinearModel(round(fitted.intercept, _DECIMALS), weights)

@@ -52,7 +52,7 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
     The latest ``received_at`` wins, then the highest finite temperature. The other columns break
     the remaining ties, so the order of the rows never matters.
     """
-    key = ["station_id", "observed_at"]
+    key = ["observed_at", "station_id"]
     others = [name for name in readings.columns if name not in (*key, "received_at")]
     return (
         dated(readings)
@@ -84,7 +84,7 @@ def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS)
     histogram = materialize(
         dated(readings)
         .selectExpr("station_id", "observed_at", "received_at", f"{_VALUE} AS value")
-        .groupBy("station_id", "observed_at")
+        .groupBy("observed_at", "station_id")
         .agg(*exprs(f"{winner} AS kept", "count(value) AS raw_count", "sum(value) AS raw_sum"))
         .groupBy(*exprs("station_id", *MONTH_OF_READING, f"if({numbers.is_plausible('kept')}, kept, NULL) AS value"))
         .agg(*exprs("count(*) AS weight", "sum(raw_count) AS raw_count", "sum(raw_sum) AS raw_sum")),

@@ -16,7 +16,7 @@ def copied_months(readings: DataFrame, min_pairs: int = 20) -> DataFrame:
 
     No two months are ever compared; equal ones meet under equal fingerprints. The least and the
     greatest hash of a month ignore repeats and need no shuffle of readings, and they rule out
-    nearly every month. Only the rest are deduplicated and digested with SHA-256.
+    nearly every month. Only the rest are deduplicated and get a fingerprint of their size and 256 bits.
     """
     # Adding zero makes -0.0 and 0.0 the same bytes.
     pairs = usable(readings).selectExpr(
@@ -26,11 +26,10 @@ def copied_months(readings: DataFrame, min_pairs: int = 20) -> DataFrame:
         *exprs("min(xxhash64(observed_at, value)) AS low", "max(xxhash64(observed_at, value)) AS high")
     )
     suspects = storage.materialize(_shared(sketches, ["low", "high"]).select(*_MONTH), "suspect-months")
-    words = {f"word_{i}": f"bit_xor(bigint(conv(substring(digest, {15 * i + 1}, 15), 16, 10)))" for i in range(4)}
+    words = {f"word_{i}": f"bit_xor(xxhash64({i}, observed_at, value))" for i in range(4)}
     fingerprints = (
         lookup(pairs, suspects, _MONTH, "left_semi")
         .distinct()
-        .selectExpr(*_MONTH, "sha2(concat(observed_at, ' ', value), 256) AS digest")
         .groupBy(*_MONTH)
         .agg(*exprs("count(*) AS pairs", *(f"{word} AS {name}" for name, word in words.items())))
         .where(f"pairs >= {min_pairs}")

@@ -38,7 +38,7 @@ def paired_mart(monthly: DataFrame, places: DataFrame) -> DataFrame:
     size check and the salting of any other lookup.
     """
     each_month = places.selectExpr(*PLACE_COLUMNS, "explode(sequence(1, 12)) AS month")
-    return lookup(monthly, each_month, ["month"], fan_out=12).selectExpr(*MART_COLUMNS)
+    return lookup(monthly, each_month, ["month"]).selectExpr(*MART_COLUMNS)
 
 
 def audit_station_map(readings: DataFrame, station_map: DataFrame, places: DataFrame) -> DataFrame:

@@ -9,21 +9,18 @@ from pyspark.sql.types import AtomicType
 MAX_SALTS = 64
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 1
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``facts`` to a smaller ``dimension``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The dimension is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise the facts of each key are dealt out to several salts and the dimension is copied to
-    all of them, with no more copies than would match the size of the facts. Adaptive execution may
-    split a salt further.
+    all of them, about as often as matches the size of the facts. Adaptive execution may split a
+    salt further.
 
     Sizes are the planner's. It starts from the files and assumes that filters and aggregates drop
-    nothing, so it errs on the large side, except that it overlooks ``explode``: if the dimension
-    was exploded, pass the most rows made of one as ``fan_out``.
+    nothing, so it errs on the large side. Store a dimension first to have it judged by its true size.
     """
-    size = _size(dimension) * fan_out
+    size = _size(dimension)
     if size <= dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
     copies = MAX_SALTS if facts.isStreaming else _size(facts) // max(size, 1)
@@ -37,7 +34,7 @@ def salted_join(
     plain = ", ".join(f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType))
     dealt = facts.selectExpr("*", f"int(pmod(xxhash64({plain}), {salts})) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def shuffle_width(frame: DataFrame) -> int:

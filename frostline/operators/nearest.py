@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from frostline import storage
-from frostline.functions import exprs, numbers, sphere
+from frostline.functions import computed_once, exprs, numbers, sphere
 from frostline.functions.sphere import AXES
 from frostline.operators.joins import lookup, shuffle_width
 
@@ -61,7 +61,7 @@ def nearest_neighbours(
     )
     others = f"slice(filter(shortlist, entry -> entry.neighbour_id != {key}), 1, {count})"
     return (
-        lookup(points, shortlists, AXES, fan_out=count + 1)
+        lookup(points, shortlists, AXES)
         .selectExpr(key, f"posexplode({others}) AS (position, entry)")
         .selectExpr(key, "position + 1 AS neighbour_rank", "entry.neighbour_id", "entry.distance_km")
     )
@@ -72,30 +72,29 @@ def with_neighbour_median(
 ) -> DataFrame:
     """Add how many ``neighbours`` have a ``value`` at the same ``step``, and their ``neighbour_median``.
 
-    ``step`` is a whole number in SQL, such as a day number, that is unique per ``key``. Steps travel
-    in bundles: the joins move far fewer rows, and a station that is the neighbour of many is still
-    spread over its bundles. ``series`` is read twice.
+    ``step`` is a whole number in SQL, such as a day number, that is unique per ``key``. Each series
+    is cut into bundles of steps, and a bundle is sent to its owner and to all who have the owner as
+    a neighbour. That moves few rows, and spreads even a station that is the neighbour of very many.
     """
-    bundle = [key, "bundle"]
+    routes = neighbours.selectExpr(f"neighbour_id AS {key}", f"explode(array({key}, NULL)) AS reader").distinct()
     bundles = (
         series.selectExpr(key, f"int({step}) AS step", f"{value} AS value", "struct(*) AS entry")
         .groupBy(*exprs(key, f"step div {STEPS_PER_BUNDLE} AS bundle"))
         .agg(*exprs("collect_list(struct(step, value, entry)) AS entries"))
     )
-    offered = bundles.selectExpr(
-        f"{key} AS neighbour_id", "bundle", "map_from_arrays(entries.step, entries.value) AS by_step"
-    )
-    wanted = bundles.where("size(entries) > 0").select(*bundle).join(neighbours.select(key, "neighbour_id"), key)
-    around = (
-        wanted.join(offered.hint("merge"), ["neighbour_id", "bundle"])
-        .groupBy(*bundle)
-        .agg(*exprs("collect_list(by_step) AS around"))
-    )
-    values = "sort_array(array_compact(transform(coalesce(around, array()), by_step -> by_step[step])))"
+    values = "sort_array(array_compact(transform(around, by_step -> by_step[step])))"
     return (
-        bundles.join(around.hint("merge"), bundle, "left")
-        .selectExpr("around", "inline(entries)")
-        .selectExpr("entry", f"{values} AS values")
+        lookup(bundles, storage.materialize(routes, "routes"), [key], "left")
+        .selectExpr(
+            f"coalesce(reader, {key}) AS receiver",
+            "bundle",
+            "if(reader IS NULL, entries, NULL) AS own",
+            "if(reader IS NULL, NULL, map_from_arrays(entries.step, entries.value)) AS by_step",
+        )
+        .groupBy("receiver", "bundle")
+        .agg(*exprs("first(own, true) AS own", "collect_list(by_step) AS around"))
+        .selectExpr("around", "inline(own)")
+        .selectExpr("entry", computed_once(f"{values} AS values"))
         .selectExpr("entry.*", "size(values) AS neighbours", f"{numbers.sorted_median('values')} AS neighbour_median")
     )
 

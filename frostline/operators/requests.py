@@ -79,12 +79,19 @@ def settle(requests: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAU
     deciding = attempts.where(f"{policy.counted} AND ({SUCCEEDED} OR attempt = {last})").selectExpr(
         *REQUEST, "attempt", "http_status", "error_text", f"if({SUCCEEDED}, body, NULL) AS body"
     )
+    # One row past the last attempt stands for each request, so that those without an answer appear too.
     unanswered = requests.selectExpr(*REQUEST, f"{last + 1} AS attempt")
     waited = ", ".join(str(sum(policy.waits[:played])) for played in range(1, last + 1))
     return (
         deciding.unionByName(unanswered, allowMissingColumns=True)
         .groupBy(*REQUEST)
-        .agg(*exprs("min_by(struct(attempt, http_status, error_text, body), attempt) AS answer"))
+        .agg(
+            *exprs(
+                "min_by(struct(attempt, http_status, error_text, body), attempt) AS answer",
+                f"bool_or(attempt > {last}) AS requested",
+            )
+        )
+        .where("requested")
         .selectExpr(*REQUEST, "answer.*", f"least(answer.attempt, {last}) AS attempts")
         .selectExpr(
             *REQUEST,

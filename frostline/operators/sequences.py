@@ -14,7 +14,7 @@ from frostline.operators.readings import dated, distinct_points
 
 SLICE_HOURS = 7 * 24
 
-_IN_SLICE = "OVER (PARTITION BY station_id, slice ORDER BY observed_at)"
+_IN_SLICE = "OVER (PARTITION BY slice, station_id ORDER BY observed_at)"
 
 
 def with_adjacent(points: DataFrame, keep: str, slice_hours: int = SLICE_HOURS) -> DataFrame:
@@ -160,4 +160,5 @@ def merge_periods(periods: DataFrame, within_hours: int = 36) -> DataFrame:
 
 
 def _sliced(points: DataFrame, slice_hours: int) -> DataFrame:
-    return points.selectExpr("*", f"{hour_number('observed_at')} div {slice_hours} AS slice")
+    # Spark sorts fastest when the first key tells groups apart. The hash is one-to-one within a station.
+    return points.selectExpr("*", f"xxhash64(station_id, {hour_number('observed_at')} div {slice_hours}) AS slice")

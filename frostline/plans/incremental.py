@@ -15,18 +15,11 @@ from frostline.operators.joins import lookup
 from frostline.operators.revisions import newer_versions
 from frostline.operators.rollup import monthly_tallies, rollup_tallies, with_yearly_change
 from frostline.schemas import EXTRACT, MONTHLY_FIGURES
-from frostline.sinks.upserts import UpsertTable
+from frostline.sinks.upserts import UpsertTable, start_table
 
 _NO_VERSION = "CAST(NULL AS timestamp_ntz) AS fetched_at"
 
 
-def start_table(rows: DataFrame, path: str, keys: tuple[str, ...]) -> UpsertTable:
-    """Open the table at ``path``, filling it with ``rows`` if it is new."""
-    table = UpsertTable(rows.sparkSession, path, keys, rows.schema)
-    table.apply(0, rows)
-    return table
-
-
 def replace_extracts(table: UpsertTable, delivery: int, revisions: DataFrame, version: str = "fetched_at") -> None:
     """Replace stored extracts whole by their newest version in ``revisions``, unless the stored one is as new."""
     if not table.has(delivery):
@@ -40,13 +33,23 @@ def open_readings(readings: DataFrame, path: str) -> UpsertTable:
     return start_table(readings.selectExpr("*", _NO_VERSION), path, EXTRACT)
 
 
-@dataclass(frozen=True)
-class MonthlyFacts:
-    """Monthly figures with yearly changes, kept current from a small tally per extract and month.
+def revise_stations(
+    tallies: UpsertTable, delivery: int, offered: DataFrame, version: str = "fetched_at"
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the monthly tallies of extracts by newer ones; return the stations touched and all their months.
 
     A month may draw on several extracts and a revision moves the next year's change too, so a
-    revised station is redone over all its years. The tallies make that possible without its readings.
+    station is redone over all its years. The tallies make that possible without its readings.
     """
+    offered = storage.materialize(offered, "offered-tallies")
+    replace_extracts(tallies, delivery, offered, version)
+    stations = offered.select("station_id").distinct()
+    return stations, with_yearly_change(rollup_tallies(lookup(tallies.read(), stations, ["station_id"], "left_semi")))
+
+
+@dataclass(frozen=True)
+class MonthlyFacts:
+    """Monthly figures with yearly changes, kept current from a small tally per extract and month."""
 
     tallies: UpsertTable
     months: UpsertTable
@@ -54,9 +57,10 @@ class MonthlyFacts:
     @classmethod
     def open(cls, readings: DataFrame, folder: str) -> "MonthlyFacts":
         """Open the facts in ``folder``, building them from ``readings`` if they are new."""
-        tallies = start_table(monthly_tallies(readings, EXTRACT).selectExpr("*", _NO_VERSION), f"{folder}/tallies", EXTRACT)
-        months = start_table(_facts(tallies.read(), refreshed=False), f"{folder}/months", ("station_id",))
-        return cls(tallies, months)
+        unrevised = monthly_tallies(readings, EXTRACT).selectExpr("*", _NO_VERSION)
+        tallies = start_table(unrevised, f"{folder}/tallies", EXTRACT)
+        monthly = with_yearly_change(rollup_tallies(tallies.read()))
+        return cls(tallies, start_table(_facts(monthly, refreshed=False), f"{folder}/months", ("station_id",)))
 
     def revise(self, delivery: int, revisions: DataFrame) -> None:
         """Apply re-fetched extracts, rewriting the months of their stations and of no others."""
@@ -65,11 +69,8 @@ class MonthlyFacts:
         offered = monthly_tallies(revisions, version).unionByName(
             revisions.select(*version).distinct(), allowMissingColumns=True
         )
-        offered = storage.materialize(offered, "revised-tallies")
-        replace_extracts(self.tallies, delivery, offered)
-        stations = offered.select("station_id").distinct()
-        touched = lookup(self.tallies.read(), stations, ["station_id"], "left_semi")
-        self.months.apply(delivery, _facts(touched, refreshed=True), cleared=stations)
+        stations, monthly = revise_stations(self.tallies, delivery, offered)
+        self.months.apply(delivery, _facts(monthly, refreshed=True), cleared=stations)
 
 
 def open_history(history: DataFrame, folder: str) -> UpsertTable:
@@ -93,7 +94,7 @@ def merge_readings(table: UpsertTable, delivery: int, readings: DataFrame, stati
         table.apply(delivery, merge_months(old, fresh))
 
 
-def _facts(tallies: DataFrame, refreshed: bool) -> DataFrame:
-    return with_yearly_change(rollup_tallies(tallies)).selectExpr(
+def _facts(monthly: DataFrame, refreshed: bool) -> DataFrame:
+    return monthly.selectExpr(
         "station_id", "date_month", *MONTHLY_FIGURES, "temperature_celsius_yoy_avg", f"{refreshed} AS refreshed"
     )

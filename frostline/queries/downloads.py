@@ -20,7 +20,7 @@ def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged request ends under the retry policy, after how many attempts and how much waiting."""
     log = read_table(spark, data_dir, "fetch_responses")
-    fetched = ingest.fetch(log.select(*REQUEST).distinct(), RecordedService(log), new_folder(spark, "fetched"))
+    fetched = ingest.fetch(log.select(*REQUEST), RecordedService(log), new_folder(spark, "fetched")).results
     return fetched.selectExpr("* EXCEPT (body, outcome, record_count)", "bigint(octet_length(body)) AS body_bytes")
 
 

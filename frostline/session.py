@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Extracts are small files: pack many of them into one task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A daily run generates several hundred classes; keep them for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,7 +37,7 @@ def parse_texts(texts: DataFrame, column: str = "csv_text") -> DataFrame:
     """Add the block columns to rows that hold a whole CSV text in ``column``."""
     state = f"""
         CASE WHEN header IS NULL THEN 'empty'
-             WHEN size(header) = 0 OR {csv_text.is_broken(column, "header")} THEN 'broken'
+             WHEN {csv_text.is_broken("content", "header")} THEN 'broken'
              ELSE 'sound' END"""
     lines = "if(state = 'sound', slice(content, 2, size(content)), array())"
     return (

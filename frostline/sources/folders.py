@@ -130,10 +130,9 @@ def _cut_into_blocks(lines: DataFrame) -> DataFrame:
         f"first(opening_line, true) {in_file} AS header_line",
     ).selectExpr(*block, "lines_before", f"{csv_text.header_names('header_line')} AS header")
     headed = pieces.join(index, block)
-    broken = csv_text.is_broken(r"array_join(content, '\n')", "header")
     state = f"""
         CASE WHEN count(header) = 0 THEN 'empty'
-             WHEN bool_or(line_count > 0 AND (size(header) = 0 OR {broken})) THEN 'broken'
+             WHEN bool_or({csv_text.is_broken("content", "header")}) THEN 'broken'
              ELSE 'sound' END AS state"""
     states = storage.materialize(headed.groupBy("file_name").agg(*exprs(state)), "file-states")
     return lookup(headed, states, ["file_name"]).selectExpr(

@@ -100,7 +100,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
-def run_once(spark: SparkSession, record: str, step: Callable[[], dict]) -> dict:
+def run_once(spark: SparkSession, record: str, step: Callable[[], Any]) -> Any:
     """Run ``step`` and keep its result as the JSON file ``record``, or return the result kept earlier.
 
     A step that was cut short has left no whole record, and runs again.

@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frostline.sinks.upserts import UpsertTable
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,10 +35,27 @@ class StreamJob:
             query.stop()
 
 
-def start(writer: DataStreamWriter, progress_path: str, every: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query that looks for input at intervals such as ``"5 minutes"``, or ends when it has caught up."""
+    defaults = {
+        # State grows with the result, so it belongs on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Spark would otherwise spend one task on looking up each file of a batch.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> StreamJob:
@@ -49,11 +70,11 @@ def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, every
             table.apply(batch, changed)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob([start(writer, f"{folder}/progress", every)], table.read)
+    return StreamJob([start(table.spark, writer, folder, every)], table.read)
 
 
 def keep_rows(rows: DataFrame, folder: str, every: str | None) -> StreamJob:
     """Append the rows of a stream exactly once to the Parquet table ``<folder>/table``."""
-    path = f"{folder}/table"
-    query = start(rows.writeStream.format("parquet").option("path", path), f"{folder}/progress", every)
-    return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    spark, path = rows.sparkSession, f"{folder}/table"
+    query = start(spark, rows.writeStream.format("parquet").option("path", path), folder, every)
+    return StreamJob([query], lambda: spark.read.schema(rows.schema).parquet(path))

@@ -7,12 +7,12 @@ from frostline import storage
 from frostline.concurrency import side_by_side
 from frostline.functions import exprs
 from frostline.functions.calendar import MONTH_LABEL
+from frostline.operators.enrich import keyed_mart
 from frostline.operators.files import file_tallies, skipped_files
 from frostline.operators.joins import lookup
 from frostline.operators.requests import DEFAULT_POLICY, SUCCEEDED, RetryPolicy
-from frostline.operators.rollup import MERGED_TALLY, TALLY_MEAN
-from frostline.plans.incremental import replace_extracts
-from frostline.plans.transform import mart_from_readings
+from frostline.operators.rollup import MERGED_TALLY, TALLY_MEAN, monthly_tallies
+from frostline.plans.incremental import revise_stations
 from frostline.schemas import EXTRACT, MART_TYPES, MONTHLY_FIGURES
 from frostline.sinks.upserts import UpsertTable
 from frostline.sources.csv_blocks import parse_texts
@@ -25,6 +25,9 @@ _FILE_MONTHS = """
     temperature_celsius_sum double, temperature_celsius_avg double,
     temperature_celsius_min double, temperature_celsius_max double"""
 _SKIPPED_FILES = "file_name string, verdict string"
+_EXTRACTS = """
+    station_id bigint, data_year int, version bigint, body string, year int, month int, readings bigint,
+    temperature_celsius_sum double, temperature_celsius_min double, temperature_celsius_max double"""
 _KEYED_MART = ", ".join(["station_id bigint", *(f"{name} {kind}" for name, kind in MART_TYPES.items())])
 
 
@@ -52,7 +55,7 @@ def keep_file_rollup(
 
     writer = watch_folder(spark, landing, whole_file_bytes=whole_file_bytes).writeStream.foreachBatch(add_files)
     columns = ["station_id", "date_month", "files", "readings", *MONTHLY_FIGURES]
-    return StreamJob([start(writer, f"{folder}/progress", every)], lambda: months.read().select(*columns))
+    return StreamJob([start(spark, writer, folder, every)], lambda: months.read().select(*columns))
 
 
 def skipped_file_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -70,33 +73,31 @@ def keep_mart(
 ) -> StreamJob:
     """Keep the keyed mart equal to a full rebuild as logged downloads arrive, in any order.
 
-    A download replaces its extract and never adds to it, so a running aggregate will not do. The
-    readings of each extract's newest version are stored, and the stations that a batch touches are
-    rebuilt from them: months that a version withdrew vanish, and later years' changes follow.
+    A download replaces its extract and never adds to it, so a running aggregate will not do.
+    ``<folder>/extracts`` holds each extract's newest version, as one row with its ``body`` and one
+    tally per month. The stations that a batch touches are rebuilt from those tallies: months that a
+    version withdrew vanish, and later years' changes follow.
     """
     spark = responses.sparkSession
     # A later run is newer; within a run the first good attempt stands.
     downloads = responses.where(f"{policy.counted} AND {SUCCEEDED}").selectExpr(
         *EXTRACT, f"unix_date(run_date) * {policy.max_attempts + 1}L - attempt AS version", "body"
     )
-    extracts = UpsertTable(spark, f"{folder}/extracts", EXTRACT, _decoded(downloads).schema)
+    extracts = UpsertTable(spark, f"{folder}/extracts", EXTRACT, StructType.fromDDL(_EXTRACTS))
     mart = UpsertTable(spark, f"{folder}/table", ("station_id",), StructType.fromDDL(_KEYED_MART))
 
     def refresh(arrived: DataFrame, batch: int) -> None:
-        newest = (
+        newest = storage.materialize(
             parse_texts(arrived, "body")
             .where("size(lines) > 0")
             .groupBy(*EXTRACT)
-            .agg(*exprs("max(version) AS version", "max_by(body, version) AS body"))
+            .agg(*exprs("max(version) AS version", "max_by(body, version) AS body")),
+            "arrived-extracts",
         )
-        offered = storage.materialize(_decoded(newest), "arrived-readings")
-        replace_extracts(extracts, batch, offered, "version")
-        stations = offered.select("station_id").distinct()
-        readings = lookup(extracts.read(), stations, ["station_id"], "left_semi")
-        mart.apply(batch, mart_from_readings(readings, station_map, places), cleared=stations)
+        keys = [*EXTRACT, "version"]
+        tallies = monthly_tallies(decode_readings(parse_texts(newest, "body"), keys, ["temperature_celsius"]), keys)
+        offered = newest.unionByName(tallies, allowMissingColumns=True)
+        stations, monthly = revise_stations(extracts, batch, offered, "version")
+        mart.apply(batch, keyed_mart(monthly, station_map, places), cleared=stations)
 
-    return StreamJob([start(downloads.writeStream.foreachBatch(refresh), f"{folder}/progress", every)], mart.read)
-
-
-def _decoded(downloads: DataFrame) -> DataFrame:
-    return decode_readings(parse_texts(downloads, "body"), [*EXTRACT, "version"], ["temperature_celsius"])
+    return StreamJob([start(spark, downloads.writeStream.foreachBatch(refresh), folder, every)], mart.read)

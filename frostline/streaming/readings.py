@@ -12,7 +12,7 @@ from frostline.operators.readings import plausible, usable
 from frostline.operators.rollup import TEMPERATURE_FIGURES
 from frostline.operators.sequences import daily_periods, merge_periods
 from frostline.schemas import EXTRACT
-from frostline.sinks.upserts import UpsertTable
+from frostline.sinks.upserts import UpsertTable, start_table
 from frostline.sources.tables import small_table
 from frostline.streaming.jobs import StreamJob, keep_aggregate, keep_rows, start
 
@@ -77,8 +77,8 @@ def append_distinct(readings: DataFrame, folder: str, every: str | None = None)
     """Append each distinct station, time and temperature once, however late or often it arrives.
 
     ``dropDuplicates`` would have to hold every reading in the state store for ever. The table is
-    the memory instead: a batch is checked against the months it touches. A replayed batch finds its
-    own rows there, and adds only what a stop had left out.
+    the memory instead: a batch reads only the months it touches, and is checked against its own
+    stations and dates in them. A replayed batch finds its rows there, and adds only what a stop left out.
     """
     spark, path = readings.sparkSession, f"{folder}/table"
     points = usable(readings).selectExpr(
@@ -93,12 +93,14 @@ def append_distinct(readings: DataFrame, folder: str, every: str | None = None)
     def append(arrived: DataFrame, _batch: int) -> None:
         fresh = arrived.distinct()
         if storage.exists(spark, path):
-            known = stored()
-            months = arrived.selectExpr("collect_set(month)").first()[0]
-            fresh = fresh.exceptAll(known.where(known.month.isin(months)))
+            fresh, meter = storage.metered(fresh, "collect_set(month) AS months")
+            fresh, known = storage.materialize(fresh, "arrived-readings"), stored()
+            touched = known.where(known.month.isin(meter.get["months"])).selectExpr("*", DATE_OF_READING)
+            days = fresh.selectExpr("station_id", DATE_OF_READING).distinct()
+            fresh = fresh.join(lookup(touched, days, days.columns, "left_semi"), fresh.columns, "left_anti")
         fresh.hint("rebalance", "month").write.partitionBy("month").mode("append").parquet(path)
 
-    query = start(points.writeStream.foreachBatch(append), f"{folder}/progress", every)
+    query = start(spark, points.writeStream.foreachBatch(append), folder, every)
     return StreamJob([query], lambda: stored().drop("month"))
 
 
@@ -109,10 +111,7 @@ def append_record_alerts(
 
     The records are stored when the job first starts, and stay fixed over restarts.
     """
-    spark = readings.sparkSession
-    by_station = lookup(station_map, records(history), ["climate_id"])
-    fixed = UpsertTable(spark, f"{folder}/records", ("station_id",), by_station.schema)
-    fixed.apply(0, by_station)
+    fixed = start_table(lookup(station_map, records(history), ["climate_id"]), f"{folder}/records", ("station_id",))
     candidates = plausible(readings).selectExpr(
         "station_id", "observed_at", "temperature_celsius", "month(observed_at) AS month"
     )
@@ -148,4 +147,4 @@ def keep_reporting_periods(
         table.apply(batch, merge_periods(known.unionByName(fresh), within_hours))
 
     writer = readings.select("station_id", "observed_at").writeStream.foreachBatch(merge)
-    return StreamJob([start(writer, f"{folder}/progress", every)], table.read)
+    return StreamJob([start(table.spark, writer, folder, every)], table.read)
