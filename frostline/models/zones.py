@@ -44,7 +44,8 @@ def _cluster(profiles: DataFrame, zones: int, seed: int) -> tuple[DataFrame, dic
     if profiles.isEmpty():
         return _assign(profiles, []), {}
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    fitted = KMeans(k=zones, seed=seed, maxIter=200, tol=1e-6).fit(vectors)
+    # The default solver fails when it finds fewer than k distinct starting points.
+    fitted = KMeans(k=zones, seed=seed, maxIter=200, tol=1e-6, solver="row").fit(vectors)
     seeds = [centre.tolist() for centre in fitted.clusterCenters()]
     mean_profile = "array(" + ", ".join(numbers.mean(f"profile[{month}]") for month in range(12)) + ")"
     while True:

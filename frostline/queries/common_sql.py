@@ -70,6 +70,21 @@ def csv(name: str, source: str, column: str) -> str:
               FROM {name}_texts WHERE state = 'sound'))"""
 
 
+def text_profile(texts: str, lines: str, keys: str) -> str:
+    """Select the quality figures of each row of ``texts`` from its ``lines``."""
+    return f"""
+    SELECT {keys}, count(line_no) AS record_count, coalesce(sum(len(holes)), 0)::BIGINT AS null_cells,
+           coalesce(max(day) - min(day) + 1 - count(DISTINCT day), 0) AS missing_days,
+           count(*) FILTER (distance > 3 * deviation + 1e-11) AS temperature_outliers
+    FROM {texts} LEFT JOIN (
+        SELECT *, observed_at::DATE AS day, stddev_samp(temperature_celsius) OVER same_text AS deviation,
+               abs(temperature_celsius - avg(temperature_celsius) OVER same_text) AS distance,
+               [h FOR h IN list_distinct(header)
+                IF coalesce(fields[list_position(header, h)], '') IN {MISSING}] AS holes
+        FROM {lines} WINDOW same_text AS (PARTITION BY {keys})) USING ({keys})
+    GROUP BY {keys}"""
+
+
 def extract_files(source: str) -> str:
     """The extract files of ``source``, with the station text and year of their names."""
     return f"""(

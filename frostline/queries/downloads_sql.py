@@ -1,6 +1,6 @@
 """The queries of :mod:`frostline.queries.downloads` in DuckDB SQL."""
 
-from frostline.queries.common_sql import DOWNLOADS, MISSING, field, number, text
+from frostline.queries.common_sql import DOWNLOADS, field, number, text, text_profile
 
 REQUEST_MANIFEST = f"""
 WITH {DOWNLOADS}
@@ -30,17 +30,8 @@ FROM payload_lines"""
 
 INGEST_EXTRACTS = f"""
 WITH {DOWNLOADS},
-final AS (SELECT station_id, data_year, max(run_date) AS run_date FROM landings GROUP BY ALL),
-judged AS (
-    SELECT *, len([h FOR h IN list_distinct(header) IF coalesce(fields[list_position(header, h)], '') IN {MISSING}]) AS holes,
-           stddev_samp(temperature_celsius) OVER extract AS deviation,
-           abs(temperature_celsius - avg(temperature_celsius) OVER extract) AS distance
-    FROM payload_lines SEMI JOIN final USING (run_date, station_id, data_year)
-    WINDOW extract AS (PARTITION BY station_id, data_year))
-SELECT station_id, data_year, run_date, count(*) AS record_count, sum(holes)::BIGINT AS null_cells,
-       coalesce(max(observed_at::DATE) - min(observed_at::DATE) + 1 - count(DISTINCT observed_at::DATE), 0) AS missing_days,
-       count(*) FILTER (distance > 3 * deviation + 1e-11) AS temperature_outliers
-FROM judged GROUP BY station_id, data_year, run_date"""
+final AS (SELECT station_id, data_year, max(run_date) AS run_date FROM landings GROUP BY ALL)
+{text_profile("final", "payload_lines", "station_id, data_year, run_date")}"""
 
 RESUME_STOPPED_RUN = f"""
 WITH {DOWNLOADS},

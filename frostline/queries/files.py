@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import files
+from frostline.operators.payloads import profile_texts
 from frostline.plans import checks, transform
 from frostline.sinks.files import write_files
 from frostline.sources.csv_blocks import missing_counts, parse_texts
@@ -48,5 +49,11 @@ def file_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_counts(files.sound_extracts(_blocks(spark, data_dir)), ["file_name"])
 
 
+def profile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality figures of every sound extract file, those that were put there by hand included."""
+    profile = profile_texts(files.sound_extracts(_blocks(spark, data_dir)), ["file_name"])
+    return profile.select("file_name", "record_count", "null_cells", "missing_days", "temperature_outliers")
+
+
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_texts(read_table(spark, data_dir, "raw_files"))

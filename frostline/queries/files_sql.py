@@ -1,6 +1,6 @@
 """The queries of :mod:`frostline.queries.files` in DuckDB SQL."""
 
-from frostline.queries.common_sql import MISSING, csv, extract_files, field, number, text
+from frostline.queries.common_sql import MISSING, csv, extract_files, field, number, text, text_profile
 
 _EXTRACTS = csv("file", extract_files("raw_files"), "csv_text")
 
@@ -67,3 +67,7 @@ SELECT file_name, column_name,
        count(*) FILTER (coalesce(fields[list_position(header, column_name)], '') IN {MISSING}) AS null_count,
        count(*) AS record_count
 FROM cells GROUP BY file_name, column_name HAVING null_count > 0"""
+
+PROFILE_LANDED_FILES = f"""
+WITH {_EXTRACTS}, sound AS (SELECT file_name FROM file_texts WHERE state = 'sound')
+{text_profile("sound", "file_lines", "file_name")}"""

@@ -34,6 +34,8 @@ WITH {_LANDED_MART}
 SELECT station_name, climate_id, latitude, longitude, date_month, feature_id, map, COLUMNS('temperature_celsius_.*')
 FROM monthly JOIN ({files_sql.LOAD_PLACE_DIMENSION}) ON problem IS NULL"""
 
+PAIRED_MART_REPORTS = f"WITH paired AS ({BUILD_MART}), {reports('paired')} SELECT * FROM report_rows"
+
 BUILD_MART_KEYED = f"WITH {_LANDED_MART} SELECT * FROM keyed_mart"
 
 ANALYZE_MART = f"WITH {reports('mart_history')} SELECT * FROM report_rows"

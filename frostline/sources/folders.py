@@ -17,6 +17,9 @@ from frostline.sources.tables import BYTES_PER_BATCH, small_table
 WHOLE_FILE_BYTES = 32 * 1024**2
 LINES_PER_BLOCK = 10_000
 
+# The line reader yields nothing for a lone byte-order mark, so files this small are never split.
+_MARK_BYTES = 3
+
 
 def read_folder(
     spark: SparkSession, path: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -25,6 +28,7 @@ def read_folder(
 
     ``path`` may also be a single file. Raises ``FileNotFoundError`` if nothing matches.
     """
+    whole_file_bytes = max(whole_file_bytes, _MARK_BYTES)
     files = _list_files(spark, path, pattern)
     if not files:
         raise FileNotFoundError(f"No file matches {pattern} in {path}")
@@ -40,6 +44,7 @@ def watch_folder(
     spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Stream the new files of a folder; :func:`arrived_blocks` turns each micro-batch into blocks."""
+    whole_file_bytes = max(whole_file_bytes, _MARK_BYTES)
     scan = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

@@ -28,7 +28,7 @@ STATIONS |= {12: "016", 13: "017", 14: "007", 15: None, 16: "007 ", 2**40: "008"
 HEADER = "Date/Time (LST),Temp (°C)"
 TEXTS = [
     f"{HEADER}\n2023-01-01 00:00,1.5\n2023-01-03,-2\n2024-01-02 03:04:05,+.5\n2023-03-12 02:30,7.",
-    f'﻿\r\n  \r\n"Temp (°C)" , "Date/Time",Weather\r\n" 3.5 ", 2022-01-01 ,"Rain,""Fog"""\r\n4\r\n,,\r\n',
+    f'\ufeff\r\n  \r\n"Temp (°C)" , "Date/Time",Weather\r\n" 3.5 ", 2022-01-01 ,"Rain,""Fog"""\r\n4\r\n,,\r\n',
     "Date/Time,Mean Temp (°C),Date/Time (LST),Temp (°C),Temp (°C)\n2001-01-01,1,2023-02-01,2,3\n2001-01-01,1,NA,,3\n",
     f'{HEADER}\n2023-02-30,"5,2"\n01/02/2023,12.3C\n2023-01-01 24:00,inf\n2023-1-1,1e999\n2023-01-01T00:00,5d\n',
     f"{HEADER},Rel Hum (%)\n" + "2023-06-01,5.0,n/a\n" * 10 + "None,100.0,80\n2023-06-09,nan\n",
@@ -41,7 +41,7 @@ TEXTS = [
     "Date/Time,temp (°c),\n2023-01-01,1\n\t\n",
     f'{HEADER},Weather\n2023-05-01,9,"{"long, " * 20_000}"\n',
     " \n\n",
-    "﻿",
+    "\ufeff",
     "",
     None,
 ]
@@ -73,10 +73,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "station_map": [{"station_id": station, "climate_id": place} for station, place in STATIONS.items()],
         "mart_history": _history(chance),
-        "reading_reviews": [
-            row | {"review_id": number, "faulty": chance.choice([True, False, None])}
-            for number, row in enumerate(chance.choices([row for row in observations if row["observed_at"]], k=200))
-        ],
+        "reading_reviews": _reviews(chance, observations),
     }
 
 
@@ -130,6 +127,12 @@ def _revisions(chance: random.Random, observations: list[dict]) -> list[dict]:
     return rows + [row | {"fetched_at": at("2025-01-08")} for row in others]
 
 
+def _reviews(chance: random.Random, observations: list[dict]) -> list[dict]:
+    judged = chance.choices([row for row in observations if row["observed_at"]], k=150)
+    judged += [reading(1, "2024-05-05 05:05", 7.0), reading(404, "2024-01-01", 1e300)]
+    return [row | {"review_id": n, "faulty": chance.choice([True, False, None])} for n, row in enumerate(judged * 2)]
+
+
 def _responses(chance: random.Random) -> list[dict]:
     rows = []
     for day, statuses in ((5, [500, None]), (6, [200, 200, 302, 404, 199, None]), (8, [200, 399, 400])):

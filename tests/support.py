@@ -1,8 +1,9 @@
 """Helpers to build small tables and to compare results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -50,6 +51,26 @@ def reading(station: int, time: str | datetime | None, temperature: float | None
     } | others
 
 
+def answer(station: int, run_date: date, body: str | None, **others) -> dict:
+    """A row of ``fetch_responses``: a first, successful attempt for 2023 unless ``others`` say otherwise."""
+    request = {"station_id": station, "data_year": 2023, "run_date": run_date, "attempt": 1}
+    return request | {"http_status": 200, "body": body} | others
+
+
+def stations(spark: SparkSession, *ids: int) -> DataFrame:
+    return table(spark, "station_map", [{"station_id": station} for station in ids])
+
+
+def files_in(folder: Path) -> dict[str, str]:
+    """The texts of a folder's files, without Hadoop's checksums."""
+    return {path.name: path.read_bytes().decode() for path in folder.iterdir() if path.suffix != ".crc"}
+
+
+def json_records(folder: Path) -> list[dict]:
+    """The records in a folder of JSON lines, in the order of its part files."""
+    return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines()]
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``frame`` as sorted tuples, nulls first."""
     found = [tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect()]
