@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 
 from frostline import storage
 from frostline.functions import exprs, numbers
-from frostline.functions.calendar import DATE_OF_READING
+from frostline.functions.calendar import DATE_OF_READING, hour_number
 from frostline.models.linear import fit_log_odds
-from frostline.operators.joins import lookup
 from frostline.operators.nearest import with_neighbour_median
 from frostline.operators.readings import HAS_TEMPERATURE, daily_series, plausible
-from frostline.operators.sequences import with_adjacent
 
 logger = logging.getLogger(__name__)
 
 # Differences are capped at this many degrees, so that one wild value cannot tilt the fit.
 _CAP = 20
+# Readings further away than this say little about the judged one.
+_ADJACENT_HOURS = 72
 
 # One or two features for each way in which a sensor fails: nonsense, spikes, sticking and drifting.
 FEATURES = {
@@ -37,7 +37,7 @@ def classify_faulty_readings(
 ) -> DataFrame:
     """Learn from the decided reviews before ``test_from``, and give each later review a ``fault_probability``.
 
-    A logistic model weighs how the judged value relates to the readings before and after it, and
+    A logistic model weighs how the judged value relates to the hours before and after it, and
     how far the station has left its usual offset from its ``neighbours``. The weights and their
     quality on the later verdicts are saved in ``folder``.
     """
@@ -57,25 +57,28 @@ def classify_faulty_readings(
 
 def with_evidence(judged: DataFrame, readings: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` to rows of station, time and temperature, which need not be among the readings."""
-    time = ["station_id", "observed_at"]
-    points = (
+    hour = f"{hour_number('observed_at')} AS hour"
+    timed = judged.selectExpr("*", hour, DATE_OF_READING)
+    by_hour = "OVER (PARTITION BY station_id ORDER BY hour)"
+    adjacent = (
         plausible(readings)
-        .select(*time, "temperature_celsius")
-        .unionByName(judged.selectExpr(*time, "true AS judged"), allowMissingColumns=True)
-        .groupBy(*time)
-        .agg(*exprs("max(temperature_celsius) AS temperature_celsius", "bool_or(judged) AS judged"))
-    )
-    adjacent = with_adjacent(points, "judged").selectExpr(
-        *time,
-        "if(observed_at - previous.observed_at <= INTERVAL 3 DAYS, previous.temperature_celsius, NULL) AS before",
-        "if(next.observed_at - observed_at <= INTERVAL 3 DAYS, next.temperature_celsius, NULL) AS after",
+        .selectExpr("station_id", hour, "temperature_celsius")
+        .unionByName(timed.selectExpr("station_id", "hour", "true AS judged"), allowMissingColumns=True)
+        .groupBy("station_id", "hour")
+        .agg(*exprs(f"{numbers.mean('temperature_celsius')} AS value", "bool_or(judged) AS judged"))
+        .selectExpr(
+            "*",
+            f"if(hour - lag(hour) {by_hour} <= {_ADJACENT_HOURS}, lag(value) {by_hour}, NULL) AS before",
+            f"if(lead(hour) {by_hour} - hour <= {_ADJACENT_HOURS}, lead(value) {by_hour}, NULL) AS after",
+        )
+        .where("judged")
     )
-    in_time = lookup(judged, adjacent, time, "left").selectExpr(
-        "*", DATE_OF_READING, "temperature_celsius - before AS rise", "temperature_celsius - after AS fall"
+    return (
+        timed.join(adjacent, ["station_id", "hour"])
+        .join(_offsets(readings, neighbours), ["station_id", "observed_date"], "left")
+        .selectExpr("*", "temperature_celsius - before AS rise", "temperature_celsius - after AS fall")
+        .selectExpr(*judged.columns, *(f"least(coalesce({sql}, 0), {_CAP}) AS {name}" for name, sql in FEATURES.items()))
     )
-    in_space = lookup(in_time, _offsets(readings, neighbours), ["station_id", "observed_date"], "left")
-    features = [f"least(coalesce({feature}, 0), {_CAP}) AS {name}" for name, feature in FEATURES.items()]
-    return in_space.selectExpr(*judged.columns, *features)
 
 
 def _offsets(readings: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Remove the steps that station moves left in monthly records."""
 
 import logging
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from frostline import storage
 from frostline.functions import exprs
 from frostline.operators.climate import find_splits
-from frostline.operators.nearest import nearest_neighbours, with_neighbour_median
+from frostline.operators.joins import lookup
+from frostline.operators.nearest import nearest_neighbours
 
 logger = logging.getLogger(__name__)
 
@@ -21,7 +24,10 @@ MIN_SEGMENT_MONTHS = 18
 # A step must explain this many times the variance of the noise, and be at least this large.
 MIN_SCORE = 25.0
 MIN_STEP_CELSIUS = 0.5
-SETTLED_CELSIUS = 0.1
+# The adjustments have settled when a pass moves them by less than this on average.
+SETTLED_CELSIUS = 0.01
+
+_COMPARISON = pa.struct({"offsets": pa.list_(pa.float64()), "neighbours": pa.list_(pa.int32()), "change": pa.float64()})
 
 
 def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = 500, max_passes: int = 4) -> DataFrame:
@@ -36,51 +42,67 @@ def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = 500, max
     ``adjustment``, ``adjusted_celsius`` and the number of ``neighbours`` it was compared with; a
     place with too few stays as it is.
     """
-    months = storage.materialize(
-        anomalies.selectExpr(
-            "climate_id", "date_month", "year * 12 + month AS step", "value", "anomaly", "0D AS offset", "0D AS adjustment"
-        ),
-        "anomalies",
+    # A place's record is one row of arrays, which the calendar bounds.
+    in_order = "sort_array(collect_list(struct(year * 12 + month AS step, date_month, value, anomaly))) AS months"
+    records = storage.materialize(
+        anomalies.groupBy("climate_id")
+        .agg(*exprs(in_order))
+        .selectExpr("*", "array_repeat(0D, size(months)) AS offsets"),
+        "records",
     )
-    recorded = places.join(months.select("climate_id").distinct(), "climate_id", "left_semi")
-    neighbours = storage.materialize(nearest_neighbours(recorded, NEIGHBOURS, max_km, "climate_id"), "neighbours")
+    recorded = places.join(records, "climate_id", "left_semi")
+    links = nearest_neighbours(recorded, NEIGHBOURS, max_km, "climate_id").select("climate_id", "neighbour_id")
+    links = storage.materialize(links, "neighbours")
     for number in range(1, max_passes + 1):
-        months, meter = storage.metered(_realign(months, neighbours), "coalesce(max(change), 0) AS change")
-        months = storage.materialize(months, "homogenization-pass")
-        logger.info("Pass %d moved an adjustment by up to %.3f degrees", number, meter.get["change"])
+        records, meter = storage.metered(_realign(records, links), "coalesce(avg(change), 0) AS change")
+        records = storage.materialize(records, "homogenization-pass")
+        logger.info("Pass %d moved the adjustments by %.4f degrees on average", number, meter.get["change"])
         if meter.get["change"] < SETTLED_CELSIUS:
             break
-    return months.selectExpr(
-        "climate_id",
-        "date_month",
-        "value AS raw_celsius",
-        "adjustment",
-        "value + adjustment AS adjusted_celsius",
-        "neighbours",
+    return (
+        records.selectExpr(
+            "climate_id", "element_at(offsets, -1) AS latest", "inline(arrays_zip(months, offsets, neighbours))"
+        )
+        .selectExpr("*", "months.value AS raw_celsius", "latest - offsets AS adjustment")
+        .selectExpr(
+            "climate_id",
+            "months.date_month",
+            "raw_celsius",
+            "adjustment",
+            "raw_celsius + adjustment AS adjusted_celsius",
+            "neighbours",
+        )
     )
 
 
-def _realign(months: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Estimate anew each month's ``offset``: how far its stretch of the record lies above the aligned neighbours."""
+def _realign(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Estimate anew the ``offsets`` of each record: how far each stretch of it lies above the aligned neighbours."""
 
-    @F.arrow_udf("array<double>")
-    def offsets(differences: pa.Array) -> pa.Array:
-        levels = [_stepwise_level(record.values.to_numpy(zero_copy_only=False)) for record in differences]
-        return pa.array(levels, pa.list_(pa.float64()))
+    @F.arrow_udf(from_arrow_type(_COMPARISON))
+    def compare(own: pa.Array, around: pa.Array) -> pa.Array:
+        return pa.array([_compare(record, others.values or []) for record, others in zip(own, around)], _COMPARISON)
 
-    kept = ["date_month", "step", "value", "anomaly"]
-    difference = f"if(neighbours >= {MIN_NEIGHBOURS}, anomaly - neighbour_median, NULL) AS difference"
-    entry = f"struct({', '.join(kept)}, adjustment AS last_adjustment, neighbours, {difference})"
-    series = months.select("climate_id", *kept, "offset", "adjustment")
-    return (
-        with_neighbour_median(series, neighbours, "step", "anomaly - offset", "climate_id")
-        .groupBy("climate_id")
-        .agg(*exprs(f"sort_array(collect_list({entry})) AS record"))
-        .withColumn("offset", offsets("record.difference"))
-        .selectExpr("climate_id", "element_at(offset, -1) AS latest_offset", "inline(arrays_zip(record, offset))")
-        .selectExpr("climate_id", "record.*", "offset", "latest_offset - offset AS adjustment")
-        .selectExpr(*series.columns, "neighbours", "abs(adjustment - last_adjustment) AS change")
-    )
+    series = "struct(months.step, months.anomaly, offsets)"
+    offered = records.selectExpr("climate_id AS neighbour_id", f"{series} AS series")
+    around = lookup(links, offered, ["neighbour_id"]).groupBy("climate_id").agg(*exprs("collect_list(series) AS around"))
+    compared = records.join(around, "climate_id", "left").withColumn("result", compare(*exprs(series, "around")))
+    return compared.selectExpr("climate_id", "months", "result.*")
+
+
+def _compare(record: pa.StructScalar, others: Sequence[pa.StructScalar]) -> dict:
+    steps, anomalies, old_offsets = (column.values.to_numpy() for column in record.values())
+    aligned = np.full((len(others), len(steps)), np.nan)
+    for row, other in zip(aligned, others):
+        their_steps, their_anomalies, their_offsets = (column.values.to_numpy() for column in other.values())
+        _, mine, theirs = np.intersect1d(steps, their_steps, assume_unique=True, return_indices=True)
+        row[mine] = (their_anomalies - their_offsets)[theirs]
+    neighbours = np.isfinite(aligned).sum(axis=0)
+    differences, enough = np.full(len(steps), np.nan), neighbours >= MIN_NEIGHBOURS
+    if enough.any():
+        differences[enough] = anomalies[enough] - np.nanmedian(aligned[:, enough], axis=0)
+    offsets = _stepwise_level(differences)
+    moved = offsets - old_offsets
+    return {"offsets": offsets, "neighbours": neighbours.astype(np.int32), "change": np.abs(moved - moved[-1]).mean()}
 
 
 def _stepwise_level(differences: np.ndarray) -> np.ndarray:

@@ -20,10 +20,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     Sizes are the planner's. It starts from the files and assumes that filters and aggregates drop
     nothing, so it errs on the large side. Store a dimension first to have it judged by its true size.
     """
-    size = _size(dimension)
-    if size <= dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _bytes(_plan(dimension)) <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    copies = MAX_SALTS if facts.isStreaming else _size(facts) // max(size, 1)
+    copies = MAX_SALTS if facts.isStreaming else _likely_size(facts) // max(_likely_size(dimension), 1)
     return salted_join(facts, dimension, keys, min(max(copies, 2), MAX_SALTS), how)
 
 
@@ -46,5 +46,16 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _size(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _likely_size(frame: DataFrame) -> int:
+    """The planner multiplies the sizes of joined tables; the data that they are read from is a saner guess."""
+    plan = _plan(frame)
+    leaves = plan.collectLeaves()
+    return min(_bytes(plan), sum(_bytes(leaves.apply(index)) for index in range(leaves.size())))
+
+
+def _plan(frame: DataFrame):
+    return frame._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from frostline import storage
-from frostline.functions import computed_once, exprs, numbers, sphere
+from frostline.functions import exprs, numbers, sphere
 from frostline.functions.sphere import AXES
 from frostline.operators.joins import lookup, shuffle_width
 
-# Series are joined to their neighbours' in bundles of this many consecutive steps.
+# Series are joined to their neighbours' in bundles of consecutive steps, one per bit of a long.
 STEPS_PER_BUNDLE = 64
 
 
@@ -77,24 +77,31 @@ def with_neighbour_median(
     a neighbour. That moves few rows, and spreads even a station that is the neighbour of very many.
     """
     routes = neighbours.selectExpr(f"neighbour_id AS {key}", f"explode(array({key}, NULL)) AS reader").distinct()
+    # A bundle's values are listed in order, with a bit mask of the slots that they fill.
     bundles = (
-        series.selectExpr(key, f"int({step}) AS step", f"{value} AS value", "struct(*) AS entry")
-        .groupBy(*exprs(key, f"step div {STEPS_PER_BUNDLE} AS bundle"))
-        .agg(*exprs("collect_list(struct(step, value, entry)) AS entries"))
+        series.selectExpr(key, f"bigint({step}) AS step", f"{value} AS value", "struct(*) AS entry")
+        .selectExpr("*", f"int(pmod(step, {STEPS_PER_BUNDLE})) AS slot")
+        .groupBy(*exprs(key, "step - slot AS bundle"))
+        .agg(
+            *exprs(
+                "sort_array(collect_list(struct(slot, value, entry))) AS entries",
+                "bit_or(shiftleft(1L, slot)) AS slots",
+            )
+        )
     )
-    values = "sort_array(array_compact(transform(around, by_step -> by_step[step])))"
+    in_slot = "if(bit_get(other.slots, slot) = 1, other.value[bit_count(other.slots & ~shiftleft(-1L, slot))], NULL)"
+    values = f"sort_array(array_compact(transform(around, other -> {in_slot})))"
     return (
         lookup(bundles, storage.materialize(routes, "routes"), [key], "left")
         .selectExpr(
             f"coalesce(reader, {key}) AS receiver",
             "bundle",
             "if(reader IS NULL, entries, NULL) AS own",
-            "if(reader IS NULL, NULL, map_from_arrays(entries.step, entries.value)) AS by_step",
+            "if(reader IS NULL, NULL, struct(slots, entries.value)) AS other",
         )
         .groupBy("receiver", "bundle")
-        .agg(*exprs("first(own, true) AS own", "collect_list(by_step) AS around"))
-        .selectExpr("around", "inline(own)")
-        .selectExpr("entry", computed_once(f"{values} AS values"))
+        .agg(*exprs("first(own, true) AS own", "collect_list(other) AS around"))
+        .selectExpr(f"inline(zip_with(own.entry, own.slot, (entry, slot) -> struct(entry AS entry, {values} AS values)))")
         .selectExpr("entry.*", "size(values) AS neighbours", f"{numbers.sorted_median('values')} AS neighbour_median")
     )
 

@@ -26,37 +26,37 @@ def station_networks(stations: DataFrame, max_km: float = 25, sites_per_patch: i
         "sort_array(collect_set(level)) AS levels",
     )
     links = storage.materialize(measured, "links")
-    sites = links.groupBy(*exprs(*AXES, "string(cube) AS node")).agg(*exprs("sum(stations) - 1 AS links"))
-    members = lookup(stations, lookup(sites, _components(links, meter.get["levels"]), ["node"]), AXES)
+    merges = _merge_cubes(links, meter.get["levels"])
+    sites = links.groupBy(*exprs(*AXES, "string(cube) AS component")).agg(*exprs("sum(stations) - 1 AS links"))
+    members = storage.materialize(lookup(stations, _relabel(sites, "component", merges), AXES), "members")
     networks = members.groupBy("component").agg(*exprs("min(station_id) AS network_id", "count(*) AS network_size"))
     return lookup(members, networks, ["component"]).select("station_id", "network_id", "network_size", "links")
 
 
-def _components(links: DataFrame, levels: list[int]) -> DataFrame:
-    """Label each cube, as ``node``, with its connected ``component``.
+def _merge_cubes(links: DataFrame, levels: list[int]) -> list[DataFrame]:
+    """Return, for each level, the ``root`` that each ``label`` is merged into. A cube starts as its own label.
 
     A link belongs to the level of the smallest region that holds both its ends. Level by level,
     each region joins the components of its parts along the links that cross their borders. That
     takes a fixed, small number of passes, however long a chain is.
     """
-    labels = links.selectExpr("string(cube) AS node", "string(cube) AS component").distinct()
+    merges = []
     for level in levels:
-        region = [f"shiftright(cube.{axis}, {level * REGION_BITS}) AS region_{axis}" for axis in AXES]
-        crossings = (
-            links.where(f"level = {level} AND cube < other_cube")
-            .selectExpr(*region, "string(cube) AS node", "string(other_cube) AS other_node")
-            .distinct()
-            .join(labels, "node")
-            .join(labels.selectExpr("node AS other_node", "component AS other"), "other_node")
-            .drop("node", "other_node")
-            .distinct()
+        region = ", ".join(f"shiftright(cube.{axis}, {level * REGION_BITS})" for axis in AXES)
+        crossings = links.where(f"level = {level} AND cube < other_cube").selectExpr(
+            f"string(array({region})) AS region", "string(cube) AS one", "string(other_cube) AS other"
         )
-        joined = crossings.groupBy(*(f"region_{axis}" for axis in AXES)).applyInArrow(
-            _union_find, "component string, root string"
-        )
-        relabelled = lookup(labels, joined, ["component"], "left")
-        labels = storage.materialize(relabelled.selectExpr("node", "coalesce(root, component) AS component"), "labels")
-    return labels
+        crossings = _relabel(_relabel(crossings, "one", merges), "other", merges).distinct()
+        roots = crossings.groupBy("region").applyInArrow(_union_find, "label string, root string")
+        merges.append(storage.materialize(roots, "merged-components"))
+    return merges
+
+
+def _relabel(frame: DataFrame, column: str, merges: list[DataFrame]) -> DataFrame:
+    for roots in merges:
+        merged = lookup(frame, roots.withColumnRenamed("label", column), [column], "left")
+        frame = merged.selectExpr(f"* EXCEPT ({column}, root)", f"coalesce(root, {column}) AS {column}")
+    return frame
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
@@ -64,10 +64,11 @@ def _union_find(edges: pa.Table) -> pa.Table:
 
     def root(node: str) -> str:
         while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
-    for one, other in zip(edges["component"].to_pylist(), edges["other"].to_pylist()):
+    for one, other in zip(edges["one"].to_pylist(), edges["other"].to_pylist()):
         low, high = sorted((root(one), root(other)))
         parent[high] = low
-    return pa.table({"component": list(parent), "root": [root(node) for node in parent]})
+    return pa.table({"label": list(parent), "root": [root(node) for node in parent]})

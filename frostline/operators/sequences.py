@@ -17,45 +17,32 @@ SLICE_HOURS = 7 * 24
 _IN_SLICE = "OVER (PARTITION BY slice, station_id ORDER BY observed_at)"
 
 
-def with_adjacent(points: DataFrame, keep: str, slice_hours: int = SLICE_HOURS) -> DataFrame:
-    """Add the time and temperature of the ``previous`` and ``next`` point, and filter by the SQL test ``keep``.
-
-    ``points`` has one row per station and time. The new columns are structs, null at a station's ends.
-    """
-    point = "struct(observed_at, temperature_celsius)"
-    # Rows inside a slice are complete and stay in it; the edge rows of a station form one more group.
-    edges = "OVER (PARTITION BY station_id, if(at_edge, NULL, slice) ORDER BY observed_at)"
-    return (
-        _sliced(points, slice_hours)
-        .selectExpr("*", f"lag({point}) {_IN_SLICE} AS previous", f"lead({point}) {_IN_SLICE} AS next")
-        .selectExpr("*", "previous IS NULL OR next IS NULL AS at_edge")
-        .where(f"at_edge OR ({keep})")
-        .selectExpr(
-            *points.columns,
-            f"coalesce(previous, lag({point}) {edges}) AS previous",
-            f"coalesce(next, lead({point}) {edges}) AS next",
-        )
-        .where(keep)
-    )
-
-
 def temperature_spikes(
     readings: DataFrame, jump_celsius: float = 10, within_hours: int = 24, slice_hours: int = SLICE_HOURS
 ) -> DataFrame:
     """List the points that lie over ``jump_celsius`` above, or below, both of their close neighbours in time."""
-    rises = ", ".join(
-        numbers.to_millionths(f"temperature_celsius - {side}.temperature_celsius") for side in ("previous", "next")
-    )
+    adjacent = {
+        "previous_at": "lag(observed_at)",
+        "next_at": "lead(observed_at)",
+        "previous_celsius": "lag(temperature_celsius)",
+        "next_celsius": "lead(temperature_celsius)",
+    }
+    rises = ", ".join(numbers.to_millionths(f"temperature_celsius - {side}_celsius") for side in ("previous", "next"))
     is_spike = f"""
         (least({rises}) > {jump_celsius} OR greatest({rises}) < -{jump_celsius})
-        AND observed_at - previous.observed_at <= INTERVAL {within_hours} HOURS
-        AND next.observed_at - observed_at <= INTERVAL {within_hours} HOURS"""
-    return with_adjacent(distinct_points(readings), is_spike, slice_hours).selectExpr(
-        "station_id",
-        "observed_at",
-        "temperature_celsius",
-        "previous.temperature_celsius AS previous_celsius",
-        "next.temperature_celsius AS next_celsius",
+        AND observed_at - previous_at <= INTERVAL {within_hours} HOURS
+        AND next_at - observed_at <= INTERVAL {within_hours} HOURS"""
+    # Rows inside a slice are complete and stay in it; the edge rows of a station form one more group.
+    edges = "OVER (PARTITION BY station_id, if(at_edge, NULL, slice) ORDER BY observed_at)"
+    points = distinct_points(readings)
+    return (
+        _sliced(points, slice_hours)
+        .selectExpr("*", *(f"{offset} {_IN_SLICE} AS {name}" for name, offset in adjacent.items()))
+        .selectExpr("*", "previous_at IS NULL OR next_at IS NULL AS at_edge")
+        .where(f"at_edge OR ({is_spike})")
+        .selectExpr(*points.columns, *(f"coalesce({name}, {sql} {edges}) AS {name}" for name, sql in adjacent.items()))
+        .where(is_spike)
+        .drop("previous_at", "next_at")
     )
 
 

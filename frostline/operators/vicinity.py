@@ -3,16 +3,19 @@
 Points at the same position count as one *site*. Sites are packed into *patches*, each a bounded
 array of sites that are close in Z-order and lie in one cube of a grid. Only patches whose boxes
 come within reach of each other are paired, and those pairs are dealt out evenly, so a crowded area
-occupies many tasks. Pairs of sites exist only inside a task, on their way into an aggregate.
+occupies many tasks. A task reduces each pair of patches to sums per site; pairs of sites never leave it.
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from frostline import storage
 from frostline.concurrency import side_by_side
-from frostline.functions import exprs, numbers, sphere
+from frostline.functions import exprs, sphere
 from frostline.functions.calendar import MONTH_LABEL
 from frostline.functions.sphere import AXES
 from frostline.operators.joins import lookup, shuffle_width
@@ -20,6 +23,8 @@ from frostline.operators.joins import lookup, shuffle_width
 SITES_PER_PATCH = 128
 CUBE = ("cube_x", "cube_y", "cube_z")
 
+_WEIGHTED_SUMS = "x double, y double, z double, month_number int, n bigint, km double, weight double, total double"
+
 
 def estimate_place_temperatures(
     monthly: DataFrame,
@@ -33,32 +38,38 @@ def estimate_place_temperatures(
     ``stations`` and ``places`` are located. A station weighs one over its squared distance, and
     under a kilometre counts as one.
     """
-    reach, mean = sphere.chord_within(max_km), "temperature_celsius_avg"
+    reach = sphere.chord_within(max_km)
     sources = (
         lookup(monthly, stations, ["station_id"])
-        .groupBy(*AXES, "year", "month")
-        .agg(*exprs("count(*) AS n", f"sum({mean}) AS total", f"min({mean}) AS low", f"max({mean}) AS high"))
+        .groupBy(*exprs(*AXES, "year * 12 + month - 1 AS month_number"))
+        .agg(*exprs("count(*) AS n", "sum(temperature_celsius_avg) AS total"))
         .groupBy(*AXES)
-        .agg(*exprs("collect_list(struct(year, month, n, total, low, high)) AS months"))
+        .agg(*exprs("collect_list(struct(month_number, n, total)) AS months"))
     )
     near, far = side_by_side(
         places.sparkSession,
         lambda: _patches(places.select(*AXES).distinct(), 2 * reach, sites_per_patch),
         lambda: _patches(sources, 2 * reach, sites_per_patch),
     )
-    estimate = numbers.clamp("sum(total * weight) / sum(n * weight)", "min(low)", "max(high)")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sites, others in zip(batch["sites"], batch["others"]):
+                yield _weighted_sums(sites.values, others.values, max_km)
+
     estimates = (
-        _site_pairs(_patch_pairs(near, far, 2 * reach, reach), reach)
-        .selectExpr("site.*", "other.months", f"{sphere.great_circle_km('site', 'other')} AS km")
-        .selectExpr(*AXES, "km", "1 / pow(greatest(km, 1), 2) AS weight", "inline(months)")
-        .groupBy(*AXES, "year", "month")
-        .agg(*exprs("sum(n) AS stations", "min(km) AS nearest_km", f"{estimate} AS estimate_celsius"))
+        _patch_pairs(near, far, 2 * reach, reach)
+        .select("sites", "others")
+        .mapInArrow(weigh, _WEIGHTED_SUMS)
+        .groupBy(*AXES, "month_number")
+        .agg(*exprs("sum(n) AS stations", "min(km) AS nearest_km", "sum(total) / sum(weight) AS estimate_celsius"))
         .groupBy(*AXES)
-        .agg(*exprs("collect_list(struct(year, month, stations, nearest_km, estimate_celsius)) AS months"))
+        .agg(*exprs("collect_list(struct(month_number, stations, nearest_km, estimate_celsius)) AS months"))
     )
     return (
-        places.join(estimates.hint("merge"), list(AXES))
+        lookup(places, estimates, AXES)
         .selectExpr("climate_id", "inline(months)")
+        .selectExpr("*", "month_number div 12 AS year", "month_number % 12 + 1 AS month")
         .selectExpr("climate_id", MONTH_LABEL, "stations", "nearest_km", "estimate_celsius")
     )
 
@@ -75,11 +86,11 @@ def links_by_cube(stations: DataFrame, max_km: float, sites_per_patch: int = SIT
     # A patch that lies wholly within reach counts as a single site, which makes a dense cluster cheap.
     total = "aggregate(others, 0L, (n, other) -> n + other.n)"
     as_one = f"array(struct(others[0].x AS x, others[0].y AS y, others[0].z AS z, {total} AS n))"
-    pairs = _patch_pairs(patches, patches, side, reach).selectExpr(
-        "cube", "other_cube", "sites", f"if(span <= {reach}D, {as_one}, others) AS others"
-    )
     return (
-        _site_pairs(pairs, reach)
+        _patch_pairs(patches, patches, side, reach)
+        .selectExpr("cube", "other_cube", "sites", f"explode(if(span <= {reach}D, {as_one}, others)) AS other")
+        .selectExpr("cube", "other_cube", "other", "explode(sites) AS site")
+        .where(f"{sphere.chord('site', 'other')} <= {reach}D")
         .groupBy(*exprs(*(f"site.{axis} AS {axis}" for axis in AXES), "cube", "other_cube"))
         .agg(*exprs("sum(other.n) AS stations"))
     )
@@ -129,9 +140,26 @@ def _patch_pairs(near: DataFrame, far: DataFrame, side_km: float, reach: float)
     )
 
 
-def _site_pairs(patch_pairs: DataFrame, reach: float) -> DataFrame:
-    return (
-        patch_pairs.selectExpr("* EXCEPT (others)", "explode(others) AS other")
-        .selectExpr("* EXCEPT (sites)", "explode(sites) AS site")
-        .where(f"{sphere.chord('site', 'other')} <= {reach}D")
-    )
+def _weighted_sums(sites: pa.StructArray, others: pa.StructArray, max_km: float) -> pa.RecordBatch:
+    """What the stations of one patch add to the estimates of the sites of another, per site and month."""
+    km = _distances(sites, others)
+    within = km <= max_km
+    weights = within / np.maximum(km, 1) ** 2
+    entries, owners = others.field("months").flatten(), others.field("months").value_parent_indices().to_numpy()
+    months, columns = np.unique(entries.field("month_number").to_numpy(), return_inverse=True)
+    counts, totals = np.zeros((2, len(others), len(months)))
+    counts[owners, columns], totals[owners, columns] = entries.field("n").to_numpy(), entries.field("total").to_numpy()
+    by_month = np.argsort(columns)
+    nearest = np.minimum.reduceat(km.T[owners[by_month]], np.searchsorted(columns[by_month], range(len(months)))).T
+    stations = within @ counts
+    site, month = found = np.nonzero(stations)
+    position = {axis: sites.field(axis).take(site) for axis in AXES}
+    sums = {"n": stations.astype(np.int64), "km": nearest, "weight": weights @ counts, "total": weights @ totals}
+    return pa.record_batch(position | {"month_number": months[month]} | {name: sums[name][found] for name in sums})
+
+
+def _distances(sites: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+    """The matrix of :func:`frostline.functions.sphere.great_circle_km` between two patches."""
+    squared = sum(np.subtract.outer(sites.field(axis).to_numpy(), others.field(axis).to_numpy()) ** 2 for axis in AXES)
+    diameter = 2 * sphere.EARTH_RADIUS_KM
+    return np.round(diameter * np.arcsin(np.minimum(np.sqrt(squared) / diameter, 1)), 6)

@@ -1,24 +1,37 @@
 """Starting streams and waiting for them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from frostline.session import defaults
 from frostline.sinks.upserts import UpsertTable
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the result, so it belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STARTING = Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The running queries of a job. ``read`` returns the job's table as it stands."""
+    """The running queries of a job. ``read`` returns the job's table as it stands.
+
+    ``held`` is whatever the job needs while it runs, and is released when it stops.
+    """
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    held: ExitStack = field(default_factory=ExitStack)
 
     def result(self) -> DataFrame:
         """Wait until the queries have ended and return the table. If one fails, all are stopped."""
@@ -31,31 +44,17 @@ class StreamJob:
 
     def stop(self) -> None:
         """Stop the queries; the job can be resumed."""
-        for query in self.queries:
-            query.stop()
+        with self.held:
+            for query in self.queries:
+                query.stop()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query that looks for input at intervals such as ``"5 minutes"``, or ends when it has caught up."""
-    defaults = {
-        # State grows with the result, so it belongs on disk and not on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # Spark would otherwise spend one task on looking up each file of a batch.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings when it starts, so they are needed only until then.
-    with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with _STARTING, defaults(spark, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> StreamJob:

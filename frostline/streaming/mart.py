@@ -1,5 +1,7 @@
 """Jobs that keep monthly figures current as files and downloads arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,12 +16,19 @@ from frostline.operators.requests import DEFAULT_POLICY, SUCCEEDED, RetryPolicy
 from frostline.operators.rollup import MERGED_TALLY, TALLY_MEAN, monthly_tallies
 from frostline.plans.incremental import revise_stations
 from frostline.schemas import EXTRACT, MART_TYPES, MONTHLY_FIGURES
+from frostline.session import SETTINGS, defaults
 from frostline.sinks.upserts import UpsertTable
 from frostline.sources.csv_blocks import parse_texts
 from frostline.sources.extracts import decode_readings
 from frostline.sources.folders import WHOLE_FILE_BYTES, arrived_blocks, watch_folder
 from frostline.streaming.jobs import StreamJob, start
 
+# Spark would otherwise spend one task on looking up each file of a batch, and one on reading a few.
+_LISTING_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": SETTINGS["spark.sql.files.openCostInBytes"],
+}
+
 _FILE_MONTHS = """
     station_id string, year int, month int, date_month string, files bigint, readings bigint,
     temperature_celsius_sum double, temperature_celsius_avg double,
@@ -55,7 +64,9 @@ def keep_file_rollup(
 
     writer = watch_folder(spark, landing, whole_file_bytes=whole_file_bytes).writeStream.foreachBatch(add_files)
     columns = ["station_id", "date_month", "files", "readings", *MONTHLY_FIGURES]
-    return StreamJob([start(spark, writer, folder, every)], lambda: months.read().select(*columns))
+    with ExitStack() as held:
+        held.enter_context(defaults(spark, _LISTING_SETTINGS))
+        return StreamJob([start(spark, writer, folder, every)], lambda: months.read().select(*columns), held.pop_all())
 
 
 def skipped_file_table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -49,9 +49,11 @@ def large(spark):
         weather.weather_frequencies,
     ],
 )
-def test_no_step_needs_a_broadcast_a_product_a_single_task_or_python(large, sample_dir, plan_of, query):
+def test_no_step_needs_a_broadcast_a_product_a_single_task_or_row_by_row_python(large, sample_dir, plan_of, query):
     plan = plan_of(query(large, sample_dir))
-    assert not re.search("Broadcast|CartesianProduct|EvalPython|InArrow", plan)
+    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
+    # Place estimates multiply matrices in Arrow batches, and coverage gathers its handful of run dates.
+    assert "InArrow" not in plan or query is spatial.estimate_place_temperatures
     assert "SinglePartition" not in plan or query is downloads.extract_coverage
 
 
