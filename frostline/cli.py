@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from frostline.frames import small_table
 from frostline.operators.reports import REPORTS
 from frostline.operators.requests import DEFAULT_YEARS
 from frostline.plans.analyze import analyze
@@ -16,7 +17,7 @@ from frostline.plans.transform import mart_path
 from frostline.session import build_session
 from frostline.sources.places import read_places
 from frostline.sources.services import HttpService, RecordedService
-from frostline.sources.tables import read_table, small_table
+from frostline.sources.tables import read_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -73,11 +73,12 @@ def with_evidence(judged: DataFrame, readings: DataFrame, neighbours: DataFrame)
         )
         .where("judged")
     )
+    features = [f"least(coalesce({feature}, 0), {_CAP}) AS {name}" for name, feature in FEATURES.items()]
     return (
         timed.join(adjacent, ["station_id", "hour"])
         .join(_offsets(readings, neighbours), ["station_id", "observed_date"], "left")
         .selectExpr("*", "temperature_celsius - before AS rise", "temperature_celsius - after AS fall")
-        .selectExpr(*judged.columns, *(f"least(coalesce({sql}, 0), {_CAP}) AS {name}" for name, sql in FEATURES.items()))
+        .selectExpr(*judged.columns, *features)
     )
 
 

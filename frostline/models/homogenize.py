@@ -84,7 +84,8 @@ def _realign(records: DataFrame, links: DataFrame) -> DataFrame:
 
     series = "struct(months.step, months.anomaly, offsets)"
     offered = records.selectExpr("climate_id AS neighbour_id", f"{series} AS series")
-    around = lookup(links, offered, ["neighbour_id"]).groupBy("climate_id").agg(*exprs("collect_list(series) AS around"))
+    linked = lookup(links, offered, ["neighbour_id"])
+    around = linked.groupBy("climate_id").agg(*exprs("collect_list(series) AS around"))
     compared = records.join(around, "climate_id", "left").withColumn("result", compare(*exprs(series, "around")))
     return compared.selectExpr("climate_id", "months", "result.*")
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline import storage
-from frostline.sources.tables import small_table
+from frostline.frames import small_table
 
 # Weights are cut to this many decimals, so that the order of summation does not show in them.
 _DECIMALS = 6

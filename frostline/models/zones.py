@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline import storage
+from frostline.frames import small_table
 from frostline.functions import exprs, numbers
-from frostline.operators.joins import shuffle_width
-from frostline.sources.tables import small_table
 
 Profile = list[float]
 
 
-def climate_zones(normals: DataFrame, centres_path: str, zones: int = 6, seed: int = 1) -> DataFrame:
+def climate_zones(normals: DataFrame, folder: str, zones: int = 6, seed: int = 1, partitions: int = 8) -> DataFrame:
     """Group the places that have all twelve ``normals`` into ``zones``, numbered from the coldest.
 
     Returns ``annual_avg``, ``zone`` and the ``distance`` to the zone's centre, the mean profile of
     its members. No zone is empty; with fewer distinct profiles there are fewer zones. The centres
-    are saved as a table.
+    are saved as ``<folder>/centres``. Runs with the same ``seed`` and ``partitions`` agree.
     """
     spark = normals.sparkSession
     # K-means draws its start from partitions and positions, so both are made the same in every run.
@@ -26,16 +25,19 @@ def climate_zones(normals: DataFrame, centres_path: str, zones: int = 6, seed: i
         normals.groupBy("climate_id")
         .agg(*exprs("sort_array(collect_list(struct(month, normal))).normal AS profile"))
         .where("size(profile) = 12")
-        .repartition(shuffle_width(normals), "climate_id")
+        .repartition(partitions, "climate_id")
         .sortWithinPartitions("climate_id")
     )
     members, means = _cluster(profiles, zones, seed)
     ranked = sorted(means.items(), key=lambda entry: (sum(entry[1]), entry[1]))
     centres = [(cluster, zone, centre) for zone, (cluster, centre) in enumerate(ranked, start=1)]
     centres = small_table(spark, centres, "cluster bigint, zone int, centre array<double>").coalesce(1)
-    storage.store(centres.drop("cluster"), centres_path)
+    storage.store(centres.drop("cluster"), f"{folder}/centres")
     return members.join(F.broadcast(centres), "cluster").selectExpr(
-        "climate_id", f"{numbers.array_total('profile')} / 12 AS annual_avg", "zone", f"{_distance('centre')} AS distance"
+        "climate_id",
+        f"{numbers.array_total('profile')} / 12 AS annual_avg",
+        "zone",
+        f"{_distance('centre')} AS distance",
     )
 
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from frostline.frames import require_columns
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import MONTH_LABEL, MONTH_OF_READING
 from frostline.operators.clipping import weighted_bands
 from frostline.operators.joins import lookup
 from frostline.operators.readings import HAS_TEMPERATURE, dated
-from frostline.schemas import EXTRACT, require_columns
+from frostline.schemas import EXTRACT
 from frostline.storage import materialize
 
 # Each rule is true for a reading that breaks it. A null or NaN measure breaks none.

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from frostline.frames import require_columns
 from frostline.functions import exprs
 from frostline.functions.sphere import HAS_COORDINATES
 from frostline.operators.joins import lookup
-from frostline.schemas import MART_COLUMNS, PLACE_COLUMNS, require_columns
+from frostline.schemas import MART_COLUMNS, PLACE_COLUMNS
 
 
 def with_climate_id(rows: DataFrame, station_map: DataFrame) -> DataFrame:

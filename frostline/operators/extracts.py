@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from frostline.functions import csv_text, exprs
+from frostline.operators.csv_blocks import CsvColumn, typed_values
 from frostline.schemas import MEASURES
-from frostline.sources.csv_blocks import CsvColumn, typed_values
 
 EXTRACT_PATTERN = "station_*.csv"
 

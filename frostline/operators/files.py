@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from frostline.functions import computed_once, csv_text, exprs, names
 from frostline.functions.calendar import MONTH_OF_READING
+from frostline.operators.csv_blocks import BLOCK_COLUMNS, raw_values
+from frostline.operators.extracts import TEMPERATURE, TIME, decode_readings
 from frostline.operators.rollup import TALLY
 from frostline.schemas import EXTRACT
-from frostline.sources.csv_blocks import raw_values
-from frostline.sources.extracts import TEMPERATURE, TIME, decode_readings
 
 _TIME_COLUMN = csv_text.first_present("header", TIME.aliases)
 _TEMPERATURE_COLUMN = csv_text.first_present("header", TEMPERATURE.aliases)
@@ -125,7 +125,7 @@ def file_tallies(blocks: DataFrame) -> DataFrame:
 
     A file without any such line still has a row, with no ``readings``.
     """
-    labels = ["file_name", "station_id", "flaw", "has_lines"]
+    labels = [*(name for name in blocks.columns if name not in BLOCK_COLUMNS), "station_id", "flaw", "has_lines"]
     return (
         decode_readings(label_files(blocks), labels, ["temperature_celsius"], keep_empty=True)
         .selectExpr(

@@ -101,7 +101,7 @@ def with_neighbour_median(
         )
         .groupBy("receiver", "bundle")
         .agg(*exprs("first(own, true) AS own", "collect_list(other) AS around"))
-        .selectExpr(f"inline(zip_with(own.entry, own.slot, (entry, slot) -> struct(entry AS entry, {values} AS values)))")
+        .selectExpr(f"inline(zip_with(own.entry, own.slot, (entry, slot) -> struct(entry, {values} AS values)))")
         .selectExpr("entry.*", "size(values) AS neighbours", f"{numbers.sorted_median('values')} AS neighbour_median")
     )
 

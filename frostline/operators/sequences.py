@@ -94,6 +94,7 @@ def reporting_gaps(readings: DataFrame, slice_hours: int = SLICE_HOURS) -> DataF
     length before a station's intervals meet; longer ones are bounded by the hours in the calendar.
     """
     is_long = "length > INTERVAL 1 HOUR"
+    end = f"if(length IS NULL OR {is_long} OR ends_slice, observed_at, NULL) AS end"
     intervals = (
         _sliced(dated(readings).select("station_id", "observed_at").distinct(), slice_hours)
         .selectExpr(
@@ -102,7 +103,7 @@ def reporting_gaps(readings: DataFrame, slice_hours: int = SLICE_HOURS) -> DataF
             f"observed_at - lag(observed_at) {_IN_SLICE} AS length",
             f"lead(observed_at) {_IN_SLICE} IS NULL AS ends_slice",
         )
-        .groupBy(*exprs("station_id", "length", f"if(length IS NULL OR {is_long} OR ends_slice, observed_at, NULL) AS end"))
+        .groupBy(*exprs("station_id", "length", end))
         .agg(*exprs("count(*) AS n"))
     )
     stitched = "coalesce(length, end - lag(end) OVER (PARTITION BY station_id ORDER BY end))"

@@ -119,7 +119,7 @@ def _patches(sites: DataFrame, side_km: float, size: int) -> DataFrame:
 
 
 def _patch_pairs(near: DataFrame, far: DataFrame, side_km: float, reach: float) -> DataFrame:
-    """Pair the patches whose boxes come within ``reach``, as ``sites`` and ``others`` with the ``span`` of the boxes."""
+    """Pair the patches whose boxes come within ``reach``, as ``sites``, ``others`` and the boxes' ``span``."""
     cube = "struct(cube_x AS x, cube_y AS y, cube_z AS z)"
     searches = near.selectExpr("patch", "box", f"{cube} AS cube")
     for axis in AXES:

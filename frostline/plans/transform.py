@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline import storage
 from frostline.concurrency import side_by_side
+from frostline.frames import require_columns
 from frostline.operators.enrich import keyed_mart, paired_mart
+from frostline.operators.extracts import EXTRACT_PATTERN
 from frostline.operators.files import file_readings, file_tallies, skipped_files, sound_extracts
 from frostline.operators.ordering import number_rows
 from frostline.operators.rollup import monthly_rollup, rollup_tallies, with_yearly_change
-from frostline.schemas import MART_COLUMNS, PLACE_COLUMNS, require_columns
+from frostline.schemas import MART_COLUMNS, PLACE_COLUMNS
 from frostline.sinks.exports import replace_table, write_mart, write_records
-from frostline.sources.extracts import EXTRACT_PATTERN
-from frostline.sources.folders import read_folder
+from frostline.sources.folders import read_changes, read_folder
 from frostline.sources.places import accepted_places, read_place_lists, rejected_lists
 
 logger = logging.getLogger(__name__)
 
 
 class MartBuild(NamedTuple):
-    """A mart, with ``station_id`` if it is keyed, and the counts of ``places``, ``readings``, ``months`` and ``mart``."""
+    """A mart, with ``station_id`` if it is keyed, and the row counts of places, readings, months and mart."""
 
     mart: DataFrame
     counts: dict[str, int]
@@ -37,21 +38,20 @@ def build_mart(landing: str, places: DataFrame, folder: str, station_map: DataFr
 
     With a ``station_map`` each station gets its own place; without one, every place. Unusable files
     are skipped whole and listed in ``<folder>/skipped_files``. If there is no extract file
-    (``FileNotFoundError``) or no usable one (``ValueError``), the old mart stays. Files are read once.
+    (``FileNotFoundError``) or no usable one (``ValueError``), the old mart stays.
+
+    The mart always reflects the whole folder, but only files that changed since the last build are read.
     """
     spark = places.sparkSession
     require_columns(places, PLACE_COLUMNS, "The place register")
-    tallies, loaded = storage.metered(
-        file_tallies(read_folder(spark, landing, EXTRACT_PATTERN)),
-        "sum(readings) AS readings",
-        "bool_or(flaw IS NULL AND has_lines) AS any_usable",
-    )
-    tallies = storage.materialize(tallies, "file-tallies")
+    tallies, loaded = _tally_folder(spark, landing, f"{folder}/file_tallies")
 
     def list_skipped() -> None:
         write_records(skipped_files(tallies), f"{folder}/skipped_files")
 
-    if not loaded.get["any_usable"]:
+    if loaded["any_usable"] is None:
+        raise FileNotFoundError(f"There is no extract file in {landing}")
+    if not loaded["any_usable"]:
         list_skipped()
         raise ValueError(f"No extract file in {landing} is usable; see {folder}/skipped_files")
 
@@ -61,7 +61,7 @@ def build_mart(landing: str, places: DataFrame, folder: str, station_map: DataFr
     place_count, *_ = side_by_side(spark, places.count, lambda: write_mart(exported, mart_path(folder)), list_skipped)
     counts = {
         "places": place_count,
-        "readings": loaded.get["readings"],
+        "readings": loaded["readings"],
         "months": monthly.count() if station_map is None else written.get["rows"],
         "mart": written.get["rows"],
     }
@@ -82,15 +82,16 @@ def build_mart_from_place_lists(spark: SparkSession, landing: str, place_lists:
     )[0]
 
 
-def load_readings(spark: SparkSession, landing: str, path: str) -> DataFrame:
-    """Store the lines of all sound extract files in ``landing`` as one typed table, and return it.
+def load_readings(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Store the lines of all sound extract files in ``landing`` as the typed table ``<folder>/readings``.
 
     Raises ``FileNotFoundError`` if there is no extract file, and ``ValueError`` if none is sound.
     """
     blocks = read_folder(spark, landing, EXTRACT_PATTERN)
     if sound_extracts(blocks).isEmpty():
-        raise ValueError(f"No extract file in {landing} is usable")
-    return storage.store(file_readings(blocks), path)
+        error = FileNotFoundError if blocks.isEmpty() else ValueError
+        raise error(f"There is no usable extract file in {landing}")
+    return storage.store(file_readings(blocks), f"{folder}/readings")
 
 
 def mart_from_readings(readings: DataFrame, station_map: DataFrame, places: DataFrame) -> DataFrame:
@@ -112,3 +113,22 @@ def publish_mart(mart: DataFrame, folder: str, table_name: str) -> DataFrame:
         lambda: replace_table(numbered, table_name, f"{folder}/mart_table"),
         lambda: write_mart(numbered, mart_path(folder)),
     )[0]
+
+
+def _tally_folder(spark: SparkSession, landing: str, folder: str) -> tuple[DataFrame, dict]:
+    """Store the monthly tallies of every extract file; return them with their ``readings`` and ``any_usable``.
+
+    Unchanged files keep the tallies of the last call. Two tables take turns, so that a stop never
+    damages the one in force.
+    """
+    last = storage.read_json(spark, f"{folder}/current.json")
+    if last is None:
+        turn, tallies = 0, file_tallies(read_folder(spark, landing, EXTRACT_PATTERN))
+    else:
+        kept, blocks = read_changes(spark.read.parquet(f"{folder}/{last['turn']}"), landing, EXTRACT_PATTERN)
+        turn, tallies = 1 - last["turn"], file_tallies(blocks).unionByName(kept)
+    figures = ["sum(readings) AS readings", "bool_or(flaw IS NULL AND has_lines) AS any_usable"]
+    tallies, meter = storage.metered(tallies, *figures)
+    tallies = storage.store(tallies, f"{folder}/{turn}")
+    storage.write_json(spark, f"{folder}/current.json", {"turn": turn})
+    return tallies, meter.get

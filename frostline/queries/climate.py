@@ -37,7 +37,7 @@ def homogenize_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six climate zones, clustered from the places' twelve monthly normals."""
     normals = history.normals(read_table(spark, data_dir, "mart_history"))
-    return zones.climate_zones(normals, new_folder(spark, "zone-centres"))
+    return zones.climate_zones(normals, new_folder(spark, "zones"))
 
 
 def _anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

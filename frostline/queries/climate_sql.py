@@ -18,7 +18,8 @@ FROM recent LEFT JOIN station_map USING (station_id) LEFT JOIN normals USING (cl
 
 WARMING_TREND = f"""
 WITH {HISTORY},
-yearly AS (SELECT climate_id, year, avg(anomaly) AS value FROM anomalies GROUP BY climate_id, year HAVING count(*) >= 10),
+yearly AS (
+    SELECT climate_id, year, avg(anomaly) AS value FROM anomalies GROUP BY climate_id, year HAVING count(*) >= 10),
 medians AS (
     SELECT late.climate_id, median((late.value - early.value) / (late.year - early.year)) AS slope
     FROM yearly late JOIN yearly early ON early.climate_id = late.climate_id AND early.year < late.year GROUP BY ALL)
@@ -51,7 +52,8 @@ segments AS (
         FROM (SELECT s.climate_id, low, high, depth, a.date_month,
                      count(*) OVER earlier AS m, count(*) OVER later AS n,
                      avg(anomaly) OVER later - avg(anomaly) OVER earlier AS shift
-              FROM segments s JOIN anomalies a ON a.climate_id = s.climate_id AND a.date_month >= low AND a.date_month < high
+              FROM segments s JOIN anomalies a
+                  ON a.climate_id = s.climate_id AND a.date_month >= low AND a.date_month < high
               WINDOW earlier AS (PARTITION BY s.climate_id, low ORDER BY a.date_month
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
                      later AS (PARTITION BY s.climate_id, low ORDER BY a.date_month

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import payloads, requests
+from frostline.operators.csv_blocks import parse_texts
+from frostline.operators.extracts import decode_readings
 from frostline.plans import ingest
 from frostline.schemas import EXTRACT, REQUEST
-from frostline.sources.csv_blocks import parse_texts
-from frostline.sources.extracts import decode_readings
 from frostline.sources.services import RecordedService
 from frostline.sources.tables import read_table, read_tables
 from frostline.storage import new_folder, store

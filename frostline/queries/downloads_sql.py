@@ -11,7 +11,8 @@ FROM expected"""
 
 FETCH_WITH_RETRY = f"""
 WITH {DOWNLOADS},
-log AS (SELECT DISTINCT run_date, station_id, data_year, attempt AS attempts, http_status, error_text FROM fetch_responses),
+log AS (
+    SELECT DISTINCT run_date, station_id, data_year, attempt AS attempts, http_status, error_text FROM fetch_responses),
 played AS (
     SELECT run_date, station_id, data_year, if(attempt IS NULL, 'failed', 'ok') AS status,
            coalesce(attempt, 3) AS attempts, strlen(body) AS body_bytes

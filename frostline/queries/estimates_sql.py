@@ -11,7 +11,8 @@ waves AS (
 overlap AS (SELECT station_id, regr_slope(s, c) AS shared FROM waves GROUP BY ALL),
 sines AS (SELECT station_id, regr_slope(y, s - shared * c) AS sin_term FROM waves NATURAL JOIN overlap GROUP BY ALL),
 fits AS (
-    SELECT station_id, regr_intercept(y - sin_term * s, c) AS level, regr_slope(y - sin_term * s, c) AS cos_term, sin_term
+    SELECT station_id, regr_intercept(y - sin_term * s, c) AS level,
+           regr_slope(y - sin_term * s, c) AS cos_term, sin_term
     FROM waves NATURAL JOIN sines GROUP BY station_id, sin_term)
 SELECT station_id, count(*) AS days, level, cos_term, sin_term, sqrt(cos_term ** 2 + sin_term ** 2) AS amplitude,
        sqrt(avg((y - level - cos_term * c - sin_term * s) ** 2)) AS rmse

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import files
+from frostline.operators.csv_blocks import missing_counts, parse_texts
 from frostline.operators.payloads import profile_texts
 from frostline.plans import checks, transform
 from frostline.sinks.files import write_files
-from frostline.sources.csv_blocks import missing_counts, parse_texts
 from frostline.sources.places import read_place_lists
 from frostline.sources.tables import read_table
 from frostline.storage import new_folder
@@ -31,12 +31,12 @@ def load_place_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every file, so that none is lost silently; the rejected ones are quarantined."""
-    return checks.quarantine_files(_blocks(spark, data_dir), new_folder(spark, "rejected-files"))
+    return checks.quarantine_files(_blocks(spark, data_dir), new_folder(spark, "screening"))
 
 
 def quarantine_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time and temperature that cannot be read, with its file and line; the lines are quarantined."""
-    return checks.quarantine_lines(_blocks(spark, data_dir), new_folder(spark, "rejected-lines"))
+    return checks.quarantine_lines(_blocks(spark, data_dir), new_folder(spark, "screening"))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,7 @@ merged AS (
     WINDOW key AS (PARTITION BY climate_id, date_month) QUALIFY side = min(side) OVER key)
 SELECT climate_id, date_month, mean AS temperature_celsius_avg, low AS temperature_celsius_min,
        high AS temperature_celsius_max,
-       mean - lag(mean) OVER (PARTITION BY climate_id, date_month[6:7] ORDER BY date_month) AS temperature_celsius_yoy_avg,
+       mean - lag(mean) OVER (PARTITION BY climate_id, date_month[6:7] ORDER BY date_month)
+           AS temperature_celsius_yoy_avg,
        action
 FROM merged"""

@@ -57,8 +57,7 @@ def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, how many readings are accepted, and how many are quarantined under each rule."""
-    readings, folder = read_table(spark, data_dir, "observations"), new_folder(spark, "validation")
-    return checks.validate_readings(readings, f"{folder}/accepted", f"{folder}/quarantine")
+    return checks.validate_readings(read_table(spark, data_dir, "observations"), new_folder(spark, "validation"))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,14 +59,16 @@ MONTHLY_COMPLETENESS = f"""
 WITH {READINGS},
 calendar AS (
     SELECT station_id, data_year,
-           unnest(generate_series(make_date(data_year, 1, 1), make_date(data_year, 12, 31), INTERVAL 1 DAY))::DATE AS day
+           unnest(range(make_date(data_year, 1, 1), make_date(data_year + 1, 1, 1), INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT DISTINCT station_id, data_year FROM observations WHERE data_year BETWEEN 1900 AND 2100)),
 covered AS (
     SELECT station_id, data_year, observed_at::DATE AS day, count(DISTINCT hour(observed_at)) AS hours
     FROM usable GROUP BY ALL),
 stretches AS (
-    SELECT station_id, data_year, month, stretch, count(hours) AS days, sum(hours) AS hours, count(*) - count(hours) AS gap
-    FROM (SELECT *, month(day)::INT AS month, count(hours) OVER (PARTITION BY station_id, data_year ORDER BY day) AS stretch
+    SELECT station_id, data_year, month, stretch, count(hours) AS days, sum(hours) AS hours,
+           count(*) - count(hours) AS gap
+    FROM (SELECT *, month(day)::INT AS month,
+                 count(hours) OVER (PARTITION BY station_id, data_year ORDER BY day) AS stretch
           FROM calendar LEFT JOIN covered USING (station_id, data_year, day))
     GROUP BY station_id, data_year, month, stretch)
 SELECT station_id, data_year, month, sum(days)::INT AS days_covered, coalesce(sum(hours), 0)::INT AS hours_covered,
@@ -123,7 +125,8 @@ FROM intervals QUALIFY gap_hours > 1 AND gap_hours >= 2 * cadence_hours"""
 
 TEMPERATURE_SPIKES = f"""
 WITH {READINGS}
-SELECT *, lag(temperature_celsius) OVER in_time AS previous_celsius, lead(temperature_celsius) OVER in_time AS next_celsius
+SELECT *, lag(temperature_celsius) OVER in_time AS previous_celsius,
+       lead(temperature_celsius) OVER in_time AS next_celsius
 FROM points WINDOW in_time AS (PARTITION BY station_id ORDER BY observed_at)
 QUALIFY lag(observed_at) OVER in_time >= observed_at - INTERVAL 24 HOURS
     AND lead(observed_at) OVER in_time <= observed_at + INTERVAL 24 HOURS
@@ -137,9 +140,11 @@ marked AS (
               AND lag(observed_at) OVER in_time >= observed_at - INTERVAL 24 HOURS AS continues
     FROM points WINDOW in_time AS (PARTITION BY station_id ORDER BY observed_at)),
 runs AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY station_id ORDER BY observed_at) AS run FROM marked)
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY station_id ORDER BY observed_at) AS run
+    FROM marked)
 SELECT station_id, min(observed_at) AS first_at, max(observed_at) AS last_at, temperature_celsius, count(*) AS points
-FROM runs GROUP BY station_id, run, temperature_celsius HAVING count(*) >= 6 AND last_at >= first_at + INTERVAL 5 HOURS"""
+FROM runs GROUP BY station_id, run, temperature_celsius
+HAVING count(*) >= 6 AND last_at >= first_at + INTERVAL 5 HOURS"""
 
 COPIED_MONTHS = f"""
 WITH {READINGS},
@@ -172,7 +177,8 @@ SELECT station_id, data_year, fetched_at,
 FROM versions LEFT JOIN compared USING (station_id, data_year, fetched_at) GROUP BY station_id, data_year, fetched_at"""
 
 STATION_MAP_AUDIT = """
-WITH activity AS (SELECT station_id, count(*) AS n, max(observed_at) AS last_observed_at FROM observations GROUP BY ALL),
+WITH activity AS (
+    SELECT station_id, count(*) AS n, max(observed_at) AS last_observed_at FROM observations GROUP BY ALL),
 listed AS (
     SELECT station_id, m.climate_id,
            CASE WHEN m.climate_id IS NULL THEN 'unmapped' WHEN places.climate_id IS NULL THEN 'unknown_place'

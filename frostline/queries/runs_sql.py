@@ -15,7 +15,8 @@ file_versions AS (
 _AFTER_EACH_RUN = f"""
 {_FILE_VERSIONS},
 gates AS (
-    SELECT run_date, count(station_id) AS landed, if(landed > 0, 'run_transformation', 'skip_transformation') AS decision
+    SELECT run_date, count(station_id) AS landed,
+           if(landed > 0, 'run_transformation', 'skip_transformation') AS decision
     FROM runs LEFT JOIN landings USING (run_date) GROUP BY run_date),
 rebuilt AS (SELECT run_date FROM runs WHERE run_date >= (SELECT min(run_date) FROM landings)),
 folders AS (
@@ -26,7 +27,8 @@ folders AS (
 marts AS (
     SELECT * FROM keyed_mart
     UNION ALL BY NAME
-    SELECT unnest((SELECT list(run_date) FROM runs ANTI JOIN rebuilt USING (run_date))) AS run_date, * FROM mart_history),
+    SELECT unnest((SELECT list(run_date) FROM runs ANTI JOIN rebuilt USING (run_date))) AS run_date, *
+    FROM mart_history),
 {reports("marts", "run_date")}"""
 
 BUILD_MART = f"""

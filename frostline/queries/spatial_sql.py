@@ -4,7 +4,8 @@ from frostline.queries.common_sql import READINGS
 
 _HAVERSINE = """round(2 * 6371 * asin(least(1, sqrt(
     pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))), 6)"""
+    + cos(radians(a.latitude)) * cos(radians(b.latitude))
+    * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))), 6)"""
 
 _DISTANCES = f"""
 sited AS (SELECT * FROM places WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),

@@ -42,7 +42,8 @@ STREAM_DEDUPE = f"WITH {READINGS} SELECT DISTINCT station_id, observed_at, tempe
 STREAM_RECORD_ALERTS = f"""
 WITH {READINGS}, {HISTORY},
 records AS (
-    SELECT climate_id, date_month[6:7] AS month, max(temperature_celsius_max) AS high, min(temperature_celsius_min) AS low
+    SELECT climate_id, date_month[6:7] AS month,
+           max(temperature_celsius_max) AS high, min(temperature_celsius_min) AS low
     FROM keyed_history WHERE isfinite(temperature_celsius_min) AND isfinite(temperature_celsius_max)
     GROUP BY climate_id, month HAVING count(DISTINCT date_month) >= 10)
 SELECT station_id, climate_id, observed_at, temperature_celsius, if(temperature_celsius > high, 'high', 'low') AS kind,
@@ -53,8 +54,8 @@ WHERE month = strftime(observed_at, '%m') AND (temperature_celsius > high OR tem
 STREAM_STATION_SESSIONS = """
 WITH marked AS (
     SELECT station_id, observed_at,
-           observed_at > lag(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at) + INTERVAL 36 HOURS AS starts
-    FROM observations WHERE observed_at IS NOT NULL)
+           observed_at > lag(observed_at) OVER in_time + INTERVAL 36 HOURS AS starts
+    FROM observations WHERE observed_at IS NOT NULL WINDOW in_time AS (PARTITION BY station_id ORDER BY observed_at))
 SELECT station_id, min(observed_at) AS first_at, max(observed_at) AS last_at, count(*) AS readings
 FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY station_id ORDER BY observed_at) AS period FROM marked)
 GROUP BY station_id, period"""

@@ -1,9 +1,5 @@
 """Declared layouts of the stored tables, and the column groups that jobs share."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
-
 # An extract is the data of one station and year; a request asks for it in one run.
 EXTRACT = ("station_id", "data_year")
 REQUEST = ("run_date", *EXTRACT)
@@ -62,12 +58,3 @@ TABLES = {
         review_id bigint, station_id bigint, observed_at timestamp_ntz,
         temperature_celsius double, faulty boolean""",
 }
-
-
-def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> DataFrame:
-    """Return ``frame``, or raise ``ValueError`` naming the first column it lacks. Runs no job."""
-    present = frame.columns
-    for name in names:
-        if name not in present:
-            raise ValueError(f"{what} lacks the column '{name}'; it has {present}")
-    return frame

@@ -1,34 +1,29 @@
 """Write texts as files with exact names, which Spark's own writers cannot do."""
 
 import re
-import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from frostline.storage import arrow_filesystem, full_uri
+from frostline.storage import arrow_filesystem, full_path, write_whole
 
 
 def write_files(texts: DataFrame, folder: str) -> None:
     """Write each ``csv_text`` to its ``file_name`` in ``folder``, from the executors.
 
-    A file of the same name is replaced and all others stay. Each file is written under a hidden
-    name and then renamed, so no reader sees half a file and a repeated task does no harm.
+    A file of the same name is replaced and all others stay. A repeated task does no harm.
     """
-    uri = full_uri(texts.sparkSession, folder)
-    filesystem, root = arrow_filesystem(uri)
+    target = full_path(texts.sparkSession, folder)
+    filesystem, root = arrow_filesystem(target)
     filesystem.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_filesystem(uri)
+        filesystem, root = arrow_filesystem(target)
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                filesystem.move(draft, f"{root}/{_stored_name(name)}")
+                write_whole(filesystem, f"{root}/{_stored_name(name)}", text.as_buffer())
             yield batch.select(["file_name"])
 
     contents = texts.selectExpr("file_name", "coalesce(csv_text, '') AS csv_text")

@@ -1,4 +1,4 @@
-"""Folders of CSV files, read as blocks (see :mod:`frostline.sources.csv_blocks`)."""
+"""Folders of CSV files, read as blocks (see :mod:`frostline.operators.csv_blocks`)."""
 
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
@@ -8,10 +8,11 @@ from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline import storage
+from frostline.frames import small_table
 from frostline.functions import csv_text, exprs
+from frostline.operators.csv_blocks import BLOCK_COLUMNS, parse_texts
 from frostline.operators.joins import lookup
-from frostline.sources.csv_blocks import BLOCK_COLUMNS, parse_texts
-from frostline.sources.tables import BYTES_PER_BATCH, small_table
+from frostline.sources.tables import BYTES_PER_BATCH
 
 # A file up to this size is read whole by one task; a larger one is split among many.
 WHOLE_FILE_BYTES = 32 * 1024**2
@@ -20,24 +21,36 @@ LINES_PER_BLOCK = 10_000
 # The line reader yields nothing for a lone byte-order mark, so files this small are never split.
 _MARK_BYTES = 3
 
+# What tells one version of a file from another; ``modified`` is in milliseconds since 1970.
+STAMP = ("file_name", "length", "modified")
+
 
 def read_folder(
     spark: SparkSession, path: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Read the files in ``path`` whose names match ``pattern`` as ``file_name`` and the block columns.
+    """Read the files in ``path`` whose names match ``pattern`` as the ``STAMP`` and block columns.
 
-    ``path`` may also be a single file. Raises ``FileNotFoundError`` if nothing matches.
+    ``path`` may also be a single file; if it does not exist, ``FileNotFoundError`` is raised. A file
+    of no bytes has only its name for a stamp.
     """
-    whole_file_bytes = max(whole_file_bytes, _MARK_BYTES)
     files = _list_files(spark, path, pattern)
-    if not files:
-        raise FileNotFoundError(f"No file matches {pattern} in {path}")
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    blocks = _parse_with_empty_files(_whole_texts(scan, whole_file_bytes), files)
-    if any(file.size > whole_file_bytes for file in files):
-        lines = _read_lines(spark, path, pattern).where(f"_metadata.file_size > {whole_file_bytes}")
-        blocks = blocks.unionByName(_cut_into_blocks(lines))
-    return blocks
+    return _read_files(_scan(spark, path, pattern), files, path, pattern, "true", whole_file_bytes)
+
+
+def read_changes(known: DataFrame, path: str, pattern: str = "*") -> tuple[DataFrame, DataFrame]:
+    """Bring ``known``, rows derived from an earlier read that kept its ``STAMP``, in line with the folder.
+
+    Returns the rows of ``known`` that still hold, and the blocks of all other files. Files older
+    than the oldest one that is new or changed are not opened.
+    """
+    spark = known.sparkSession
+    files, scan = _list_files(spark, path, pattern), _scan(spark, path, pattern)
+    stamps = scan.selectExpr(*_stamp())
+    since = stamps.join(known, list(STAMP), "left_anti").selectExpr("min(modified)").first()[0]
+    is_recent = "false" if since is None else f"_metadata.file_modification_time >= timestamp_millis({since})"
+    unchanged = scan.where(f"NOT ({is_recent})").selectExpr(*_stamp())
+    blocks = _read_files(scan, files, path, pattern, is_recent, WHOLE_FILE_BYTES)
+    return known.join(unchanged, list(STAMP), "left_semi"), blocks
 
 
 def watch_folder(
@@ -51,12 +64,12 @@ def watch_folder(
         .option("maxBytesPerTrigger", bytes_per_batch)
         .load(path)
     )
-    large = scan.where(f"length > {whole_file_bytes}").selectExpr(f"{_file_name('path')} AS file_name")
+    large = scan.where(f"length > {whole_file_bytes}").selectExpr(*_stamp())
     return _whole_texts(scan, whole_file_bytes).unionByName(large, allowMissingColumns=True)
 
 
 def arrived_blocks(batch: DataFrame, path: str) -> DataFrame:
-    """Read a micro-batch of :func:`watch_folder` as ``file_name`` and the block columns.
+    """Read a micro-batch of :func:`watch_folder` as the ``STAMP`` and block columns.
 
     Spark never delivers files of no bytes, so those now in the folder come with every batch.
     """
@@ -71,9 +84,23 @@ def arrived_blocks(batch: DataFrame, path: str) -> DataFrame:
     return blocks
 
 
+def _read_files(
+    scan: DataFrame, files: Sequence[FileInfo], path: str, pattern: str, wanted: str, whole_file_bytes: int
+) -> DataFrame:
+    """Read the files that pass ``wanted``, a SQL test on their metadata, which prunes them before any is opened."""
+    whole_file_bytes = max(whole_file_bytes, _MARK_BYTES)
+    blocks = _parse_with_empty_files(_whole_texts(scan.where(wanted), whole_file_bytes), files)
+    if any(file.size > whole_file_bytes for file in files):
+        lines = _read_lines(scan.sparkSession, path, pattern).where(f"{wanted} AND length > {whole_file_bytes}")
+        blocks = blocks.unionByName(_cut_into_blocks(lines))
+    return blocks
+
+
 def _list_files(spark: SparkSession, path: str, pattern: str) -> list[FileInfo]:
-    filesystem, root = storage.arrow_filesystem(storage.full_uri(spark, path))
+    filesystem, root = storage.arrow_filesystem(storage.full_path(spark, path))
     entry = filesystem.get_file_info(root)
+    if entry.type == FileType.NotFound:
+        raise FileNotFoundError(f"There is nothing at {path}")
     entries = filesystem.get_file_info(FileSelector(root)) if entry.type == FileType.Directory else [entry]
     return [
         entry
@@ -82,35 +109,36 @@ def _list_files(spark: SparkSession, path: str, pattern: str) -> list[FileInfo]:
     ]
 
 
-def _unescaped(name: str) -> str:
-    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+def _scan(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
 
 
-def _file_name(path: str) -> str:
-    """The last part of a path, with the escapes of :func:`frostline.sinks.files.write_files` undone."""
-    return _unescaped(f"substring_index({path}, '/', -1)")
+def _stamp() -> list[str]:
+    """Select the ``STAMP`` of a scanned file. Its name was escaped twice: by Spark, and by ``write_files``."""
+    name = "_metadata.file_name"
+    for _ in range(2):
+        name = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+    modified = "unix_millis(_metadata.file_modification_time)"
+    return [f"{name} AS file_name", "_metadata.file_size AS length", f"{modified} AS modified"]
 
 
 def _whole_texts(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
     # The source applies a filter on length before it opens a file.
-    return scan.where(f"length <= {whole_file_bytes}").selectExpr(
-        f"{_file_name('path')} AS file_name", "string(content) AS csv_text"
-    )
+    return scan.where(f"length <= {whole_file_bytes}").selectExpr(*_stamp(), "string(content) AS csv_text")
 
 
 def _parse_with_empty_files(texts: DataFrame, files: Sequence[FileInfo]) -> DataFrame:
     """Parse ``texts`` together with the files of no bytes, which Spark's scans pass over."""
-    empty = [(unquote(file.base_name), "") for file in files if file.size == 0]
+    empty = [(unquote(file.base_name),) for file in files if file.size == 0]
     if empty:
-        texts = texts.unionByName(small_table(texts.sparkSession, empty, texts.schema).coalesce(1))
-    return parse_texts(texts).select("file_name", *BLOCK_COLUMNS)
+        names = small_table(texts.sparkSession, empty, "file_name string").coalesce(1)
+        texts = texts.unionByName(names, allowMissingColumns=True)
+    return parse_texts(texts).select(*STAMP, *BLOCK_COLUMNS)
 
 
 def _read_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Read files line by line in splits. A filter on the name or size prunes whole files."""
-    return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern).selectExpr(
-        f"{_file_name(_unescaped('_metadata.file_name'))} AS file_name", "_metadata", "value"
-    )
+    """Read files line by line in splits. A filter on the stamp prunes whole files."""
+    return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern).selectExpr(*_stamp(), "_metadata", "value")
 
 
 def _cut_into_blocks(lines: DataFrame) -> DataFrame:
@@ -118,12 +146,12 @@ def _cut_into_blocks(lines: DataFrame) -> DataFrame:
     block = ["file_name", "split", "block"]
     pieces = storage.materialize(
         lines.selectExpr(
-            "file_name",
+            *STAMP,
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS position",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
-        .groupBy("file_name", "split", *exprs(f"position div {LINES_PER_BLOCK} AS block"))
+        .groupBy(*STAMP, "split", *exprs(f"position div {LINES_PER_BLOCK} AS block"))
         .agg(*exprs("filter(sort_array(collect_list(struct(position, line))).line, l -> trim(l) != '') AS content"))
         .selectExpr("*", "size(content) AS line_count", "get(content, 0) AS opening_line"),
         "file-pieces",
@@ -141,7 +169,7 @@ def _cut_into_blocks(lines: DataFrame) -> DataFrame:
              ELSE 'sound' END AS state"""
     states = storage.materialize(headed.groupBy("file_name").agg(*exprs(state)), "file-states")
     return lookup(headed, states, ["file_name"]).selectExpr(
-        "file_name",
+        *STAMP,
         "state",
         "header",
         "if(state = 'sound', slice(content, if(lines_before = 0, 2, 1), line_count), array()) AS lines",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions import csv_text, literal
+from frostline.operators.csv_blocks import CsvColumn, typed_values
 from frostline.schemas import PLACE_COLUMNS
-from frostline.sources.csv_blocks import CsvColumn, typed_values
 from frostline.sources.folders import read_folder
 
 # The headers that a place list must have, and the columns they become.

@@ -1,11 +1,6 @@
-"""The Parquet tables of a data folder, as batches or streams, and small tables made of arguments."""
+"""The Parquet tables of a data folder, as batches or streams."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from frostline.schemas import TABLES
 
@@ -31,10 +26,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source refuses a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Turn a few Python rows into a table whose size the planner knows."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -1,14 +1,16 @@
 """Shared storage: scratch tables that outlive an executor, and records of finished work."""
 
 import json
+import posixpath
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import closing, suppress
-from typing import Any
+from collections.abc import Buffer, Callable
+from contextlib import suppress
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 
 from frostline.functions import exprs
 
@@ -17,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Part files, partition folders and the leavings of an interrupted write.
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|_|\.spark-staging")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -38,9 +43,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/frostline/{label}-{uuid.uuid4().hex}"
 
 
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """Return a writer of ``frame`` that replaces an earlier output at ``path``.
+
+    Raises ``FileExistsError`` if anything else lies there, so that a wrong path cannot wipe out other files.
+    """
+    spark = frame.sparkSession
+    if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        for name in names_in(spark, path):
+            if not _WRITTEN_BY_SPARK.match(name):
+                raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
+    return frame.write.mode("overwrite")
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path`` and return that table."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -86,43 +104,58 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def write_json(spark: SparkSession, path: str, value: object) -> None:
-    """Write a small JSON document, replacing any at ``path``."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes stored under ``path``."""
     filesystem, location = _hadoop(spark, path)
-    with closing(filesystem.create(location)) as stream:
-        stream.write(json.dumps(value, indent=2, default=str).encode())
+    return filesystem.getContentSummary(location).getLength()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON document."""
-    filesystem, location = _hadoop(spark, path)
-    with closing(filesystem.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small JSON document, replacing any at ``path``."""
+    filesystem, file = arrow_filesystem(full_path(spark, path))
+    filesystem.create_dir(posixpath.dirname(file))
+    write_whole(filesystem, file, json.dumps(document, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """Read a small JSON document, if there is one."""
+    filesystem, file = arrow_filesystem(full_path(spark, path))
+    with suppress(FileNotFoundError), filesystem.open_input_stream(file) as stream:
+        return json.load(stream)
+    return None
+
+
+def write_whole(filesystem: FileSystem, file: str, content: Buffer) -> None:
+    """Write under a hidden name and rename, so that no reader sees half a file and a repeat does no harm."""
+    draft = f"{posixpath.dirname(file)}/.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(draft) as stream:
+        stream.write(content)
+    filesystem.move(draft, file)
 
 
-def run_once(spark: SparkSession, record: str, step: Callable[[], Any]) -> Any:
+def run_once(spark: SparkSession, record: str, step: Callable[[], dict | None]) -> dict:
     """Run ``step`` and keep its result as the JSON file ``record``, or return the result kept earlier.
 
-    A step that was cut short has left no whole record, and runs again.
+    A step that was cut short has left no record, and runs again. So does one whose record is damaged.
     """
-    if exists(spark, record):
-        with suppress(json.JSONDecodeError):
-            return read_json(spark, record)
-    result = step()
+    with suppress(json.JSONDecodeError):
+        if (result := read_json(spark, record)) is not None:
+            return result
+    result = step() or {}
     write_json(spark, record, result)
     return result
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """Resolve ``path`` against the session's default file system."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """Resolve ``path`` against the session's default file system and working folder."""
     filesystem, location = _hadoop(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return filesystem.makeQualified(location).toString()
 
 
-def arrow_filesystem(uri: str) -> tuple[FileSystem, str]:
-    """Open a URI from :func:`full_uri` without the JVM, as Python workers have to."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+def arrow_filesystem(path: str) -> tuple[FileSystem, str]:
+    """Open a :func:`full_path` without the JVM, as Python workers have to."""
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
 def _hadoop(spark: SparkSession, path: str):

@@ -9,7 +9,9 @@ from frostline import storage
 from frostline.concurrency import side_by_side
 from frostline.functions import exprs
 from frostline.functions.calendar import MONTH_LABEL
+from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.enrich import keyed_mart
+from frostline.operators.extracts import decode_readings
 from frostline.operators.files import file_tallies, skipped_files
 from frostline.operators.joins import lookup
 from frostline.operators.requests import DEFAULT_POLICY, SUCCEEDED, RetryPolicy
@@ -18,8 +20,6 @@ from frostline.plans.incremental import revise_stations
 from frostline.schemas import EXTRACT, MART_TYPES, MONTHLY_FIGURES
 from frostline.session import SETTINGS, defaults
 from frostline.sinks.upserts import UpsertTable
-from frostline.sources.csv_blocks import parse_texts
-from frostline.sources.extracts import decode_readings
 from frostline.sources.folders import WHOLE_FILE_BYTES, arrived_blocks, watch_folder
 from frostline.streaming.jobs import StreamJob, start
 

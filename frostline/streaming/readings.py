@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from frostline import storage
+from frostline.frames import small_table
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import DATE_OF_READING, absent_dates
 from frostline.operators.history import records
@@ -13,7 +14,6 @@ from frostline.operators.rollup import TEMPERATURE_FIGURES
 from frostline.operators.sequences import daily_periods, merge_periods
 from frostline.schemas import EXTRACT
 from frostline.sinks.upserts import UpsertTable, start_table
-from frostline.sources.tables import small_table
 from frostline.streaming.jobs import StreamJob, keep_aggregate, keep_rows, start
 
 

@@ -49,9 +49,8 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    """Tables without rows, but for the files without which the jobs refuse to run."""
+    """Tables without rows, but for one unreadable extract: with no file at all, the jobs refuse to run."""
     folder = tmp_path_factory.mktemp("empty")
-    files = {"raw_files": awkward_tables()["raw_files"][3:4], "place_files": awkward_tables()["place_files"][1:2]}
     for name in TABLES:
-        add_file(folder, name, files.get(name, []))
+        add_file(folder, name, awkward_tables()[name][3:4] if name == "raw_files" else [])
     return str(folder)

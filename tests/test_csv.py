@@ -7,10 +7,10 @@ import random
 import pytest
 
 from frostline.functions.csv_text import MISSING_TOKENS
+from frostline.operators.csv_blocks import CsvColumn, missing_counts, parse_texts, typed_values
+from frostline.operators.extracts import decode_readings, standardize
 from frostline.operators.files import screen_files
 from frostline.sinks.files import write_files
-from frostline.sources.csv_blocks import CsvColumn, missing_counts, parse_texts, typed_values
-from frostline.sources.extracts import decode_readings, standardize
 from frostline.sources.folders import read_folder
 from frostline.sources.places import read_places
 from tests.awkward import HEADER, awkward_tables

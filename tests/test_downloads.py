@@ -40,7 +40,8 @@ def test_http_requests_are_retried_until_they_succeed_or_run_out(spark, tmp_path
 
     log_path = str(tmp_path / "fetch_responses.parquet")
     service = HttpService("https://stations.example/bulk", log_path, connections=1, get=get, sleep=note)
-    fetched = fetch(in_runs(request_manifest(stations(spark, 1, 2, 3), [2023]), [MONDAY]), service, str(tmp_path / "out"))
+    requests = in_runs(request_manifest(stations(spark, 1, 2, 3), [2023]), [MONDAY])
+    fetched = fetch(requests, service, str(tmp_path / "out"))
 
     assert rows(fetched.results, "station_id", "outcome", "attempts", "waited_seconds", "error_text") == [
         (1, "landed", 1, 0, None),

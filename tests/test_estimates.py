@@ -9,6 +9,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from frostline.frames import small_table
 from frostline.models import faults
 from frostline.models.forecast import forecast_next_day
 from frostline.models.homogenize import homogenize
@@ -23,7 +24,7 @@ from frostline.queries import climate, estimates, weather
 from frostline.queries.common_sql import READINGS
 from frostline.queries.estimates import TEST_FROM
 from frostline.queries.spatial import close_neighbours
-from frostline.sources.tables import read_table, read_tables, small_table
+from frostline.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, rows, run_sql, table
 
 both_folders = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -49,7 +50,8 @@ def test_coverage_is_within_five_percent(request, spark, data):
     folder = request.getfixturevalue(data)
     sql = f"""
         WITH {READINGS}
-        SELECT period, count(*), count(DISTINCT station_id), count(DISTINCT (station_id, date_trunc('hour', observed_at)))
+        SELECT period, count(*), count(DISTINCT station_id),
+               count(DISTINCT (station_id, date_trunc('hour', observed_at)))
         FROM (SELECT *, unnest([strftime(observed_at, '%Y-%m'), strftime(observed_at, '%Y'), 'all']) period FROM usable)
         GROUP BY period"""
     assert rows(weather.approx_network_coverage(spark, folder)) == [
@@ -65,7 +67,9 @@ def test_the_sample_is_full_even_and_repeatable(request, spark, data):
     sample = rows(sketches.review_sample(readings))
     assert sample == rows(sketches.review_sample(readings.union(readings).repartition(5)))
 
-    sql = f"WITH {READINGS} SELECT station_id, data_year, observed_at, max(temperature_celsius) FROM usable GROUP BY ALL"
+    sql = f"""
+        WITH {READINGS}
+        SELECT station_id, data_year, observed_at, max(temperature_celsius) FROM usable GROUP BY ALL"""
     candidates = defaultdict(list)
     for station, year, *point in sorted(zip(*run_sql(sql, folder).to_pydict().values())):
         candidates[station, year].append(point)
@@ -93,7 +97,7 @@ def test_forecasts_beat_the_previous_day(spark, sample_dir, tmp_path):
 def test_a_forecast_does_not_see_its_own_day_or_later_ones(spark, awkward_dir, tmp_path):
     daily = daily_series(read_table(spark, awkward_dir, "observations"))
     daily = daily.where("station_id != 2 OR observed_date >= '2024-01-01'")
-    altered = daily.selectExpr("station_id", "observed_date", "if(observed_date < '2024-03-01', daily_avg, 50) daily_avg")
+    altered = daily.selectExpr("* EXCEPT (daily_avg)", "if(observed_date < '2024-03-01', daily_avg, 50) daily_avg")
     forecasts = [
         forecast_next_day(series, TEST_FROM, str(tmp_path / name)).where("forecast_date <= '2024-03-01'").drop("actual")
         for name, series in (("true", daily), ("altered", altered))
@@ -127,7 +131,8 @@ def test_imputed_days_beat_repeating_the_last_known_one(spark, sample_dir):
 
 
 def test_held_back_days_do_not_reach_the_estimates(spark, awkward_dir, tmp_path):
-    daily, neighbours = daily_series(read_table(spark, awkward_dir, "observations")), close_neighbours(spark, awkward_dir)
+    daily = daily_series(read_table(spark, awkward_dir, "observations"))
+    neighbours = close_neighbours(spark, awkward_dir)
     with_them = impute_missing_days(daily, neighbours, str(tmp_path / "with")).toArrow()
     without = impute_missing_days(daily.where("day(observed_date) != 15"), neighbours, str(tmp_path / "without"))
     assert_same_rows(with_them.drop_columns("estimate"), unknown_days(awkward_dir).drop_columns("repeated"))
@@ -159,7 +164,7 @@ def test_every_later_review_is_scored_by_its_evidence_alone(spark, awkward_dir):
 @both_folders
 def test_zones_are_tight_ordered_and_repeatable(request, spark, tmp_path, data):
     monthly = normals(read_table(spark, request.getfixturevalue(data), "mart_history"))
-    zoned = climate_zones(monthly, str(tmp_path / "centres"))
+    zoned = climate_zones(monthly, str(tmp_path))
     assert_same_rows(zoned.toArrow(), climate_zones(monthly.repartition(3), str(tmp_path / "again")).toArrow())
 
     profiles = monthly.toPandas().pivot(index="climate_id", columns="month", values="normal").dropna()
@@ -194,7 +199,7 @@ def test_planted_moves_are_removed_and_the_shared_warming_stays(spark):
         {
             "climate_id": place,
             "date_month": f"{date(2000 + month // 12, month % 12 + 1, 1):%Y-%m}",
-            "temperature_celsius_avg": index + month % 12 + regional[month] + error(place, month) + chance.gauss(0, 0.2),
+            "temperature_celsius_avg": chance.gauss(index + month % 12 + regional[month] + error(place, month), 0.2),
         }
         for index, place in enumerate(places)
         for month in months[50 if place == "5" else 0 :]

@@ -8,10 +8,10 @@ import pytest
 from frostline.operators import sequences
 from frostline.operators.cleaning import latest_deliveries, split_by_rules
 from frostline.operators.clipping import clip_outliers
+from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.quality import quality_profile
 from frostline.plans import checks
 from frostline.queries import quality_sql
-from frostline.sources.csv_blocks import parse_texts
 from frostline.sources.tables import read_table
 from tests.awkward import HEADER
 from tests.support import NAN, assert_same_rows, at, json_records, reading, rows, run_sql, table
@@ -31,7 +31,7 @@ def test_an_outlier_needs_at_least_eleven_values_and_must_lie_strictly_outside(s
 def test_the_quality_report_has_null_counts_and_sorted_missing_dates(spark, tmp_path):
     days = {"2023-03-02": 100.0, "2023-02-27": 5.2, "2023-02-26": NAN}
     checks.profile_readings(table(spark, "observations", [reading(4, *day) for day in days.items()]), str(tmp_path))
-    (record,) = json_records(tmp_path)
+    (record,) = json_records(tmp_path / "quality_report")
     assert record["extract_key"] == "station_4_2023"
     assert record["missing_dates"] == ["2023-02-28", "2023-03-01"]
     assert (record["null_counts"]["temperature_celsius"], record["null_counts"]["weather"]) == (1, 3)
@@ -80,7 +80,7 @@ def test_the_winning_delivery_is_kept_whole(spark):
 
 def test_validation_stores_both_sides(spark, tmp_path):
     readings = table(spark, "observations", [reading(1, "2023-01-01", NAN), reading(2, None, 61.0, wind_kmh=-1)])
-    checks.validate_readings(readings, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
+    checks.validate_readings(readings, str(tmp_path))
     assert rows(spark.read.parquet(str(tmp_path / "accepted")), "station_id") == [(1,)]
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows(quarantined, "station_id", "broken_rules") == [(2, ["no_time", "bad_temperature", "bad_wind"])]
@@ -92,7 +92,8 @@ def test_rejected_files_and_lines_are_quarantined(spark, tmp_path):
     # Both faults are made up for the test.
     files = {"station_1_2023.csv": f'{HEADER}\n2023-01-01,1\n 2023-02-30,"5,2"', "station_2_2023.csv": 'a\n"'}
     blocks = parse_texts(table(spark, "raw_files", [{"file_name": n, "csv_text": text} for n, text in files.items()]))
-    checks.quarantine_files(blocks, str(tmp_path / "files"))
-    checks.quarantine_lines(blocks, str(tmp_path / "lines"))
-    assert rows(spark.read.parquet(str(tmp_path / "files"))) == [("station_2_2023.csv", "broken", None, None)]
-    assert rows(spark.read.parquet(str(tmp_path / "lines")), "line_no", "line") == [(2, ' 2023-02-30,"5,2"')]
+    checks.quarantine_files(blocks, str(tmp_path))
+    checks.quarantine_lines(blocks, str(tmp_path))
+    rejected, lines = (spark.read.parquet(str(tmp_path / name)) for name in ("rejected_files", "rejected_lines"))
+    assert rows(rejected) == [("station_2_2023.csv", "broken", None, None)]
+    assert rows(lines, "line_no", "line") == [(2, ' 2023-02-30,"5,2"')]

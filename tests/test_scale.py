@@ -4,11 +4,11 @@ import re
 
 import pytest
 
+from frostline.frames import small_table
 from frostline.operators.joins import lookup, salted_join
 from frostline.operators.ordering import number_rows
 from frostline.operators.reports import extreme_high_temps
 from frostline.queries import downloads, files, monthly, quality, spatial, weather
-from frostline.sources.tables import small_table
 from tests.support import rows
 
 
@@ -84,8 +84,8 @@ def test_a_salted_lookup_equals_a_plain_join(large, plan_of, how):
 
 def test_salt_spreads_a_hot_key(large):
     facts, dimension = large.range(8000).selectExpr("id % 1 AS key", "id"), large.range(5).toDF("key")
-    sizes = salted_join(facts, dimension, ["key"], 64).selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert max(size for _, size in sizes.collect()) < 8000 / 3
+    tasks = salted_join(facts, dimension, ["key"], 64).selectExpr("spark_partition_id() AS task")
+    assert max(size for _, size in tasks.groupBy("task").count().collect()) < 8000 / 3
 
 
 def test_rows_are_numbered_across_many_ranges(large):

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from frostline import storage
+from frostline.frames import small_table
 from frostline.plans import incremental
 from frostline.queries import monthly_sql
 from frostline.sinks.upserts import UpsertTable, start_table
-from frostline.sources.tables import read_tables, small_table
+from frostline.sources.tables import read_tables
 from tests.support import assert_same_rows, at, reading, rows, run_sql, table
 
 
@@ -43,6 +44,24 @@ def test_many_batches_are_folded_into_one(spark, tmp_path):
     assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 2
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    large = spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    stored = UpsertTable(spark, str(tmp_path), ["key"], large.schema, max_batches=2)
+    stored.apply(0, large)
+    for batch in (1, 2, 3):
+        stored.apply(batch, pairs(spark, (0, str(batch))), cleared=pairs(spark, (batch, None)))
+    assert rows(stored.read().where("key < 4")) == [(0, "3")]
+    assert stored.read().count() == 19_997
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"0-change", "3-folded"}
+
+
+def test_an_output_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        storage.store(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("order", [("2025-01-01", "2025-02-01"), ("2025-02-01", "2025-01-01", "2025-02-01")])
 def test_the_newest_version_wins_in_any_order(spark, tmp_path, order):
     originals = [reading(1, "2023-01-01", 1.0), reading(2, "2023-01-01", 2.0, weather="Fog")]
@@ -64,7 +83,7 @@ def test_monthly_facts_survive_a_stop_between_their_two_tables(spark, awkward_di
     for delivery in (1, 2):
         reopened.revise(delivery, revisions)
         assert_same_rows(reopened.months.read().toArrow(), run_sql(monthly_sql.UPDATE_MONTHLY_FACTS, awkward_dir))
-    rewritten = spark.read.parquet(str(tmp_path / "months/*1-change")).select("station_id").distinct()
+    rewritten = spark.read.parquet(str(tmp_path / "months/1-change")).select("station_id").distinct()
     assert rows(rewritten) == rows(revisions.select("station_id").distinct())
 
 
@@ -80,7 +99,8 @@ def test_merging_readings_again_changes_no_figure(spark, awkward_dir, tmp_path):
 
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
-    assert storage.shared_folder(spark).removeprefix("file:") in storage.materialize(spark.range(3), "x").inputFiles()[0]
+    scratch = storage.materialize(spark.range(3), "numbers")
+    assert storage.shared_folder(spark).removeprefix("file:") in scratch.inputFiles()[0]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -5,10 +5,10 @@ import time
 
 import pytest
 
+from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.files import screen_files
 from frostline.queries import streams_sql
 from frostline.sinks.files import write_files
-from frostline.sources.csv_blocks import parse_texts
 from frostline.sources.tables import read_tables, stream_table
 from frostline.streaming import mart, readings
 from tests.awkward import awkward_tables
