@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from frostline.frames import small_table
 from frostline.operators.reports import REPORTS
@@ -25,7 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("frostline").setLevel(logging.INFO)
-    options.job(build_session(), options)
+    try:
+        options.job(build_session(), options)
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(f"frostline: {problem}") from problem
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,16 +54,16 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     """Take stations, places and service from their own options, and what is not given from the data folder."""
 
-    def table(name: str, alternative: str):
+    def table(name: str, alternative: str) -> DataFrame:
         if options.data is None:
-            raise SystemExit(f"Give {alternative}, or --data with the table {name}")
+            raise ValueError(f"Give {alternative}, or --data with the table {name}")
         return read_table(spark, options.data, name)
 
     if options.place_list:
         places, station_map = read_places(spark, options.place_list), None
     else:
         places, station_map = table("places", "--place-list"), table("station_map", "--place-list")
-    if getattr(options, "transform_only", False):
+    if options.transform_only:
         return Workspace(options.folder, places, station_map)
 
     if options.url:
@@ -70,7 +73,7 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     if options.stations:
         stations = small_table(spark, [(station,) for station in set(options.stations)], "station_id bigint")
     else:
-        stations = None if getattr(options, "station", None) else table("station_map", "--stations")
+        stations = None if options.station else table("station_map", "--stations")
     return Workspace(options.folder, places, station_map, service, stations, options.years)
 
 
@@ -99,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(job=_run)
 
     daily = commands.add_parser("daily", parents=[inputs], help="extract, rebuild the mart if anything landed, report")
-    daily.set_defaults(job=_daily)
+    daily.set_defaults(job=_daily, station=None, transform_only=False)
 
     report = commands.add_parser("analyze", parents=[folder], help="load the mart as a table and save the reports")
     report.add_argument("--mart", help="CSV export to read instead of the job folder's")

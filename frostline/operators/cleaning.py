@@ -7,7 +7,7 @@ from frostline.functions import exprs, numbers
 from frostline.functions.calendar import MONTH_LABEL, MONTH_OF_READING
 from frostline.operators.clipping import weighted_bands
 from frostline.operators.joins import lookup
-from frostline.operators.readings import HAS_TEMPERATURE, dated
+from frostline.operators.readings import HAS_TEMPERATURE, dated, usable
 from frostline.schemas import EXTRACT
 from frostline.storage import materialize
 
@@ -25,6 +25,8 @@ RULES = {
 _CHECKED = ("observed_at", "temperature_celsius", "dew_point_celsius", "humidity_pct", "wind_dir_10deg", "wind_kmh")
 _BREAKS_ANY = "(" + " OR ".join(f"({rule})" for rule in RULES.values()) + ") IS TRUE"
 _VALUE = numbers.finite("temperature_celsius")
+# Time comes first because Spark sorts these groups, and sorts fastest on a varied first key.
+_READING = ["observed_at", "station_id"]
 
 
 def split_by_rules(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,32 +50,41 @@ def count_verdicts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(readings: DataFrame) -> DataFrame:
-    """Keep one whole row per station and time, adding its ``deliveries`` and ``distinct_temperatures``.
+    """Keep one whole row per station and time, and add its number of ``deliveries``.
 
     The latest ``received_at`` wins, then the highest finite temperature. The other columns break
-    the remaining ties, so the order of the rows never matters.
+    the remaining ties, so the order of the rows never matters. ``disputed`` tells whether the finite
+    temperatures delivered differ, and is null if there were none.
     """
-    key = ["observed_at", "station_id"]
-    others = [name for name in readings.columns if name not in (*key, "received_at")]
+    others = [name for name in readings.columns if name not in (*_READING, "received_at")]
+    winner = [name if name in _READING else f"winner.{name}" for name in readings.columns]
     return (
         dated(readings)
         .selectExpr("*", f"{_VALUE} AS _value")
-        .groupBy(*key)
+        .groupBy(*_READING)
         .agg(
             *exprs(
                 f"max(struct(received_at, _value, {', '.join(others)})) AS winner",
                 "count(*) AS deliveries",
-                "count(DISTINCT _value) AS distinct_temperatures",
+                "min(_value) != max(_value) AS disputed",
             )
         )
-        .selectExpr(
-            *(name if name in key else f"winner.{name}" for name in readings.columns),
-            "deliveries",
-            "distinct_temperatures",
-        )
+        .selectExpr(*winner, "deliveries", "disputed")
     )
 
 
+def with_distinct_temperatures(winners: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to the stored :func:`latest_deliveries` of ``readings`` how many different temperatures each had.
+
+    Only the few disputed readings need counting, which spares the others a second shuffle.
+    """
+    disputed = winners.where("disputed")
+    delivered = lookup(usable(readings).select(*_READING, "temperature_celsius"), disputed.select(*_READING), _READING)
+    counts = delivered.groupBy(*_READING).agg(*exprs("count(DISTINCT temperature_celsius) AS distinct_temperatures"))
+    agreed = winners.where("disputed IS NOT TRUE").selectExpr("*", "nvl2(disputed, 1L, 0L) AS distinct_temperatures")
+    return agreed.unionByName(disputed.join(counts, _READING))
+
+
 def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS) -> DataFrame:
     """Put each station-month's raw count and mean beside its figures after cleaning.
 
@@ -85,7 +96,7 @@ def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS)
     histogram = materialize(
         dated(readings)
         .selectExpr("station_id", "observed_at", "received_at", f"{_VALUE} AS value")
-        .groupBy("observed_at", "station_id")
+        .groupBy(*_READING)
         .agg(*exprs(f"{winner} AS kept", "count(value) AS raw_count", "sum(value) AS raw_sum"))
         .groupBy(*exprs("station_id", *MONTH_OF_READING, f"if({numbers.is_plausible('kept')}, kept, NULL) AS value"))
         .agg(*exprs("count(*) AS weight", "sum(raw_count) AS raw_count", "sum(raw_sum) AS raw_sum")),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from frostline.functions import csv_text, exprs
+from frostline.functions import csv_text, exprs, literal
 from frostline.operators.csv_blocks import CsvColumn, typed_values
 from frostline.schemas import MEASURES
 
@@ -34,18 +34,20 @@ def decode_readings(
     return typed_values(blocks, keys, columns, keep_empty)
 
 
-def standardize(frame: DataFrame) -> DataFrame:
+def standardize(frame: DataFrame, time_format: str | None = None) -> DataFrame:
     """Rename and type the columns of a DataFrame that still has the stations' own headers.
 
-    Other columns ride along. Raises ``ValueError`` if there is no time or no temperature column.
+    Times are ISO, unless ``time_format`` gives a Spark datetime pattern. Other columns ride along.
+    Raises ``ValueError`` if there is no time or no temperature column.
     """
     frame = frame.toDF(*(name.strip() for name in frame.columns))
-    renames = {}
+    renames, typed = {}, {}
     for name, column in READING_COLUMNS.items():
         found = [alias for alias in column.aliases if alias in frame.columns]
         if found:
-            renames[found[0]] = name
+            renames[found[0]], typed[name] = name, column.read(f"trim(string({name}))")
         elif column in (TIME, TEMPERATURE):
             raise ValueError(f"The readings have none of the columns {column.aliases}")
-    typed = [READING_COLUMNS[name].read(f"trim(string({name}))") for name in renames.values()]
-    return frame.withColumnsRenamed(renames).withColumns(dict(zip(renames.values(), exprs(*typed))))
+    if time_format:
+        typed["observed_at"] = f"to_timestamp_ntz({csv_text.as_text('trim(observed_at)')}, {literal(time_format)})"
+    return frame.withColumnsRenamed(renames).withColumns(dict(zip(typed, exprs(*typed.values()))))

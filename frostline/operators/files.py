@@ -123,7 +123,7 @@ def layouts(blocks: DataFrame) -> DataFrame:
 def file_tallies(blocks: DataFrame) -> DataFrame:
     """Tally the readable lines of every file per month, in a single pass that also serves :func:`skipped_files`.
 
-    A file without any such line still has a row, with no ``readings``.
+    A file without any such line still has a row, with no ``readings``. Columns that describe the file stay.
     """
     labels = [*(name for name in blocks.columns if name not in BLOCK_COLUMNS), "station_id", "flaw", "has_lines"]
     return (

@@ -8,7 +8,7 @@ from frostline.operators import cleaning, clipping, copies, enrich, history, qua
 from frostline.plans import checks
 from frostline.schemas import EXTRACT
 from frostline.sources.tables import read_table, read_tables
-from frostline.storage import new_folder, store
+from frostline.storage import new_folder
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each reading, stored whole, and how much its deliveries disagreed."""
-    winners = cleaning.latest_deliveries(read_table(spark, data_dir, "observations"))
-    return store(winners, new_folder(spark, "latest-deliveries")).selectExpr(
+    winners = checks.dedupe_readings(read_table(spark, data_dir, "observations"), new_folder(spark, "deliveries"))
+    return winners.selectExpr(
         "station_id",
         "observed_at",
         "received_at",

@@ -1,6 +1,6 @@
 """Folders of CSV files, read as blocks (see :mod:`frostline.operators.csv_blocks`)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline import storage
 from frostline.frames import small_table
 from frostline.functions import csv_text, exprs
-from frostline.operators.csv_blocks import BLOCK_COLUMNS, parse_texts
+from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.joins import lookup
 from frostline.sources.tables import BYTES_PER_BATCH
 
@@ -56,7 +56,7 @@ def read_changes(known: DataFrame, path: str, pattern: str = "*") -> tuple[DataF
 def watch_folder(
     spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Stream the new files of a folder; :func:`arrived_blocks` turns each micro-batch into blocks."""
+    """Stream the new files of a folder; :func:`summarize_arrivals` reads each micro-batch."""
     whole_file_bytes = max(whole_file_bytes, _MARK_BYTES)
     scan = (
         spark.readStream.format("binaryFile")
@@ -64,24 +64,26 @@ def watch_folder(
         .option("maxBytesPerTrigger", bytes_per_batch)
         .load(path)
     )
-    large = scan.where(f"length > {whole_file_bytes}").selectExpr(*_stamp())
+    large = scan.where(f"length > {whole_file_bytes}").selectExpr(*_stamp(), "true AS is_large")
     return _whole_texts(scan, whole_file_bytes).unionByName(large, allowMissingColumns=True)
 
 
-def arrived_blocks(batch: DataFrame, path: str) -> DataFrame:
-    """Read a micro-batch of :func:`watch_folder` as the ``STAMP`` and block columns.
+def summarize_arrivals(batch: DataFrame, path: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarize`` to the blocks of a micro-batch of :func:`watch_folder`, and store the result.
 
+    ``summarize`` must give each file a row and keep the other columns that come with the blocks.
     Spark never delivers files of no bytes, so those now in the folder come with every batch.
     """
     spark = batch.sparkSession
-    arrivals = storage.materialize(batch, "arrivals")
-    blocks = _parse_with_empty_files(arrivals.where("csv_text IS NOT NULL"), _list_files(spark, path, "*"))
-    # A batch has a byte budget, which holds only so many large files.
-    large = [row.file_name for row in arrivals.where("csv_text IS NULL").select("file_name").collect()]
-    if large:
-        lines = _read_lines(spark, path, "*")
-        blocks = blocks.unionByName(_cut_into_blocks(lines.where(lines.file_name.isin(large))))
-    return blocks
+    summary = storage.materialize(summarize(_parse_with_empty_files(batch, _list_files(spark, path, "*"))), "arrivals")
+    # Large files came by name only. A batch has a byte budget, which holds only so many of them.
+    large = [row.file_name for row in summary.where("is_large").select("file_name").collect()]
+    summary = summary.where("is_large IS NULL").drop("is_large")
+    if not large:
+        return summary
+    lines = _read_lines(spark, path, "*")
+    blocks = _cut_into_blocks(lines.where(lines.file_name.isin(large)))
+    return summary.unionByName(storage.materialize(summarize(blocks), "large-arrivals"))
 
 
 def _read_files(
@@ -133,7 +135,7 @@ def _parse_with_empty_files(texts: DataFrame, files: Sequence[FileInfo]) -> Data
     if empty:
         names = small_table(texts.sparkSession, empty, "file_name string").coalesce(1)
         texts = texts.unionByName(names, allowMissingColumns=True)
-    return parse_texts(texts).select(*STAMP, *BLOCK_COLUMNS)
+    return parse_texts(texts).drop("csv_text")
 
 
 def _read_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:

@@ -48,10 +48,10 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
 
     Raises ``FileExistsError`` if anything else lies there, so that a wrong path cannot wipe out other files.
     """
-    spark = frame.sparkSession
-    if exists(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
-        for name in names_in(spark, path):
-            if not _WRITTEN_BY_SPARK.match(name):
+    filesystem, location = _hadoop(frame.sparkSession, path)
+    if filesystem.exists(location) and not filesystem.exists(location.suffix("/_SUCCESS")):
+        for entry in filesystem.listStatus(location):
+            if not _WRITTEN_BY_SPARK.match(name := entry.getPath().getName()):
                 raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
     return frame.write.mode("overwrite")
 
@@ -96,14 +96,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """List a small folder; one that does not exist is empty."""
-    filesystem, location = _hadoop(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
-
-
 def size_of(spark: SparkSession, path: str) -> int:
     """Return the bytes stored under ``path``."""
     filesystem, location = _hadoop(spark, path)

@@ -20,7 +20,7 @@ from frostline.plans.incremental import revise_stations
 from frostline.schemas import EXTRACT, MART_TYPES, MONTHLY_FIGURES
 from frostline.session import SETTINGS, defaults
 from frostline.sinks.upserts import UpsertTable
-from frostline.sources.folders import WHOLE_FILE_BYTES, arrived_blocks, watch_folder
+from frostline.sources.folders import WHOLE_FILE_BYTES, summarize_arrivals, watch_folder
 from frostline.streaming.jobs import StreamJob, start
 
 # Spark would otherwise spend one task on looking up each file of a batch, and one on reading a few.
@@ -51,7 +51,7 @@ def keep_file_rollup(
     skipped = skipped_file_table(spark, folder)
 
     def add_files(arrived: DataFrame, batch: int) -> None:
-        tallies = storage.materialize(file_tallies(arrived_blocks(arrived, landing)), "file-tallies")
+        tallies = summarize_arrivals(arrived, landing, file_tallies)
         fresh = tallies.where("readings > 0").selectExpr("*", "1L AS files")
         known = lookup(months.read(), fresh.select(*months.keys).distinct(), months.keys, "left_semi")
         merged = (

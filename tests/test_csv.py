@@ -100,5 +100,7 @@ def test_station_headers_of_a_dataframe_are_standardized(spark):
     frame = spark.createDataFrame([("2023-01-01", float("nan"), 1.5)], [" Date/Time", "Temp (°C)", "Mean Temp (°C)"])
     assert standardize(frame).columns == ["observed_at", "temperature_celsius", "Mean Temp (°C)"]
     assert rows(standardize(frame)) == [(at("2023-01-01"), None, 1.5)]
+    day_first = spark.createDataFrame([("12/03/2023 02:30", "1")], ["Date/Time", "Temp (°C)"])
+    assert rows(standardize(day_first, "dd/MM/yyyy HH:mm")) == [(at("2023-03-12 02:30"), 1.0)]
     with pytest.raises(ValueError, match="Date/Time"):
         standardize(frame.drop(" Date/Time"))

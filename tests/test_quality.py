@@ -6,7 +6,7 @@ import statistics
 import pytest
 
 from frostline.operators import sequences
-from frostline.operators.cleaning import latest_deliveries, split_by_rules
+from frostline.operators.cleaning import split_by_rules
 from frostline.operators.clipping import clip_outliers
 from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.quality import quality_profile
@@ -68,14 +68,15 @@ def test_the_length_of_time_slices_does_not_matter(spark, awkward_dir, check, sl
     assert_same_rows(found.toArrow(), run_sql(getattr(quality_sql, check.__name__.upper()), awkward_dir))
 
 
-def test_the_winning_delivery_is_kept_whole(spark):
+def test_the_winning_delivery_is_kept_whole(spark, tmp_path):
     deliveries = [
         reading(1, "2023-01-01", 9.0, weather="early"),
         reading(1, "2023-01-01", NAN, weather="late, no value", received_at=at("2023-01-02")),
         reading(1, "2023-01-01", 2.0, weather="late", wind_kmh=7, received_at=at("2023-01-02")),
     ]
-    winners = latest_deliveries(table(spark, "observations", deliveries * 2))
+    winners = checks.dedupe_readings(table(spark, "observations", deliveries * 2), str(tmp_path))
     assert rows(winners, "weather", "wind_kmh", "deliveries", "distinct_temperatures") == [("late", 7, 6, 2)]
+    assert rows(spark.read.parquet(str(tmp_path / "latest")), "weather", "disputed") == [("late", True)]
 
 
 def test_validation_stores_both_sides(spark, tmp_path):
