@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame
 
 from frostline import storage
 from frostline.models.linear import fit_least_squares
-from frostline.models.seasonal import damped_curves, expected
+from frostline.models.seasonal import damped_curves, expected, is_covered
 from frostline.operators.joins import lookup
 
 logger = logging.getLogger(__name__)
 
 _BY_DAY = "PARTITION BY station_id ORDER BY day"
+_ON_CURVE = is_covered("observed_date")
 
 # What is known on the eve of a date. A feature that cannot be computed is zero, which has no pull.
 FEATURES = {
-    "seasonal_step": f"{expected('observed_date')} - {expected('date_sub(observed_date, 1)')}",
-    "seasonal_pull": f"{expected('observed_date')} - previous_day",
-    "weekly_pull": "last_week - previous_day",
+    "seasonal_step": f"if({_ON_CURVE}, {expected('observed_date')} - {expected('date_sub(observed_date, 1)')}, 0)",
+    "seasonal_pull": f"if({_ON_CURVE}, {expected('observed_date')} - previous_day, 0)",
     "momentum": "previous_day - day_before",
+    # The part of yesterday's jump that is too large for weather, and is likely a spike.
+    "wild_jump": "sign(previous_day - day_before) * greatest(abs(previous_day - day_before) - 8, 0)",
 }
 
 
@@ -27,8 +29,8 @@ def forecast_next_day(daily: DataFrame, test_from: date, folder: str) -> DataFra
     """Learn from the days before ``test_from``, and forecast each later day that follows an observed one.
 
     One linear model for all stations predicts the change from the day before: weather drifts back
-    towards the station's seasonal curve. A station unseen in training has no curve, and is forecast
-    from its last week. The weights, curves and test errors are saved in ``folder``.
+    towards the station's seasonal curve. A station or season unseen in training is forecast from
+    its last two days alone. The weights, curves and test errors are saved in ``folder``.
     """
     spark, is_training = daily.sparkSession, f"observed_date < DATE '{test_from.isoformat()}'"
     days = storage.materialize(
@@ -38,7 +40,6 @@ def forecast_next_day(daily: DataFrame, test_from: date, folder: str) -> DataFra
             "daily_avg",
             f"{_days_ago(1)} AS previous_day",
             f"{_days_ago(2)} AS day_before",
-            f"avg(daily_avg) OVER ({_BY_DAY} RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING) AS last_week",
         ),
         "lagged-days",
     )

@@ -1,6 +1,7 @@
 """Remove the steps that station moves left in monthly records."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +18,8 @@ from frostline.operators.nearest import nearest_neighbours
 
 logger = logging.getLogger(__name__)
 
-NEIGHBOURS = 8
+# Records differ in length, so it takes many neighbours to cover the early years of a long one.
+NEIGHBOURS = 24
 # With fewer neighbours than this, their median cannot outvote one that has a step of its own.
 MIN_NEIGHBOURS = 3
 MIN_SEGMENT_MONTHS = 18
@@ -30,13 +32,14 @@ SETTLED_CELSIUS = 0.01
 _COMPARISON = pa.struct({"offsets": pa.list_(pa.float64()), "neighbours": pa.list_(pa.int32()), "change": pa.float64()})
 
 
-def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = 500, max_passes: int = 4) -> DataFrame:
+def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf, max_passes: int = 4) -> DataFrame:
     """Adjust each place's record to the level of its latest site, by comparison with its neighbours.
 
     Weather and climate are shared with the neighbours and a move is not, so a move shows as a step
     in the difference from their median. A neighbour's own moves blur that median, so the comparison
     is repeated against the adjusted records until the adjustments settle, or ``max_passes`` is
-    reached. This follows the relative approach of Alexandersson and Moberg (1997).
+    reached. Steps are judged against the noise of the difference, so distant neighbours make the
+    test stricter, not wrong. This follows the relative approach of Alexandersson and Moberg (1997).
 
     ``places`` are located. Returns every place-month of ``anomalies`` with ``raw_celsius``,
     ``adjustment``, ``adjusted_celsius`` and the number of ``neighbours`` it was compared with; a

@@ -10,9 +10,9 @@ _ANGLE = "2 * pi() * dayofyear({date}) / 365.25"
 def fit_curves(daily: DataFrame, damping: float = 0.0) -> DataFrame:
     """Fit ``level + cos_term * cos w + sin_term * sin w`` to each station's daily means by least squares.
 
-    Also returns ``days``, the number of calendar ``months`` covered, ``amplitude`` and ``rmse``. The
-    solution is closed-form in the covariances. ``damping`` pulls the wave towards flat, which makes
-    a curve safe for a station that covers only a few weeks of the year.
+    Also returns ``days``, a bit mask of the calendar ``months`` covered, ``amplitude`` and ``rmse``.
+    The solution is closed-form in the covariances. ``damping`` pulls the wave towards flat, which
+    makes a curve safe for a station that covers only a few weeks of the year.
     """
     angle = _ANGLE.format(date="observed_date")
     determinant = "(cc * ss - cs * cs)"
@@ -24,7 +24,7 @@ def fit_curves(daily: DataFrame, damping: float = 0.0) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS days",
-                "bit_count(bit_or(shiftleft(1L, month(observed_date)))) AS months",
+                "bit_or(shiftleft(1L, month(observed_date))) AS months",
                 "struct(avg(daily_avg) AS y, avg(c) AS c, avg(s) AS s) AS means",
                 f"var_pop(c) + {damping} AS cc",
                 f"var_pop(s) + {damping} AS ss",
@@ -55,10 +55,16 @@ def fit_curves(daily: DataFrame, damping: float = 0.0) -> DataFrame:
 
 def damped_curves(daily: DataFrame) -> DataFrame:
     """Return a ``curve`` for every station, however little it covers, for use in :func:`expected`."""
-    return fit_curves(daily, damping=0.01).selectExpr("station_id", "struct(level, cos_term, sin_term) AS curve")
+    curves = fit_curves(daily, damping=0.01)
+    return curves.selectExpr("station_id", "struct(level, cos_term, sin_term, months) AS curve")
 
 
 def expected(date: str) -> str:
     """SQL: the value of the row's ``curve`` on ``date``."""
     angle = _ANGLE.format(date=date)
     return f"(curve.level + curve.cos_term * cos({angle}) + curve.sin_term * sin({angle}))"
+
+
+def is_covered(date: str) -> str:
+    """SQL: true if the row's ``curve`` was fitted on the calendar month of ``date``, and is no extrapolation."""
+    return f"(bit_get(curve.months, month({date})) <=> 1)"

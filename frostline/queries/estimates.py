@@ -17,7 +17,7 @@ TEST_FROM = date(2024, 1, 1)
 def seasonal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly temperature curve of every station that covers all twelve months."""
     curves = seasonal.fit_curves(daily_series(read_table(spark, data_dir, "observations")))
-    return curves.where("months = 12").drop("months")
+    return curves.where("bit_count(months) = 12").drop("months")
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,7 @@ def _observations(chance: random.Random) -> list[dict]:
     rows += [reading(13, "2023-01-01", 0.1)] * 30 + [reading(15, "2023-01-01", 4.0, data_year=1800)]
     # The two extremes lie exactly three deviations out.
     rows += [reading(16, f"2023-01-{day:02}", {1: 3.0, 2: -3.0}.get(day, 0.0)) for day in range(1, 20)]
+    rows += [reading(2**63 - 1, time, 1.0, data_year=2**31 - 1) for time in ("1582-10-10", "1583-03-01")]
     chance.shuffle(rows)
     return rows
 

@@ -90,7 +90,7 @@ def test_forecasts_beat_the_previous_day(spark, sample_dir, tmp_path):
     assert_same_rows(forecasts.drop("forecast").toArrow(), run_sql(sql, sample_dir))
     found, errors = forecasts.toPandas(), json.loads((tmp_path / "errors.json").read_text())
     assert errors["forecast_rmse"] == pytest.approx(np.sqrt(np.mean((found.forecast - found.actual) ** 2)))
-    assert errors["forecast_rmse"] < 0.99 * errors["previous_day_rmse"]
+    assert errors["forecast_rmse"] < 0.95 * errors["previous_day_rmse"]
     assert LinearModel.load(spark, str(tmp_path / "model.json")).weights["seasonal_pull"] > 0
 
 
@@ -186,7 +186,8 @@ def test_there_are_as_many_zones_as_distinct_profiles_allow(spark, tmp_path, lev
     assert dict(rows(zoned, "climate_id", "zone")) == ranks
 
 
-def test_planted_moves_are_removed_and_the_shared_warming_stays(spark):
+@pytest.mark.parametrize("max_km", [500, math.inf])
+def test_planted_moves_are_removed_and_the_shared_warming_stays(spark, max_km):
     chance, months = random.Random(2), range(240)
     regional = [0.003 * month + chance.gauss(0, 1.5) + (2 if month > 200 else 0) for month in months]
     moves = {"0": {100: 2.0}, "1": {60: -1.5, 170: 2.5}, "2": {104: 1.5}, "remote": {120: 3.0}}
@@ -207,12 +208,12 @@ def test_planted_moves_are_removed_and_the_shared_warming_stays(spark):
     ]
     register = [{"climate_id": place, "latitude": latitude, "longitude": 7.0} for place, latitude in places.items()]
     anomalies = place_anomalies(table(spark, "mart_history", history))
-    adjusted = homogenize(anomalies, located_places(table(spark, "places", register))).collect()
+    adjusted = homogenize(anomalies, located_places(table(spark, "places", register)), max_km).collect()
 
     assert len(adjusted) == len(history)
     for row in adjusted:
         month = (int(row.date_month[:4]) - 2000) * 12 + int(row.date_month[5:]) - 1
-        needed = 0 if row.climate_id == "remote" else -error(row.climate_id, month)
+        needed = 0 if (row.climate_id, max_km) == ("remote", 500) else -error(row.climate_id, month)
         assert row.adjusted_celsius - row.raw_celsius == pytest.approx(needed, abs=0.2), row
 
 
