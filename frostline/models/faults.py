@@ -88,7 +88,7 @@ def _offsets(readings: DataFrame, neighbours: DataFrame) -> DataFrame:
     usual = "avg(difference) OVER (PARTITION BY station_id)"
     week = "OVER (PARTITION BY station_id ORDER BY unix_date(observed_date) RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)"
     return (
-        with_neighbour_median(means, neighbours, "unix_date(observed_date)", "daily_avg")
+        with_neighbour_median(means, neighbours, "daily_avg")
         .selectExpr("station_id", "observed_date", "daily_avg - neighbour_median AS difference")
         .selectExpr(
             "station_id",

@@ -38,9 +38,9 @@ def impute_missing_days(daily: DataFrame, neighbours: DataFrame, folder: str, he
     curves = storage.store(damped_curves(known), f"{folder}/curves")
     days = _known_days_and_holes(lookup(known, curves, ["station_id"]))
     days = storage.materialize(
-        with_neighbour_median(days, neighbours, "day", "surprise").selectExpr(
+        with_neighbour_median(days, neighbours, "surprise").selectExpr(
             "station_id",
-            "date_from_unix_date(day) AS observed_date",
+            "observed_date",
             "daily_avg",
             "seasonal",
             *(f"{feature} AS {name}" for name, feature in FEATURES.items()),
@@ -80,6 +80,7 @@ def _known_days_and_holes(known: DataFrame) -> DataFrame:
         .selectExpr(
             "station_id",
             "day",
+            "date_from_unix_date(day) AS observed_date",
             "if(day = point.day, daily_avg, NULL) AS daily_avg",
             f"{expected('date_from_unix_date(day)')} AS seasonal",
             "if(day = point.day, earlier, point) AS before",

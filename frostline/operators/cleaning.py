@@ -79,7 +79,8 @@ def with_distinct_temperatures(winners: DataFrame, readings: DataFrame) -> DataF
     Only the few disputed readings need counting, which spares the others a second shuffle.
     """
     disputed = winners.where("disputed")
-    delivered = lookup(usable(readings).select(*_READING, "temperature_celsius"), disputed.select(*_READING), _READING)
+    values = usable(readings).select(*_READING, "temperature_celsius")
+    delivered = lookup(values, disputed.select(*_READING), _READING, salts=16)
     counts = delivered.groupBy(*_READING).agg(*exprs("count(DISTINCT temperature_celsius) AS distinct_temperatures"))
     agreed = winners.where("disputed IS NOT TRUE").selectExpr("*", "nvl2(disputed, 1L, 0L) AS distinct_temperatures")
     return agreed.unionByName(disputed.join(counts, _READING))
@@ -106,7 +107,7 @@ def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS)
     clean = f"if({numbers.is_outlier('value', 'centre', 'deviation', sigmas)}, NULL, value) AS clean"
     clean_mean = "try_divide(sum(clean * weight), sum(if(clean IS NULL, 0, weight)))"
     return (
-        lookup(histogram, bands, month, "left")
+        lookup(histogram, bands, month, "left", salts=16)
         .selectExpr("*", clean)
         .groupBy(*month)
         .agg(

@@ -26,4 +26,5 @@ def weather_frequencies(readings: DataFrame) -> DataFrame:
         .agg(*exprs("sum(n) AS reports"))
     )
     totals = wordings.groupBy(*month).agg(*exprs("sum(n) AS total"))
-    return lookup(reports, totals, month).selectExpr(*month, "condition", "reports", "reports / total AS share")
+    counted = lookup(reports, totals, month, salts=16)
+    return counted.selectExpr(*month, "condition", "reports", "reports / total AS share")

@@ -9,22 +9,26 @@ from pyspark.sql.types import AtomicType
 MAX_SALTS = 64
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", salts: int | None = None
+) -> DataFrame:
     """Join many ``facts`` to a smaller ``dimension``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The dimension is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
     Otherwise the facts of each key are dealt out to several salts and the dimension is copied to
-    all of them, about as often as matches the size of the facts. Adaptive execution may split a
-    salt further.
+    all of them, by default about as often as matches the size of the facts. Adaptive execution may
+    split a salt further.
 
     Sizes are the planner's. It starts from the files and assumes that filters and aggregates drop
-    nothing, so it errs on the large side. Store a dimension first to have it judged by its true size.
+    nothing, so it errs on the large side. For a dimension that is far smaller than its source,
+    either store it first or give ``salts``. A stream has no size, and needs ``salts`` too.
     """
     limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if _bytes(_plan(dimension)) <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    copies = MAX_SALTS if facts.isStreaming else _likely_size(facts) // max(_likely_size(dimension), 1)
-    return salted_join(facts, dimension, keys, min(max(copies, 2), MAX_SALTS), how)
+    if salts is None:
+        salts = min(max(likely_size(facts) // max(likely_size(dimension), 1), 2), MAX_SALTS)
+    return salted_join(facts, dimension, keys, salts, how)
 
 
 def salted_join(
@@ -46,8 +50,8 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _likely_size(frame: DataFrame) -> int:
-    """The planner multiplies the sizes of joined tables; the data that they are read from is a saner guess."""
+def likely_size(frame: DataFrame) -> int:
+    """Guess the bytes in ``frame``: the planner's size, which joins inflate, but no more than its sources hold."""
     plan = _plan(frame)
     leaves = plan.collectLeaves()
     return min(_bytes(plan), sum(_bytes(leaves.apply(index)) for index in range(leaves.size())))

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 
 from frostline import storage
 from frostline.functions import exprs, numbers, sphere
+from frostline.functions.calendar import day_bit
 from frostline.functions.sphere import AXES
 from frostline.operators.joins import lookup, shuffle_width
 
-# Series are joined to their neighbours' in bundles of consecutive steps, one per bit of a long.
-STEPS_PER_BUNDLE = 64
-
 
 def located_places(places: DataFrame) -> DataFrame:
     """Return ``climate_id`` and the position ``x``, ``y``, ``z`` of the places with valid coordinates."""
@@ -67,41 +65,34 @@ def nearest_neighbours(
     )
 
 
-def with_neighbour_median(
-    series: DataFrame, neighbours: DataFrame, step: str, value: str, key: str = "station_id"
-) -> DataFrame:
-    """Add how many ``neighbours`` have a ``value`` at the same ``step``, and their ``neighbour_median``.
+def with_neighbour_median(daily: DataFrame, neighbours: DataFrame, value: str) -> DataFrame:
+    """Add how many ``neighbours`` have a ``value`` on each station's ``observed_date``, and their ``neighbour_median``.
 
-    ``step`` is a whole number in SQL, such as a day number, that is unique per ``key``. Each series
-    is cut into bundles of steps, and a bundle is sent to its owner and to all who have the owner as
-    a neighbour. That moves few rows, and spreads even a station that is the neighbour of very many.
+    Each station-month becomes one row that fetches the same month of its few neighbours. That moves
+    far fewer rows than joining days, and a station that is the neighbour of very many is just a hot
+    key of a lookup.
     """
-    routes = neighbours.selectExpr(f"neighbour_id AS {key}", f"explode(array({key}, NULL)) AS reader").distinct()
-    # A bundle's values are listed in order, with a bit mask of the slots that they fill.
-    bundles = (
-        series.selectExpr(key, f"bigint({step}) AS step", f"{value} AS value", "struct(*) AS entry")
-        .selectExpr("*", f"int(pmod(step, {STEPS_PER_BUNDLE})) AS slot")
-        .groupBy(*exprs(key, "step - slot AS bundle"))
+    month = ["station_id", "month"]
+    # A month's days are listed in order, with a bit mask of the dates that they stand for.
+    months = storage.materialize(
+        daily.selectExpr("station_id", "observed_date", f"{value} AS value", "struct(*) AS entry")
+        .groupBy(*exprs("station_id", "trunc(observed_date, 'month') AS month"))
         .agg(
             *exprs(
-                "sort_array(collect_list(struct(slot, value, entry))) AS entries",
-                "bit_or(shiftleft(1L, slot)) AS slots",
+                f"sort_array(collect_list(struct({day_bit('observed_date')} AS bit, value, entry))) AS days",
+                f"bit_or({day_bit('observed_date')}) AS mask",
             )
-        )
+        ),
+        "station-months",
     )
-    in_slot = "if(bit_get(other.slots, slot) = 1, other.value[bit_count(other.slots & ~shiftleft(-1L, slot))], NULL)"
-    values = f"sort_array(array_compact(transform(around, other -> {in_slot})))"
+    wanted = months.select(*month).join(neighbours.select("station_id", "neighbour_id"), "station_id")
+    offered = months.selectExpr("station_id AS neighbour_id", "month", "struct(mask, days.value) AS other")
+    around = lookup(wanted, offered, ["neighbour_id", "month"]).groupBy(*month)
+    same_date = "if(other.mask & day.bit = 0, NULL, other.value[bit_count(other.mask & (day.bit - 1))])"
+    values = f"sort_array(array_compact(transform(coalesce(around, array()), other -> {same_date})))"
     return (
-        lookup(bundles, storage.materialize(routes, "routes"), [key], "left")
-        .selectExpr(
-            f"coalesce(reader, {key}) AS receiver",
-            "bundle",
-            "if(reader IS NULL, entries, NULL) AS own",
-            "if(reader IS NULL, NULL, struct(slots, entries.value)) AS other",
-        )
-        .groupBy("receiver", "bundle")
-        .agg(*exprs("first(own, true) AS own", "collect_list(other) AS around"))
-        .selectExpr(f"inline(zip_with(own.entry, own.slot, (entry, slot) -> struct(entry, {values} AS values)))")
+        months.join(around.agg(*exprs("collect_list(other) AS around")), month, "left")
+        .selectExpr(f"inline(transform(days, day -> struct(day.entry AS entry, {values} AS values)))")
         .selectExpr("entry.*", "size(values) AS neighbours", f"{numbers.sorted_median('values')} AS neighbour_median")
     )
 
@@ -112,7 +103,7 @@ def neighbour_check(
     """List the days on which a station's mean lies over ``max_difference`` from the median of its neighbours."""
     means = daily.select("station_id", "observed_date", "daily_avg")
     difference = numbers.to_millionths("abs(daily_avg - neighbour_median)")
-    compared = with_neighbour_median(means, neighbours, "unix_date(observed_date)", "daily_avg")
+    compared = with_neighbour_median(means, neighbours, "daily_avg")
     return compared.where(f"neighbours >= {min_neighbours} AND {difference} > {max_difference}")
 
 

@@ -2,23 +2,25 @@
 
 A window over a whole station would sort all readings of the busiest one in a single task. Each
 check therefore runs within slices of ``slice_hours``, and only the first and last rows of the
-slices meet per station, to be stitched together. The result does not depend on the slice length;
-shorten it for stations that log many times a second.
+slices meet per station, to be stitched together. The result does not depend on the slice length,
+which by default shrinks from a day to an hour as the table grows.
 """
 
 from pyspark.sql import DataFrame
 
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import hour_number, in_hours
+from frostline.operators.joins import likely_size
 from frostline.operators.readings import dated, distinct_points
 
-SLICE_HOURS = 7 * 24
+# The most that one slice should hold if a third of the table belongs to one station and year.
+SLICE_BYTES = 128 * 1024**2
 
 _IN_SLICE = "OVER (PARTITION BY slice, station_id ORDER BY observed_at)"
 
 
 def temperature_spikes(
-    readings: DataFrame, jump_celsius: float = 10, within_hours: int = 24, slice_hours: int = SLICE_HOURS
+    readings: DataFrame, jump_celsius: float = 10, within_hours: int = 24, slice_hours: int | None = None
 ) -> DataFrame:
     """List the points that lie over ``jump_celsius`` above, or below, both of their close neighbours in time."""
     adjacent = {
@@ -47,7 +49,7 @@ def temperature_spikes(
 
 
 def stuck_sensor_runs(
-    readings: DataFrame, min_points: int = 6, min_hours: int = 5, within_hours: int = 24, slice_hours: int = SLICE_HOURS
+    readings: DataFrame, min_points: int = 6, min_hours: int = 5, within_hours: int = 24, slice_hours: int | None = None
 ) -> DataFrame:
     """List the long runs of equal temperatures in which each point follows the last ``within_hours``."""
     is_long = f"points >= {min_points} AND last_at - first_at >= INTERVAL {min_hours} HOURS"
@@ -87,7 +89,7 @@ def stuck_sensor_runs(
     )
 
 
-def reporting_gaps(readings: DataFrame, slice_hours: int = SLICE_HOURS) -> DataFrame:
+def reporting_gaps(readings: DataFrame, slice_hours: int | None = None) -> DataFrame:
     """List the silences of over an hour that last at least twice the station's cadence, its median interval.
 
     The median is exact. Intervals of up to an hour can be no gaps, so they shrink to a count per
@@ -147,6 +149,9 @@ def merge_periods(periods: DataFrame, within_hours: int = 36) -> DataFrame:
     )
 
 
-def _sliced(points: DataFrame, slice_hours: int) -> DataFrame:
+def _sliced(points: DataFrame, slice_hours: int | None) -> DataFrame:
+    if slice_hours is None:
+        busiest_hour = likely_size(points) // (3 * 365 * 24) + 1
+        slice_hours = min(max(SLICE_BYTES // busiest_hour, 1), 24)
     # Spark sorts fastest when the first key tells groups apart. The hash is one-to-one within a station.
     return points.selectExpr("*", f"xxhash64(station_id, {hour_number('observed_at')} div {slice_hours}) AS slice")

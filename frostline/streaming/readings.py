@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from frostline import storage
 from frostline.frames import small_table
 from frostline.functions import exprs, numbers
-from frostline.functions.calendar import DATE_OF_READING, absent_dates
+from frostline.functions.calendar import DATE_OF_READING, MONTH_OF_READING, absent_dates
 from frostline.operators.history import records
 from frostline.operators.joins import lookup
 from frostline.operators.quality import BAND
@@ -81,9 +81,7 @@ def append_distinct(readings: DataFrame, folder: str, every: str | None = None)
     stations and dates in them. A replayed batch finds its rows there, and adds only what a stop left out.
     """
     spark, path = readings.sparkSession, f"{folder}/table"
-    points = usable(readings).selectExpr(
-        "station_id", "observed_at", "temperature_celsius", "trunc(date(observed_at), 'month') AS month"
-    )
+    points = usable(readings).selectExpr("station_id", "observed_at", "temperature_celsius", *MONTH_OF_READING)
 
     def stored() -> DataFrame:
         if storage.exists(spark, path):
@@ -93,15 +91,16 @@ def append_distinct(readings: DataFrame, folder: str, every: str | None = None)
     def append(arrived: DataFrame, _batch: int) -> None:
         fresh = arrived.distinct()
         if storage.exists(spark, path):
-            fresh, meter = storage.metered(fresh, "collect_set(month) AS months")
+            fresh, meter = storage.metered(fresh, "collect_set(year) AS years", "collect_set(month) AS months")
             fresh, known = storage.materialize(fresh, "arrived-readings"), stored()
-            touched = known.where(known.month.isin(meter.get["months"])).selectExpr("*", DATE_OF_READING)
+            in_reach = known.year.isin(meter.get["years"]) & known.month.isin(meter.get["months"])
+            touched = known.where(in_reach).selectExpr("*", DATE_OF_READING)
             days = fresh.selectExpr("station_id", DATE_OF_READING).distinct()
             fresh = fresh.join(lookup(touched, days, days.columns, "left_semi"), fresh.columns, "left_anti")
-        fresh.hint("rebalance", "month").write.partitionBy("month").mode("append").parquet(path)
+        fresh.sortWithinPartitions("year", "month").write.partitionBy("year").mode("append").parquet(path)
 
     query = start(spark, points.writeStream.foreachBatch(append), folder, every)
-    return StreamJob([query], lambda: stored().drop("month"))
+    return StreamJob([query], lambda: stored().drop("year", "month"))
 
 
 def append_record_alerts(
@@ -111,13 +110,15 @@ def append_record_alerts(
 
     The records are stored when the job first starts, and stay fixed over restarts.
     """
-    fixed = start_table(lookup(station_map, records(history), ["climate_id"]), f"{folder}/records", ("station_id",))
-    candidates = plausible(readings).selectExpr(
-        "station_id", "observed_at", "temperature_celsius", "month(observed_at) AS month"
-    )
+    by_month = "map_from_entries(collect_list((month, struct(high_record, low_record)))) AS records"
+    by_station = lookup(station_map, records(history).groupBy("climate_id").agg(*exprs(by_month)), ["climate_id"])
+    fixed = start_table(by_station, f"{folder}/records", ("station_id",))
+    candidates = plausible(readings).select("station_id", "observed_at", "temperature_celsius")
     is_high = "temperature_celsius > high_record"
     alerts = (
-        lookup(candidates, fixed.read(), ["station_id", "month"])
+        lookup(candidates, fixed.read(), ["station_id"], salts=16)
+        .selectExpr("*", "records[month(observed_at)] AS record")
+        .selectExpr("*", "record.*")
         .where(f"{is_high} OR temperature_celsius < low_record")
         .selectExpr(
             "station_id",
