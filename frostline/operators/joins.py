@@ -27,7 +27,7 @@ def lookup(
     if _bytes(_plan(dimension)) <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
     if salts is None:
-        salts = min(max(likely_size(facts) // max(likely_size(dimension), 1), 2), MAX_SALTS)
+        salts = min(max(_likely_size(facts) // max(_likely_size(dimension), 1), 2), MAX_SALTS)
     return salted_join(facts, dimension, keys, salts, how)
 
 
@@ -50,7 +50,7 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def likely_size(frame: DataFrame) -> int:
+def _likely_size(frame: DataFrame) -> int:
     """Guess the bytes in ``frame``: the planner's size, which joins inflate, but no more than its sources hold."""
     plan = _plan(frame)
     leaves = plan.collectLeaves()

@@ -1,26 +1,47 @@
 """Checks on consecutive readings of a station: outages, spikes, stuck sensors and reporting periods.
 
 A window over a whole station would sort all readings of the busiest one in a single task. Each
-check therefore runs within slices of ``slice_hours``, and only the first and last rows of the
-slices meet per station, to be stitched together. The result does not depend on the slice length,
-which by default shrinks from a day to an hour as the table grows.
+check therefore runs within slices of time, and only the first and last rows of the slices meet per
+station, to be stitched together. A slice is a week, or less for a station whose busiest week has
+over ``rows_per_slice`` readings. The result does not depend on the slicing.
 """
 
 from pyspark.sql import DataFrame
 
+from frostline import storage
 from frostline.functions import exprs, numbers
-from frostline.functions.calendar import hour_number, in_hours
-from frostline.operators.joins import likely_size
+from frostline.functions.calendar import EPOCH, day_number, in_hours
+from frostline.operators.joins import lookup
 from frostline.operators.readings import dated, distinct_points
 
-# The most that one slice should hold if a third of the table belongs to one station and year.
-SLICE_BYTES = 128 * 1024**2
+ROWS_PER_SLICE = 100_000
 
+_WEEK_SECONDS = 7 * 24 * 3600
 _IN_SLICE = "OVER (PARTITION BY slice, station_id ORDER BY observed_at)"
 
 
+def with_slices(points: DataFrame, readings: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Add the ``slice`` of each of the ``points`` drawn from ``readings``."""
+    busy, meter = storage.metered(
+        dated(readings)
+        .groupBy(*exprs("station_id", f"{day_number('observed_at')} div 7"))
+        .count()
+        .where(f"count > {rows_per_slice}")
+        .groupBy("station_id")
+        .agg(*exprs(f"ceil({_WEEK_SECONDS * rows_per_slice}L / max(count)) AS slice_seconds")),
+        "count(*) AS stations",
+    )
+    busy = storage.materialize(busy, "busy-stations")
+    number = f"{day_number('observed_at')} div 7"
+    if meter.get["stations"]:
+        points = lookup(points, busy, ["station_id"], "left")
+        number = f"coalesce(bigint(observed_at - {EPOCH}) div slice_seconds, {number})"
+    # Spark sorts fastest when the first key tells groups apart. The hash is one-to-one within a station.
+    return points.selectExpr("*", f"xxhash64(station_id, {number}) AS slice")
+
+
 def temperature_spikes(
-    readings: DataFrame, jump_celsius: float = 10, within_hours: int = 24, slice_hours: int | None = None
+    readings: DataFrame, jump_celsius: float = 10, within_hours: int = 24, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """List the points that lie over ``jump_celsius`` above, or below, both of their close neighbours in time."""
     adjacent = {
@@ -38,7 +59,7 @@ def temperature_spikes(
     edges = "OVER (PARTITION BY station_id, if(at_edge, NULL, slice) ORDER BY observed_at)"
     points = distinct_points(readings)
     return (
-        _sliced(points, slice_hours)
+        with_slices(points, readings, rows_per_slice)
         .selectExpr("*", *(f"{offset} {_IN_SLICE} AS {name}" for name, offset in adjacent.items()))
         .selectExpr("*", "previous_at IS NULL OR next_at IS NULL AS at_edge")
         .where(f"at_edge OR ({is_spike})")
@@ -49,7 +70,11 @@ def temperature_spikes(
 
 
 def stuck_sensor_runs(
-    readings: DataFrame, min_points: int = 6, min_hours: int = 5, within_hours: int = 24, slice_hours: int | None = None
+    readings: DataFrame,
+    min_points: int = 6,
+    min_hours: int = 5,
+    within_hours: int = 24,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """List the long runs of equal temperatures in which each point follows the last ``within_hours``."""
     is_long = f"points >= {min_points} AND last_at - first_at >= INTERVAL {min_hours} HOURS"
@@ -59,7 +84,7 @@ def stuck_sensor_runs(
         return f"if({same} AND {start} - lag({end}) {window} <= INTERVAL {within_hours} HOURS, 0, 1) AS starts"
 
     pieces = (
-        _sliced(distinct_points(readings), slice_hours)
+        with_slices(distinct_points(readings), readings, rows_per_slice)
         .selectExpr(
             "*",
             starts_run("observed_at", "observed_at", _IN_SLICE),
@@ -89,7 +114,7 @@ def stuck_sensor_runs(
     )
 
 
-def reporting_gaps(readings: DataFrame, slice_hours: int | None = None) -> DataFrame:
+def reporting_gaps(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """List the silences of over an hour that last at least twice the station's cadence, its median interval.
 
     The median is exact. Intervals of up to an hour can be no gaps, so they shrink to a count per
@@ -98,7 +123,7 @@ def reporting_gaps(readings: DataFrame, slice_hours: int | None = None) -> DataF
     is_long = "length > INTERVAL 1 HOUR"
     end = f"if(length IS NULL OR {is_long} OR ends_slice, observed_at, NULL) AS end"
     intervals = (
-        _sliced(dated(readings).select("station_id", "observed_at").distinct(), slice_hours)
+        with_slices(dated(readings).select("station_id", "observed_at").distinct(), readings, rows_per_slice)
         .selectExpr(
             "station_id",
             "observed_at",
@@ -147,11 +172,3 @@ def merge_periods(periods: DataFrame, within_hours: int = 36) -> DataFrame:
         .agg(*exprs("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(readings) AS readings"))
         .drop("period")
     )
-
-
-def _sliced(points: DataFrame, slice_hours: int | None) -> DataFrame:
-    if slice_hours is None:
-        busiest_hour = likely_size(points) // (3 * 365 * 24) + 1
-        slice_hours = min(max(SLICE_BYTES // busiest_hour, 1), 24)
-    # Spark sorts fastest when the first key tells groups apart. The hash is one-to-one within a station.
-    return points.selectExpr("*", f"xxhash64(station_id, {hour_number('observed_at')} div {slice_hours}) AS slice")

@@ -61,10 +61,10 @@ def test_clipping_equals_a_plain_loop(spark, values_per_task):
     assert rows(clip_outliers(extracts(spark, *series), values_per_task=values_per_task)) == expected
 
 
-@pytest.mark.parametrize("slice_hours", [1, 7])
+@pytest.mark.parametrize("rows_per_slice", [1, 7])
 @pytest.mark.parametrize("check", [sequences.reporting_gaps, sequences.temperature_spikes, sequences.stuck_sensor_runs])
-def test_the_length_of_time_slices_does_not_matter(spark, awkward_dir, check, slice_hours):
-    found = check(read_table(spark, awkward_dir, "observations"), slice_hours=slice_hours)
+def test_the_length_of_time_slices_does_not_matter(spark, awkward_dir, check, rows_per_slice):
+    found = check(read_table(spark, awkward_dir, "observations"), rows_per_slice=rows_per_slice)
     assert_same_rows(found.toArrow(), run_sql(getattr(quality_sql, check.__name__.upper()), awkward_dir))
 
 
