@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline import queries
 from frostline.frames import small_table
 from frostline.operators.reports import REPORTS
 from frostline.operators.requests import DEFAULT_YEARS
@@ -15,9 +16,11 @@ from frostline.plans.analyze import analyze
 from frostline.plans.runs import Workspace
 from frostline.plans.transform import mart_path
 from frostline.session import build_session
+from frostline.sinks.exports import write_mart
 from frostline.sources.places import read_places
 from frostline.sources.services import HttpService, RecordedService
-from frostline.sources.tables import read_table
+from frostline.sources.tables import read_table, read_tables, stream_table
+from frostline.streaming.mart import keep_mart
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,6 +54,21 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
         entries.toDF("station_name", report.period, report.figure).show(options.show)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    station_map, places = read_tables(spark, options.data, "station_map", "places")
+    responses = stream_table(spark, options.log_in or options.data, "fetch_responses")
+    mart = keep_mart(responses, station_map, places, options.folder).result()
+    write_mart(mart, mart_path(options.folder))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = options.query(spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     """Take stations, places and service from their own options, and what is not given from the data folder."""
 
@@ -67,7 +85,8 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
         return Workspace(options.folder, places, station_map)
 
     if options.url:
-        service = HttpService(options.url, f"{options.folder}/fetch_responses.parquet", options.connections)
+        log_path = f"{options.folder}/fetch_responses.parquet" if options.job is _daily else None
+        service = HttpService(options.url, log_path, options.connections)
     else:
         service = RecordedService(table("fetch_responses", "--url"))
     if options.stations:
@@ -108,4 +127,16 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--mart", help="CSV export to read instead of the job folder's")
     report.add_argument("--show", type=int, default=10, help="rows of each report to print")
     report.set_defaults(job=_analyze)
+
+    refresh = commands.add_parser("refresh", parents=[folder], help="update a mart from newly logged downloads alone")
+    refresh.add_argument("--data", required=True, help="folder with the tables station_map and places")
+    refresh.add_argument("--log-in", help="folder with the table fetch_responses, if not the same")
+    refresh.set_defaults(job=_refresh)
+
+    named = commands.add_parser("query", help="run a ready-made query").add_subparsers(required=True, metavar="NAME")
+    for name, function in queries.by_name().items():
+        query = named.add_parser(name, help=function.__doc__, description=function.__doc__)
+        query.add_argument("data", help="data folder")
+        query.add_argument("--output", help="write the result to this new Parquet table instead of printing its start")
+        query.set_defaults(job=_query, query=function)
     return parser

@@ -33,6 +33,7 @@ def climate_zones(normals: DataFrame, folder: str, zones: int = 6, seed: int = 1
     centres = [(cluster, zone, centre) for zone, (cluster, centre) in enumerate(ranked, start=1)]
     centres = small_table(spark, centres, "cluster bigint, zone int, centre array<double>").coalesce(1)
     storage.store(centres.drop("cluster"), f"{folder}/centres")
+    # There is one centre per zone, however many places there are.
     return members.join(F.broadcast(centres), "cluster").selectExpr(
         "climate_id",
         f"{numbers.array_total('profile')} / 12 AS annual_avg",

@@ -23,8 +23,7 @@ def lookup(
     nothing, so it errs on the large side. For a dimension that is far smaller than its source,
     either store it first or give ``salts``. A stream has no size, and needs ``salts`` too.
     """
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _bytes(_plan(dimension)) <= limit:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if salts is None:
         salts = min(max(_likely_size(facts) // max(_likely_size(dimension), 1), 2), MAX_SALTS)
@@ -41,6 +40,11 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Check the planner's size of ``frame`` against the session's broadcast threshold."""
+    return _bytes(_plan(frame)) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def shuffle_width(frame: DataFrame) -> int:
     """The session's number of shuffle partitions.
 

@@ -4,3 +4,22 @@ A data folder holds the Parquet tables of :data:`frostline.schemas.TABLES`. A qu
 does so in a new folder under ``spark.checkpoint.dir``; call the job itself to choose the folder.
 Beside each module lies a ``_sql`` module that states the same results independently, in DuckDB SQL.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("runs", "downloads", "files", "monthly", "quality", "weather", "climate", "spatial", "estimates", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return all queries: the public functions of the ``TOPICS`` modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.models import faults, forecast, impute, seasonal
-from frostline.operators.readings import daily_series
-from frostline.queries.spatial import close_neighbours
-from frostline.sources.tables import read_table, read_tables
+from frostline.queries.inputs import close_neighbours, daily_means
+from frostline.sources.tables import read_tables
 from frostline.storage import new_folder
 
 # Models learn from the time before this date and are tested on the rest.
@@ -16,19 +15,19 @@ TEST_FROM = date(2024, 1, 1)
 
 def seasonal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly temperature curve of every station that covers all twelve months."""
-    curves = seasonal.fit_curves(daily_series(read_table(spark, data_dir, "observations")))
+    curves = seasonal.fit_curves(daily_means(spark, data_dir))
     return curves.where("bit_count(months) = 12").drop("months")
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of each station's next daily mean in the test period, beside what happened."""
-    daily = daily_series(read_table(spark, data_dir, "observations"))
+    daily = daily_means(spark, data_dir)
     return forecast.forecast_next_day(daily, TEST_FROM, new_folder(spark, "forecast"))
 
 
 def impute_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the days missing from each station's year, and for the 15th of every month as a test."""
-    daily = daily_series(read_table(spark, data_dir, "observations"))
+    daily = daily_means(spark, data_dir)
     return impute.impute_missing_days(daily, close_neighbours(spark, data_dir), new_folder(spark, "imputation"))
 
 

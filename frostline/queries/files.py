@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import files
 from frostline.operators.csv_blocks import missing_counts, parse_texts
-from frostline.operators.payloads import profile_texts
+from frostline.operators.text_quality import profile_texts
 from frostline.plans import checks, transform
-from frostline.sinks.files import write_files
+from frostline.queries.inputs import unpack
 from frostline.sources.places import read_place_lists
 from frostline.sources.tables import read_table
 from frostline.storage import new_folder
 
 
-def unpack(spark: SparkSession, data_dir: str, table: str, folder: str | None = None) -> str:
-    """Restore the files kept in ``table`` to ``folder``, by default a new one, and return its path."""
-    folder = folder or new_folder(spark, table)
-    write_files(read_table(spark, data_dir, table), folder)
-    return folder
-
-
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sound extract files as one typed table, whatever their headers."""
     return transform.load_readings(spark, unpack(spark, data_dir, "raw_files"), new_folder(spark, "readings"))

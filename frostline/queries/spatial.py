@@ -3,41 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import nearest, networks, vicinity
-from frostline.operators.readings import daily_series, plausible
+from frostline.operators.readings import plausible
 from frostline.operators.rollup import monthly_rollup
-from frostline.sources.tables import read_table, read_tables
-
-# Stations further apart than this do not share their daily weather.
-SAME_WEATHER_KM = 100
+from frostline.queries.inputs import close_neighbours, daily_means, located_stations
+from frostline.sources.tables import read_tables
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's five nearest stations, however far away."""
-    return nearest.nearest_neighbours(_stations(spark, data_dir))
-
-
-def close_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's five nearest stations among those that share its weather."""
-    return nearest.nearest_neighbours(_stations(spark, data_dir), max_km=SAME_WEATHER_KM)
+    return nearest.nearest_neighbours(located_stations(spark, data_dir))
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a station disagrees with the stations around it, as a shifted sensor does."""
-    daily = daily_series(read_table(spark, data_dir, "observations"))
+    daily = daily_means(spark, data_dir)
     return nearest.neighbour_check(daily, close_neighbours(spark, data_dir))
 
 
 def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of stations linked by at most 25 km; an isolated station has nothing to be checked against."""
-    return networks.station_networks(_stations(spark, data_dir))
+    return networks.station_networks(located_stations(spark, data_dir))
 
 
 def estimate_place_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly temperature for every place, from the stations within 50 km."""
     readings, places = read_tables(spark, data_dir, "observations", "places")
-    monthly = monthly_rollup(plausible(readings))
-    return vicinity.estimate_place_temperatures(monthly, _stations(spark, data_dir), nearest.located_places(places))
-
-
-def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nearest.located_stations(*read_tables(spark, data_dir, "station_map", "places"))
+    monthly, stations = monthly_rollup(plausible(readings)), located_stations(spark, data_dir)
+    return vicinity.estimate_place_temperatures(monthly, stations, nearest.located_places(places))

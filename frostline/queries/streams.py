@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.queries.files import unpack
+from frostline.queries.inputs import unpack
 from frostline.sources.tables import read_tables, stream_table
 from frostline.storage import new_folder
 from frostline.streaming import mart, readings

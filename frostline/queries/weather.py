@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import conditions, series, sketches
-from frostline.operators.readings import daily_series
+from frostline.queries.inputs import daily_means
 from frostline.sources.tables import read_table
 from frostline.storage import new_folder, store
 
@@ -20,27 +20,27 @@ def daily_temp_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_for_like_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month against exactly the year before, over shared days, so that gaps do not pose as change."""
-    return series.like_for_like_change(_daily(spark, data_dir))
+    return series.like_for_like_change(daily_means(spark, data_dir))
 
 
 def rolling_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily series with trailing 7-day and 30-day means."""
-    return series.with_trailing_means(_daily(spark, data_dir))
+    return series.with_trailing_means(daily_means(spark, data_dir))
 
 
 def temperature_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat waves and cold spells of three days or more."""
-    return series.temperature_spells(_daily(spark, data_dir))
+    return series.temperature_spells(daily_means(spark, data_dir))
 
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heating and cooling degree days per station and month, with totals for the year so far."""
-    return series.degree_days(_daily(spark, data_dir))
+    return series.degree_days(daily_means(spark, data_dir))
 
 
 def frost_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's last spring frost, first autumn frost and frost-free season per year."""
-    return series.frost_season(_daily(spark, data_dir))
+    return series.frost_season(daily_means(spark, data_dir))
 
 
 def weather_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,3 @@ def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated stations and station-hours per month, per year and overall, from stored monthly sketches."""
     summaries = sketches.coverage_summaries(read_table(spark, data_dir, "observations"))
     return sketches.network_coverage(store(summaries, new_folder(spark, "coverage-summaries")))
-
-
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_series(read_table(spark, data_dir, "observations"))

@@ -11,7 +11,9 @@ from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql.types import StructType
 
+from frostline.frames import small_table
 from frostline.functions import exprs
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -62,6 +64,11 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Return the Parquet table at ``path``, which is empty until something is written there."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else small_table(spark, [], schema)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once, into a scratch table that lasts as long as the application.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from frostline import storage
-from frostline.frames import small_table
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import DATE_OF_READING, MONTH_OF_READING, absent_dates
 from frostline.operators.history import records
@@ -84,9 +83,7 @@ def append_distinct(readings: DataFrame, folder: str, every: str | None = None)
     points = usable(readings).selectExpr("station_id", "observed_at", "temperature_celsius", *MONTH_OF_READING)
 
     def stored() -> DataFrame:
-        if storage.exists(spark, path):
-            return spark.read.schema(points.schema).parquet(path)
-        return small_table(spark, [], points.schema)
+        return storage.read_if_present(spark, path, points.schema)
 
     def append(arrived: DataFrame, _batch: int) -> None:
         fresh = arrived.distinct()

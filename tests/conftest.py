@@ -28,6 +28,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session that plans as for tables too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

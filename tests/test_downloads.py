@@ -8,7 +8,7 @@ from email.message import Message
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
-from frostline.operators.requests import RetryPolicy, in_runs, request_manifest, unsettled_requests
+from frostline.operators.requests import DEFAULT_BASE_URL, RetryPolicy, in_runs, request_manifest, unsettled_requests
 from frostline.plans.ingest import fetch, ingest, ingest_requests
 from frostline.sources.services import HttpService, RecordedService, http_get
 from frostline.sources.tables import read_table
@@ -39,8 +39,10 @@ def test_http_requests_are_retried_until_they_succeed_or_run_out(spark, tmp_path
         return (503, None) if (station, tries) == ("2", 2) else (200, "Date/Time\n2023-01-01")
 
     log_path = str(tmp_path / "fetch_responses.parquet")
-    service = HttpService("https://stations.example/bulk", log_path, connections=1, get=get, sleep=note)
+    service = HttpService(DEFAULT_BASE_URL, log_path, connections=1, requests_per_wave=1, get=get, sleep=note)
     requests = in_runs(request_manifest(stations(spark, 1, 2, 3), [2023]), [MONDAY])
+    # The first call stands for a run that stopped early; the second must not repeat its request.
+    service.attempts(requests.where("station_id = 1"), RetryPolicy())
     fetched = fetch(requests, service, str(tmp_path / "out"))
 
     assert rows(fetched.results, "station_id", "outcome", "attempts", "waited_seconds", "error_text") == [

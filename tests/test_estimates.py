@@ -23,7 +23,7 @@ from frostline.operators.readings import daily_series
 from frostline.queries import climate, estimates, weather
 from frostline.queries.common_sql import READINGS
 from frostline.queries.estimates import TEST_FROM
-from frostline.queries.spatial import close_neighbours
+from frostline.queries.inputs import close_neighbours
 from frostline.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, rows, run_sql, table
 

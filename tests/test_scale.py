@@ -22,15 +22,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    """A session that plans as for tables too large to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    return session
-
-
 @pytest.mark.parametrize(
     "query",
     [

@@ -113,6 +113,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_step_with_a_torn_record_runs_again(spark, tmp_path):
     record = tmp_path / "step.json"
+    # A record cut short, made up for the test.
     record.write_text('{"rows"')
     assert storage.run_once(spark, str(record), lambda: {"rows": 1}) == {"rows": 1}
     assert storage.run_once(spark, str(record), lambda: {"rows": 2}) == {"rows": 1}
