@@ -8,6 +8,7 @@ from frostline.functions.calendar import MONTH_LABEL, MONTH_OF_READING
 from frostline.operators.clipping import weighted_bands
 from frostline.operators.joins import lookup
 from frostline.operators.readings import HAS_TEMPERATURE, dated, usable
+from frostline.operators.slices import merge_repeats
 from frostline.schemas import EXTRACT
 from frostline.storage import materialize
 
@@ -93,12 +94,15 @@ def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS)
     the outliers of the month. After the first step the readings shrink to a count per value.
     """
     month = ["station_id", "year", "month"]
-    winner = "max(struct(received_at, value)).value"
+    deliveries = dated(readings).selectExpr(
+        *_READING,
+        f"struct(received_at, {_VALUE} AS value) AS winner",
+        f"nvl2({_VALUE}, 1L, 0L) AS raw_count",
+        f"{_VALUE} AS raw_sum",
+    )
     histogram = materialize(
-        dated(readings)
-        .selectExpr("station_id", "observed_at", "received_at", f"{_VALUE} AS value")
-        .groupBy(*_READING)
-        .agg(*exprs(f"{winner} AS kept", "count(value) AS raw_count", "sum(value) AS raw_sum"))
+        merge_repeats(deliveries, {"winner": "max", "raw_count": "sum", "raw_sum": "sum"})
+        .selectExpr("*", "winner.value AS kept")
         .groupBy(*exprs("station_id", *MONTH_OF_READING, f"if({numbers.is_plausible('kept')}, kept, NULL) AS value"))
         .agg(*exprs("count(*) AS weight", "sum(raw_count) AS raw_count", "sum(raw_sum) AS raw_sum")),
         "month-histogram",

@@ -1,7 +1,5 @@
 """The selections of readings that other operators start from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from frostline.functions import exprs, numbers
@@ -25,11 +23,6 @@ def plausible(readings: DataFrame) -> DataFrame:
     return readings.where(f"observed_at IS NOT NULL AND {numbers.is_plausible('temperature_celsius')}")
 
 
-def distinct_points(readings: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
-    """Reduce the usable readings to one per ``keys`` and time, with the highest temperature sent for it."""
-    return usable(readings).groupBy(*keys, "observed_at").agg(*exprs("max(temperature_celsius) AS temperature_celsius"))
-
-
 def daily_series(readings: DataFrame) -> DataFrame:
     """Return ``daily_avg``, ``daily_min`` and ``daily_max`` of the plausible readings per station and date."""
     return (

@@ -1,43 +1,16 @@
 """Checks on consecutive readings of a station: outages, spikes, stuck sensors and reporting periods.
 
 A window over a whole station would sort all readings of the busiest one in a single task. Each
-check therefore runs within slices of time, and only the first and last rows of the slices meet per
-station, to be stitched together. A slice is a week, or less for a station whose busiest week has
-over ``rows_per_slice`` readings. The result does not depend on the slicing.
+check therefore runs within the slices of :mod:`frostline.operators.slices`, and only their first and
+last rows meet per station, to be stitched together. The result does not depend on the slicing.
 """
 
 from pyspark.sql import DataFrame
 
-from frostline import storage
 from frostline.functions import exprs, numbers
-from frostline.functions.calendar import EPOCH, day_number, in_hours
-from frostline.operators.joins import lookup
-from frostline.operators.readings import dated, distinct_points
-
-ROWS_PER_SLICE = 100_000
-
-_WEEK_SECONDS = 7 * 24 * 3600
-_IN_SLICE = "OVER (PARTITION BY slice, station_id ORDER BY observed_at)"
-
-
-def with_slices(points: DataFrame, readings: DataFrame, rows_per_slice: int) -> DataFrame:
-    """Add the ``slice`` of each of the ``points`` drawn from ``readings``."""
-    busy, meter = storage.metered(
-        dated(readings)
-        .groupBy(*exprs("station_id", f"{day_number('observed_at')} div 7"))
-        .count()
-        .where(f"count > {rows_per_slice}")
-        .groupBy("station_id")
-        .agg(*exprs(f"ceil({_WEEK_SECONDS * rows_per_slice}L / max(count)) AS slice_seconds")),
-        "count(*) AS stations",
-    )
-    busy = storage.materialize(busy, "busy-stations")
-    number = f"{day_number('observed_at')} div 7"
-    if meter.get["stations"]:
-        points = lookup(points, busy, ["station_id"], "left")
-        number = f"coalesce(bigint(observed_at - {EPOCH}) div slice_seconds, {number})"
-    # Spark sorts fastest when the first key tells groups apart. The hash is one-to-one within a station.
-    return points.selectExpr("*", f"xxhash64(station_id, {number}) AS slice")
+from frostline.functions.calendar import in_hours
+from frostline.operators.readings import dated, usable
+from frostline.operators.slices import IN_SLICE, ROWS_PER_SLICE, distinct_points
 
 
 def temperature_spikes(
@@ -57,13 +30,13 @@ def temperature_spikes(
         AND next_at - observed_at <= INTERVAL {within_hours} HOURS"""
     # Rows inside a slice are complete and stay in it; the edge rows of a station form one more group.
     edges = "OVER (PARTITION BY station_id, if(at_edge, NULL, slice) ORDER BY observed_at)"
-    points = distinct_points(readings)
+    stitched = [f"coalesce({name}, {offset} {edges}) AS {name}" for name, offset in adjacent.items()]
     return (
-        with_slices(points, readings, rows_per_slice)
-        .selectExpr("*", *(f"{offset} {_IN_SLICE} AS {name}" for name, offset in adjacent.items()))
+        distinct_points(usable(readings), rows_per_slice=rows_per_slice)
+        .selectExpr("*", *(f"{offset} {IN_SLICE} AS {name}" for name, offset in adjacent.items()))
         .selectExpr("*", "previous_at IS NULL OR next_at IS NULL AS at_edge")
         .where(f"at_edge OR ({is_spike})")
-        .selectExpr(*points.columns, *(f"coalesce({name}, {sql} {edges}) AS {name}" for name, sql in adjacent.items()))
+        .selectExpr("station_id", "observed_at", "temperature_celsius", *stitched)
         .where(is_spike)
         .drop("previous_at", "next_at")
     )
@@ -84,13 +57,13 @@ def stuck_sensor_runs(
         return f"if({same} AND {start} - lag({end}) {window} <= INTERVAL {within_hours} HOURS, 0, 1) AS starts"
 
     pieces = (
-        with_slices(distinct_points(readings), readings, rows_per_slice)
+        distinct_points(usable(readings), rows_per_slice=rows_per_slice)
         .selectExpr(
             "*",
-            starts_run("observed_at", "observed_at", _IN_SLICE),
-            f"lead(observed_at) {_IN_SLICE} IS NULL AS ends_slice",
+            starts_run("observed_at", "observed_at", IN_SLICE),
+            f"lead(observed_at) {IN_SLICE} IS NULL AS ends_slice",
         )
-        .selectExpr("*", f"sum(starts) {_IN_SLICE} AS run")
+        .selectExpr("*", f"sum(starts) {IN_SLICE} AS run")
         .groupBy("station_id", "slice", "run", "temperature_celsius")
         .agg(
             *exprs(
@@ -123,12 +96,12 @@ def reporting_gaps(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
     is_long = "length > INTERVAL 1 HOUR"
     end = f"if(length IS NULL OR {is_long} OR ends_slice, observed_at, NULL) AS end"
     intervals = (
-        with_slices(dated(readings).select("station_id", "observed_at").distinct(), readings, rows_per_slice)
+        distinct_points(dated(readings), rows_per_slice=rows_per_slice)
         .selectExpr(
             "station_id",
             "observed_at",
-            f"observed_at - lag(observed_at) {_IN_SLICE} AS length",
-            f"lead(observed_at) {_IN_SLICE} IS NULL AS ends_slice",
+            f"observed_at - lag(observed_at) {IN_SLICE} AS length",
+            f"lead(observed_at) {IN_SLICE} IS NULL AS ends_slice",
         )
         .groupBy(*exprs("station_id", "length", end))
         .agg(*exprs("count(*) AS n"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from frostline.functions import exprs
 from frostline.functions.calendar import MONTH_LABEL, MONTH_OF_READING, hour_number
-from frostline.operators.readings import distinct_points, usable
+from frostline.operators.readings import usable
 from frostline.schemas import EXTRACT
 
 
@@ -61,7 +61,8 @@ def review_sample(readings: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     The times with the smallest hashes are drawn, so neither order nor repeats matter. Every task
     passes on only its own smallest few, however large an extract is.
     """
-    points = distinct_points(readings, EXTRACT)
+    times = usable(readings).groupBy(*EXTRACT, "observed_at")
+    points = times.agg(*exprs("max(temperature_celsius) AS temperature_celsius"))
     luck = f"xxhash64({seed}, station_id, data_year, observed_at)"
     draw = f"row_number() OVER (PARTITION BY station_id, data_year ORDER BY {luck}, observed_at)"
     drawn = points.selectExpr("*", f"{draw} AS draw").where(f"draw <= {size}").drop("draw")

@@ -1,6 +1,7 @@
 """Shared storage: scratch tables that outlive an executor, and records of finished work."""
 
 import json
+import logging
 import posixpath
 import re
 import tempfile
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from frostline.frames import small_table
 from frostline.functions import exprs
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -42,7 +45,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/frostline/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/frostline/{label}-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", path)
+    return path
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:

@@ -8,8 +8,9 @@ from frostline.frames import small_table
 from frostline.operators.joins import lookup, salted_join
 from frostline.operators.ordering import number_rows
 from frostline.operators.reports import extreme_high_temps
-from frostline.operators.sequences import with_slices
+from frostline.operators.slices import IN_SLICE, distinct_points
 from frostline.queries import downloads, files, monthly, quality, spatial, weather
+from frostline.sources.tables import read_table
 from tests.support import rows
 
 
@@ -82,12 +83,17 @@ def test_salt_spreads_a_hot_key(large):
 
 def test_a_crowded_week_is_cut_into_small_slices(large):
     time = "TIMESTAMP_NTZ '2023-01-05 00:00:00' + id * INTERVAL 1 MINUTE AS observed_at"
-    readings = large.range(10_000).selectExpr("if(id % 100 = 0, 2L, 1L) AS station_id", time)
-    slices = with_slices(readings, readings, rows_per_slice=500).groupBy("station_id", "slice").count()
+    readings = large.range(10_000).selectExpr("if(id % 100 = 0, 2L, 1L) AS station_id", time, "0D temperature_celsius")
+    slices = distinct_points(readings, rows_per_slice=500).groupBy("station_id", "slice").count()
     assert max(size for *_, size in slices.collect()) <= 510
     assert slices.where("station_id = 2").count() == 1
 
 
+def test_merging_repeats_and_a_window_over_slices_share_one_shuffle(spark, sample_dir, plan_of):
+    points = distinct_points(read_table(spark, sample_dir, "observations"))
+    assert plan_of(points.selectExpr(f"lag(observed_at) {IN_SLICE}")).count("Exchange") == 1
+
+
 def test_rows_are_numbered_across_many_ranges(large):
     frame = large.range(1000).selectExpr("string(id % 3) AS kind", "id")
     numbered = number_rows(frame, ["-id"], within=["kind"])
