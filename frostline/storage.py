@@ -1,5 +1,6 @@
 """Shared storage: scratch tables that outlive an executor, and records of finished work."""
 
+import itertools
 import json
 import logging
 import posixpath
@@ -8,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Buffer, Callable
 from contextlib import suppress
+from typing import Self
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from frostline.frames import small_table
 from frostline.functions import exprs
+from frostline.session import defaults
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +27,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Once a step's result is stored, nothing reads its shuffle files again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Part files, partition folders and the leavings of an interrupted write.
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|_|\.spark-staging")
 
@@ -78,15 +84,42 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once, into a scratch table that lasts as long as the application.
 
     Unlike a cache, the table survives the loss of executors, and the planner learns its true size.
+    For work that repeats, or whose result does not read the table, use :class:`Scratch`.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, label)
-    table = store(frame, path)
-    filesystem, location = _hadoop(spark, path)
+    path = new_folder(frame.sparkSession, label)
+    table = _store_scratch(frame, path)
+    filesystem, location = _hadoop(frame.sparkSession, path)
     filesystem.deleteOnExit(location)
     return table
 
 
+class Scratch:
+    """The intermediate tables of one piece of work, in a new folder that is removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        filesystem, location = _hadoop(self._spark, self._folder)
+        filesystem.delete(location, True)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once, into a table that survives the loss of executors."""
+        return _store_scratch(frame, f"{self._folder}/{next(self._numbers)}")
+
+
+def _store_scratch(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    with defaults(spark, _DROP_SHUFFLE_FILES):
+        frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, keeping its partitions and their order."""
     context = frame.sparkSession.sparkContext
