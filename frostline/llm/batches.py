@@ -14,19 +14,22 @@ def slabs(values: pa.Array, n_bytes: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in zip(cuts, cuts[1:]) if stop > start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by the integer column ``key`` into tables of about ``n_rows``.
+def regrouped(batches: Iterable[pa.RecordBatch], n_rows: int, together: str | None) -> Iterator[pa.Table]:
+    """Regroup ``batches`` into tables of about ``n_rows``.
 
-    The rows of one key stay together, so the caller must bound their number.
+    If they are sorted by the integer column ``together``, rows that agree in it stay in one table.
+    The caller must bound the number of such rows.
     """
     waiting = None
     for batch in batches:
         arrived = pa.Table.from_batches([batch])
         waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
         while waiting.num_rows > n_rows:
-            keys = waiting[key].to_numpy()
-            cut = int(np.searchsorted(keys, keys[n_rows - 1], side="right"))
-            if cut == len(keys):
+            cut = n_rows
+            if together:
+                keys = waiting[together].to_numpy()
+                cut = int(np.searchsorted(keys, keys[n_rows - 1], side="right"))
+            if cut == waiting.num_rows:
                 break
             yield waiting.slice(0, cut)
             waiting = waiting.slice(cut)

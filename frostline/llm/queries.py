@@ -4,13 +4,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.llm import importance, url_filter
+from frostline.llm.embedding_dedup import near_duplicate_vectors
 from frostline.llm.exact_dedup import duplicate_groups
+from frostline.llm.jaccard_join import near_duplicate_groups
+from frostline.llm.line_dedup import similar_line_report
 from frostline.llm.mixing import plan_mix
 from frostline.llm.packing import pack_documents
 from frostline.llm.secret_scan import PATTERNS, scan_secrets
+from frostline.llm.substring_dedup import find_repeats
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with whatever columns it has."""
@@ -22,6 +34,22 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier string of 100 bytes, and a digest of what is left."""
+    return find_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line, and how many those were."""
+    return similar_line_report(read_table(spark, data_dir, "documents"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path()).selectExpr(
@@ -29,6 +57,18 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on each page's URL: by ``URL_RULES``, or else by trees trained on hosts labelled by blocklist terms."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    model = url_filter.train(url_filter.label_by_terms(pages))
+    return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, by five-word shingles and a similarity of 0.75."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document: counts and a digest of those found by pattern, and a list of all."""
 
@@ -44,11 +84,23 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled good, and whether importance resampling keeps it."""
+    documents = read_table(spark, data_dir, "documents")
+    target = importance.target_from_labels(documents, read_table(spark, data_dir, "labels"))
+    return importance.resample(documents, target)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix takes of each document, when sources weigh 1, 2 and 3 in turn."""
     return plan_mix(read_table(spark, data_dir, "documents"))
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each embedding among those with its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and the document that stays for it."""
     return duplicate_groups(read_table(spark, data_dir, "documents"))
