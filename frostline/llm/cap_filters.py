@@ -90,9 +90,10 @@ def design_filters(dimension: int, n_vectors: int, cosine: float, recall: float,
     angles = np.linspace(0, math.pi, 20_001)[1:-1]
     shares = np.cumsum(np.sin(angles) ** (dimension - 2))
     shares /= shares[-1]
-    # A cap narrower than twice the angle of a pair would seldom hold both of its ends.
-    wanted = np.interp(_STRANGERS_PER_FILTER / n_vectors, shares, angles)
-    radius = max(wanted, min(2 * math.acos(cosine), np.interp(0.05, shares, angles)), 0.01)
+    wanted, roomy = np.interp([_STRANGERS_PER_FILTER / n_vectors, 0.05], shares, angles)
+    # A cap must be wide enough to hold both ends of a pair often: twice its angle, or once if that is roomy already.
+    apart = math.acos(cosine)
+    radius = max(wanted, min(2 * apart, roomy), apart, 0.01)
     n_books = min(max(dimension // 4, 1), _MAX_BOOKS)
     n_words = math.ceil((_FILTERS_PER_CODE / np.interp(radius, angles, shares)) ** (1 / n_books))
     design = FilterDesign(dimension, math.cos(radius), n_books, n_words, 1, seed)
