@@ -9,6 +9,7 @@ from frostline import storage
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import DATE_OF_READING, hour_number
 from frostline.models.linear import fit_log_odds
+from frostline.operators.joins import lookup
 from frostline.operators.nearest import with_neighbour_median
 from frostline.operators.readings import HAS_TEMPERATURE, daily_series, plausible
 
@@ -74,9 +75,11 @@ def with_evidence(judged: DataFrame, readings: DataFrame, neighbours: DataFrame)
         .where("judged")
     )
     features = [f"least(coalesce({feature}, 0), {_CAP}) AS {name}" for name, feature in FEATURES.items()]
+    # Both sides are cut down to what was judged, since salting copies them. One reading may have any number of reviews.
+    day = ["station_id", "observed_date"]
+    offsets = _offsets(readings, neighbours).join(timed.select(*day).distinct(), day, "left_semi")
     return (
-        timed.join(adjacent, ["station_id", "hour"])
-        .join(_offsets(readings, neighbours), ["station_id", "observed_date"], "left")
+        lookup(lookup(timed, adjacent, ["station_id", "hour"], salts=16), offsets, day, "left", salts=16)
         .selectExpr("*", "temperature_celsius - before AS rise", "temperature_celsius - after AS fall")
         .selectExpr(*judged.columns, *features)
     )

@@ -1,5 +1,6 @@
 """Remove the steps that station moves left in monthly records."""
 
+import itertools
 import logging
 import math
 from collections.abc import Sequence
@@ -26,20 +27,28 @@ MIN_SEGMENT_MONTHS = 18
 # A step must explain this many times the variance of the noise, and be at least this large.
 MIN_SCORE = 25.0
 MIN_STEP_CELSIUS = 0.5
-# The adjustments have settled when a pass moves them by less than this on average.
+# A place has settled when a pass moves its adjustments by less than this, on average over its months.
 SETTLED_CELSIUS = 0.01
 
-_COMPARISON = pa.struct({"offsets": pa.list_(pa.float64()), "neighbours": pa.list_(pa.int32()), "change": pa.float64()})
+_COMPARISON = pa.struct(
+    {
+        "offsets": pa.list_(pa.float64()),
+        "gain": pa.float64(),
+        "pull": pa.float64(),
+        "neighbours": pa.list_(pa.int32()),
+        "change": pa.float64(),
+    }
+)
 
 
-def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf, max_passes: int = 4) -> DataFrame:
+def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf) -> DataFrame:
     """Adjust each place's record to the level of its latest site, by comparison with its neighbours.
 
     Weather and climate are shared with the neighbours and a move is not, so a move shows as a step
     in the difference from their median. A neighbour's own moves blur that median, so the comparison
-    is repeated against the adjusted records until the adjustments settle, or ``max_passes`` is
-    reached. Steps are judged against the noise of the difference, so distant neighbours make the
-    test stricter, not wrong. This follows the relative approach of Alexandersson and Moberg (1997).
+    is repeated against the adjusted records until every place has settled. Steps are judged against
+    the noise of the difference, so distant neighbours make the test stricter, not wrong. This follows
+    the relative approach of Alexandersson and Moberg (1997).
 
     ``places`` are located. Returns every place-month of ``anomalies`` with ``raw_celsius``,
     ``adjustment``, ``adjusted_celsius`` and the number of ``neighbours`` it was compared with; a
@@ -47,21 +56,13 @@ def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf
     """
     # A place's record is one row of arrays, which the calendar bounds.
     in_order = "sort_array(collect_list(struct(year * 12 + month AS step, date_month, value, anomaly))) AS months"
-    records = storage.materialize(
-        anomalies.groupBy("climate_id")
-        .agg(*exprs(in_order))
-        .selectExpr("*", "array_repeat(0D, size(months)) AS offsets"),
-        "records",
-    )
-    recorded = places.join(records, "climate_id", "left_semi")
-    links = nearest_neighbours(recorded, NEIGHBOURS, max_km, "climate_id").select("climate_id", "neighbour_id")
-    links = storage.materialize(links, "neighbours")
-    for number in range(1, max_passes + 1):
-        records, meter = storage.metered(_realign(records, links), "coalesce(avg(change), 0) AS change")
-        records = storage.materialize(records, "homogenization-pass")
-        logger.info("Pass %d moved the adjustments by %.4f degrees on average", number, meter.get["change"])
-        if meter.get["change"] < SETTLED_CELSIUS:
-            break
+    records = anomalies.groupBy("climate_id").agg(*exprs(in_order))
+    records = records.selectExpr("*", "array_repeat(0D, size(months)) AS offsets", "1D AS gain", "double('inf') AS pull")
+    with storage.Scratch(anomalies.sparkSession, "homogenization") as scratch:
+        records = scratch.store(records)
+        recorded = places.join(records, "climate_id", "left_semi")
+        links = nearest_neighbours(recorded, NEIGHBOURS, max_km, "climate_id").select("climate_id", "neighbour_id")
+        records = storage.materialize(_settle(records, scratch.store(links), scratch), "homogenized")
     return (
         records.selectExpr(
             "climate_id", "element_at(offsets, -1) AS latest", "inline(arrays_zip(months, offsets, neighbours))"
@@ -78,6 +79,18 @@ def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf
     )
 
 
+def _settle(records: DataFrame, links: DataFrame, scratch: storage.Scratch) -> DataFrame:
+    """Realign the records until a pass moves none of them; return the records that this pass started from."""
+    records = scratch.store(_realign(records, links))
+    for number in itertools.count(2):
+        realigned = scratch.store(_realign(records, links))
+        moving = realigned.where(f"change >= {SETTLED_CELSIUS}").count()
+        logger.info("Pass %d moved %d places", number, moving)
+        if not moving:
+            return records
+        records = realigned
+
+
 def _realign(records: DataFrame, links: DataFrame) -> DataFrame:
     """Estimate anew the ``offsets`` of each record: how far each stretch of it lies above the aligned neighbours."""
 
@@ -86,15 +99,21 @@ def _realign(records: DataFrame, links: DataFrame) -> DataFrame:
         return pa.array([_compare(record, others.values or []) for record, others in zip(own, around)], _COMPARISON)
 
     series = "struct(months.step, months.anomaly, offsets)"
+    own = f"struct({series} AS series, gain, pull)"
     offered = records.selectExpr("climate_id AS neighbour_id", f"{series} AS series")
     linked = lookup(links, offered, ["neighbour_id"])
     around = linked.groupBy("climate_id").agg(*exprs("collect_list(series) AS around"))
-    compared = records.join(around, "climate_id", "left").withColumn("result", compare(*exprs(series, "around")))
+    compared = records.join(around, "climate_id", "left").withColumn("result", compare(*exprs(own, "around")))
     return compared.selectExpr("climate_id", "months", "result.*")
 
 
 def _compare(record: pa.StructScalar, others: Sequence[pa.StructScalar]) -> dict:
-    steps, anomalies, old_offsets = (column.values.to_numpy() for column in record.values())
+    """Move a record's offsets the share ``gain`` of the way to where its neighbours pull them.
+
+    Neighbours can push a doubtful step back and forth for ever. So whenever the ``pull`` fails to
+    shrink, the gain is halved. One of the two keeps falling, and with it the move.
+    """
+    steps, anomalies, old_offsets = (column.values.to_numpy() for column in record["series"].values())
     aligned = np.full((len(others), len(steps)), np.nan)
     for row, other in zip(aligned, others):
         their_steps, their_anomalies, their_offsets = (column.values.to_numpy() for column in other.values())
@@ -104,9 +123,17 @@ def _compare(record: pa.StructScalar, others: Sequence[pa.StructScalar]) -> dict
     differences, enough = np.full(len(steps), np.nan), neighbours >= MIN_NEIGHBOURS
     if enough.any():
         differences[enough] = anomalies[enough] - np.nanmedian(aligned[:, enough], axis=0)
-    offsets = _stepwise_level(differences)
-    moved = offsets - old_offsets
-    return {"offsets": offsets, "neighbours": neighbours.astype(np.int32), "change": np.abs(moved - moved[-1]).mean()}
+    move = np.nan_to_num(_stepwise_level(differences) - old_offsets, posinf=0, neginf=0)
+    pull, gain, last_pull = np.abs(move - move[-1]).mean(), record["gain"].as_py(), record["pull"].as_py()
+    if pull >= SETTLED_CELSIUS:
+        gain, last_pull = gain / 2 if pull > (1 - gain / 2) * last_pull else gain, pull
+    return {
+        "offsets": old_offsets + gain * move,
+        "gain": gain,
+        "pull": last_pull,
+        "neighbours": neighbours.astype(np.int32),
+        "change": gain * pull,
+    }
 
 
 def _stepwise_level(differences: np.ndarray) -> np.ndarray:

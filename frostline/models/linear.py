@@ -13,6 +13,9 @@ from frostline.frames import small_table
 # Weights are cut to this many decimals, so that the order of summation does not show in them.
 _DECIMALS = 6
 
+# Reweighted least squares takes about ten steps. A fit that has taken this many will not converge.
+MAX_ITERATIONS = 200
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -51,6 +54,8 @@ def _fit(
     # Two featureless examples that cancel out keep the fit defined on empty or one-sided data.
     prior = small_table(rows.sparkSession, ([0.0] * len(features) + [y] for y in neutral_labels), rows.schema)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.union(prior))
-    fitted = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3).fit(vectors)
+    fitted = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3, maxIter=MAX_ITERATIONS).fit(vectors)
+    if fitted.summary.numIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The fit of {label} did not converge in {MAX_ITERATIONS} steps")
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, fitted.coefficients.toArray())}
     return LinearModel(round(fitted.intercept, _DECIMALS), weights)

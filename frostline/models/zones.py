@@ -11,23 +11,25 @@ from frostline.functions import exprs, numbers
 
 Profile = list[float]
 
+PLACES_PER_TASK = 20_000
 
-def climate_zones(normals: DataFrame, folder: str, zones: int = 6, seed: int = 1, partitions: int = 8) -> DataFrame:
+# Every step of k-means lowers the cost, so it ends by itself. This is the largest limit that Spark accepts.
+_NO_LIMIT = 2**31 - 1
+
+
+def climate_zones(normals: DataFrame, folder: str, zones: int = 6, seed: int = 1) -> DataFrame:
     """Group the places that have all twelve ``normals`` into ``zones``, numbered from the coldest.
 
     Returns ``annual_avg``, ``zone`` and the ``distance`` to the zone's centre, the mean profile of
     its members. No zone is empty; with fewer distinct profiles there are fewer zones. The centres
-    are saved as ``<folder>/centres``. Runs with the same ``seed`` and ``partitions`` agree.
+    are saved as ``<folder>/centres``. Runs with the same ``seed`` agree.
     """
     spark = normals.sparkSession
-    # K-means draws its start from partitions and positions, so both are made the same in every run.
-    profiles = storage.checkpoint(
-        normals.groupBy("climate_id")
-        .agg(*exprs("sort_array(collect_list(struct(month, normal))).normal AS profile"))
-        .where("size(profile) = 12")
-        .repartition(partitions, "climate_id")
-        .sortWithinPartitions("climate_id")
-    )
+    whole = normals.groupBy("climate_id").agg(*exprs("sort_array(collect_list((month, normal))).normal AS profile"))
+    whole = storage.materialize(whole.where("size(profile) = 12"), "profiles")
+    # K-means draws its start from partitions and positions, so both follow from the data alone.
+    partitions = whole.count() // PLACES_PER_TASK + 1
+    profiles = storage.checkpoint(whole.repartition(partitions, "climate_id").sortWithinPartitions("climate_id"))
     members, means = _cluster(profiles, zones, seed)
     ranked = sorted(means.items(), key=lambda entry: (sum(entry[1]), entry[1]))
     centres = [(cluster, zone, centre) for zone, (cluster, centre) in enumerate(ranked, start=1)]
@@ -48,7 +50,7 @@ def _cluster(profiles: DataFrame, zones: int, seed: int) -> tuple[DataFrame, dic
         return _assign(profiles, []), {}
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
     # The default solver fails when it finds fewer than k distinct starting points.
-    fitted = KMeans(k=zones, seed=seed, maxIter=200, tol=1e-6, solver="row").fit(vectors)
+    fitted = KMeans(k=zones, seed=seed, maxIter=_NO_LIMIT, tol=1e-6, solver="row").fit(vectors)
     seeds = [centre.tolist() for centre in fitted.clusterCenters()]
     mean_profile = "array(" + ", ".join(numbers.mean(f"profile[{month}]") for month in range(12)) + ")"
     while True:

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from frostline.frames import small_table
-from frostline.models import faults
+from frostline.models import faults, linear
+from frostline.models import homogenize as homogenization
 from frostline.models.forecast import forecast_next_day
 from frostline.models.homogenize import homogenize
 from frostline.models.impute import impute_missing_days
@@ -229,3 +230,22 @@ def test_planted_moves_are_removed_and_the_shared_warming_stays(spark, max_km):
 )
 def test_models_cope_with_no_data(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_one_more_pass_moves_no_place_after_homogenization(spark, sample_dir, monkeypatch):
+    settle, moves = homogenization._settle, []
+
+    def settle_and_try_again(records, links, scratch):
+        settled = settle(records, links, scratch)
+        moves.extend(change for (change,) in rows(homogenization._realign(settled, links), "change"))
+        return settled
+
+    monkeypatch.setattr(homogenization, "_settle", settle_and_try_again)
+    assert climate.homogenize_history(spark, sample_dir).where("abs(adjustment) > 1").count() > 0
+    assert len(moves) > 10 and max(moves) < homogenization.SETTLED_CELSIUS
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        linear.fit_log_odds(spark.range(100), ["id"], "id > 50")
