@@ -13,8 +13,11 @@ from frostline.frames import small_table
 from frostline.operators.reports import REPORTS
 from frostline.operators.requests import DEFAULT_YEARS
 from frostline.plans.analyze import analyze
+from frostline.plans.checks import folder_layouts, profile_folder
+from frostline.plans.ingest import ingest_whole_years, landing_folder
 from frostline.plans.runs import Workspace
-from frostline.plans.transform import mart_path
+from frostline.plans.transform import load_readings, mart_path
+from frostline.plans.versions import MartVersions
 from frostline.session import build_session
 from frostline.sinks.exports import write_mart
 from frostline.sources.places import read_places
@@ -46,6 +49,26 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     _workspace(spark, options).run_days(options.run_dates).show(len(options.run_dates), truncate=False)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    service = HttpService(options.url, f"{options.folder}/backfill_log", options.connections)
+    stations, folder = _stations(spark, options.stations), options.folder
+    ingest_whole_years(stations, options.years, folder, service, options.months, options.day, options.landing).show()
+
+
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
+    landing = options.landing or landing_folder(options.folder)
+    profile_folder(spark, landing, options.folder)
+    folder_layouts(spark, landing).orderBy("files", ascending=False).show(truncate=80)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    load_readings(spark, options.landing, options.output, pass_through=True)
+
+
+def _as_of(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(MartVersions(spark, f"{options.folder}/versions").as_of(options.date), options.output)
+
+
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = analyze(spark, options.mart or mart_path(options.folder), options.folder).report_rows
     for name, report in REPORTS.items():
@@ -62,13 +85,20 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = options.query(spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(options.query(spark, options.data), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
 
+def _stations(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
+    return small_table(spark, [(station,) for station in set(ids)], "station_id bigint")
+
+
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     """Take stations, places and service from their own options, and what is not given from the data folder."""
 
@@ -81,8 +111,9 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
         places, station_map = read_places(spark, options.place_list), None
     else:
         places, station_map = table("places", "--place-list"), table("station_map", "--place-list")
+    choices = {"landing": options.landing, "mart": options.mart, "keep_versions": options.keep_versions}
     if options.transform_only:
-        return Workspace(options.folder, places, station_map)
+        return Workspace(options.folder, places, station_map, **choices)
 
     if options.url:
         log_path = f"{options.folder}/fetch_responses.parquet" if options.job is _daily else None
@@ -90,22 +121,31 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     else:
         service = RecordedService(table("fetch_responses", "--url"))
     if options.stations:
-        stations = small_table(spark, [(station,) for station in set(options.stations)], "station_id bigint")
+        stations = _stations(spark, options.stations)
     else:
         stations = None if options.station else table("station_map", "--stations")
-    return Workspace(options.folder, places, station_map, service, stations, options.years)
+    return Workspace(options.folder, places, station_map, service, stations, options.years, **choices)
 
 
 def _parser() -> argparse.ArgumentParser:
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("folder", help="job folder that holds the landed files, the mart and the reports")
 
-    inputs = argparse.ArgumentParser(add_help=False, parents=[folder])
+    landing = argparse.ArgumentParser(add_help=False, parents=[folder])
+    landing.add_argument("--landing", help="folder of the extract files, if not in the job folder")
+
+    downloads = argparse.ArgumentParser(add_help=False, parents=[landing])
+    downloads.add_argument("--connections", type=int, default=8, help="most downloads at a time")
+    downloads.add_argument("--years", type=int, nargs="+", default=DEFAULT_YEARS)
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the result to this new Parquet table instead of printing its start")
+
+    inputs = argparse.ArgumentParser(add_help=False, parents=[downloads])
+    inputs.add_argument("--mart", help="where the CSV mart goes, if not in the job folder")
     inputs.add_argument("--data", help="folder with the tables station_map, places and fetch_responses")
     inputs.add_argument("--url", help="download from this service instead of replaying fetch_responses")
-    inputs.add_argument("--connections", type=int, default=8, help="most downloads at a time")
     inputs.add_argument("--stations", type=int, nargs="+", help="download these instead of all in station_map")
-    inputs.add_argument("--years", type=int, nargs="+", default=DEFAULT_YEARS)
     inputs.add_argument("--place-list", help="CSV of places to pair with every station, instead of the station map")
     inputs.add_argument("--run-dates", type=date.fromisoformat, nargs="+", default=[date.today()], metavar="DATE")
 
@@ -118,11 +158,31 @@ def _parser() -> argparse.ArgumentParser:
     stage = run.add_mutually_exclusive_group()
     stage.add_argument("--extract-only", action="store_true")
     stage.add_argument("--transform-only", action="store_true")
-    run.set_defaults(job=_run)
+    run.set_defaults(job=_run, keep_versions=False)
 
     daily = commands.add_parser("daily", parents=[inputs], help="extract, rebuild the mart if anything landed, report")
+    daily.add_argument("--keep-versions", action="store_true", help="keep every version of the monthly figures")
     daily.set_defaults(job=_daily, station=None, transform_only=False)
 
+    backfill = commands.add_parser("backfill", parents=[downloads], help="land whole years, one request per month")
+    backfill.add_argument("--url", required=True, help="the download service")
+    backfill.add_argument("--stations", type=int, nargs="+", required=True)
+    backfill.add_argument("--months", type=int, nargs="+", default=range(1, 13))
+    backfill.add_argument("--day", type=int, default=1)
+    backfill.set_defaults(job=_backfill)
+
+    inspect = commands.add_parser("inspect", parents=[landing], help="profile the landed files and list their layouts")
+    inspect.set_defaults(job=_inspect)
+
+    load = commands.add_parser("load", help="store the landed files as one table with all their columns")
+    load.add_argument("landing", help="folder of the extract files")
+    load.add_argument("output", help="Parquet table to write")
+    load.set_defaults(job=_load)
+
+    past = commands.add_parser("as-of", parents=[folder, output], help="give the monthly figures after a past run")
+    past.add_argument("date", type=date.fromisoformat)
+    past.set_defaults(job=_as_of)
+
     report = commands.add_parser("analyze", parents=[folder], help="load the mart as a table and save the reports")
     report.add_argument("--mart", help="CSV export to read instead of the job folder's")
     report.add_argument("--show", type=int, default=10, help="rows of each report to print")
@@ -135,8 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     named = commands.add_parser("query", help="run a ready-made query").add_subparsers(required=True, metavar="NAME")
     for name, function in queries.by_name().items():
-        query = named.add_parser(name, help=function.__doc__, description=function.__doc__)
+        query = named.add_parser(name, parents=[output], help=function.__doc__, description=function.__doc__)
         query.add_argument("data", help="data folder")
-        query.add_argument("--output", help="write the result to this new Parquet table instead of printing its start")
         query.set_defaults(job=_query, query=function)
     return parser

@@ -3,6 +3,18 @@
 EXTRACT_KEY = "concat_ws('_', 'station', string(station_id), string(data_year))"
 EXTRACT_FILE_NAME = f"concat({EXTRACT_KEY}, '.csv')"
 
+# In a stored file name, this mark stands on both sides of the base64 of characters that could not be stored.
+ESCAPE_MARK = "~%~"
+
+
+def unescaped(stored_name: str) -> str:
+    """The name that :func:`frostline.sinks.files.write_files` was given. Any other name stays as it is."""
+    decoded = "string(try_to_binary(translate(part, '-_', '+/'), 'base64'))"
+    parts = f"transform(split({stored_name}, '{ESCAPE_MARK}'), (part, i) -> if(i % 2 = 0, part, {decoded}))"
+    paired = f"regexp_count({stored_name}, '{ESCAPE_MARK}') % 2 = 0"
+    restored = f"aggregate({parts}, '', (name, part) -> concat(name, part))"
+    return f"coalesce(if(contains({stored_name}, '{ESCAPE_MARK}') AND {paired}, {restored}, NULL), {stored_name})"
+
 
 def looks_like_extract(file_name: str) -> str:
     """True for a name with the prefix and the suffix of an extract file."""

@@ -77,11 +77,12 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
 def with_distinct_temperatures(winners: DataFrame, readings: DataFrame) -> DataFrame:
     """Add to the stored :func:`latest_deliveries` of ``readings`` how many different temperatures each had.
 
-    Only the few disputed readings need counting, which spares the others a second shuffle.
+    Only the few disputed readings need counting. Their keys are stored, so that the planner sees how
+    few they are and spares the others a second shuffle.
     """
     disputed = winners.where("disputed")
     values = usable(readings).select(*_READING, "temperature_celsius")
-    delivered = lookup(values, disputed.select(*_READING), _READING, salts=16)
+    delivered = lookup(values, materialize(disputed.select(*_READING), "disputed-times"), _READING)
     counts = delivered.groupBy(*_READING).agg(*exprs("count(DISTINCT temperature_celsius) AS distinct_temperatures"))
     agreed = winners.where("disputed IS NOT TRUE").selectExpr("*", "nvl2(disputed, 1L, 0L) AS distinct_temperatures")
     return agreed.unionByName(disputed.join(counts, _READING))

@@ -49,24 +49,39 @@ def parse_texts(texts: DataFrame, column: str = "csv_text") -> DataFrame:
 
 
 def raw_values(
-    blocks: DataFrame, keys: Sequence[str], columns: Mapping[str, CsvColumn], keep_empty: bool = False
+    blocks: DataFrame,
+    keys: Sequence[str],
+    columns: Mapping[str, CsvColumn],
+    keep_empty: bool = False,
+    others: str | None = None,
 ) -> DataFrame:
     """Return one row per data line: ``keys``, ``line_no``, ``line`` and each of ``columns`` as unquoted text.
 
     With ``keep_empty``, a block without lines gives one row of nulls, so that its text stays in sight.
+    ``others`` names a map to add, from each remaining name in the text's header to its value, null if missing.
     """
     indexes = {f"{name}_index": csv_text.column_index("header", column.aliases) for name, column in columns.items()}
-    located = blocks.selectExpr("*", *(f"{index} AS {name}" for name, index in indexes.items()))
     values = [f"{csv_text.unquoted(f'get(fields, {name}_index)')} AS {name}" for name in columns]
+    if others:
+        chosen = ", ".join(csv_text.first_present("header", column.aliases) for column in columns.values())
+        place = "name -> struct(name AS name, int(array_position(header, name)) - 1 AS index)"
+        indexes["other_indexes"] = f"transform(array_except(header, array({chosen})), {place})"
+        entry = f"other -> (other.name, {csv_text.as_text(csv_text.unquoted('get(fields, other.index)'))})"
+        values.append(f"map_from_entries(transform(other_indexes, {entry})) AS {others}")
+    located = blocks.selectExpr("*", *(f"{index} AS {name}" for name, index in indexes.items()))
     return _split_lines(located, [*keys, *indexes], keep_empty).selectExpr(*keys, "line_no", "line", *values)
 
 
 def typed_values(
-    blocks: DataFrame, keys: Sequence[str], columns: Mapping[str, CsvColumn], keep_empty: bool = False
+    blocks: DataFrame,
+    keys: Sequence[str],
+    columns: Mapping[str, CsvColumn],
+    keep_empty: bool = False,
+    others: str | None = None,
 ) -> DataFrame:
     """Like :func:`raw_values`, but typed. Missing, unreadable and absent values are null; the line stays."""
-    typed = [f"{column.read(name)} AS {name}" for name, column in columns.items()]
-    return raw_values(blocks, keys, columns, keep_empty).selectExpr(*keys, "line_no", computed_once(*typed))
+    typed = [f"{column.read(name)} AS {name}" for name, column in columns.items()] + ([others] if others else [])
+    return raw_values(blocks, keys, columns, keep_empty, others).selectExpr(*keys, "line_no", computed_once(*typed))
 
 
 def missing_counts(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from frostline.frames import require_columns
 from frostline.functions import exprs
 from frostline.functions.sphere import HAS_COORDINATES
-from frostline.operators.joins import lookup
+from frostline.operators.joins import lookup, product
 from frostline.schemas import MART_COLUMNS, PLACE_COLUMNS
 
 
@@ -35,11 +35,9 @@ def paired_mart(monthly: DataFrame, places: DataFrame) -> DataFrame:
     """Return the mart for use without a station map: every month of every station under every listed place.
 
     The result has months times places rows by definition, so this suits a short, hand-kept list;
-    for a register use :func:`keyed_mart`. Joining on the calendar month gives that product the
-    size check and the salting of any other lookup.
+    for a register use :func:`keyed_mart`.
     """
-    each_month = places.selectExpr(*PLACE_COLUMNS, "explode(sequence(1, 12)) AS month")
-    return lookup(monthly, each_month, ["month"]).selectExpr(*MART_COLUMNS)
+    return product(monthly, places.select(*PLACE_COLUMNS)).selectExpr(*MART_COLUMNS)
 
 
 def audit_station_map(readings: DataFrame, station_map: DataFrame, places: DataFrame) -> DataFrame:

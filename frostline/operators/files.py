@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from frostline.functions import computed_once, csv_text, exprs, names
 from frostline.functions.calendar import MONTH_OF_READING
-from frostline.operators.csv_blocks import BLOCK_COLUMNS, raw_values
-from frostline.operators.extracts import TEMPERATURE, TIME, decode_readings
+from frostline.operators.csv_blocks import BLOCK_COLUMNS, raw_values, typed_values
+from frostline.operators.extracts import READING_COLUMNS, TEMPERATURE, TIME, decode_readings
 from frostline.operators.rollup import TALLY
 from frostline.schemas import EXTRACT
 
@@ -49,9 +49,15 @@ def sound_extracts(blocks: DataFrame) -> DataFrame:
     return label_files(blocks.where(f"{names.is_extract_name('file_name')} AND state = 'sound'"))
 
 
-def file_readings(blocks: DataFrame) -> DataFrame:
-    """Return the typed readings of all sound extract files, with station and year from their names."""
-    return decode_readings(sound_extracts(blocks), ["file_name", *EXTRACT]).drop("line_no")
+def file_readings(blocks: DataFrame, pass_through: bool = False) -> DataFrame:
+    """Return the typed readings of all sound extract files, with station and year from their names.
+
+    With ``pass_through``, each also has its ``line_no`` and the map ``other_columns`` of all else that its file has.
+    """
+    keys = ["file_name", *EXTRACT]
+    if pass_through:
+        return typed_values(sound_extracts(blocks), keys, READING_COLUMNS, others="other_columns")
+    return decode_readings(sound_extracts(blocks), keys).drop("line_no")
 
 
 def screen_files(blocks: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,12 @@ MAX_SALTS = 64
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", salts: int | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salts: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a smaller ``dimension``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -22,24 +28,52 @@ def lookup(
     Sizes are the planner's. It starts from the files and assumes that filters and aggregates drop
     nothing, so it errs on the large side. For a dimension that is far smaller than its source,
     either store it first or give ``salts``. A stream has no size, and needs ``salts`` too.
+    For ``spread_by``, see :func:`salted_join`.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if salts is None:
-        salts = min(max(_likely_size(facts) // max(_likely_size(dimension), 1), 2), MAX_SALTS)
-    return salted_join(facts, dimension, keys, salts, how)
+        salts = min(max(likely_size(facts) // max(likely_size(dimension), 1), 2), MAX_SALTS)
+    return salted_join(facts, dimension, keys, salts, how, spread_by)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: int, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    salts: int,
+    how: str = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Shuffle-join on ``keys`` and a salt. The salt is a hash of the row, so a retried task deals alike."""
+    """Shuffle-join on ``keys`` and a salt. The salt is a hash, so a retried task deals alike.
+
+    It hashes the SQL ``spread_by``. By default that is the whole row, of which no column can then be pruned.
+    """
     plain = ", ".join(f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType))
-    dealt = facts.selectExpr("*", f"int(pmod(xxhash64({plain}), {salts})) AS _salt")
+    dealt = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by or plain}), {salts})) AS _salt")
     copied = dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def product(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Pair every row of ``facts`` with every row of ``dimension``, for the few results that are defined so.
+
+    The dimension is broadcast if it passes the size check of :func:`lookup`. Otherwise both sides are dealt
+    into blocks, and the pairs of blocks are spread over the cluster.
+    """
+    if fits_broadcast(dimension):
+        return facts.crossJoin(F.broadcast(dimension))
+    n_blocks = 2 * math.isqrt(shuffle_width(facts))
+
+    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
+        block = f"int(pmod(xxhash64(*), {n_blocks})) AS {own}"
+        copied = frame.selectExpr("*", block, f"explode(sequence(0, {n_blocks - 1})) AS {other}")
+        return copied.repartition(shuffle_width(facts), "_row", "_column")
+
+    tile = ["_row", "_column"]
+    return dealt(facts, *tile).join(dealt(dimension, *reversed(tile)), tile).drop(*tile)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Check the planner's size of ``frame`` against the session's broadcast threshold."""
     return _bytes(_plan(frame)) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -54,7 +88,7 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _likely_size(frame: DataFrame) -> int:
+def likely_size(frame: DataFrame) -> int:
     """Guess the bytes in ``frame``: the planner's size, which joins inflate, but no more than its sources hold."""
     plan = _plan(frame)
     leaves = plan.collectLeaves()

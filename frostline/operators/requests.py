@@ -13,8 +13,8 @@ from frostline.schemas import EXTRACT, REQUEST
 DEFAULT_YEARS = (2023, 2024)
 DEFAULT_BASE_URL = "https://stations.example/bulk"
 
-# The query that asks the service for hourly CSV data of a station, year and month.
-_QUERY = "?format=csv&stationID=%s&Year=%s&Month=%s&Day=1&time=LST&timeframe=1&submit=Download%%2BData"
+# The query that asks the service for hourly CSV data of a station, year, month and day.
+_QUERY = "?format=csv&stationID=%s&Year=%s&Month=%s&Day=%s&time=LST&timeframe=1&submit=Download%%2BData"
 
 SUCCESS_STATUSES = range(200, 400)
 SUCCEEDED = f"coalesce(http_status BETWEEN {SUCCESS_STATUSES[0]} AND {SUCCESS_STATUSES[-1]}, false)"
@@ -42,19 +42,33 @@ DEFAULT_POLICY = RetryPolicy()
 
 
 def request_url(base_url: str) -> str:
-    """SQL: the address of the extract in ``station_id``, ``data_year`` and ``month``."""
-    arguments = "url_encode(string(station_id)), data_year, month"
+    """SQL: the address of the data in ``station_id``, ``data_year``, ``month`` and ``day``."""
+    arguments = "url_encode(string(station_id)), data_year, month, day"
     return f"concat({literal(base_url)}, format_string({literal(_QUERY)}, {arguments}))"
 
 
 def request_manifest(
-    stations: DataFrame, years: Sequence[int] = DEFAULT_YEARS, month: int = 1, base_url: str = DEFAULT_BASE_URL
+    stations: DataFrame,
+    years: Sequence[int] = DEFAULT_YEARS,
+    months: Sequence[int] = (1,),
+    day: int = 1,
+    base_url: str = DEFAULT_BASE_URL,
 ) -> DataFrame:
-    """Expand a list of distinct stations into one request per station and year."""
-    each_year = f"explode(CAST(array({', '.join(str(int(year)) for year in dict.fromkeys(years))}) AS array<int>))"
-    return stations.selectExpr("station_id", f"{each_year} AS data_year", f"{int(month)} AS month").selectExpr(
-        "*", f"{EXTRACT_KEY} AS extract_key", f"{request_url(base_url)} AS url"
-    )
+    """Expand a list of distinct stations into one request per station, year and month."""
+    if not (set(months) <= set(range(1, 13)) and 1 <= day <= 31):
+        raise ValueError(f"Months run from 1 to 12 and days from 1 to 31, unlike {list(months)} and {day}")
+
+    def each(numbers: Sequence[int]) -> str:
+        return f"explode(CAST(array({', '.join(str(int(number)) for number in dict.fromkeys(numbers))}) AS array<int>))"
+
+    return stations.selectExpr(
+        "station_id", f"{each(years)} AS data_year", f"{each(months)} AS month", f"{int(day)} AS day"
+    ).selectExpr("*", f"{EXTRACT_KEY} AS extract_key", f"{request_url(base_url)} AS url")
+
+
+def request_key(answers: DataFrame) -> list[str]:
+    """The columns that name a request. A log without ``month`` has one request for each extract in a run."""
+    return [*REQUEST, "month"] if "month" in answers.columns else list(REQUEST)
 
 
 def in_runs(manifest: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -75,16 +89,16 @@ def settle(requests: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAU
     An attempt that left no row has failed. Returns ``status`` (``ok`` or ``failed``), ``attempts``,
     ``waited_seconds``, the deciding attempt's ``http_status`` and ``error_text``, and a success's ``body``.
     """
-    last = policy.max_attempts
+    last, key = policy.max_attempts, request_key(attempts)
     deciding = attempts.where(f"{policy.counted} AND ({SUCCEEDED} OR attempt = {last})").selectExpr(
-        *REQUEST, "attempt", "http_status", "error_text", f"if({SUCCEEDED}, body, NULL) AS body"
+        *key, "attempt", "http_status", "error_text", f"if({SUCCEEDED}, body, NULL) AS body"
     )
     # One row past the last attempt stands for each request, so that those without an answer appear too.
-    unanswered = requests.selectExpr(*REQUEST, f"{last + 1} AS attempt")
+    unanswered = requests.selectExpr(*key, f"{last + 1} AS attempt")
     waited = ", ".join(str(sum(policy.waits[:played])) for played in range(1, last + 1))
     return (
         deciding.unionByName(unanswered, allowMissingColumns=True)
-        .groupBy(*REQUEST)
+        .groupBy(*key)
         .agg(
             *exprs(
                 "min_by(struct(attempt, http_status, error_text, body), attempt) AS answer",
@@ -92,9 +106,9 @@ def settle(requests: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAU
             )
         )
         .where("requested")
-        .selectExpr(*REQUEST, "answer.*", f"least(answer.attempt, {last}) AS attempts")
+        .selectExpr(*key, "answer.*", f"least(answer.attempt, {last}) AS attempts")
         .selectExpr(
-            *REQUEST,
+            *key,
             f"if({SUCCEEDED}, 'ok', 'failed') AS status",
             "attempts",
             f"element_at(array({waited}), attempts) AS waited_seconds",
@@ -105,6 +119,13 @@ def settle(requests: DataFrame, attempts: DataFrame, policy: RetryPolicy = DEFAU
     )
 
 
+def with_attempts_left(requests: DataFrame, log: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Keep the ``requests`` that ``log`` has not settled, and add the numbers of their ``unused`` attempts."""
+    progress = log.where(policy.counted).groupBy(*request_key(log))
+    progress = progress.agg(*exprs("collect_set(attempt) AS used", f"bool_or({SUCCEEDED}) AS succeeded"))
+    return _unsettled(requests.join(progress, request_key(log), "left"), policy).select(*requests.columns, "unused")
+
+
 def unsettled_requests(manifest: DataFrame, log: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Return the requests of ``manifest`` that the latest run neither got an answer to nor gave up on.
 
@@ -122,14 +143,14 @@ def unsettled_requests(manifest: DataFrame, log: DataFrame, policy: RetryPolicy
             )
         )
     )
-    return (
-        manifest.join(progress, list(EXTRACT), "left")
-        .selectExpr("*", f"array_except(sequence(1, {policy.max_attempts}), coalesce(used, array())) AS unused")
-        .where("succeeded IS NOT TRUE AND size(unused) > 0")
-        .selectExpr(
-            *manifest.columns,
-            f"{policy.max_attempts} - size(unused) AS attempts_used",
-            "array_min(unused) AS next_attempt",
-            "last_success_run",
-        )
+    return _unsettled(manifest.join(progress, list(EXTRACT), "left"), policy).selectExpr(
+        *manifest.columns,
+        f"{policy.max_attempts} - size(unused) AS attempts_used",
+        "array_min(unused) AS next_attempt",
+        "last_success_run",
     )
+
+
+def _unsettled(progress: DataFrame, policy: RetryPolicy) -> DataFrame:
+    unused = f"array_except(sequence(1, {policy.max_attempts}), coalesce(used, array())) AS unused"
+    return progress.selectExpr("*", unused).where("succeeded IS NOT TRUE AND size(unused) > 0")

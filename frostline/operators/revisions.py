@@ -11,7 +11,9 @@ from frostline.operators.readings import dated
 from frostline.schemas import EXTRACT
 
 
-def newer_versions(incoming: DataFrame, stored: DataFrame, version: str, keys: Sequence[str] = EXTRACT) -> DataFrame:
+def newer_versions(
+    incoming: DataFrame, stored: DataFrame, version: str, store: storage.Store, keys: Sequence[str] = EXTRACT
+) -> DataFrame:
     """Keep the rows of each extract's greatest ``version`` in ``incoming``, if ``stored`` has none as great.
 
     Stored rows without a version are older than any other.
@@ -25,7 +27,7 @@ def newer_versions(incoming: DataFrame, stored: DataFrame, version: str, keys: S
         .where("held IS NULL OR offered > held")
         .selectExpr(*keys, f"offered AS {version}")
     )
-    return lookup(incoming, storage.materialize(winners, "newer-versions"), [*keys, version], "left_semi")
+    return lookup(incoming, store(winners), [*keys, version], "left_semi")
 
 
 def revision_diff(readings: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from frostline import storage
 from frostline.concurrency import side_by_side
 from frostline.operators.history import merge_months, pooled_months, split_history
-from frostline.operators.joins import lookup
 from frostline.operators.revisions import newer_versions
 from frostline.operators.rollup import monthly_tallies, rollup_tallies, with_yearly_change
 from frostline.schemas import EXTRACT, MONTHLY_FIGURES
@@ -23,9 +22,10 @@ _NO_VERSION = "CAST(NULL AS timestamp_ntz) AS fetched_at"
 def replace_extracts(table: UpsertTable, delivery: int, revisions: DataFrame, version: str = "fetched_at") -> None:
     """Replace stored extracts whole by their newest version in ``revisions``, unless the stored one is as new."""
     if not table.has(delivery):
-        stored = table.read()
-        newer = newer_versions(revisions, stored, version)
-        table.apply(delivery, stored.limit(0).unionByName(newer, allowMissingColumns=True))
+        with storage.Scratch(table.spark, "revisions") as scratch:
+            stored = table.read(scratch.store(revisions.select(*EXTRACT).distinct()))
+            newer = newer_versions(revisions, stored, version, scratch.store)
+            table.apply(delivery, stored.limit(0).unionByName(newer, allowMissingColumns=True))
 
 
 def open_readings(readings: DataFrame, path: str) -> UpsertTable:
@@ -40,11 +40,11 @@ def revise_stations(
 
     A month may draw on several extracts and a revision moves the next year's change too, so a
     station is redone over all its years. The tallies make that possible without its readings.
+    ``offered`` is read several times, so store it first.
     """
-    offered = storage.materialize(offered, "offered-tallies")
     replace_extracts(tallies, delivery, offered, version)
-    stations = offered.select("station_id").distinct()
-    return stations, with_yearly_change(rollup_tallies(lookup(tallies.read(), stations, ["station_id"], "left_semi")))
+    stations = offered.select("station_id")
+    return stations, with_yearly_change(rollup_tallies(tallies.read(stations)))
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,9 @@ class MonthlyFacts:
         offered = monthly_tallies(revisions, version).unionByName(
             revisions.select(*version).distinct(), allowMissingColumns=True
         )
-        stations, monthly = revise_stations(self.tallies, delivery, offered)
-        self.months.apply(delivery, _facts(monthly, refreshed=True), cleared=stations)
+        with storage.Scratch(revisions.sparkSession, "revisions") as scratch:
+            stations, monthly = revise_stations(self.tallies, delivery, scratch.store(offered))
+            self.months.apply(delivery, _facts(monthly, refreshed=True), cleared=stations)
 
 
 def open_history(history: DataFrame, folder: str) -> UpsertTable:
@@ -89,9 +90,9 @@ def open_history(history: DataFrame, folder: str) -> UpsertTable:
 def merge_readings(table: UpsertTable, delivery: int, readings: DataFrame, station_map: DataFrame) -> None:
     """Upsert the months of ``readings`` into the stored history, rewriting only the places they belong to."""
     if not table.has(delivery):
-        fresh = storage.materialize(pooled_months(readings, station_map), "fresh-months")
-        old = lookup(table.read(), fresh.select("climate_id").distinct(), ["climate_id"], "left_semi")
-        table.apply(delivery, merge_months(old, fresh))
+        with storage.Scratch(table.spark, "fresh-months") as scratch:
+            fresh = scratch.store(pooled_months(readings, station_map))
+            table.apply(delivery, merge_months(table.read(fresh.select("climate_id")), fresh))
 
 
 def _facts(monthly: DataFrame, refreshed: bool) -> DataFrame:

@@ -15,7 +15,7 @@ from frostline.operators.ordering import number_rows
 from frostline.operators.rollup import monthly_rollup, rollup_tallies, with_yearly_change
 from frostline.schemas import MART_COLUMNS, PLACE_COLUMNS
 from frostline.sinks.exports import replace_table, write_mart, write_records
-from frostline.sources.folders import read_changes, read_folder
+from frostline.sources.folders import read_folder
 from frostline.sources.places import accepted_places, read_place_lists, rejected_lists
 
 logger = logging.getLogger(__name__)
@@ -33,43 +33,49 @@ def mart_path(folder: str) -> str:
     return f"{folder}/mart"
 
 
-def build_mart(landing: str, places: DataFrame, folder: str, station_map: DataFrame | None = None) -> MartBuild:
-    """Roll the extract files in ``landing`` up to months, add yearly changes and places, and overwrite the mart.
+def roll_up_folder(spark: SparkSession, landing: str, folder: str) -> tuple[DataFrame, int]:
+    """Read every extract file in ``landing``. Returns the months with their yearly changes, and the count of readings.
 
-    With a ``station_map`` each station gets its own place; without one, every place. Unusable files
-    are skipped whole and listed in ``<folder>/skipped_files``. If there is no extract file
-    (``FileNotFoundError``) or no usable one (``ValueError``), the old mart stays.
-
-    The mart always reflects the whole folder, but only files that changed since the last build are read.
+    Unusable files are skipped whole and listed in ``<folder>/skipped_files``. Raises ``FileNotFoundError``
+    if there is no extract file, and ``ValueError`` if none is usable.
     """
-    spark = places.sparkSession
-    require_columns(places, PLACE_COLUMNS, "The place register")
-    tallies, loaded = _tally_folder(spark, landing, f"{folder}/file_tallies")
-
-    def list_skipped() -> None:
-        write_records(skipped_files(tallies), f"{folder}/skipped_files")
-
-    if loaded["any_usable"] is None:
+    figures = ["sum(readings) AS readings", "bool_or(flaw IS NULL AND has_lines) AS any_usable"]
+    tallies, meter = storage.metered(file_tallies(read_folder(spark, landing, EXTRACT_PATTERN)), *figures)
+    tallies = storage.materialize(tallies, "file-tallies")
+    if meter.get["any_usable"] is None:
         raise FileNotFoundError(f"There is no extract file in {landing}")
-    if not loaded["any_usable"]:
-        list_skipped()
+    monthly, _ = side_by_side(
+        spark,
+        lambda: storage.materialize(with_yearly_change(rollup_tallies(tallies)), "months"),
+        lambda: write_records(skipped_files(tallies), f"{folder}/skipped_files"),
+    )
+    if not meter.get["any_usable"]:
         raise ValueError(f"No extract file in {landing} is usable; see {folder}/skipped_files")
+    return monthly, meter.get["readings"]
+
+
+def build_mart(
+    landing: str, places: DataFrame, folder: str, station_map: DataFrame | None = None, output: str | None = None
+) -> MartBuild:
+    """Run :func:`roll_up_folder`, add places, and replace the CSV mart at ``output``, by default in ``folder``.
 
-    monthly = with_yearly_change(rollup_tallies(tallies))
+    With a ``station_map`` each station gets its own place; without one, every place. If anything
+    fails, the old mart stays.
+    """
+    spark, output = places.sparkSession, output or mart_path(folder)
+    require_columns(places, PLACE_COLUMNS, "The place register")
+    monthly, readings = roll_up_folder(spark, landing, folder)
     mart = paired_mart(monthly, places) if station_map is None else keyed_mart(monthly, station_map, places)
     exported, written = storage.metered(mart, "count(*) AS rows")
-    place_count, *_ = side_by_side(spark, places.count, lambda: write_mart(exported, mart_path(folder)), list_skipped)
-    counts = {
-        "places": place_count,
-        "readings": loaded["readings"],
-        "months": monthly.count() if station_map is None else written.get["rows"],
-        "mart": written.get["rows"],
-    }
-    logger.info("Built %s from %s: %s", mart_path(folder), landing, counts)
+    n_places, n_months, _ = side_by_side(spark, places.count, monthly.count, lambda: write_mart(exported, output))
+    counts = {"places": n_places, "readings": readings, "months": n_months, "mart": written.get["rows"]}
+    logger.info("Built %s from %s: %s", output, landing, counts)
     return MartBuild(mart, counts)
 
 
-def build_mart_from_place_lists(spark: SparkSession, landing: str, place_lists: str, folder: str) -> MartBuild:
+def build_mart_from_place_lists(
+    spark: SparkSession, landing: str, place_lists: str, folder: str, output: str | None = None
+) -> MartBuild:
     """Run :func:`build_mart` without a station map, on the hand-kept list or folder of lists at ``place_lists``.
 
     A list that lacks a required header is left out, and named with it in ``<folder>/rejected_place_lists``.
@@ -77,21 +83,22 @@ def build_mart_from_place_lists(spark: SparkSession, landing: str, place_lists:
     lines = storage.materialize(read_place_lists(spark, place_lists), "place-lists")
     return side_by_side(
         spark,
-        lambda: build_mart(landing, accepted_places(lines), folder),
+        lambda: build_mart(landing, accepted_places(lines), folder, output=output),
         lambda: write_records(rejected_lists(lines), f"{folder}/rejected_place_lists"),
     )[0]
 
 
-def load_readings(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Store the lines of all sound extract files in ``landing`` as the typed table ``<folder>/readings``.
+def load_readings(spark: SparkSession, landing: str, output: str, pass_through: bool = False) -> DataFrame:
+    """Store the lines of all sound extract files in ``landing`` as a typed table at ``output``.
 
+    With ``pass_through``, it keeps every other column too, under its header name in ``other_columns``.
     Raises ``FileNotFoundError`` if there is no extract file, and ``ValueError`` if none is sound.
     """
     blocks = read_folder(spark, landing, EXTRACT_PATTERN)
     if sound_extracts(blocks).isEmpty():
         error = FileNotFoundError if blocks.isEmpty() else ValueError
         raise error(f"There is no usable extract file in {landing}")
-    return storage.store(file_readings(blocks), f"{folder}/readings")
+    return storage.store(file_readings(blocks, pass_through), output)
 
 
 def mart_from_readings(readings: DataFrame, station_map: DataFrame, places: DataFrame) -> DataFrame:
@@ -113,22 +120,3 @@ def publish_mart(mart: DataFrame, folder: str, table_name: str) -> DataFrame:
         lambda: replace_table(numbered, table_name, f"{folder}/mart_table"),
         lambda: write_mart(numbered, mart_path(folder)),
     )[0]
-
-
-def _tally_folder(spark: SparkSession, landing: str, folder: str) -> tuple[DataFrame, dict]:
-    """Store the monthly tallies of every extract file; return them with their ``readings`` and ``any_usable``.
-
-    Unchanged files keep the tallies of the last call. Two tables take turns, so that a stop never
-    damages the one in force.
-    """
-    last = storage.read_json(spark, f"{folder}/current.json")
-    if last is None:
-        turn, tallies = 0, file_tallies(read_folder(spark, landing, EXTRACT_PATTERN))
-    else:
-        kept, blocks = read_changes(spark.read.parquet(f"{folder}/{last['turn']}"), landing, EXTRACT_PATTERN)
-        turn, tallies = 1 - last["turn"], file_tallies(blocks).unionByName(kept)
-    figures = ["sum(readings) AS readings", "bool_or(flaw IS NULL AND has_lines) AS any_usable"]
-    tallies, meter = storage.metered(tallies, *figures)
-    tallies = storage.store(tallies, f"{folder}/{turn}")
-    storage.write_json(spark, f"{folder}/current.json", {"turn": turn})
-    return tallies, meter.get

@@ -1,11 +1,14 @@
 """Requests, downloads and the log of the download service."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import payloads, requests
 from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.extracts import decode_readings
 from frostline.plans import ingest
+from frostline.plans.versions import MartVersions
 from frostline.schemas import EXTRACT, REQUEST
 from frostline.sources.services import RecordedService
 from frostline.sources.tables import read_table, read_tables
@@ -14,7 +17,7 @@ from frostline.storage import new_folder, store
 
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download request of every listed station and year."""
-    return requests.request_manifest(read_table(spark, data_dir, "station_map"))
+    return _manifest(spark, data_dir).drop("day")
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +44,27 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select(*EXTRACT, "run_date", "record_count", "null_cells", "missing_days", "temperature_outliers")
 
 
+def track_run_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's warnings about the extracts it landed, and whether they are new, still open or resolved."""
+    log, folder = read_table(spark, data_dir, "fetch_responses"), new_folder(spark, "ingest")
+    ingest.ingest_requests(_manifest(spark, data_dir), folder, RecordedService(log), requests.logged_runs(log))
+    return ingest.read_findings(spark, folder)
+
+
+def mart_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each station-month's figures over the logged runs, with the dates between which it held."""
+    log, folder = read_table(spark, data_dir, "fetch_responses"), new_folder(spark, "versions")
+    run_dates, versions = requests.logged_runs(log), MartVersions(spark, folder)
+    asked = requests.in_runs(_manifest(spark, data_dir), run_dates)
+    fetched = ingest.fetch(asked, RecordedService(log), f"{folder}/fetched")
+    versions.extend(payloads.whole_extracts(fetched.results), max(run_dates, default=date.today()))
+    return versions.read()
+
+
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the latest run left unsettled, stored as a manifest that ``ingest_requests`` takes."""
     log = read_table(spark, data_dir, "fetch_responses")
-    remaining = requests.unsettled_requests(request_manifest(spark, data_dir), log)
+    remaining = requests.unsettled_requests(_manifest(spark, data_dir), log)
     stored = store(remaining, new_folder(spark, "remaining-requests"))
     return stored.select(*EXTRACT, "attempts_used", "next_attempt", "last_success_run")
 
@@ -52,10 +72,14 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, which expected extracts arrived, why the others did not, and how fresh each landed one is."""
     log = read_table(spark, data_dir, "fetch_responses")
-    return payloads.extract_coverage(payloads.run_outcomes(request_manifest(spark, data_dir), log))
+    return payloads.extract_coverage(payloads.run_outcomes(_manifest(spark, data_dir), log))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, whether enough arrived to rebuild the mart."""
     log = read_table(spark, data_dir, "fetch_responses")
-    return payloads.quality_gate(log, payloads.run_outcomes(request_manifest(spark, data_dir), log))
+    return payloads.quality_gate(log, payloads.run_outcomes(_manifest(spark, data_dir), log))
+
+
+def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_manifest(read_table(spark, data_dir, "station_map"))

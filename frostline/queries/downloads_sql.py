@@ -1,6 +1,6 @@
 """The queries of :mod:`frostline.queries.downloads` in DuckDB SQL."""
 
-from frostline.queries.common_sql import DOWNLOADS, field, number, text, text_profile
+from frostline.queries.common_sql import DOWNLOADS, field, mart, number, text, text_profile
 
 REQUEST_MANIFEST = f"""
 WITH {DOWNLOADS}
@@ -34,6 +34,43 @@ WITH {DOWNLOADS},
 final AS (SELECT station_id, data_year, max(run_date) AS run_date FROM landings GROUP BY ALL)
 {text_profile("final", "payload_lines", "station_id, data_year, run_date")}"""
 
+TRACK_RUN_FINDINGS = f"""
+WITH {DOWNLOADS},
+versions AS (SELECT run_date, station_id, data_year FROM landings),
+profiles AS ({text_profile("versions", "payload_lines", "run_date, station_id, data_year")}),
+counts AS (
+    SELECT run_date, station_id, data_year, unnest(['null_values', 'missing_days', 'temperature_outliers']) AS finding,
+           unnest([null_cells, missing_days, temperature_outliers]) AS occurrences
+    FROM profiles)
+SELECT *, lag(occurrences) OVER (PARTITION BY station_id, data_year, finding ORDER BY run_date) AS previous_occurrences,
+       if(occurrences = 0, 'resolved', if(previous_occurrences > 0, 'open', 'new')) AS status
+FROM counts QUALIFY occurrences > 0 OR previous_occurrences > 0"""
+
+MART_VERSION_HISTORY = f"""
+WITH RECURSIVE {DOWNLOADS},
+turns AS (SELECT run_date AS day, row_number() OVER (ORDER BY run_date) AS turn FROM runs),
+in_force AS (
+    SELECT turn, station_id, data_year, max(run_date) AS run_date
+    FROM turns JOIN landings ON run_date <= day GROUP BY turn, station_id, data_year),
+{mart("in_force JOIN payload_lines USING (run_date, station_id, data_year)", "turn")},
+states AS (
+    SELECT station_id, date_month, turn, day, [*COLUMNS('temperature_celsius_.*')] AS figures
+    FROM (SELECT DISTINCT station_id, date_month FROM monthly) CROSS JOIN turns
+    LEFT JOIN monthly USING (station_id, date_month, turn)),
+walk AS (
+    SELECT * FROM states WHERE turn = 1
+    UNION ALL
+    SELECT station_id, date_month, turn, if(same, since, day), if(same, held, figures)
+    FROM (SELECT states.*, walk.day AS since, walk.figures AS held,
+                 list_bool_and([coalesce(abs(pair[1] - pair[2]) <= 0.000001, pair[1] IS NOT DISTINCT FROM pair[2])
+                                FOR pair IN list_zip(walk.figures, states.figures)]) AS same
+          FROM walk JOIN states USING (station_id, date_month) WHERE states.turn = walk.turn + 1))
+SELECT station_id, date_month, day AS valid_from,
+       lead(day) OVER (PARTITION BY station_id, date_month ORDER BY day) AS valid_to,
+       figures[1] AS temperature_celsius_avg, figures[2] AS temperature_celsius_min,
+       figures[3] AS temperature_celsius_max, figures[4] AS temperature_celsius_yoy_avg
+FROM (SELECT DISTINCT * EXCLUDE (turn) FROM walk) QUALIFY figures[1] IS NOT NULL"""
+
 RESUME_STOPPED_RUN = f"""
 WITH {DOWNLOADS},
 stopped AS (

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.operators import files
 from frostline.operators.csv_blocks import missing_counts, parse_texts
-from frostline.operators.text_quality import profile_texts
 from frostline.plans import checks, transform
 from frostline.queries.inputs import unpack
 from frostline.sources.places import read_place_lists
@@ -17,6 +16,18 @@ def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.load_readings(spark, unpack(spark, data_dir, "raw_files"), new_folder(spark, "readings"))
 
 
+def pass_through_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the columns that the typed readings leave out, such as flags, with its line's reading."""
+    landing = unpack(spark, data_dir, "raw_files")
+    return transform.load_readings(spark, landing, new_folder(spark, "readings"), pass_through=True).selectExpr(
+        "file_name",
+        "int(line_no) AS line_no",
+        "explode(other_columns) AS (column_name, value)",
+        "observed_at",
+        "temperature_celsius",
+    )
+
+
 def load_place_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hand-kept place lists, and the problem of each list that is rejected."""
     return read_place_lists(spark, unpack(spark, data_dir, "place_files"))
@@ -44,7 +55,7 @@ def file_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality figures of every sound extract file, those that were put there by hand included."""
-    profile = profile_texts(files.sound_extracts(_blocks(spark, data_dir)), ["file_name"])
+    profile = checks.profile_folder(spark, unpack(spark, data_dir, "raw_files"), new_folder(spark, "profile"))
     return profile.select("file_name", "record_count", "null_cells", "missing_days", "temperature_outliers")
 
 

@@ -16,6 +16,18 @@ SELECT file_name, station_id, data_year, observed_at, temperature_celsius,
        {text(field("Weather"))} AS weather
 FROM file_lines"""
 
+PASS_THROUGH_COLUMNS = f"""
+WITH {_EXTRACTS},
+cells AS (SELECT *, unnest(list_distinct(header)) AS column_name FROM file_lines)
+SELECT file_name, line_no, column_name, {text("fields[list_position(header, column_name)]")} AS value,
+       observed_at, temperature_celsius
+FROM cells
+WHERE column_name NOT IN (
+    if(list_contains(header, 'Date/Time (LST)'), 'Date/Time (LST)', 'Date/Time'),
+    if(list_contains(header, 'Temp (°C)'), 'Temp (°C)', 'Mean Temp (°C)'),
+    'Dew Point Temp (°C)', 'Rel Hum (%)', 'Wind Dir (10s deg)', 'Wind Spd (km/h)', 'Visibility (km)',
+    'Stn Press (kPa)', 'Weather')"""
+
 LOAD_PLACE_DIMENSION = f"""
 WITH {csv("list", "place_files", "csv_text")},
 problems AS (

@@ -1,20 +1,29 @@
 """Write texts as files with exact names, which Spark's own writers cannot do."""
 
+import base64
+import hashlib
 import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from frostline.functions.names import ESCAPE_MARK
 from frostline.storage import arrow_filesystem, full_path, write_whole
 
+MAX_NAME_BYTES = 255
+
 
 def write_files(texts: DataFrame, folder: str) -> None:
     """Write each ``csv_text`` to its ``file_name`` in ``folder``, from the executors.
 
-    A file of the same name is replaced and all others stay. A repeated task does no harm.
+    A file of the same name is replaced and all others stay. A repeated task does no harm. Names
+    are kept as they are, but for characters with which Spark could not find the file; the folder reader
+    restores those. A name that is too long to store leaves an empty file under a shortened one, which
+    the jobs then list as skipped.
     """
+    # Without a UTF-8 locale, Java cannot open a file whose name is not ASCII.
+    ascii_only = texts.sparkSession._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
     target = full_path(texts.sparkSession, folder)
     filesystem, root = arrow_filesystem(target)
     filesystem.create_dir(root)
@@ -23,13 +32,25 @@ def write_files(texts: DataFrame, folder: str) -> None:
         filesystem, root = arrow_filesystem(target)
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-                write_whole(filesystem, f"{root}/{_stored_name(name)}", text.as_buffer())
+                if len((stored := _stored_name(name, ascii_only)).encode()) <= MAX_NAME_BYTES:
+                    write_whole(filesystem, f"{root}/{stored}", text.as_buffer())
+                else:
+                    write_whole(filesystem, f"{root}/{_stored_name(_shortened(name), ascii_only)}", b"")
             yield batch.select(["file_name"])
 
     contents = texts.selectExpr("file_name", "coalesce(csv_text, '') AS csv_text")
     contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
-def _stored_name(name: str) -> str:
-    """Percent-escape what would leave the folder, hide the file or upset a file system."""
-    return re.sub(r"^[._]", lambda hiding: f"%{ord(hiding[0]):02X}", quote(name, safe=" "))
+def _stored_name(name: str, ascii_only: bool) -> str:
+    """Escape what would hide the file, leave the folder or be taken for part of an address."""
+
+    def escape(match: re.Match) -> str:
+        return ESCAPE_MARK + base64.urlsafe_b64encode(match[0].encode()).decode() + ESCAPE_MARK
+
+    unsafe = r"\A[._]|[/:\0]|~(?=%)|(?<=%)~" + (r"|[^\0-\x7f]" if ascii_only else "")
+    return re.sub(rf"(?:{unsafe})+|\A\Z", escape, name)
+
+
+def _shortened(name: str) -> str:
+    return f"{name[:12]}...{hashlib.sha256(name.encode()).hexdigest()[:16]}...{name[-10:]}"

@@ -1,15 +1,13 @@
 """Folders of CSV files, read as blocks (see :mod:`frostline.operators.csv_blocks`)."""
 
-from collections.abc import Callable, Sequence
-from fnmatch import fnmatchcase
-from urllib.parse import unquote
+from collections.abc import Callable
+from functools import partial
 
-from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline import storage
-from frostline.frames import small_table
-from frostline.functions import csv_text, exprs
+from frostline.functions import computed_once, csv_text, exprs, literal, names
+from frostline.functions.calendar import EPOCH
 from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.joins import lookup
 from frostline.sources.tables import BYTES_PER_BATCH
@@ -21,8 +19,8 @@ LINES_PER_BLOCK = 10_000
 # The line reader yields nothing for a lone byte-order mark, so files this small are never split.
 _MARK_BYTES = 3
 
-# What tells one version of a file from another; ``modified`` is in milliseconds since 1970.
-STAMP = ("file_name", "length", "modified")
+# What the file system tells about a file. The time is in UTC.
+STAMP = ("file_name", "length", "modified_at")
 
 
 def read_folder(
@@ -33,24 +31,23 @@ def read_folder(
     ``path`` may also be a single file; if it does not exist, ``FileNotFoundError`` is raised. A file
     of no bytes has only its name for a stamp.
     """
-    files = _list_files(spark, path, pattern)
-    return _read_files(_scan(spark, path, pattern), files, path, pattern, "true", whole_file_bytes)
+    whole_file_bytes, scan = max(whole_file_bytes, _MARK_BYTES), _scan(spark, path, pattern)
+    texts = _whole_texts(scan, whole_file_bytes).unionByName(_empty_texts(scan), allowMissingColumns=True)
+    blocks = parse_texts(texts).drop("csv_text")
+    if has_larger_file(scan, whole_file_bytes):
+        lines = _read_lines(spark, path, pattern, f"_metadata.file_size > {whole_file_bytes}")
+        blocks = blocks.unionByName(_cut_into_blocks(lines, partial(storage.materialize, label="large-files")))
+    return blocks
 
 
-def read_changes(known: DataFrame, path: str, pattern: str = "*") -> tuple[DataFrame, DataFrame]:
-    """Bring ``known``, rows derived from an earlier read that kept its ``STAMP``, in line with the folder.
+def read_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Return the ``file_name`` and block columns of the files of no bytes, which no stream delivers."""
+    return parse_texts(_empty_texts(_scan(spark, path, "*"))).drop("csv_text")
 
-    Returns the rows of ``known`` that still hold, and the blocks of all other files. Files older
-    than the oldest one that is new or changed are not opened.
-    """
-    spark = known.sparkSession
-    files, scan = _list_files(spark, path, pattern), _scan(spark, path, pattern)
-    stamps = scan.selectExpr(*_stamp())
-    since = stamps.join(known, list(STAMP), "left_anti").selectExpr("min(modified)").first()[0]
-    is_recent = "false" if since is None else f"_metadata.file_modification_time >= timestamp_millis({since})"
-    unchanged = scan.where(f"NOT ({is_recent})").selectExpr(*_stamp())
-    blocks = _read_files(scan, files, path, pattern, is_recent, WHOLE_FILE_BYTES)
-    return known.join(unchanged, list(STAMP), "left_semi"), blocks
+
+def has_larger_file(scan: DataFrame, n_bytes: int) -> bool:
+    """Tell whether a scan has a file of more than ``n_bytes``. Smaller files are not opened."""
+    return not scan.where(f"_metadata.file_size > {n_bytes}").isEmpty()
 
 
 def watch_folder(
@@ -68,108 +65,106 @@ def watch_folder(
     return _whole_texts(scan, whole_file_bytes).unionByName(large, allowMissingColumns=True)
 
 
-def summarize_arrivals(batch: DataFrame, path: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``summarize`` to the blocks of a micro-batch of :func:`watch_folder`, and store the result.
+def summarize_arrivals(
+    batch: DataFrame, path: str, summarize: Callable[[DataFrame], DataFrame], store: storage.Store
+) -> DataFrame:
+    """Apply ``summarize`` to the blocks of a micro-batch of :func:`watch_folder`, and ``store`` the result.
 
     ``summarize`` must give each file a row and keep the other columns that come with the blocks.
-    Spark never delivers files of no bytes, so those now in the folder come with every batch.
     """
-    spark = batch.sparkSession
-    summary = storage.materialize(summarize(_parse_with_empty_files(batch, _list_files(spark, path, "*"))), "arrivals")
+    summary = store(summarize(parse_texts(batch).drop("csv_text")))
     # Large files came by name only. A batch has a byte budget, which holds only so many of them.
-    large = [row.file_name for row in summary.where("is_large").select("file_name").collect()]
+    large = [literal(row.file_name) for row in summary.where("is_large").select("file_name").collect()]
     summary = summary.where("is_large IS NULL").drop("is_large")
     if not large:
         return summary
-    lines = _read_lines(spark, path, "*")
-    blocks = _cut_into_blocks(lines.where(lines.file_name.isin(large)))
-    return summary.unionByName(storage.materialize(summarize(blocks), "large-arrivals"))
-
-
-def _read_files(
-    scan: DataFrame, files: Sequence[FileInfo], path: str, pattern: str, wanted: str, whole_file_bytes: int
-) -> DataFrame:
-    """Read the files that pass ``wanted``, a SQL test on their metadata, which prunes them before any is opened."""
-    whole_file_bytes = max(whole_file_bytes, _MARK_BYTES)
-    blocks = _parse_with_empty_files(_whole_texts(scan.where(wanted), whole_file_bytes), files)
-    if any(file.size > whole_file_bytes for file in files):
-        lines = _read_lines(scan.sparkSession, path, pattern).where(f"{wanted} AND length > {whole_file_bytes}")
-        blocks = blocks.unionByName(_cut_into_blocks(lines))
-    return blocks
+    lines = _read_lines(batch.sparkSession, path, "*", f"{_name('_metadata.file_name')} IN ({', '.join(large)})")
+    return summary.unionByName(store(summarize(_cut_into_blocks(lines, store))))
 
 
-def _list_files(spark: SparkSession, path: str, pattern: str) -> list[FileInfo]:
-    filesystem, root = storage.arrow_filesystem(storage.full_path(spark, path))
-    entry = filesystem.get_file_info(root)
-    if entry.type == FileType.NotFound:
+def _scan(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is nothing at {path}")
-    entries = filesystem.get_file_info(FileSelector(root)) if entry.type == FileType.Directory else [entry]
-    return [
-        entry
-        for entry in entries
-        if entry.is_file and fnmatchcase(entry.base_name, pattern) and not entry.base_name.startswith(("_", "."))
-    ]
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
 
 
-def _scan(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+def _name(in_address: str) -> str:
+    """The name of a file, from the last part of its address, where Spark has percent-escaped it."""
+    return names.unescaped(f"coalesce(try_url_decode(replace({in_address}, '+', '%2B')), {in_address})")
 
 
 def _stamp() -> list[str]:
-    """Select the ``STAMP`` of a scanned file. Its name was escaped twice: by Spark, and by ``write_files``."""
-    name = "_metadata.file_name"
-    for _ in range(2):
-        name = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
-    modified = "unix_millis(_metadata.file_modification_time)"
-    return [f"{name} AS file_name", "_metadata.file_size AS length", f"{modified} AS modified"]
+    modified = f"{EPOCH} + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
+    return [f"{_name('_metadata.file_name')} AS file_name", "_metadata.file_size AS length", f"{modified} AS modified_at"]
 
 
 def _whole_texts(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
     # The source applies a filter on length before it opens a file.
-    return scan.where(f"length <= {whole_file_bytes}").selectExpr(*_stamp(), "string(content) AS csv_text")
+    return scan.where(f"length <= {whole_file_bytes}").selectExpr(computed_once(*_stamp()), "string(content) csv_text")
 
 
-def _parse_with_empty_files(texts: DataFrame, files: Sequence[FileInfo]) -> DataFrame:
-    """Parse ``texts`` together with the files of no bytes, which Spark's scans pass over."""
-    empty = [(unquote(file.base_name),) for file in files if file.size == 0]
-    if empty:
-        names = small_table(texts.sparkSession, empty, "file_name string").coalesce(1)
-        texts = texts.unionByName(names, allowMissingColumns=True)
-    return parse_texts(texts).drop("csv_text")
+def _empty_texts(scan: DataFrame) -> DataFrame:
+    """Find the files of no bytes: Spark lists them, but its scans pass over them. The listing stays in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    addresses = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(addresses, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    listed = DataFrame(listed.toDF(), spark).selectExpr("substring_index(value, '/', -1) AS name")
+    unread = listed.join(scan.selectExpr("_metadata.file_name AS name"), "name", "left_anti")
+    return unread.selectExpr(computed_once(f"{_name('name')} AS file_name"), "'' AS csv_text")
 
 
-def _read_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Read files line by line in splits. A filter on the stamp prunes whole files."""
-    return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern).selectExpr(*_stamp(), "_metadata", "value")
+def _read_lines(spark: SparkSession, path: str, pattern: str, wanted: str) -> DataFrame:
+    """Read files line by line in splits. ``wanted``, a SQL test on their metadata, prunes whole files."""
+    return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern).where(wanted).select("_metadata", "value")
 
 
-def _cut_into_blocks(lines: DataFrame) -> DataFrame:
+def _cut_into_blocks(lines: DataFrame, store: storage.Store) -> DataFrame:
     """Gather the lines of large files into bounded blocks that share their file's header and state."""
+
+    def without_return(line: str) -> str:
+        return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+    def filled(lines: str) -> str:
+        return f"filter({lines}, line -> trim(line) != '')"
+
     block = ["file_name", "split", "block"]
-    pieces = storage.materialize(
-        lines.selectExpr(
-            *STAMP,
+    inner_lines = f"transform(slice(raw, 1, size(raw) - 1), line -> {without_return('line')})"
+    pieces = store(
+        lines.selectExpr("*", "monotonically_increasing_id() AS position")
+        .groupBy("_metadata", *exprs(f"position div {LINES_PER_BLOCK} AS block"))
+        .agg(*exprs("sort_array(collect_list((position, value))).value AS raw", "sum(octet_length(value) + 1) AS bytes"))
+        .selectExpr(
+            *_stamp(),
             "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+            "block",
+            "bytes",
+            f"{filled(inner_lines)} AS body",
+            "element_at(raw, -1) AS tail",
         )
-        .groupBy(*STAMP, "split", *exprs(f"position div {LINES_PER_BLOCK} AS block"))
-        .agg(*exprs("filter(sort_array(collect_list(struct(position, line))).line, l -> trim(l) != '') AS content"))
-        .selectExpr("*", "size(content) AS line_count", "get(content, 0) AS opening_line"),
-        "file-pieces",
+        .selectExpr("*", "size(body) AS body_lines", "get(body, 0) AS opening_line")
     )
     in_file = "OVER (PARTITION BY file_name ORDER BY split, block)"
-    index = pieces.selectExpr(
-        *block,
-        f"sum(line_count) {in_file} - line_count AS lines_before",
-        f"first(opening_line, true) {in_file} AS header_line",
-    ).selectExpr(*block, "lines_before", f"{csv_text.header_names('header_line')} AS header")
-    headed = pieces.join(index, block)
+    # A carriage return ends a line only before a line feed. The bytes, with or without a mark, tell if one is lacking.
+    cut_short = f"lead(block) {in_file} IS NULL AND length + 1 - sum(bytes) {in_file} IN (0, {_MARK_BYTES})"
+    index = (
+        pieces.selectExpr("*", f"if({cut_short}, tail, {without_return('tail')}) AS last_line")
+        .selectExpr("*", f"{filled('array(last_line)')} AS closing")
+        .selectExpr("*", "body_lines + size(closing) AS line_count")
+        .selectExpr(
+            *block,
+            "closing",
+            "line_count",
+            f"sum(line_count) {in_file} - line_count AS lines_before",
+            f"first(coalesce(opening_line, get(closing, 0)), true) {in_file} AS header_line",
+        )
+        .selectExpr("* EXCEPT (header_line)", f"{csv_text.header_names('header_line')} AS header")
+    )
+    headed = pieces.join(index, block).selectExpr("*", "concat(body, closing) AS content")
     state = f"""
         CASE WHEN count(header) = 0 THEN 'empty'
              WHEN bool_or({csv_text.is_broken("content", "header")}) THEN 'broken'
              ELSE 'sound' END AS state"""
-    states = storage.materialize(headed.groupBy("file_name").agg(*exprs(state)), "file-states")
+    states = store(headed.groupBy("file_name").agg(*exprs(state)))
     return lookup(headed, states, ["file_name"]).selectExpr(
         *STAMP,
         "state",

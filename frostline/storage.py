@@ -6,6 +6,7 @@ import logging
 import posixpath
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Buffer, Callable
 from contextlib import suppress
@@ -30,6 +31,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Once a step's result is stored, nothing reads its shuffle files again.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Writes a DataFrame to shared storage and returns the stored table: :func:`materialize` or :meth:`Scratch.store`.
+Store = Callable[[DataFrame], DataFrame]
+
 # Part files, partition folders and the leavings of an interrupted write.
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|_|\.spark-staging")
 
@@ -61,14 +65,39 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
 
     Raises ``FileExistsError`` if anything else lies there, so that a wrong path cannot wipe out other files.
     """
-    filesystem, location = _hadoop(frame.sparkSession, path)
-    if filesystem.exists(location) and not filesystem.exists(location.suffix("/_SUCCESS")):
-        for entry in filesystem.listStatus(location):
-            if not _WRITTEN_BY_SPARK.match(name := entry.getPath().getName()):
-                raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
+    _require_replaceable(frame.sparkSession, path)
     return frame.write.mode("overwrite")
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder beside ``path``, and put it in the place of ``path`` only if that succeeds.
+
+    An earlier output moves into ``<path>.superseded``, from where it may be expired. Like :func:`replacing`,
+    this refuses a path that holds anything else.
+    """
+    _require_replaceable(spark, path)
+    filesystem, location = _hadoop(spark, path)
+    draft, retired = location.suffix(f".draft-{uuid.uuid4().hex}"), location.suffix(f".superseded/{time.time_ns()}")
+    try:
+        write(draft.toString())
+        if filesystem.exists(location):
+            filesystem.mkdirs(retired.getParent())
+            _rename(filesystem, location, retired)
+        _rename(filesystem, draft, location)
+    finally:
+        filesystem.delete(draft, True)
+
+
+def last_published(spark: SparkSession, path: str) -> str | None:
+    """Return ``path`` if it exists, or else the output that an interrupted :func:`publish` had just moved aside."""
+    filesystem, location = _hadoop(spark, path)
+    if filesystem.exists(location):
+        return path
+    retired = location.suffix(".superseded")
+    entries = filesystem.listStatus(retired) if filesystem.exists(retired) else []
+    return max((entry.getPath().toString() for entry in entries), default=None)
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path`` and return that table."""
     replacing(frame, path).parquet(path)
@@ -195,6 +224,19 @@ def arrow_filesystem(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    filesystem, location = _hadoop(spark, path)
+    if filesystem.exists(location) and not filesystem.exists(location.suffix("/_SUCCESS")):
+        for entry in filesystem.listStatus(location):
+            if not _WRITTEN_BY_SPARK.match(name := entry.getPath().getName()):
+                raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
+
+
+def _rename(filesystem, source, target) -> None:
+    if not filesystem.rename(source, target):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _hadoop(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

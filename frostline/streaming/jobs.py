@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frostline.session import defaults
 from frostline.sinks.upserts import UpsertTable
+from frostline.storage import Scratch, Store
 
 # State grows with the result, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -57,6 +58,21 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
+def start_batches(
+    stream: DataFrame, process: Callable[[DataFrame, int, Store], None], folder: str, every: str | None
+) -> StreamingQuery:
+    """Start a query that calls ``process`` with each micro-batch, its number, and a store for scratch tables.
+
+    Those are removed when the batch ends, so a stream can run for any length of time.
+    """
+
+    def with_scratch(arrived: DataFrame, batch: int) -> None:
+        with Scratch(stream.sparkSession, "batch") as scratch:
+            process(arrived, batch, scratch.store)
+
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(with_scratch), folder, every)
+
+
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> StreamJob:
     """Upsert the groups of a streaming aggregate that each micro-batch changed into ``<folder>/table``."""
     table = UpsertTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)

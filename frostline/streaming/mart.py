@@ -12,16 +12,15 @@ from frostline.functions.calendar import MONTH_LABEL
 from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.enrich import keyed_mart
 from frostline.operators.extracts import decode_readings
-from frostline.operators.files import file_tallies, skipped_files
-from frostline.operators.joins import lookup
+from frostline.operators.files import file_tallies, screen_files, skipped_files
 from frostline.operators.requests import DEFAULT_POLICY, SUCCEEDED, RetryPolicy
 from frostline.operators.rollup import MERGED_TALLY, TALLY_MEAN, monthly_tallies
 from frostline.plans.incremental import revise_stations
 from frostline.schemas import EXTRACT, MART_TYPES, MONTHLY_FIGURES
 from frostline.session import SETTINGS, defaults
 from frostline.sinks.upserts import UpsertTable
-from frostline.sources.folders import WHOLE_FILE_BYTES, summarize_arrivals, watch_folder
-from frostline.streaming.jobs import StreamJob, start
+from frostline.sources.folders import WHOLE_FILE_BYTES, read_empty_files, summarize_arrivals, watch_folder
+from frostline.streaming.jobs import StreamJob, start_batches
 
 # Spark would otherwise spend one task on looking up each file of a batch, and one on reading a few.
 _LISTING_SETTINGS = {
@@ -45,32 +44,40 @@ def keep_file_rollup(
 ) -> StreamJob:
     """Watch ``landing`` and add each new file, once, to its stations' monthly figures.
 
-    Unusable files never stop the stream; ``<folder>/skipped_files`` lists them with their verdicts.
+    Unusable files never stop the stream; :func:`skipped_arrivals` lists them with their verdicts. Spark
+    delivers no file of no bytes, so those are recorded once, when the job starts.
     """
     months = UpsertTable(spark, f"{folder}/table", ("station_id", "year", "month"), StructType.fromDDL(_FILE_MONTHS))
-    skipped = skipped_file_table(spark, folder)
+    skipped = _skipped_file_table(spark, folder)
 
-    def add_files(arrived: DataFrame, batch: int) -> None:
-        tallies = summarize_arrivals(arrived, landing, file_tallies)
+    def add_files(arrived: DataFrame, batch: int, store: storage.Store) -> None:
+        tallies = summarize_arrivals(arrived, landing, file_tallies, store)
         fresh = tallies.where("readings > 0").selectExpr("*", "1L AS files")
-        known = lookup(months.read(), fresh.select(*months.keys).distinct(), months.keys, "left_semi")
         merged = (
-            known.unionByName(fresh, allowMissingColumns=True)
+            months.read(fresh.select(*months.keys))
+            .unionByName(fresh, allowMissingColumns=True)
             .groupBy(*months.keys)
             .agg(*exprs("sum(files) AS files", *MERGED_TALLY))
             .selectExpr("*", MONTH_LABEL, TALLY_MEAN)
         )
         side_by_side(spark, lambda: months.apply(batch, merged), lambda: skipped.apply(batch, skipped_files(tallies)))
 
-    writer = watch_folder(spark, landing, whole_file_bytes=whole_file_bytes).writeStream.foreachBatch(add_files)
+    storage.store(screen_files(read_empty_files(spark, landing)).select("file_name", "verdict"), f"{folder}/empty_files")
+    arriving = watch_folder(spark, landing, whole_file_bytes=whole_file_bytes)
     columns = ["station_id", "date_month", "files", "readings", *MONTHLY_FIGURES]
     with ExitStack() as held:
         held.enter_context(defaults(spark, _LISTING_SETTINGS))
-        return StreamJob([start(spark, writer, folder, every)], lambda: months.read().select(*columns), held.pop_all())
+        query = start_batches(arriving, add_files, folder, every)
+        return StreamJob([query], lambda: months.read().select(*columns), held.pop_all())
 
 
-def skipped_file_table(spark: SparkSession, folder: str) -> UpsertTable:
-    """Open the list of files that :func:`keep_file_rollup` skipped."""
+def skipped_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the ``file_name`` and ``verdict`` of the files that :func:`keep_file_rollup` skipped."""
+    empty = storage.read_if_present(spark, f"{folder}/empty_files", _SKIPPED_FILES)
+    return _skipped_file_table(spark, folder).read().unionByName(empty)
+
+
+def _skipped_file_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/skipped_files", ("file_name",), StructType.fromDDL(_SKIPPED_FILES))
 
 
@@ -97,13 +104,12 @@ def keep_mart(
     extracts = UpsertTable(spark, f"{folder}/extracts", EXTRACT, StructType.fromDDL(_EXTRACTS))
     mart = UpsertTable(spark, f"{folder}/table", ("station_id",), StructType.fromDDL(_KEYED_MART))
 
-    def refresh(arrived: DataFrame, batch: int) -> None:
-        newest = storage.materialize(
+    def refresh(arrived: DataFrame, batch: int, store: storage.Store) -> None:
+        newest = store(
             parse_texts(arrived, "body")
             .where("size(lines) > 0")
             .groupBy(*EXTRACT)
-            .agg(*exprs("max(version) AS version", "max_by(body, version) AS body")),
-            "arrived-extracts",
+            .agg(*exprs("max(version) AS version", "max_by(body, version) AS body"))
         )
         keys = [*EXTRACT, "version"]
         tallies = monthly_tallies(decode_readings(parse_texts(newest, "body"), keys, ["temperature_celsius"]), keys)
@@ -111,4 +117,4 @@ def keep_mart(
         stations, monthly = revise_stations(extracts, batch, offered, "version")
         mart.apply(batch, keyed_mart(monthly, station_map, places), cleared=stations)
 
-    return StreamJob([start(spark, downloads.writeStream.foreachBatch(refresh), folder, every)], mart.read)
+    return StreamJob([start_batches(downloads, refresh, folder, every)], mart.read)

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 
 from frostline import storage
+from frostline.concurrency import side_by_side
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import DATE_OF_READING, MONTH_OF_READING, absent_dates
 from frostline.operators.history import records
 from frostline.operators.joins import lookup
 from frostline.operators.quality import BAND
 from frostline.operators.readings import plausible, usable
-from frostline.operators.rollup import TEMPERATURE_FIGURES
+from frostline.operators.rollup import MERGED_TALLY, TALLY, TALLY_MEAN
 from frostline.operators.sequences import daily_periods, merge_periods
-from frostline.schemas import EXTRACT
+from frostline.schemas import EXTRACT, MONTHLY_FIGURES
 from frostline.sinks.upserts import UpsertTable, start_table
-from frostline.streaming.jobs import StreamJob, keep_aggregate, keep_rows, start
+from frostline.streaming.jobs import StreamJob, keep_aggregate, keep_rows, start_batches
+
+# The table of distinct readings is partitioned by year and by this many hash buckets of the station.
+STATION_BUCKETS = 16
 
 
 def keep_quality_profile(readings: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -52,52 +56,59 @@ def keep_daily_summary(readings: DataFrame, folder: str, late_hours: int = 48, e
     """Keep a summary per station and date. Late readings are only counted, and go to ``<folder>/late/table``.
 
     A reading is late if it was received over ``late_hours`` after it was taken. Unlike a watermark,
-    that does not depend on what else has arrived.
+    that does not depend on what else has arrived. The stream has no state: a batch's tallies are merged
+    with the stored ones of its own days.
     """
+    spark, keys = readings.sparkSession, ("station_id", "observed_date")
     is_late = f"received_at - observed_at > INTERVAL {late_hours} HOURS"
-    summary = (
-        usable(readings)
-        .selectExpr("station_id", DATE_OF_READING, f"if({is_late}, NULL, temperature_celsius) AS temperature_celsius")
-        .groupBy("station_id", "observed_date")
-        .agg(
-            *exprs(
-                "count(temperature_celsius) AS readings",
-                "count_if(temperature_celsius IS NULL) AS late_readings",
-                *TEMPERATURE_FIGURES,
-            )
-        )
-    )
-    days = keep_aggregate(summary, ("station_id", "observed_date"), folder, every)
-    late = keep_rows(usable(readings).where(is_late), f"{folder}/late", every)
-    return StreamJob([*days.queries, *late.queries], days.read)
+
+    def tallies(rows: DataFrame) -> DataFrame:
+        timely = f"if({is_late}, NULL, temperature_celsius) AS temperature_celsius"
+        by_day = rows.selectExpr("station_id", DATE_OF_READING, timely).groupBy(*keys)
+        return by_day.agg(*exprs("count_if(temperature_celsius IS NULL) AS late_readings", *TALLY))
+
+    days = UpsertTable(spark, f"{folder}/table", keys, tallies(readings).selectExpr("*", TALLY_MEAN).schema)
+
+    def merge(arrived: DataFrame, batch: int, store: storage.Store) -> None:
+        def summarize() -> None:
+            fresh = store(tallies(arrived))
+            both = days.read(fresh.select(*keys)).unionByName(fresh, allowMissingColumns=True)
+            merged = both.groupBy(*keys).agg(*exprs("sum(late_readings) AS late_readings", *MERGED_TALLY))
+            days.apply(batch, merged.selectExpr("*", TALLY_MEAN))
+
+        late = f"{folder}/late/table/batch={batch}"
+        side_by_side(spark, summarize, lambda: storage.store(arrived.where(is_late), late))
+
+    query = start_batches(usable(readings), merge, folder, every)
+    return StreamJob([query], lambda: days.read().select(*keys, "readings", "late_readings", *MONTHLY_FIGURES))
 
 
 def append_distinct(readings: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Append each distinct station, time and temperature once, however late or often it arrives.
 
     ``dropDuplicates`` would have to hold every reading in the state store for ever. The table is
-    the memory instead: a batch reads only the months it touches, and is checked against its own
-    stations and dates in them. A replayed batch finds its rows there, and adds only what a stop left out.
+    the memory instead: a batch reads only the months and station buckets it touches, and is checked against
+    its own stations and dates in them. A replayed batch finds its rows there, and adds only what a stop left out.
     """
     spark, path = readings.sparkSession, f"{folder}/table"
-    points = usable(readings).selectExpr("station_id", "observed_at", "temperature_celsius", *MONTH_OF_READING)
+    bucket, reach = f"int(pmod(xxhash64(station_id), {STATION_BUCKETS})) AS bucket", ["year", "bucket", "month"]
+    points = usable(readings).selectExpr("station_id", "observed_at", "temperature_celsius", *MONTH_OF_READING, bucket)
 
     def stored() -> DataFrame:
         return storage.read_if_present(spark, path, points.schema)
 
-    def append(arrived: DataFrame, _batch: int) -> None:
+    def append(arrived: DataFrame, _batch: int, store: storage.Store) -> None:
         fresh = arrived.distinct()
         if storage.exists(spark, path):
-            fresh, meter = storage.metered(fresh, "collect_set(year) AS years", "collect_set(month) AS months")
-            fresh, known = storage.materialize(fresh, "arrived-readings"), stored()
-            in_reach = known.year.isin(meter.get["years"]) & known.month.isin(meter.get["months"])
-            touched = known.where(in_reach).selectExpr("*", DATE_OF_READING)
+            fresh, known = store(fresh), stored().selectExpr("*", DATE_OF_READING)
+            for name, values in zip(reach, fresh.selectExpr(*(f"collect_set({name})" for name in reach)).first()):
+                known = known.where(known[name].isin(values))
             days = fresh.selectExpr("station_id", DATE_OF_READING).distinct()
-            fresh = fresh.join(lookup(touched, days, days.columns, "left_semi"), fresh.columns, "left_anti")
-        fresh.sortWithinPartitions("year", "month").write.partitionBy("year").mode("append").parquet(path)
+            fresh = fresh.join(lookup(known, days, days.columns, "left_semi"), fresh.columns, "left_anti")
+        in_order = fresh.hint("rebalance", "year", "bucket").sortWithinPartitions(*reach)
+        in_order.write.partitionBy("year", "bucket").mode("append").parquet(path)
 
-    query = start(spark, points.writeStream.foreachBatch(append), folder, every)
-    return StreamJob([query], lambda: stored().drop("year", "month"))
+    return StreamJob([start_batches(points, append, folder, every)], lambda: stored().drop(*reach))
 
 
 def append_record_alerts(
@@ -139,10 +150,8 @@ def keep_reporting_periods(
     """
     table = UpsertTable(readings.sparkSession, f"{folder}/table", ("station_id",), daily_periods(readings).schema)
 
-    def merge(arrived: DataFrame, batch: int) -> None:
-        fresh = storage.materialize(merge_periods(daily_periods(arrived), within_hours), "periods")
-        known = lookup(table.read(), fresh.select("station_id").distinct(), ["station_id"], "left_semi")
-        table.apply(batch, merge_periods(known.unionByName(fresh), within_hours))
+    def merge(arrived: DataFrame, batch: int, store: storage.Store) -> None:
+        fresh = store(merge_periods(daily_periods(arrived), within_hours))
+        table.apply(batch, merge_periods(table.read(fresh.select("station_id")).unionByName(fresh), within_hours))
 
-    writer = readings.select("station_id", "observed_at").writeStream.foreachBatch(merge)
-    return StreamJob([start(table.spark, writer, folder, every)], table.read)
+    return StreamJob([start_batches(readings.select("station_id", "observed_at"), merge, folder, every)], table.read)

@@ -56,6 +56,8 @@ ODD_NAMES = [
     "Station_1_2023.CSV",
     "station_1_2023.csv.gz",
     "_notes.txt",
+    "気象" * 15 + ".txt",
+    "station_%37_2023.csv",
 ]
 
 

@@ -10,6 +10,7 @@ from frostline.functions.csv_text import MISSING_TOKENS
 from frostline.operators.csv_blocks import CsvColumn, missing_counts, parse_texts, typed_values
 from frostline.operators.extracts import decode_readings, standardize
 from frostline.operators.files import screen_files
+from frostline.operators.text_quality import profile_blocks, profile_texts
 from frostline.sinks.files import write_files
 from frostline.sources.folders import read_folder
 from frostline.sources.places import read_places
@@ -66,6 +67,9 @@ def test_files_read_in_splits_equal_texts_read_whole(spark, tmp_path):
     files = awkward_tables()["raw_files"] + [
         {"file_name": "station_50_2023.csv", "csv_text": "\ufeff" + "\n" * 12_000 + f"{HEADER}\r\n{long_body}"},
         {"file_name": "station_51_2023.csv", "csv_text": f"{HEADER}\n{long_body}1,2,3"},
+        {"file_name": "station_52_2023.csv", "csv_text": f"{HEADER}\r\n2023-01-01,4\r\n2023-01-02,5\r"},
+        {"file_name": "station_53_2023.csv", "csv_text": f"\ufeff{HEADER}\r\n2023-01-02,5\r\r\n \r"},
+        {"file_name": "station_54_2023.csv", "csv_text": f"\ufeff{HEADER}\r\n{long_body}2023-01-09,1e6\r\n"},
     ]
     texts = table(spark, "raw_files", files).where("file_name LIKE '%.csv'")
     write_files(texts, str(tmp_path))
@@ -76,6 +80,19 @@ def test_files_read_in_splits_equal_texts_read_whole(spark, tmp_path):
     assert split.where("file_name = 'station_50_2023.csv'").count() > 3
     for view in (screen_files, lambda b: decode_readings(b, ["file_name"]), lambda b: missing_counts(b, ["file_name"])):
         assert rows(view(split)) == rows(view(whole))
+    expected = profile_texts(whole.where("state = 'sound'"), ["file_name"])
+    assert rows(profile_blocks(split.where("state = 'sound'"), "file_name"), *expected.columns) == rows(expected)
+
+
+def test_names_are_stored_and_read_as_they_are(spark, tmp_path):
+    plain = ["station_%37_2023.csv", "100% a+b.txt", "気" * 80 + ".txt"]
+    escaped = ["_a:b", ".", "~%~YQ==~%~", "%~%~%"]
+    files = [{"file_name": name, "csv_text": "a" * (len(name) % 2)} for name in [*plain, *escaped, "x" * 301]]
+    write_files(table(spark, "place_files", files), str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} > set(plain)
+    states = dict(rows(read_folder(spark, str(tmp_path)), "file_name", "state"))
+    (shortened,) = set(states) - {*plain, *escaped}
+    assert len(states) == 8 and shortened.startswith("xxx") and states[shortened] == "empty"
 
 
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):

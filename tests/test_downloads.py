@@ -8,14 +8,17 @@ from email.message import Message
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
+import pytest
+
 from frostline.operators.requests import DEFAULT_BASE_URL, RetryPolicy, in_runs, request_manifest, unsettled_requests
-from frostline.plans.ingest import fetch, ingest, ingest_requests
+from frostline.plans.ingest import fetch, ingest, ingest_requests, ingest_whole_years, read_findings
+from frostline.plans.versions import MartVersions
 from frostline.sources.services import HttpService, RecordedService, http_get
 from frostline.sources.tables import read_table
 from tests.awkward import HEADER
-from tests.support import answer, files_in, json_records, rows, stations, table
+from tests.support import add_file, answer, files_in, json_records, rows, stations, table
 
-MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
+MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY = (date(2025, 1, day) for day in range(6, 11))
 
 
 def test_waits_double():
@@ -111,3 +114,90 @@ def test_a_stopped_run_is_finished_from_its_unsettled_requests(spark, tmp_path):
     service = RecordedService(table(spark, "fetch_responses", [answer(station, MONDAY, body) for station in (1, 2, 3)]))
     ingest_requests(remaining, str(tmp_path), service, [MONDAY])
     assert set(files_in(tmp_path / "landing")) == {"station_2_2023.csv", "station_3_2023.csv"}
+
+
+def test_a_resumed_run_goes_on_with_the_next_attempt_and_reports_as_an_unbroken_one(spark, tmp_path, monkeypatch):
+    body, manifest = f"{HEADER}\n2023-01-01,1\n2023-01-03,", request_manifest(stations(spark, 1, 2, 3), [2023])
+    add_file(tmp_path, "fetch_responses", [answer(1, MONDAY, body), answer(2, MONDAY, None, http_status=503)])
+    healthy = {"get": lambda *_: (200, body), "sleep": lambda _: None, "connections": 1}
+    service = HttpService(DEFAULT_BASE_URL, str(tmp_path / "fetch_responses.parquet"), **healthy)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(HttpService, "attempts", lambda *_: 1 / 0)
+        ingest_requests(manifest, str(tmp_path / "resumed"), service, [MONDAY])
+
+    remaining = unsettled_requests(manifest, read_table(spark, str(tmp_path), "fetch_responses"))
+    for station in (2, 3):
+        ingest_requests(remaining.where(f"station_id = {station}"), str(tmp_path / "resumed"), service, [MONDAY])
+    ingest_requests(manifest, str(tmp_path / "unbroken"), HttpService(DEFAULT_BASE_URL, **healthy), [MONDAY])
+
+    log = read_table(spark, str(tmp_path), "fetch_responses")
+    assert rows(log, "station_id", "attempt", "http_status") == [(1, 1, 200), (2, 1, 503), (2, 2, 200), (3, 1, 200)]
+    resumed, unbroken = (
+        (
+            sorted(map(str, json_records(tmp_path / name / "runs/2025-01-06/quality_report"))),
+            files_in(tmp_path / name / "landing"),
+            rows(read_findings(spark, str(tmp_path / name))),
+        )
+        for name in ("resumed", "unbroken")
+    )
+    assert resumed == unbroken and list(map(len, resumed)) == [3, 3, 6]
+
+
+def test_the_months_of_an_extract_land_together_or_not_at_all(spark, tmp_path):
+    months = {
+        "1": f"{HEADER},Flag\n2023-01-30,1,E\n",
+        "2": 'Weather,Mean Temp (°C),Date/Time\r\n"Rain,Fog",3,2023-02-02\r\n',
+        "3": HEADER,
+    }
+
+    def get(url, _timeout):
+        query = {name: value for name, (value,) in parse_qs(urlsplit(url).query).items()}
+        refused = query["Day"] != "14" or (query["stationID"], query["Month"]) == ("2", "2")
+        return (503, None) if refused else (200, months[query["Month"]])
+
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/station_2_2023.csv").write_text("as it was")
+    service = HttpService(DEFAULT_BASE_URL, get=get, sleep=lambda _: None, connections=2)
+    listed = stations(spark, 1, 2)
+    landed = ingest_whole_years(listed, [2023], str(tmp_path), service, [3, 2, 1], 14, str(tmp_path / "files"))
+    assert rows(landed) == [(1, 2023, 2, 2, 2.0, 2, 0)]
+    assert files_in(tmp_path / "files")["station_2_2023.csv"] == "as it was"
+    assert files_in(tmp_path / "files")["station_1_2023.csv"].splitlines()[1:] == [
+        "2023-01-30,1,E,,,",
+        '2023-02-02,3,,"Rain,Fog",3,2023-02-02',
+    ]
+
+
+def test_findings_open_and_resolve_alike_in_daily_runs_and_in_a_backfill(spark, tmp_path):
+    texts = {MONDAY: "2023-01-01,\n2023-01-04,1", TUESDAY: "2023-01-01,\n2023-01-02,", THURSDAY: "2023-01-01,1"}
+    log = [answer(1, day, f"{HEADER}\n{text}") for day, text in texts.items()]
+    service, listed = RecordedService(table(spark, "fetch_responses", log)), stations(spark, 1)
+    for days in ([MONDAY, TUESDAY], [WEDNESDAY], [THURSDAY], [THURSDAY]):
+        ingest(listed, [2023], str(tmp_path), service, days)
+    assert rows(read_findings(spark, str(tmp_path)).drop("station_id", "data_year")) == [
+        (MONDAY, "missing_days", 2, None, "new"),
+        (MONDAY, "null_values", 1, None, "new"),
+        (TUESDAY, "missing_days", 0, 2, "resolved"),
+        (TUESDAY, "null_values", 2, 1, "open"),
+        (THURSDAY, "null_values", 0, 2, "resolved"),
+    ]
+
+
+def test_versions_follow_creeping_withdrawn_and_returning_months(spark, tmp_path):
+    january = {MONDAY: "1", TUESDAY: "1.0000007", WEDNESDAY: "1.0000014", THURSDAY: "NA", FRIDAY: "1"}
+    log = [answer(1, day, f"{HEADER}\n2023-01-01,{value}") for day, value in january.items()]
+    payloads = table(spark, "fetch_responses", [*log, answer(1, MONDAY, f"{HEADER}\n2024-01-01,5", data_year=2024)])
+    versions = MartVersions(spark, str(tmp_path))
+    for day in (TUESDAY, THURSDAY, TUESDAY, FRIDAY):
+        versions.extend(payloads, day)
+    figures = ["temperature_celsius_avg", "round(temperature_celsius_yoy_avg, 7)"]
+    assert rows(versions.read(), "date_month", "valid_from", "valid_to", *figures) == [
+        ("2023-01", MONDAY, WEDNESDAY, 1.0, None),
+        ("2023-01", WEDNESDAY, THURSDAY, 1.0000014, None),
+        ("2023-01", FRIDAY, None, 1.0, None),
+        ("2024-01", MONDAY, WEDNESDAY, 5.0, 4.0),
+        ("2024-01", WEDNESDAY, THURSDAY, 5.0, 3.9999986),
+        ("2024-01", THURSDAY, FRIDAY, 5.0, None),
+        ("2024-01", FRIDAY, None, 5.0, 4.0),
+    ]
+    assert rows(versions.as_of(THURSDAY), "date_month", *figures) == [("2024-01", 5.0, None)]

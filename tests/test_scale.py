@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from frostline import storage
 from frostline.frames import small_table
-from frostline.operators.joins import lookup, salted_join
+from frostline.operators.joins import lookup, product, salted_join
 from frostline.operators.ordering import number_rows
 from frostline.operators.reports import extreme_high_temps
 from frostline.operators.slices import IN_SLICE, distinct_points
@@ -23,6 +24,14 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """Explain the result of a query, and every step that the query stored on the way."""
+    stored, materialize = [], storage._store_scratch
+    monkeypatch.setattr(storage, "_store_scratch", lambda frame, path: stored.append(frame) or materialize(frame, path))
+    return lambda result: "".join(plan_of(frame) for frame in [*stored, result])
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -42,8 +51,8 @@ def plan_of(capsys):
         weather.weather_frequencies,
     ],
 )
-def test_no_step_needs_a_broadcast_a_product_a_single_task_or_row_by_row_python(large, sample_dir, plan_of, query):
-    plan = plan_of(query(large, sample_dir))
+def test_no_step_needs_a_broadcast_a_product_a_single_task_or_row_by_row_python(large, sample_dir, all_plans_of, query):
+    plan = all_plans_of(query(large, sample_dir))
     assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
     # Place estimates multiply matrices in Arrow batches, and coverage gathers its handful of run dates.
     assert "InArrow" not in plan or query is spatial.estimate_place_temperatures
@@ -57,6 +66,13 @@ def test_the_rollup_reads_three_columns_and_combines_before_its_only_shuffle(spa
     assert "partial_avg" in plan and plan.count("hashpartitioning") == 1
 
 
+def test_only_disputed_readings_are_shuffled_a_second_time(spark, sample_dir, plan_of):
+    hundredfold = spark.newSession()
+    hundredfold.conf.set("spark.sql.autoBroadcastJoinThreshold", 100 * 1024)
+    plan = plan_of(quality.dedupe_readings(hundredfold, sample_dir))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_a_filter_on_decoded_readings_does_not_repeat_the_parsing(spark, sample_dir, plan_of):
     plan = plan_of(downloads.decode_payloads(spark, sample_dir).where("temperature_celsius > 0"), "formatted")
     assert plan.count("split(replace(") == plan.count("split(line#") == 1
@@ -81,6 +97,13 @@ def test_salt_spreads_a_hot_key(large):
     assert max(size for _, size in tasks.groupBy("task").count().collect()) < 8000 / 3
 
 
+def test_a_product_is_broadcast_only_below_the_threshold_and_tiled_above_it(spark, large, plan_of):
+    for session, join in ((spark, "BroadcastNestedLoopJoin"), (large, "SortMergeJoin")):
+        pairs = product(session.range(300), small_table(session, [("a",), ("a",), (None,)], "name string"))
+        assert join in plan_of(pairs)
+        assert rows(pairs) == [(number, name) for number in range(300) for name in (None, "a", "a")]
+
+
 def test_a_crowded_week_is_cut_into_small_slices(large):
     time = "TIMESTAMP_NTZ '2023-01-05 00:00:00' + id * INTERVAL 1 MINUTE AS observed_at"
     readings = large.range(10_000).selectExpr("if(id % 100 = 0, 2L, 1L) AS station_id", time, "0D temperature_celsius")

@@ -1,5 +1,6 @@
 """Upserts, revisions and shared storage."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +18,11 @@ def pairs(spark, *entries):
     return small_table(spark, entries, "key int, value string")
 
 
+def folders_read(frame):
+    """The batch folders and the buckets in them from which ``frame`` takes rows."""
+    return {tuple(path.split("/")[-3:-1]) for path in frame.inputFiles() if "_bucket=" in path}
+
+
 def test_a_batch_replaces_its_keys_whole_and_clears_the_listed_ones(spark, tmp_path):
     stored = start_table(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")), str(tmp_path), ["key"])
     stored.apply(1, pairs(spark, (1, "e"), (4, "f"), (4, "f")), cleared=pairs(spark, (1, None), (2, None)))
@@ -41,7 +47,7 @@ def test_many_batches_are_folded_into_one(spark, tmp_path):
     for batch in range(6):
         stored.apply(batch, pairs(spark, (batch % 4, str(batch))), cleared=pairs(spark, (2, None)))
     assert rows(stored.read()) == [(0, "4"), (1, "5"), (3, "3")]
-    assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 2
+    assert {part for part, _ in folders_read(stored.read())} == {"5-folded"}
 
 
 def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
@@ -52,7 +58,27 @@ def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
         stored.apply(batch, pairs(spark, (0, str(batch))), cleared=pairs(spark, (batch, None)))
     assert rows(stored.read().where("key < 4")) == [(0, "3")]
     assert stored.read().count() == 19_997
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"0-change", "3-folded"}
+    assert {part for part, _ in folders_read(stored.read())} == {"0-change", "3-folded"}
+
+
+def test_reading_shuffles_no_stored_row_and_a_lookup_opens_one_bucket(spark, sample_dir, tmp_path, capsys):
+    hundredfold = spark.newSession()
+    hundredfold.conf.set("spark.sql.autoBroadcastJoinThreshold", 100 * 1024)
+    readings, revisions = read_tables(hundredfold, sample_dir, "observations", "extract_revisions")
+    stored = incremental.open_readings(readings, str(tmp_path))
+    incremental.replace_extracts(stored, 1, revisions)
+
+    stored.read().select("temperature_celsius").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and "weather" not in plan
+    scanned = {name for schema in re.findall("ReadSchema: .*", plan) for name in re.findall(r"(\w+):\w", schema)}
+    assert scanned & set(readings.columns) == {"station_id", "data_year", "temperature_celsius"}
+
+    (station,) = revisions.select("station_id").first()
+    found = stored.read(small_table(hundredfold, [(station,)], "station_id int"))
+    found.explain("formatted")
+    assert len(re.findall(r"PartitionFilters: .*_bucket#\d+ = \d", capsys.readouterr().out)) == 2
+    assert found.count() == stored.read().where(f"station_id = {station}").count() > 0
 
 
 def test_an_output_does_not_replace_other_files(spark, tmp_path):
@@ -83,7 +109,7 @@ def test_monthly_facts_survive_a_stop_between_their_two_tables(spark, awkward_di
     for delivery in (1, 2):
         reopened.revise(delivery, revisions)
         assert_same_rows(reopened.months.read().toArrow(), run_sql(monthly_sql.UPDATE_MONTHLY_FACTS, awkward_dir))
-    rewritten = spark.read.parquet(str(tmp_path / "months/1-change")).select("station_id").distinct()
+    rewritten = spark.read.parquet(str(tmp_path / "months/1-change.keys")).select("station_id").distinct()
     assert rows(rewritten) == rows(revisions.select("station_id").distinct())
 
 

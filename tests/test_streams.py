@@ -2,9 +2,11 @@
 
 import random
 import time
+from pathlib import Path
 
 import pytest
 
+from frostline import storage
 from frostline.operators.csv_blocks import parse_texts
 from frostline.operators.files import screen_files
 from frostline.queries import streams_sql
@@ -56,6 +58,18 @@ def test_daily_summary_and_its_late_rows(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "job/late/table")).count() == sum(days["late_readings"].to_pylist()) > 0
 
 
+def test_a_long_stream_leaves_neither_scratch_tables_nor_state(spark, tmp_path):
+    for batch in range(20):
+        add_file(tmp_path, "observations", [reading(batch % 2, f"2023-01-01 {batch:02}:00", float(batch))])
+    scratch = Path(storage.shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("frostline/*"))
+    arriving = stream_table(spark, str(tmp_path), "observations", bytes_per_batch=1)
+    days = readings.keep_daily_summary(arriving, str(tmp_path / "job")).result()
+    assert rows(days.drop("observed_date")) == [(0, 10, 0, 9.0, 0.0, 18.0), (1, 10, 0, 10.0, 1.0, 19.0)]
+    assert (tmp_path / "job/progress/commits/19").exists() and not (tmp_path / "job/progress/state").exists()
+    assert set(scratch.glob("frostline/*")) == before
+
+
 def test_record_alerts(spark, awkward_dir, tmp_path):
     inputs = read_tables(spark, awkward_dir, "station_map", "mart_history")
     alerts = follow_table(spark, tmp_path, "observations", readings.append_record_alerts, *inputs)
@@ -79,7 +93,7 @@ def test_file_rollup_with_large_files_and_its_list_of_skipped_ones(spark, awkwar
     assert_same_rows(months, run_sql(streams_sql.STREAM_FILE_ROLLUP, awkward_dir))
     verdicts = screen_files(parse_texts(table(spark, "raw_files", awkward_tables()["raw_files"])))
     skipped = rows(verdicts.where("verdict != 'ok'"), "file_name", "verdict")
-    assert rows(mart.skipped_file_table(spark, folder).read()) == skipped
+    assert rows(mart.skipped_arrivals(spark, folder)) == skipped
 
 
 def test_a_running_job_joins_two_periods_when_a_late_row_arrives(spark, tmp_path):
