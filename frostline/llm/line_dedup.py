@@ -1,17 +1,18 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join. Built-in functions only.
 
-1. Words are counted over the whole corpus, and each line's distinct words are ordered rare first.
-2. Identical lines collapse into their first occurrence.
+1. Identical lines collapse into their first occurrence, and each is split, once, into its set of words.
+2. Words are counted over all those sets, and each set is ordered rare first.
 3. Lines meet on the words of their prefixes. Length, positional and bitmap filters leave a few *suspects*.
 4. Each suspect is verified against the leading lines of its words, which settles a large family of near
    copies with work in proportion to its size. Only those that remain try all their earlier candidates.
 
-Every filter is a bound that no similar pair fails, and similarity is verified on the words themselves.
+Every filter is a bound that no similar pair fails, and similarity is verified on the whole sets.
+Words are compared by 64-bit hashes.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline import storage
@@ -60,10 +61,9 @@ def _sifted(documents: DataFrame, columns: str, similarity: float, ignore_case:
     corpus, threshold = Corpus(documents), Threshold(similarity)
     texts = corpus.texts.withColumn("text", F.lower("text")) if ignore_case else corpus.texts
     with storage.Scratch(documents.sparkSession, "lines") as scratch:
-        levels, n_words = _rarity_levels(texts)
-        lines = skew.numbered(_distinct_lines(texts, levels, threshold), scratch.store)
-        suspects = scratch.store(_suspects(lines, threshold, n_words))
-        firsts = lines.join(_later_matches(suspects, texts, threshold, scratch), "serial", "left_anti")
+        lines = skew.numbered(_distinct_lines(texts), scratch.store)
+        suspects = scratch.store(_suspects(lines, scratch.store(_rarity(lines)), threshold))
+        firsts = lines.join(_later_matches(suspects, lines, threshold, scratch), "serial", "left_anti")
         kept = firsts.select("place.*").groupBy(*KEY).agg(F.collect_list("line_no").alias("kept"))
         kept = storage.materialize(kept, "kept-lines")
     blank = r"filter(sequence(0, size(lines) - 1), i -> NOT lines[i] RLIKE '\\S')"
@@ -80,42 +80,41 @@ def _sifted(documents: DataFrame, columns: str, similarity: float, ignore_case:
     )
 
 
-def _rarity_levels(texts: DataFrame) -> tuple[bytes, int]:
-    """Count all words. Returns the rarity level of each cell, and the total."""
-    cells = texts.selectExpr(f"explode({words('text')}) AS word")
-    counts = cells.groupBy(F.expr(f"xxhash64(word) & {RARITY_CELLS - 1} AS cell")).count()
-    entry = f"cell * 128 + floor({LEVELS_PER_DOUBLING} * log2(least(count, 1e12)))"
-    entries, total = counts.selectExpr(f"collect_list({entry})", "coalesce(sum(count), 0)").first()
-    levels = bytearray(RARITY_CELLS)
-    for entry in entries:
-        levels[entry // 128] = entry % 128
-    return bytes(levels), total
-
-
-def _distinct_lines(texts: DataFrame, levels: bytes, threshold: Threshold) -> DataFrame:
-    """Describe each distinct line: the ``place`` of its first of ``copies``, its ``size``, ``prefix`` and bitmap."""
-
-    def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), word_hash.bitwiseAND(RARITY_CELLS - 1).cast("int") + 1, 1))
-        return F.shiftleft(level.cast("long"), HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
-
-    hashes = F.expr(f"array_distinct(transform({words('line')}, word -> xxhash64(word)))")
-    flips = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
-    described = (
-        texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .where(r"line RLIKE '\\S'")
-        .withColumn("tokens", F.sort_array(F.transform(hashes, token)))
-        .selectExpr(
-            "unhex(left(sha2(line, 256), 32)) AS digest",
-            "struct(id, twin, line_no) AS place",
-            "size(tokens) AS size",
-            f"slice(tokens, 1, {threshold.prefix_length('size(tokens)')}) AS prefix",
-            flips.format("~token >> 6 & 1L") + " AS low_bits",
-            flips.format("token >> 6 & 1L") + " AS high_bits",
-        )
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Return, for each distinct line, the ``place`` of the first of its ``copies`` and the ``hashes`` of its words."""
+    lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)").where(r"line RLIKE '\\S'")
+    # Grouping by a hash first lets the sort decide most comparisons without looking at the lines.
+    firsts = lines.groupBy(F.xxhash64("line"), "line").agg(
+        *exprs("min(struct(id, twin, line_no)) AS place", "count(*) AS copies")
+    )
+    hashes = f"array_distinct(transform({words('line')}, word -> xxhash64(word))) AS hashes"
+    return firsts.selectExpr("place", "copies", hashes)
+
+
+def _rarity(lines: DataFrame) -> DataFrame:
+    """Count the words of all sets. Returns one row: the rarity ``levels`` of the cells, and the ``total``."""
+    cells = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {RARITY_CELLS - 1} AS cell", "1 AS n")
+    unused = lines.sparkSession.range(RARITY_CELLS).selectExpr("id AS cell", "0 AS n")
+    counts = cells.union(unused).groupBy("cell").agg(F.sum("n").alias("n"))
+    entry = f"cell * 128 + floor({LEVELS_PER_DOUBLING} * log2(least(greatest(n, 1), 1e12)))"
+    levels = f"transform(sort_array(collect_list({entry})), entry -> tinyint(entry % 128)) AS levels"
+    return counts.selectExpr(levels, "sum(n) AS total")
+
+
+def _postings(lines: DataFrame, rarity: DataFrame, threshold: Threshold) -> DataFrame:
+    """List each ``token`` of each prefix that another line may have, with its ``position`` and its line's outline."""
+    level = f"bigint(coalesce(levels[int(hash & {RARITY_CELLS - 1})], 0Y))"
+    token = f"shiftleft({level}, {HASH_BITS}) | shiftrightunsigned(hash, {64 - HASH_BITS})"
+    prefix = f"slice(sort_array(transform(hashes, hash -> {token})), 1, {threshold.prefix_length('size(hashes)')})"
+    flips = "aggregate(hashes, 0L, (bits, hash) -> IF(hash {} 0, bits ^ shiftleft(1L, int(hash & 63)), bits))"
+    bitmap = [f"{flips.format(half)} AS {name}" for half, name in zip(("<", ">="), _BITMAP)]
+    # ``levels`` is used once, so the optimizer puts the subquery in its place and no row carries a copy.
+    return (
+        lines.withColumn("levels", rarity.select("levels").scalar())
+        .selectExpr("serial", "size(hashes) AS size", *bitmap, f"{prefix} AS prefix")
+        .selectExpr("serial", "size", *_BITMAP, "posexplode_outer(prefix) AS (position, token)")
+        .where(f"token >= {1 << HASH_BITS}")
     )
-    first = F.min(F.struct("place", "size", "prefix", *_BITMAP)).alias("first")
-    return described.groupBy("digest").agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
 
 def _may_match(threshold: Threshold, a: str, b: str) -> str:
@@ -124,36 +123,28 @@ def _may_match(threshold: Threshold, a: str, b: str) -> str:
     return f"{threshold.may_match(a, b)} AND {threshold.reached(most_in_common, f'{a}.size', f'{b}.size')}"
 
 
-def _suspects(lines: DataFrame, threshold: Threshold, n_words: int) -> DataFrame:
-    """Return the prefix tokens of ``lines`` under which some other line passes all filters.
+def _suspects(lines: DataFrame, rarity: DataFrame, threshold: Threshold) -> DataFrame:
+    """Return the postings under which some other line passes all filters.
 
-    A semi-join stops at the first such line, so it forms no pairs. Tokens common enough to swamp a
-    partition stay out of it, and are suspects as they are.
+    A semi-join stops at the first such line, so it forms no pairs, and both its sides read one shuffle.
+    Postings of a token common enough to swamp a partition are scattered, and are suspects as they are.
     """
-    postings = lines.selectExpr("serial", "size", *_BITMAP, "posexplode(prefix) AS (position, token)")
-    swamping = max(n_words / (8 * shuffle_width(lines)), 4 * skew.SLICE_ROWS)
-    common = F.col("token") >= math.ceil(LEVELS_PER_DOUBLING * math.log2(swamping)) << HASH_BITS
-    rare = postings.where(~common)
-    condition = f"a.token = b.token AND a.serial != b.serial AND {_may_match(threshold, 'a', 'b')}"
-    suspects = rare.alias("a").join(rare.alias("b"), F.expr(condition), "left_semi").unionByName(postings.where(common))
-    return suspects.join(lines.select("serial", "place", "copies"), "serial")
+    swamping = max(rarity.select("total").first()[0] / (8 * shuffle_width(lines)), 4 * skew.SLICE_ROWS)
+    common = f"token >= {math.ceil(LEVELS_PER_DOUBLING * math.log2(swamping)) << HASH_BITS}"
+    postings = _postings(lines, rarity, threshold).selectExpr("*", f"IF({common}, serial, -1) AS salt")
+    matched = f"a.salt >= 0 OR a.serial != b.serial AND {_may_match(threshold, 'a', 'b')}"
+    condition = F.expr(f"a.token = b.token AND a.salt = b.salt AND ({matched})")
+    return postings.alias("a").join(postings.alias("b"), condition, "left_semi").drop("salt")
 
 
-def _later_matches(suspects: DataFrame, texts: DataFrame, threshold: Threshold, scratch: storage.Scratch) -> DataFrame:
+def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Threshold, scratch: storage.Scratch) -> DataFrame:
     """Return the ``serial`` of the lines that are similar to an earlier one."""
-    wanted = suspects.groupBy("place.id", "place.twin").agg(F.expr("collect_set(struct(serial, place.line_no)) AS at"))
-    contents = scratch.store(
-        texts.join(wanted, KEY)
-        .selectExpr("at", r"explode(array(split(text, '\n'))) AS lines")
-        .selectExpr("inline(transform(at, line -> struct(line.serial, lines[line.line_no] AS line)))")
-    )
+    lines = scratch.store(lines.join(suspects.select("serial").distinct(), "serial"))
+    suspects, sets = scratch.store(suspects.join(lines.drop("hashes"), "serial")), lines.select("serial", "hashes")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        sets = skew.with_both_sides(pairs, contents).selectExpr(
-            "a", f"inline(array(struct({_word_set('a_line')} AS later, {_word_set('b_line')} AS earlier)))"
-        )
-        similar = threshold.reached("size(array_intersect(later, earlier))", "size(later)", "size(earlier)")
-        return sets.where(similar).selectExpr("a AS serial").distinct()
+        similar = threshold.reached("size(array_intersect(a_hashes, b_hashes))", "size(a_hashes)", "size(b_hashes)")
+        return skew.with_both_sides(pairs, sets).where(similar).selectExpr("a AS serial").distinct()
 
     def distinct_pairs(candidates: DataFrame) -> DataFrame:
         return candidates.selectExpr("a.serial AS a", "b.serial AS b").distinct()
@@ -170,7 +161,3 @@ def _later_matches(suspects: DataFrame, texts: DataFrame, threshold: Threshold,
     members = scratch.store(suspects.join(settled.withColumn("settled", F.lit(True)), "serial", "left"))
     remaining = distinct_pairs(skew.tiled_pairs(members, "token", "settled IS NULL", candidate))
     return settled.unionByName(verified(scratch.store(remaining.join(tried, ["a", "b"], "left_anti"))))
-
-
-def _word_set(line: str) -> str:
-    return f"array_distinct({words(line)})"

@@ -5,22 +5,20 @@ a key that is not on it holds less than that fraction of the work. The list deci
 never which rows come out.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import exprs
 from frostline.operators.joins import shuffle_width
+from frostline.storage import Store
 
 BUSY_KEYS = 4096
 
 # A key with no more rows than this is not worth splitting.
 SLICE_ROWS = 256
 
-# Writes a DataFrame to shared storage and returns the stored table.
-Store = Callable[[DataFrame], DataFrame]
-
 
 def loads_of(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows of each key, as ``load``."""
