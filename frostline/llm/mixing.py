@@ -87,7 +87,7 @@ def _allocate(sized: DataFrame, recipe: Recipe) -> DataFrame:
         summed = prefix_sums.with_total_before(ranged, offsets, ["origin"], ["lot"], F.col("size"))
         taken = "budget div source_size * size + greatest(0, least(size, budget % source_size - before))"
         cut = summed.withColumn("taken", F.expr(f"IF(size = 0, 0L, {taken})"))
-        return storage.materialize(cut.drop("origin", "lot", "serial", "content", "before", "budget"), "mix")
+        return storage.materialize(cut.drop("origin", "lot", "content", "before", "budget"), "mix")
 
 
 def _weighted(sources: DataFrame, recipe: Recipe, scratch: storage.Scratch) -> DataFrame:

@@ -76,7 +76,7 @@ def pack_documents(
 
     pieces = _pieces(documents, tokenizer_path, capacity, end_id, narrow)
     pieces = skew.with_lots(pieces, "doc_id, start, ids", seed, lambda frame: storage.materialize(frame, "pieces"))
-    groups = pieces.drop("serial").withColumn("group", pieces.lot % (pieces.count() // group_pieces + 1))
+    groups = pieces.withColumn("group", pieces.lot % (pieces.count() // group_pieces + 1))
     return groups.groupBy("group").applyInArrow(
         place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )

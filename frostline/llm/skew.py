@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import exprs
+from frostline.llm.prefix_sums import range_offsets, with_total_before
 from frostline.operators.joins import shuffle_width
 from frostline.storage import Store
 
@@ -85,16 +86,19 @@ def numbered(frame: DataFrame, store: Store) -> DataFrame:
 
 
 def with_lots(frame: DataFrame, identity: str, seed: int, store: Store) -> DataFrame:
-    """Store ``frame`` with a ``serial`` and a ``lot``, a uniform non-negative long hashed from the SQL ``identity``.
+    """Store ``frame`` and add ``lot``, a uniform non-negative long hashed from the SQL ``identity``.
 
-    The draw does not depend on how the input is partitioned, unless hundreds of rows share one
-    identity. Those draw by their place in the stored table, so that they scatter like other rows.
+    Where hundreds of rows share one identity they are counted off, and draw by their number too, so that
+    they scatter like other rows. The draw does not depend on how the input is partitioned.
     """
     table = numbered(frame.withColumn("lot", F.expr(f"xxhash64({seed}L, {identity})")), store)
-    crowded = _busiest(loads_of(table, ["lot"]).where(f"load > {SLICE_ROWS}"), ["lot"], "load")
-    lot = F.expr("shiftrightunsigned(IF(_crowded, xxhash64(lot, serial), lot), 1)")
-    marked = table.join(F.broadcast(crowded.selectExpr("lot", "true AS _crowded")), "lot", "left")
-    return marked.withColumn("lot", lot).drop("_crowded")
+    busy = _busiest(loads_of(table, ["lot"]).where(f"load > {SLICE_ROWS}"), ["lot"], "load")
+    if crowded := [row.lot for row in busy.collect()]:
+        copies = table.where(F.col("lot").isin(crowded)).withColumn("range", F.shiftright("serial", 16))
+        copies = with_total_before(copies, range_offsets(copies, ["lot"], F.lit(1)), ["lot"], ["serial"], F.lit(1))
+        scattered = copies.withColumn("lot", F.xxhash64("lot", "before")).drop("before")
+        table = table.where(~F.col("lot").isin(crowded)).unionByName(scattered)
+    return table.withColumn("lot", F.shiftrightunsigned("lot", 1)).drop("serial")
 
 
 def _busiest(loads: DataFrame, keys: Sequence[str], work: str) -> DataFrame:
