@@ -18,15 +18,19 @@ from pyspark.sql import functions as F
 
 from frostline import storage
 from frostline.llm import prefix_sums
-from frostline.llm.batches import slabs
+from frostline.llm.batches import offsets_of, slabs
 from frostline.llm.corpus import KEY, Corpus
 from frostline.llm.hashing import GOLDEN, WORDS_AND_MARKS, token_hashes
 
 # Each model has 2 ** FEATURE_BITS probabilities.
 FEATURE_BITS = 16
 
-# The target model is fitted on at most this many labelled documents, chosen by a hash of their ids.
-MAX_TARGET_DOCUMENTS = 100_000
+# At most this many labelled documents are used, chosen by a hash of their ids. A share of them is held out to choose k.
+MAX_LABELS = 100_000
+HELD_OUT_SHARE = 0.25
+
+# In choosing k, losing a good document costs as much as keeping this many bad ones.
+LOSS_COST = 4
 
 # A longer document weighs as much as its average passage of this length, so that length alone does not select.
 PASSAGE_TOKENS = 128
@@ -39,35 +43,38 @@ _SLAB_BYTES = 1024**2
 
 @dataclass(frozen=True)
 class Target:
-    """What to resample towards: a table with the ``text`` of good examples, and the ``share`` of documents to draw."""
+    """What to resample towards: a table with the ``text`` of good ``examples``, and how many documents to draw.
+
+    ``amount`` is a share of the documents. Or it is a small table of ``doc_id`` and the boolean ``good`` for
+    documents that are not among the examples, and the draw then ends where it agrees best with them.
+    """
 
     examples: DataFrame
-    share: float
+    amount: float | DataFrame
 
 
-def target_from_labels(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_TARGET_DOCUMENTS) -> Target:
-    """Take the documents whose ``quality`` label is 1 as examples, and their share of the labelled ones as the share.
+def target_from_labels(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> Target:
+    """Take most documents whose ``quality`` label is 1 as examples, and let the held-out labels choose the amount.
 
-    The share is raised by its standard error, since losing a good document is the costlier mistake.
     Null labels and those of absent documents are ignored; of several labels for one id, the majority
-    counts, and a tie is not good. Without a good example nothing can be judged, and the share is 1.
+    counts, and a tie is not good. Without a good example nothing can be judged, and all are drawn.
     """
     votes = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.avg("quality") > 0.5).alias("good"))
-    votes = votes.join(documents.select("doc_id").distinct(), "doc_id")
-    n_good, n_labelled = votes.selectExpr("count_if(good)", "count(*)").first()
-    share = n_good / n_labelled if n_good else 1.0
-    error = math.sqrt(share * (1 - share) / max(n_labelled, 1))
-    chosen = votes.where("good").orderBy(F.xxhash64("doc_id")).limit(max_examples).select("doc_id")
-    return Target(documents.join(F.broadcast(chosen), "doc_id", "left_semi"), min(share + error, 1.0))
+    votes = votes.join(documents.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    votes = storage.materialize(votes, "labels")
+    held_out = F.hash("doc_id") / 2**32 + 0.5 < HELD_OUT_SHARE
+    chosen = votes.where(F.col("good") & ~held_out).select("doc_id")
+    examples = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
+    return Target(examples, 1.0 if chosen.isEmpty() else votes.where(held_out))
 
 
 def resample(documents: DataFrame, target: Target, seed: int = 0) -> DataFrame:
     """Return ``doc_id, log_weight, rank, kept`` for every row of ``documents``.
 
-    ``rank`` is the order of the draw, and the first ``target.share`` of the documents, rounded up, are
-    ``kept``. The noise is a hash of ``seed`` and the document, so reruns agree. A document without tokens,
-    a null text included, has a null weight and is drawn last. Null or repeated ids are as
-    :class:`~frostline.llm.corpus.Corpus` describes: the rows of a document that is listed twice share one draw.
+    ``rank`` is the order of the draw, and the first k documents are ``kept``. The noise is a hash of ``seed``
+    and the document, so reruns agree. A document without tokens, a null text included, has a null weight
+    and is drawn last. Null or repeated ids are as :class:`~frostline.llm.corpus.Corpus` describes: the
+    rows of a document that is listed twice share one draw.
     """
     corpus = Corpus(documents)
     return corpus.rows_with(_draw(corpus, target, seed), "doc_id").select("row.doc_id", "log_weight", "rank", "kept")
@@ -80,8 +87,6 @@ def keep_resampled(documents: DataFrame, target: Target, seed: int = 0) -> DataF
 
 
 def _draw(corpus: Corpus, target: Target, seed: int) -> DataFrame:
-    if not 0 <= target.share <= 1:
-        raise ValueError("The share to draw lies between 0 and 1")
     spark = corpus.texts.sparkSession
     in_target, in_corpus = _feature_counts(target.examples), _feature_counts(corpus.texts)
     expected = in_corpus * (in_target.sum() / max(in_corpus.sum(), 1))
@@ -101,9 +106,21 @@ def _draw(corpus: Corpus, target: Target, seed: int) -> DataFrame:
     with storage.Scratch(spark, "importance") as scratch:
         weighted = corpus.texts.mapInArrow(weigh, "id long, twin long, log_weight double")
         keyed = scratch.store(weighted.selectExpr("*", f"log_weight - ln(-ln({uniform})) AS perturbed"))
+        if isinstance(target.amount, DataFrame):
+            k = _best_k(keyed, target.amount)
+        else:
+            k = math.ceil(round(target.amount * corpus.n_documents, 6))
         ranked = prefix_sums.with_rank(keyed, [F.desc_nulls_last("perturbed"), *KEY], scratch)
-        drawn = ranked.withColumn("kept", F.col("rank") <= math.ceil(round(target.share * corpus.n_documents, 6)))
-        return storage.materialize(drawn.drop("perturbed"), "resampled")
+        return storage.materialize(ranked.withColumn("kept", F.col("rank") <= k).drop("perturbed"), "resampled")
+
+
+def _best_k(keyed: DataFrame, verdicts: DataFrame) -> int:
+    """Count the documents drawn before the middle of the gap at which the mistakes on ``verdicts`` cost least."""
+    judged = keyed.where("perturbed IS NOT NULL").groupBy("id").agg(F.max("perturbed").alias("perturbed"))
+    judged = judged.join(verdicts.selectExpr("doc_id AS id", "good"), "id").toArrow().sort_by("perturbed")
+    keys, good = np.concatenate([[-math.inf], judged["perturbed"]]), judged["good"].to_numpy()
+    n_rejected = np.argmin(offsets_of(np.where(good, LOSS_COST, -1)))
+    return keyed.where(F.col("perturbed") > float(keys[n_rejected : n_rejected + 2].mean())).count()
 
 
 def _feature_counts(texts: DataFrame) -> np.ndarray:
