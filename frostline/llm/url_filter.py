@@ -66,6 +66,7 @@ def label_by_terms(pages: DataFrame, terms: Sequence[str] = BLOCKLIST_TERMS) ->
     """Return ``url, blocked``: whether one of ``terms`` is a word of the host. A start where no labels exist yet.
 
     The trees never see the words, so they carry what these hosts look like over to hosts that no list names.
+    A null URL counts as an empty one.
     """
     pattern = f"(?<![a-z])({'|'.join(map(re.escape, terms))})(?![a-z])"
     return pages.selectExpr(*_PARTS).select("url", F.col("host").rlike(pattern).alias("blocked"))
