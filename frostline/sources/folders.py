@@ -1,5 +1,6 @@
 """Folders of CSV files, read as blocks (see :mod:`frostline.operators.csv_blocks`)."""
 
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -55,11 +56,15 @@ def watch_folder(
 ) -> DataFrame:
     """Stream the new files of a folder; :func:`summarize_arrivals` reads each micro-batch."""
     whole_file_bytes = max(whole_file_bytes, _MARK_BYTES)
+    depth = len(re.findall("/+", storage.full_path(spark, path) + "/"))
     scan = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxBytesPerTrigger", bytes_per_batch)
+        # Without this, one name with a bracket in it makes Spark read every other file of its batch twice.
+        .option("recursiveFileLookup", True)
         .load(path)
+        .where(f"regexp_count(_metadata.file_path, '/+') = {depth}")
     )
     large = scan.where(f"length > {whole_file_bytes}").selectExpr(*_stamp(), "true AS is_large")
     return _whole_texts(scan, whole_file_bytes).unionByName(large, allowMissingColumns=True)

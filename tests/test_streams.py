@@ -84,6 +84,7 @@ def test_mart_refresh(spark, awkward_dir, tmp_path):
 
 def test_file_rollup_with_large_files_and_its_list_of_skipped_ones(spark, awkward_dir, tmp_path):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    write_files(table(spark, "raw_files", awkward_tables()["raw_files"][:1]), f"{landing}/not_watched")
     months = in_three_deliveries(
         "raw_files",
         lambda files: write_files(table(spark, "raw_files", files), landing),
