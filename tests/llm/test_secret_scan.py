@@ -21,7 +21,8 @@ NOISE = random.Random(9).randbytes(300)
 
 def der(tag, *parts):
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def integers(*values):
@@ -74,6 +75,13 @@ def test_a_key_is_confirmed_in_any_encoding_but_not_once_its_lengths_are_off(kin
         assert confirmed(f"é: {encoded}\n, and so on") == []
 
 
+def test_a_key_is_found_under_many_layers_of_base64():
+    wrapped = RSA
+    for _ in range(20):
+        wrapped = base64.encodebytes(wrapped)
+    assert confirmed(wrapped.decode()) == [("rsa_key", wrapped.decode().strip())]
+
+
 def test_public_keys_and_wrong_factors_are_no_secrets():
     public = der(0x30, ALGORITHM, der(3, b"\0" + NOISE[:32]))
     assert confirmed(armoured(public, "PUBLIC KEY")) == []
@@ -85,7 +93,8 @@ def test_public_keys_and_wrong_factors_are_no_secrets():
 def test_a_token_needs_a_signature_that_fits_its_header():
     signed = token(b'{"alg":"HS256"}', 32)
     assert confirmed(f"Bearer {signed}.") == [("signed_token", signed)]
-    for header, size in [(b'{"alg":"HS256"}', 33), (b'{"alg":"none"}', 32), (b'{"alg":[1, 2]}', 32), (b'{"alg":"HS', 32)]:
+    misfits = {b'{"alg":"HS256"}': 33, b'{"alg":"none"}': 32, b'{"alg":[1, 2]}': 32, b'{"alg":"HS': 32}
+    for header, size in misfits.items():
         assert confirmed(token(header, size)) == []
 
 
@@ -115,7 +124,7 @@ def test_patterns_counts_and_digests(spark, tmp_path):
 
 
 def test_overlapping_findings_are_masked_as_one(spark):
-    table = documents(spark, [(1, f"é token={'ab' * 12}, {armoured(RSA)}"), (2, None), (None, "clean"), (None, "clean")])
+    table = documents(spark, [(1, f"é token={'ab' * 12}, {armoured(RSA)}"), (2, None), *[(None, "clean")] * 2])
     masked = redact_secrets(table, "*")
     assert_columns_ride_along(masked, table)
     assert rows(masked, "text", "n_chars") == [(None, None), ("clean", 5), ("clean", 5), ("é token=*, *", 12)]
