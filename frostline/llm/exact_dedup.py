@@ -90,7 +90,11 @@ def _range_of(key: Column, splitters: list[bytes]) -> Column:
     """Count, by bisection, the splitters that do not exceed ``key``."""
     table = _literals(splitters)
     steps = F.lit([1 << bit for bit in range(len(splitters).bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(F.get(table, n + step - 1) <= key, step).otherwise(0))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _literals(values: list[bytes]) -> Column:

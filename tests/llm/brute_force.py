@@ -48,8 +48,8 @@ def without_similar_lines(texts: dict, similarity: str = "0.8") -> dict:
         for line in (texts[doc_id] or "").split("\n"):
             own = frozenset(words(line))
             sizes = range(int(len(own) * threshold), int(len(own) / threshold) + 1) if own else ()
-            overlaps = ((len(own & other), size) for size in sizes for other in earlier[size])
-            if not any(n * threshold.denominator >= (len(own) + size - n) * threshold.numerator for n, size in overlaps):
+            overlaps = ((len(own & other), len(own) + size) for size in sizes for other in earlier[size])
+            if not any(n * threshold.denominator >= (both - n) * threshold.numerator for n, both in overlaps):
                 kept.append(line)
             earlier[len(own)].add(own)
         result[doc_id] = None if texts[doc_id] is None else "\n".join(kept)

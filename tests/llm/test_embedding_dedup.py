@@ -57,7 +57,8 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]]
     entries = [(10 + number, vector, 1) for number, vector in enumerate(odd * 2)]
     entries += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0, 0.0], 1), (33, [1.0, 0.0], 2)]
-    linked = [(1, [1.0, 0.0], 1), (1, [1.0, -0.0], 1), (None, [math.cos(0.1), math.sin(0.1)], 1), (2, [2.0], 1), (3, [1e-30], 1)]
+    linked = [(1, [1.0, 0.0], 1), (1, [1.0, -0.0], 1), (None, [math.cos(0.1), math.sin(0.1)], 1)]
+    linked += [(2, [2.0], 1), (3, [1e-30], 1)]
     table = small_table(spark, entries + linked, SCHEMA).selectExpr("*", "0 AS serial", "0 AS load", "0 AS n_links")
     assert rows(near_duplicate_vectors(table)) == [
         (None, 2, 1, False),

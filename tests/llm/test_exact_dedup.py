@@ -31,7 +31,8 @@ def test_groups_equal_brute_force_wherever_the_splitters_fall(large, ranges):
 
 
 def test_one_row_stays_among_repeated_rows_and_null_ids(spark):
-    table = documents(spark, [(1, "a b")] * 300 + [(None, "a b"), (0, "ab"), (1, "c"), (None, "d"), (None, "d"), (2, None)])
+    others = [(None, "a b"), (0, "ab"), (1, "c"), (None, "d"), (None, "d"), (2, None)]
+    table = documents(spark, [(1, "a b")] * 300 + others)
     assert rows(duplicate_groups(table).where("kept"), "doc_id", "group_size") == [(None, 2), (1, 1), (1, 302), (2, 1)]
     kept = drop_duplicates(table)
     assert_columns_ride_along(kept, table)

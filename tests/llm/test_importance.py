@@ -19,7 +19,8 @@ def test_unlabelled_junk_is_rejected_and_clean_text_stays(large):
     texts = {doc_id: prose(chance, chance.randrange(30, 300)) for doc_id in range(600)} | {601: prose(chance, 50_000)}
     junk = set(range(0, 600, 5))
     texts |= {doc_id: chance.choice(CORRUPTIONS)(texts[doc_id]) for doc_id in junk} | {-1: None, -2: " "}
-    votes = [(doc_id, int(doc_id not in junk)) for doc_id in range(300)] + [(1, 1), (1, 0), (2, None), (None, 0), (999, 0)]
+    votes = [(doc_id, int(doc_id not in junk)) for doc_id in range(300)]
+    votes += [(1, 1), (1, 0), (2, None), (None, 0), (999, 0)]
     table = documents(large, texts)
     target = target_from_labels(table, small_table(large, votes, "doc_id bigint, quality int"))
     assert target.examples.join(target.amount, "doc_id").isEmpty()

@@ -31,7 +31,8 @@ def test_groups_equal_brute_force(large):
     texts += [edited(chance, family, chance.randrange(1, 5)) for _ in range(600)] + [originals[0]] * 300
     texts += [counting(start, start + 40) for start in range(0, 200, 4)]
     texts += [counting(1000, 30_000), counting(3000, 30_000)]
-    texts += [None, "", " \n", "one two", "ONE\ttwo ", "one two three", "É b", "é b", "a a a a a a", "a a a a a", "a b", "a b"]
+    texts += [None, "", " \n", "one two", "ONE\ttwo ", "one two three", "É b", "é b"]
+    texts += ["a a a a a a", "a a a a a", "a b", "a b"]
     texts = dict(zip(chance.sample(range(-100, 5000), len(texts)), texts))
 
     groups = near_duplicate_groups(documents(large, texts), block_bytes=100_000).collect()
@@ -49,7 +50,8 @@ def test_all_pairs_are_listed_once_and_the_threshold_counts(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = counting(0, 40), counting(100, 140)
-    entries = [(2, text), (2, text), (3, f"{text} more"), (None, text), (None, other), (3, "same id"), (4, None), (5, None)]
+    entries = [(2, text), (2, text), (3, f"{text} more"), (None, text), (None, other)]
+    entries += [(3, "same id"), (4, None), (5, None)]
     table = documents(spark, entries)
     kept = drop_near_duplicates(table)
     assert_columns_ride_along(kept, table)

@@ -58,8 +58,9 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(large):
         sequences[piece.sequence_id] += ids
     assert covered == Counter((doc_id, place) for doc_id, _ in entries for place in range(len(expected[doc_id])))
     assert covered.total() > 0.98 * 256 * len(sequences)
-    assembled = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed, 256).collect()}
-    assert assembled == {number: (ids + [0] * 256)[:256] for number, ids in sequences.items()}
+    assembled = rows(assemble_sequences(packed, 256), "sequence_id", "ids")
+    padded = {number: (ids + [0] * 256)[:256] for number, ids in sequences.items()}
+    assert {number: np.frombuffer(ids, "<u4").tolist() for number, ids in assembled} == padded
 
 
 @pytest.mark.parametrize(("max_padding", "n_sequences"), [(1.0, 20), (0.01, 12)])

@@ -57,7 +57,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     entries = [(doc_id, text, ["a", "b", None][doc_id % 3]) for doc_id, text in texts.items()]
     # Junk, corrupted on purpose.
     entries += [(100 + number, prose(chance, 60).upper().replace(" ", "!!! "), "a") for number in range(20)]
-    entries += [(200, texts[0], "a"), (201, texts[1].replace("\n", " "), "a"), entries[2], (None, prose(chance, 90), "b")]
+    entries += [(200, texts[0], "a"), (201, texts[1].replace("\n", " "), "a")]
+    entries += [entries[2], (None, prose(chance, 90), "b")]
     entries += [(300 + number, [None, ""][number % 2], None) for number in range(8)]
     votes = [(doc_id, int(doc_id < 100)) for doc_id in [*range(61), *range(100, 120), *range(300, 308)]]
     small_table(spark, votes, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))

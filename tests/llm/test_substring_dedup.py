@@ -34,7 +34,8 @@ def test_spans_equal_brute_force_when_common_strings_overflow_their_blocks(large
     chance = random.Random(1)
     passage, line, base = prose(chance, 60), "a line that a third of all documents have", prose(chance, 400)
     exact = "".join(chance.choices("ABCDEFGH", k=100))
-    texts = [None, "", base, base, "é" * 3000, "ab " * 500, exact, f"1{exact}2", f"3{exact[:99]}4", exact[:50], exact[50:]]
+    texts = [None, "", base, base, "é" * 3000, "ab " * 500]
+    texts += [exact, f"1{exact}2", f"3{exact[:99]}4", exact[:50], exact[50:]]
     texts += [edited(chance, base, edits) for edits in (1, 5, 40)]
     texts += [f"{prose(chance, 20)} {chance.choice([passage, line, ''])} {prose(chance, 20)}" for _ in range(150)]
     texts += [prose(chance, 30_000) + passage, f"{exact[::-1]}-{exact[::-1]}"]
@@ -48,7 +49,7 @@ def test_spans_equal_brute_force_when_common_strings_overflow_their_blocks(large
 def test_odd_rows_and_characters_cut_in_two(spark):
     shared = "0123456789" + "abcdefghij"
     # The two accented letters begin with the same byte, so the match ends inside one.
-    entries = [(1, f"{shared}é"), (1, f"{shared}é"), (2, f"<{shared}è>"), (None, f"[{shared}]"), (2, "other"), (3, None)]
+    entries = [(1, f"{shared}é")] * 2 + [(2, f"<{shared}è>"), (None, f"[{shared}]"), (2, "other"), (3, None)]
     table = documents(spark, entries)
     cleaned = remove_repeats(table, min_bytes=20)
     assert_columns_ride_along(cleaned, table)
