@@ -56,8 +56,8 @@ def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf
     """
     # A place's record is one row of arrays, which the calendar bounds.
     in_order = "sort_array(collect_list(struct(year * 12 + month AS step, date_month, value, anomaly))) AS months"
-    records = anomalies.groupBy("climate_id").agg(*exprs(in_order))
-    records = records.selectExpr("*", "array_repeat(0D, size(months)) AS offsets", "1D AS gain", "double('inf') AS pull")
+    untouched = ["array_repeat(0D, size(months)) AS offsets", "1D AS gain", "double('inf') AS pull"]
+    records = anomalies.groupBy("climate_id").agg(*exprs(in_order)).selectExpr("*", *untouched)
     with storage.Scratch(anomalies.sparkSession, "homogenization") as scratch:
         records = scratch.store(records)
         recorded = places.join(records, "climate_id", "left_semi")

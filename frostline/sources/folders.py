@@ -99,8 +99,8 @@ def _name(in_address: str) -> str:
 
 
 def _stamp() -> list[str]:
-    modified = f"{EPOCH} + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
-    return [f"{_name('_metadata.file_name')} AS file_name", "_metadata.file_size AS length", f"{modified} AS modified_at"]
+    modified = f"{EPOCH} + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND AS modified_at"
+    return [f"{_name('_metadata.file_name')} AS file_name", "_metadata.file_size AS length", modified]
 
 
 def _whole_texts(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
@@ -133,11 +133,12 @@ def _cut_into_blocks(lines: DataFrame, store: storage.Store) -> DataFrame:
         return f"filter({lines}, line -> trim(line) != '')"
 
     block = ["file_name", "split", "block"]
+    in_order = "sort_array(collect_list((position, value))).value AS raw"
     inner_lines = f"transform(slice(raw, 1, size(raw) - 1), line -> {without_return('line')})"
     pieces = store(
         lines.selectExpr("*", "monotonically_increasing_id() AS position")
         .groupBy("_metadata", *exprs(f"position div {LINES_PER_BLOCK} AS block"))
-        .agg(*exprs("sort_array(collect_list((position, value))).value AS raw", "sum(octet_length(value) + 1) AS bytes"))
+        .agg(*exprs(in_order, "sum(octet_length(value) + 1) AS bytes"))
         .selectExpr(
             *_stamp(),
             "_metadata.file_block_start AS split",

@@ -62,7 +62,8 @@ def keep_file_rollup(
         )
         side_by_side(spark, lambda: months.apply(batch, merged), lambda: skipped.apply(batch, skipped_files(tallies)))
 
-    storage.store(screen_files(read_empty_files(spark, landing)).select("file_name", "verdict"), f"{folder}/empty_files")
+    empty = screen_files(read_empty_files(spark, landing))
+    storage.store(empty.select("file_name", "verdict"), f"{folder}/empty_files")
     arriving = watch_folder(spark, landing, whole_file_bytes=whole_file_bytes)
     columns = ["station_id", "date_month", "files", "readings", *MONTHLY_FIGURES]
     with ExitStack() as held:

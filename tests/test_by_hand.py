@@ -45,6 +45,10 @@ def history(place, values, **others):
     ]
 
 
+def januaries(place, values):
+    return history(place, {(2000 + number, 1): value for number, value in enumerate(values)})
+
+
 def test_holes_of_three_hours_are_filled_and_those_of_four_are_not(check):
     expected = [(hour(0), 2.0, 2), (hour(1), 4.0, 0), (hour(2), 6.0, 0), (hour(3), 8.0, 0), (hour(4), 10.0, 1)]
     readings = hourly(1, {0: 1, 0.99: 3, 4: 10, 6: 60.1, 9: 60})
@@ -57,13 +61,15 @@ def test_a_daily_range_needs_four_different_hours(check):
 
 
 def test_days_pair_only_with_the_same_day_of_the_year_before(check):
-    values = {"2021-02-28": 9, "2023-02-28": 1, "2023-02-28 12:00": 3, "2023-03-01": 9, "2024-02-28": 7, "2024-02-29": 9}
+    values = {"2021-02-28": 9, "2023-02-28": 1, "2023-02-28 12:00": 3, "2023-03-01": 9}
+    values |= {"2024-02-28": 7, "2024-02-29": 9}
     check(weather.like_for_like_yoy, [(1, "2024-02", 1, 7.0, 2.0, 5.0)], observations=dated(1, values))
 
 
 def test_rolling_means_reach_back_six_and_twenty_nine_days(check):
     readings = dated(1, {"2023-01-01": 1, "2023-01-07": 3, "2023-01-08": 8, "2023-01-30": 4, "2023-01-31": 5})
-    expected = [(1, 1.0, 1, 1.0, 1), (7, 2.0, 2, 2.0, 2), (8, 5.5, 2, 4.0, 3), (30, 4.0, 1, 4.0, 4), (31, 4.5, 2, 5.0, 4)]
+    expected = [(1, 1.0, 1, 1.0, 1), (7, 2.0, 2, 2.0, 2), (8, 5.5, 2, 4.0, 3)]
+    expected += [(30, 4.0, 1, 4.0, 4), (31, 4.5, 2, 5.0, 4)]
     columns = ["day(observed_date)", "avg_7d", "days_7d", "avg_30d", "days_30d"]
     check(weather.rolling_daily_means, expected, *columns, observations=readings)
 
@@ -105,7 +111,7 @@ def test_a_normal_needs_five_years(check):
         [(1, "2023-01", 7.0, 5, 2.0, 5.0, math.sqrt(2.5)), (2, "2023-01", 7.0, 4, None, None, None)],
         observations=hourly(1, [7]) + hourly(2, [7]),
         station_map=[{"station_id": 1, "climate_id": "A"}, {"station_id": 2, "climate_id": "B"}],
-        mart_history=history("A", {(2000 + n, 1): n for n in range(5)}) + history("B", {(2000 + n, 1): n for n in range(4)}),
+        mart_history=januaries("A", range(5)) + januaries("B", range(4)),
     )
 
 
@@ -118,7 +124,7 @@ def test_a_trend_needs_five_years_of_ten_months_and_its_median_resists_an_odd_on
 def test_cells_are_closed_below_and_weigh_by_their_area(check):
     sites = {"A": (0.0, -180.0, 5), "B": (4.9, -175.1, 10), "C": (60.0, -0.1, 20), "D": (90.0, 0.0, 99)}
     places = [{"climate_id": name, "latitude": lat, "longitude": lon} for name, (lat, lon, _) in sites.items()]
-    months = [row for name, site in sites.items() for row in history(name, {(2000 + n, 1): n * site[2] for n in range(5)})]
+    months = [row for name, site in sites.items() for row in januaries(name, [n * site[2] for n in range(5)])]
     low, high = math.cos(math.radians(2.5)), math.cos(math.radians(62.5))
     expected = [
         (f"{2002 + n}-01", *cell, n * slope, n * (7.5 * low + 20 * high) / (low + high))
@@ -156,7 +162,8 @@ def test_a_spike_is_over_ten_degrees_from_neighbours_within_a_day(check):
 
 def test_a_stuck_run_has_six_points_over_five_hours(check):
     times = {1: [0, 1, 2, 3, 4, 5], 2: [0, 1, 2, 3, 4, 4.9], 3: [0, 1, 2, 3, 27, 51.1], 4: [0, 1, 2, 3, 27, 51]}
-    readings = [row for station, hours in times.items() for row in hourly(station, dict.fromkeys(hours, 2) | {0.5: NAN})]
+    series = {station: dict.fromkeys(hours, 2) | {0.5: NAN} for station, hours in times.items()}
+    readings = [row for station, values in series.items() for row in hourly(station, values)]
     expected = [(1, hour(0), hour(5), 2.0, 6), (4, hour(0), hour(51), 2.0, 6)]
     check(quality.stuck_sensor_runs, expected, observations=readings * 2)
 
@@ -170,7 +177,8 @@ def test_a_copied_month_has_twenty_pairs_and_no_difference(check):
 
 def test_each_version_is_compared_with_the_one_before(check):
     first, second = at("2025-01-01"), at("2025-02-01")
-    versions = hourly(1, {0: 1, 1: 4.5, 2: None, 3: NAN, 5: 0}, fetched_at=first) + [reading(1, None, 1, fetched_at=second)]
+    versions = hourly(1, {0: 1, 1: 4.5, 2: None, 3: NAN, 5: 0}, fetched_at=first)
+    versions += [reading(1, None, 1, fetched_at=second)]
     expected = [(1, 2023, first, 1, 1, 2, 2, 2.5), (1, 2023, second, 0, 5, 0, 0, None)]
     check(quality.revision_diff, expected, observations=hourly(1, [1, 2, 3, None, 5]), extract_revisions=versions)
 
@@ -183,7 +191,8 @@ def test_cleaning_drops_replaced_implausible_and_outlying_readings(check):
 
 
 def test_completeness_sees_the_gaps_at_the_ends_of_a_leap_february(check):
-    readings = dated(1, {"2024-02-03": 1, "2024-02-03 00:59": 1, "2024-02-03 01:00": 1, "2024-02-10": 1, "2024-02-29": NAN})
+    readings = dated(1, {"2024-02-03": 1, "2024-02-03 00:59": 1, "2024-02-03 01:00": 1})
+    readings += dated(1, {"2024-02-10": 1, "2024-02-29": NAN})
     empty = [(month, 0, 0, n, n) for month, n in enumerate([31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31], start=1)]
     expected = [(1, 2024, *row) for row in [empty[0], (2, 2, 3, 27, 19), *empty[2:]]]
     check(quality.monthly_completeness, expected, observations=readings)
@@ -219,10 +228,12 @@ def test_the_mart_audit_counts_repeats_disorder_and_stale_changes(check):
 def test_only_extracts_with_problems_have_findings(check):
     measures = ["dew_point_celsius", "humidity_pct", "wind_dir_10deg", "wind_kmh", "visibility_km", "pressure_kpa"]
     whole = dict.fromkeys(measures, 1) | {"weather": ""}
+    troubled = hourly(1, dict(enumerate([0] * 10 + [11])) | {72: NAN}, **whole)
+    counts = {"missing_days": 2, "null_values": 1, "temperature_outliers": 1}
     check(
         quality.quality_findings,
-        [(1, 2023, *found, "Alpha") for found in [("missing_days", 2), ("null_values", 1), ("temperature_outliers", 1)]],
-        observations=hourly(1, dict(enumerate([0] * 10 + [11])) | {72: NAN}, **whole) + hourly(2, [0] * 9 + [9], **whole),
+        [(1, 2023, *found, "Alpha") for found in counts.items()],
+        observations=troubled + hourly(2, [0] * 9 + [9], **whole),
         station_map=[{"station_id": 1, "climate_id": "A"}],
         places=[{"climate_id": "A", "station_name": "Alpha"}],
     )
@@ -231,7 +242,8 @@ def test_only_extracts_with_problems_have_findings(check):
 def test_coverage_names_each_outcome_and_remembers_the_last_landing(check):
     days = [date(2025, 1, day) for day in range(1, 7)]
     answers = [("a\n1", 399), ("a\n2", 400), ("a\n1,2", 200), ("a", 200), ("a\n1", 200), ("a\n1\n", 200)]
-    landed = [("landed", True, days[0], True), *((name, False, days[0], None) for name in ("failed", "broken", "empty"))]
+    landed = [("landed", True, days[0], True)]
+    landed += [(name, False, days[0], None) for name in ("failed", "broken", "empty")]
     landed += [("landed", True, days[4], False), ("landed", True, days[5], True)]
     unasked = ("not_requested", False, None, None)
     check(
