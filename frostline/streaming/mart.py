@@ -114,7 +114,7 @@ def keep_mart(
         )
         keys = [*EXTRACT, "version"]
         tallies = monthly_tallies(decode_readings(parse_texts(newest, "body"), keys, ["temperature_celsius"]), keys)
-        offered = newest.unionByName(tallies, allowMissingColumns=True)
+        offered = store(newest.unionByName(tallies, allowMissingColumns=True))
         stations, monthly = revise_stations(extracts, batch, offered, "version")
         mart.apply(batch, keyed_mart(monthly, station_map, places), cleared=stations)
 
