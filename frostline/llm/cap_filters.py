@@ -15,16 +15,18 @@ import numpy as np
 from frostline.llm.batches import stretches
 
 # A vector should pass about this many filters of one code, and share each with this many unrelated vectors.
-_FILTERS_PER_CODE = 6
+_FILTERS_PER_CODE = 1
 _STRANGERS_PER_FILTER = 0.02
 
-_MAX_BOOKS = 4
-_TRIAL_PAIRS = 2000
+# Filters that share words hit and miss together, so a code has as few books as keeps each within this size.
+_MAX_WORDS = 100
+
+_TRIAL_PAIRS = 5000
 
 
 @dataclass(frozen=True)
 class FilterDesign:
-    """The shape of a set of independent codes. The codes themselves are drawn from ``seed`` wherever they are needed."""
+    """The shape of a set of independent codes, which are drawn from ``seed`` wherever they are needed."""
 
     dimension: int
     height: float
@@ -55,21 +57,22 @@ class ProductCode:
         """
         design = self._design
         scores = (vectors @ self._words).reshape(len(vectors), design.n_books, design.n_words)
-        best_first = np.argsort(-scores)
         best = scores.max(axis=2)
-        losses = best[:, :, None] - np.take_along_axis(scores, best_first, axis=2)
         slack = best.sum(axis=1) - design.height
-        rows = np.flatnonzero(slack >= 0)
-        slack, filters = slack[rows], np.zeros(len(rows), np.int64)
+        passing = np.flatnonzero(slack >= 0)
+        losses = best[passing, :, None] - scores[passing]
+        best_first = np.argsort(losses)
+        losses = np.take_along_axis(losses, best_first, axis=2)
+        rows, slack, filters = np.arange(len(passing)), slack[passing], np.zeros(len(passing), np.int64)
         # Losses and slack stay under 4, so this shift lets one sorted array serve the searches of all rows.
-        shifts = 4.0 * np.arange(len(vectors))
+        shifts = 4.0 * rows
         for book in range(design.n_books):
             ladder = (losses[:, book] + shifts[:, None]).ravel()
             counts = np.searchsorted(ladder, slack + shifts[rows], side="right") - rows * design.n_words
             rows, ranks = np.repeat(rows, counts), stretches(np.zeros_like(counts), counts)
             slack = np.maximum(np.repeat(slack, counts) - losses[rows, book, ranks], 0)
             filters = np.repeat(filters, counts) * design.n_words + best_first[rows, book, ranks]
-        return rows, filters
+        return passing[rows], filters
 
     def direction(self, number: int) -> np.ndarray:
         """Return the direction of one filter."""
@@ -94,8 +97,9 @@ def design_filters(dimension: int, n_vectors: int, cosine: float, recall: float,
     # A cap must be wide enough to hold both ends of a pair often: twice its angle, or once if that is roomy already.
     apart = math.acos(cosine)
     radius = max(wanted, min(2 * apart, roomy), apart, 0.01)
-    n_books = min(max(dimension // 4, 1), _MAX_BOOKS)
-    n_words = math.ceil((_FILTERS_PER_CODE / np.interp(radius, angles, shares)) ** (1 / n_books))
+    n_filters = _FILTERS_PER_CODE / np.interp(radius, angles, shares)
+    n_books = max(min(math.ceil(math.log(n_filters, _MAX_WORDS)), dimension // 4), 1)
+    n_words = math.ceil(n_filters ** (1 / n_books))
     design = FilterDesign(dimension, math.cos(radius), n_books, n_words, 1, seed)
 
     random, code = np.random.default_rng(seed), ProductCode(design, 0)

@@ -107,7 +107,8 @@ def _verify(members: DataFrame, cosine: float) -> DataFrame:
         for table in regrouped(batches, 4096, together="tile"):
             batch = table.combine_chunks().to_batches()[0]
             bounds = offsets_of(np.unique(batch["tile"].to_numpy(), return_counts=True)[1]).tolist()
-            found = [_links(batch[start:stop], cosine) for start, stop in zip(bounds, bounds[1:])]
+            points = _Points(batch)
+            found = [points.links(start, stop, cosine) for start, stop in zip(bounds, bounds[1:])]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["serial", "n_links", "neighbour"])
 
     placed = members.selectExpr("*", "posexplode(filters) AS (place, shared)").selectExpr(
@@ -131,21 +132,32 @@ def _verify(members: DataFrame, cosine: float) -> DataFrame:
     return tiles.mapInArrow(verify, "serial long, n_links long, neighbour long")
 
 
-def _links(tile: pa.RecordBatch, cosine: float) -> np.ndarray:
-    """Verify the pairs of one tile that share no earlier filter. Returns three rows: serials, links, neighbours."""
-    n_points = tile.num_rows
-    _, columns, counts = np.unique(tile["earlier"].flatten().to_numpy(), return_inverse=True, return_counts=True)
-    if n_points < 2 or n_points in counts:
-        return np.zeros((3, 0), np.int64)
-    owners, common = np.repeat(np.arange(n_points), tile["earlier"].value_lengths().to_numpy()), counts > 1
-    passes = np.zeros((n_points, np.count_nonzero(common)), np.float32)
-    passes[owners[common[columns]], (np.cumsum(common) - 1)[columns[common[columns]]]] = 1
-
-    vectors = unit_rows(tile["embedding"].flatten().to_numpy().reshape(n_points, -1))
-    sides, serials, loads = (tile[name].to_numpy() for name in ("side", "serial", "load"))
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    linked = (vectors[left] @ vectors[right].T >= cosine) & (passes[left] @ passes[right].T == 0)
-    a, b = np.nonzero(linked if sides.any() else np.triu(linked, 1))
-    a, b = left[a], right[b]
-    n_links = (np.bincount(a, loads[b], n_points) + np.bincount(b, loads[a], n_points)).astype(np.int64)
-    return np.stack([serials, n_links, serials[local_roots(n_points, a, b)]])[:, n_links > 0]
+class _Points:
+    """The points of consecutive tiles, as NumPy arrays."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.sides, self.serials, self.loads = (batch[name].to_numpy() for name in ("side", "serial", "load"))
+        self.values, self.earlier = (batch[name].values.to_numpy() for name in ("embedding", "earlier"))
+        self.value_at, self.earlier_at = (batch[name].offsets.to_numpy() for name in ("embedding", "earlier"))
+
+    def links(self, start: int, stop: int, cosine: float) -> np.ndarray:
+        """Verify the pairs of one tile that share no earlier filter. Returns three rows: serials, links, neighbours."""
+        n_points, none = stop - start, np.zeros((3, 0), np.int64)
+        earlier = self.earlier[self.earlier_at[start] : self.earlier_at[stop]]
+        _, columns, counts = np.unique(earlier, return_inverse=True, return_counts=True)
+        if n_points in counts:
+            return none
+        vectors = unit_rows(self.values[self.value_at[start] : self.value_at[stop]].reshape(n_points, -1))
+        sides, serials, loads = self.sides[start:stop], self.serials[start:stop], self.loads[start:stop]
+        left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+        close = (vectors[left] @ vectors[right].T >= cosine) & (sides.any() | (left[:, None] < right))
+        if not close.any():
+            return none
+
+        owners, common = np.repeat(np.arange(n_points), np.diff(self.earlier_at[start : stop + 1])), counts > 1
+        passes = np.zeros((n_points, np.count_nonzero(common)), np.float32)
+        passes[owners[common[columns]], (np.cumsum(common) - 1)[columns[common[columns]]]] = 1
+        a, b = np.nonzero(close & (passes[left] @ passes[right].T == 0))
+        a, b = left[a], right[b]
+        n_links = (np.bincount(a, loads[b], n_points) + np.bincount(b, loads[a], n_points)).astype(np.int64)
+        return np.stack([serials, n_links, serials[local_roots(n_points, a, b)]])[:, n_links > 0]
