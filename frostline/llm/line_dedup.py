@@ -2,8 +2,9 @@
 
 1. Identical lines collapse into their first occurrence, and each is split, once, into its set of words.
 2. Words are counted over all those sets, and each set is ordered rare first.
-3. Lines meet on the words of their prefixes. Length, positional and bitmap filters leave a few *suspects*.
-4. Each suspect is verified against the leading lines of its words, which settles a large family of near
+3. Lines meet on the *signatures* of their prefixes: rare words singly, others in pairs. Length, positional
+   and bitmap filters leave a few *suspects*.
+4. Each suspect is verified against the leading lines of its signatures, which settles a large family of near
    copies with work in proportion to its size. Only those that remain try all their earlier candidates.
 
 Every filter is a bound that no similar pair fails, and similarity is verified on the whole sets.
@@ -16,21 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline import storage
-from frostline.functions import exprs
+from frostline.functions import computed_once, exprs
 from frostline.llm import skew
 from frostline.llm.corpus import KEY, Corpus, with_text, words
-from frostline.llm.set_filters import HASH_BITS, LEVELS_PER_DOUBLING, Threshold
+from frostline.llm.set_filters import LEVELS_PER_DOUBLING, Threshold
 from frostline.operators.joins import shuffle_width
 
 SIMILARITY = 0.8
 
-# Words are counted in this many cells, by hash, and a table of one byte a cell goes to every task. Words
-# that share a cell seem more common than they are, which costs a few candidates and loses no match.
-RARITY_CELLS = 1 << 20
+# Words are counted in 2 ** CELL_BITS cells, by hash. For the filters, a word's *token* is its cell, below the cell's
+# rarity level; a table of those goes to every task. Words that share a cell cost a few candidates, and lose no match.
+CELL_BITS = 20
 
-# Each token flips one of 128 bits, so two sets differ in at least as many tokens as their bitmaps do in bits
+# Words that this many lines have meet only in pairs. Else the lines to try would grow in number with the corpus.
+PAIRED_COUNT = 1024
+
+# The bits of a signature. Those above hold the salt.
+_SIGNATURE_BITS = 46
+
+# Each word flips one of 128 bits, so two sets differ in at least as many words as their bitmaps do in bits
 # (Sandes, Teodoro and Melo 2020, "Bitmap filter: speeding up exact set similarity joins with bitwise operations").
-_BITMAP = ["low_bits", "high_bits"]
+# Words with less than this share of the corpus, which make up about half of it, have the first 64 bits to themselves.
+_BITMAP = ["rare_bits", "common_bits"]
+_RARE_SHARE = 2**-14
 
 
 def remove_similar_lines(
@@ -66,7 +75,7 @@ def _sifted(documents: DataFrame, columns: str, similarity: float, ignore_case:
         firsts = lines.join(_later_matches(suspects, lines, threshold, scratch), "serial", "left_anti")
         kept = firsts.select("place.*").groupBy(*KEY).agg(F.collect_list("line_no").alias("kept"))
         kept = storage.materialize(kept, "kept-lines")
-    blank = r"filter(sequence(0, size(lines) - 1), i -> NOT lines[i] RLIKE '\\S')"
+    blank = f"filter(sequence(0, size(lines) - 1), i -> {_is_blank('lines[i]')})"
     return (
         corpus.rows_with(kept, columns, how)
         .selectExpr("row", "kept", r"split(coalesce(row.text, ''), '\n') AS lines")
@@ -82,59 +91,122 @@ def _sifted(documents: DataFrame, columns: str, similarity: float, ignore_case:
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Return, for each distinct line, the ``place`` of the first of its ``copies`` and the ``hashes`` of its words."""
-    lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)").where(r"line RLIKE '\\S'")
+    lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
     # Grouping by a hash first lets the sort decide most comparisons without looking at the lines.
     firsts = lines.groupBy(F.xxhash64("line"), "line").agg(
         *exprs("min(struct(id, twin, line_no)) AS place", "count(*) AS copies")
     )
     hashes = f"array_distinct(transform({words('line')}, word -> xxhash64(word))) AS hashes"
-    return firsts.selectExpr("place", "copies", hashes)
+    return firsts.where(f"NOT {_is_blank('line')}").selectExpr("place", "copies", hashes)
+
+
+def _is_blank(line: str) -> str:
+    return rf"({line} < '!' AND NOT {line} RLIKE '\\S')"
+
+
+def _cell(word_hash: str) -> str:
+    return f"int(shiftrightunsigned({word_hash}, {64 - CELL_BITS}))"
+
+
+def _first_token(count: float) -> int:
+    """The smallest token whose cell holds about ``count`` words or more."""
+    return math.ceil(LEVELS_PER_DOUBLING * math.log2(max(count, 2))) << CELL_BITS
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """Count the words of all sets. Returns one row: the rarity ``levels`` of the cells, and the ``total``."""
-    cells = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"hash & {RARITY_CELLS - 1} AS cell", "1 AS n")
-    unused = lines.sparkSession.range(RARITY_CELLS).selectExpr("id AS cell", "0 AS n")
+    """Count the words of all sets. Returns one row: the ``tokens`` of all cells, and the ``total``."""
+    cells = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"{_cell('hash')} AS cell", "1 AS n")
+    unused = lines.sparkSession.range(1 << CELL_BITS).selectExpr("int(id) AS cell", "0 AS n")
     counts = cells.union(unused).groupBy("cell").agg(F.sum("n").alias("n"))
-    entry = f"cell * 128 + floor({LEVELS_PER_DOUBLING} * log2(least(greatest(n, 1), 1e12)))"
-    levels = f"transform(sort_array(collect_list({entry})), entry -> tinyint(entry % 128)) AS levels"
-    return counts.selectExpr(levels, "sum(n) AS total")
-
-
-def _postings(lines: DataFrame, rarity: DataFrame, threshold: Threshold) -> DataFrame:
-    """List each ``token`` of each prefix that another line may have, with its ``position`` and its line's outline."""
-    level = f"bigint(coalesce(levels[int(hash & {RARITY_CELLS - 1})], 0Y))"
-    token = f"shiftleft({level}, {HASH_BITS}) | shiftrightunsigned(hash, {64 - HASH_BITS})"
-    prefix = f"slice(sort_array(transform(hashes, hash -> {token})), 1, {threshold.prefix_length('size(hashes)')})"
-    flips = "aggregate(hashes, 0L, (bits, hash) -> IF(hash {} 0, bits ^ shiftleft(1L, int(hash & 63)), bits))"
-    bitmap = [f"{flips.format(half)} AS {name}" for half, name in zip(("<", ">="), _BITMAP)]
-    # ``levels`` is used once, so the optimizer puts the subquery in its place and no row carries a copy.
+    entries = f"sort_array(collect_list(cell * 256 + int({LEVELS_PER_DOUBLING} * log2(greatest(n, 1)))))"
+    tokens = f"transform({entries}, (entry, cell) -> shiftleft(entry % 256, {CELL_BITS}) + cell) AS tokens"
+    return counts.selectExpr(tokens, "sum(n) AS total")
+
+
+def _count_below(tokens: str, limit: int) -> str:
+    return f"int(array_position(sort_array(concat({tokens}, array({limit}))), {limit})) - 1"
+
+
+def _postings(lines: DataFrame, rarity: DataFrame, total: int, threshold: Threshold) -> DataFrame:
+    """List each ``signature`` that another line may have, with its rarest ``token``, its ``position`` and its line.
+
+    Spark interprets lambdas, for every word of the corpus here, so they do no more than they must.
+    """
+    # ``table`` is used once, so the optimizer puts the subquery in its place and no row carries a copy. Nothing
+    # may be nullable, or a join would push null checks down here that compute it all again.
+    token = f"coalesce(table[{_cell('hash')}], 0)"
+    ordered = f"sort_array(transform(coalesce(hashes, array()), hash -> {token})) AS tokens"
+    n_prefix = threshold.prefix_length("size(tokens)")
+    counts = [
+        f"{n_prefix} AS n_prefix",
+        f"{_count_below(f'slice(tokens, 1, {n_prefix})', _first_token(PAIRED_COUNT))} AS n_single",
+        f"{_count_below('tokens', _first_token(total * _RARE_SHARE))} AS n_rare",
+    ]
+    halves = ["slice(tokens, 1, n_rare)", "slice(tokens, n_rare + 1, size)"]
+    flips = "coalesce(aggregate({}, 0L, (bits, token) -> bits ^ shiftleft(1L, token)), 0) AS {}"
+    # A line so short that one common word may suffice meets on every word singly too.
+    alone = "slice(tokens, 1, IF(n_prefix = size, size, n_single))"
+    singles = f"transform({alone}, (token, i) -> struct(i AS position, token AS token, bigint(token) AS signature))"
+    signatures = f"IF(n_single = n_prefix, {singles}, concat({singles}, {_pair_signatures(threshold)})) AS signatures"
     return (
-        lines.withColumn("levels", rarity.select("levels").scalar())
-        .selectExpr("serial", "size(hashes) AS size", *bitmap, f"{prefix} AS prefix")
-        .selectExpr("serial", "size", *_BITMAP, "posexplode_outer(prefix) AS (position, token)")
-        .where(f"token >= {1 << HASH_BITS}")
+        lines.withColumn("table", rarity.select("tokens").scalar())
+        .selectExpr("serial", ordered)
+        .selectExpr("*", "size(tokens) AS size", *counts)
+        .selectExpr("serial", "size", *map(flips.format, halves, _BITMAP), signatures)
+        .selectExpr("serial", "size", *_BITMAP, "inline_outer(signatures)")
+        .where(f"token >= {1 << CELL_BITS}")
     )
 
 
-def _may_match(threshold: Threshold, a: str, b: str) -> str:
-    differing = " + ".join(f"bit_count({a}.{bits} ^ {b}.{bits})" for bits in _BITMAP)
-    most_in_common = f"shiftright({a}.size + {b}.size - ({differing}), 1)"
-    return f"{threshold.may_match(a, b)} AND {threshold.reached(most_in_common, f'{a}.size', f'{b}.size')}"
+def _pair_signatures(threshold: Threshold) -> str:
+    """SQL: the signatures that stand for the tokens of a prefix after its ``n_single`` rare ones.
+
+    The tokens are sorted into m classes and the prefix is lengthened by m, so that similar lines which share
+    no rare token share two of one class. At most m common tokens precede the second of those, which keeps a
+    positional filter. m is a power of two near the length of the prefix, and a line also uses the m of any
+    shorter line it may match. See Wang et al. (2016), "Local Similarity Search for Unstructured Text".
+    """
+
+    def scale(size: str) -> str:
+        n_prefix = threshold.prefix_length(size)
+        return f"int(log2(greatest(least({n_prefix}, {size} - {n_prefix}), 1)))"
+
+    def for_each(items: str, variables: str, lists: str) -> str:
+        return f"flatten(transform({items}, {variables} -> {lists}))"
+
+    entry = "struct(token % m AS class, n_single + i - m AS position, token AS token)"
+    by_class = f"sort_array(transform(slice(tokens, n_single + 1, n_prefix - n_single + m), (token, i) -> {entry}))"
+    borders = "filter(sequence(0, size(entries)), i -> NOT get(entries, i).class <=> get(entries, i - 1).class)"
+    members = "slice(entries, start + 1, coalesce(get(borders, nth + 1), start) - start)"
+    signature = f"shiftrightunsigned(xxhash64(m, one.token, other.token), {64 - _SIGNATURE_BITS})"
+    pair = f"struct(other.position AS position, one.token AS token, {signature} AS signature)"
+    in_class = for_each(members, "(other, i)", f"transform(slice(entries, start + 1, i), one -> {pair})")
+    in_prefix = for_each(f"array({borders})", "borders", for_each("borders", "(start, nth)", in_class))
+    class_counts = f"transform(sequence({scale('(size - n_prefix + 1)')}, {scale('size')}), n -> shiftleft(1, n))"
+    return for_each(class_counts, "m", for_each(f"array({by_class})", "entries", in_prefix))
+
+
+def _bitmaps_agree(threshold: Threshold) -> str:
+    differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in _BITMAP)
+    return threshold.allows_differing(f"({differing})", "a.size", "b.size")
 
 
 def _suspects(lines: DataFrame, rarity: DataFrame, threshold: Threshold) -> DataFrame:
     """Return the postings under which some other line passes all filters.
 
     A semi-join stops at the first such line, so it forms no pairs, and both its sides read one shuffle.
-    Postings of a token common enough to swamp a partition are scattered, and are suspects as they are.
+    Postings whose tokens are common enough to swamp a partition are salted, and are suspects as they are.
     """
-    swamping = max(rarity.select("total").first()[0] / (8 * shuffle_width(lines)), 4 * skew.SLICE_ROWS)
-    common = f"token >= {math.ceil(LEVELS_PER_DOUBLING * math.log2(swamping)) << HASH_BITS}"
-    postings = _postings(lines, rarity, threshold).selectExpr("*", f"IF({common}, serial, -1) AS salt")
-    matched = f"a.salt >= 0 OR a.serial != b.serial AND {_may_match(threshold, 'a', 'b')}"
-    condition = F.expr(f"a.token = b.token AND a.salt = b.salt AND ({matched})")
-    return postings.alias("a").join(postings.alias("b"), condition, "left_semi").drop("salt")
+    total = rarity.select("total").first()[0]
+    swamping = _first_token(max(total / (8 * shuffle_width(lines)), 4 * skew.SLICE_ROWS))
+    # Signature and salt make one number, because Spark sorts fastest on a single key. A salted key is negative.
+    salt = f"shiftleft(xxhash64(serial), {_SIGNATURE_BITS}) | shiftleft(1L, 63)"
+    key = f"IF(token < {swamping}, signature, signature | {salt}) AS key"
+    postings = _postings(lines, rarity, total, threshold).selectExpr("* EXCEPT (token, signature)", key)
+    other_line = f"a.serial != b.serial AND {threshold.may_match('a', 'b')}"
+    condition = F.expr(f"a.key = b.key AND {_bitmaps_agree(threshold)} AND (a.key < 0 OR {other_line})")
+    suspects = postings.alias("a").join(postings.alias("b"), condition, "left_semi")
+    return suspects.selectExpr("* EXCEPT (key)", f"key & {2**_SIGNATURE_BITS - 1} AS signature")
 
 
 def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Threshold, scratch: storage.Scratch) -> DataFrame:
@@ -149,15 +221,15 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Threshold,
     def distinct_pairs(candidates: DataFrame) -> DataFrame:
         return candidates.selectExpr("a.serial AS a", "b.serial AS b").distinct()
 
-    candidate = f"b.place < a.place AND {_may_match(threshold, 'a', 'b')}"
-    members = suspects.selectExpr("token", "struct(*) AS a")
-    # The leaders of a token: its earliest line, and the likeliest original of a family.
+    candidate = f"{_bitmaps_agree(threshold)} AND {threshold.may_match('a', 'b')} AND b.place < a.place"
+    members = suspects.selectExpr("signature", "struct(*) AS a")
+    # The leaders of a signature: its earliest line, and the likeliest original of a family.
     leaders = "array_distinct(array(min_by(a, a.place), min_by(a, struct(-a.copies, a.position, a.place)))) AS leaders"
-    led = scratch.store(members.groupBy("token").agg(*exprs(leaders, "count(*) AS load")))
-    proposals = skew.balanced_join(members, led, ["token"], "a.serial").selectExpr("a", "explode(leaders) AS b")
+    led = scratch.store(members.groupBy("signature").agg(*exprs(leaders, "count(*) AS load")))
+    proposals = skew.balanced_join(members, led, ["signature"], "a.serial").selectExpr("a", "explode(leaders) AS b")
     tried = scratch.store(distinct_pairs(proposals.where(candidate)))
     settled = scratch.store(verified(tried))
 
     members = scratch.store(suspects.join(settled.withColumn("settled", F.lit(True)), "serial", "left"))
-    remaining = distinct_pairs(skew.tiled_pairs(members, "token", "settled IS NULL", candidate))
+    remaining = distinct_pairs(skew.tiled_pairs(members, "signature", "settled IS NULL", candidate))
     return settled.unionByName(verified(scratch.store(remaining.join(tried, ["a", "b"], "left_anti"))))

@@ -1,13 +1,12 @@
 """The filters of an exact Jaccard join, in whole numbers so that ties at the threshold come out right.
 
 See Xiao, Wang, Lin and Yu (2008), "Efficient Similarity Joins for Near Duplicate Detection". The
-tokens of every set are sorted in one common order, rare ones first. A token is a single long: its
-*rarity level*, a logarithm of its count in the corpus, above 56 bits of its hash.
+tokens of every set are sorted in one common order, rare ones first. The high bits of a token are its
+*rarity level*, a logarithm of its count in the corpus, and the low bits come from its hash.
 """
 
 from fractions import Fraction
 
-HASH_BITS = 56
 LEVELS_PER_DOUBLING = 3
 
 
@@ -27,6 +26,10 @@ class Threshold:
         """Whether sets of these sizes with ``overlap`` common tokens are similar."""
         return f"{overlap} * {self.above + self.below}L >= ({size_a} + {size_b}) * {self.above}L"
 
+    def allows_differing(self, count: str, size_a: str, size_b: str) -> str:
+        """Whether sets of these sizes can be similar although ``count`` tokens are in only one of them."""
+        return f"{count} * {self.above + self.below}L <= ({size_a} + {size_b}) * {self.below - self.above}L"
+
     def may_match(self, a: str, b: str) -> str:
         """Length and positional filters, for sets of a ``size`` whose first common token is at a ``position``."""
         lengths = f"least({a}.size, {b}.size) * {self.below}L >= greatest({a}.size, {b}.size) * {self.above}L"

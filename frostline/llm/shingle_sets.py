@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from frostline.llm.batches import offsets_of, packed, unpacked
 from frostline.llm.corpus import KEY, Corpus
 from frostline.llm.hashing import WORDS, scramble, shingle_hashes, token_hashes
-from frostline.llm.set_filters import HASH_BITS, LEVELS_PER_DOUBLING, Threshold
+from frostline.llm.set_filters import LEVELS_PER_DOUBLING, Threshold
 from frostline.storage import Scratch
 
 BLOCK_BYTES = 4 * 1024**2
+HASH_BITS = 56
 
 # Together a 128-bit digest of a set.
 DIGEST = ["digest_low", "digest_high"]
