@@ -1,13 +1,14 @@
 """Joins and random orders that stay balanced when one key holds a large share of the rows.
 
-Only the busiest keys are split. Their list is broadcast, and never has more than ``BUSY_KEYS`` rows;
-a key that is not on it holds less than that fraction of the work. The list decides where rows go,
+Only the busiest keys are split. Their hashes go into the plan, and are never more than ``BUSY_KEYS``;
+any other key holds less than that fraction of the work. The list decides where rows go,
 never which rows come out.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from frostline.functions import exprs
@@ -39,11 +40,12 @@ def balanced_join(
     ``loads`` tells in its column ``load`` how many facts each key has; by default ``table`` does. The facts
     of a busy key are dealt into slices by the SQL ``spread_by``, and its table rows are copied to each slice.
     """
-    busy = _busiest((table if loads is None else loads).where(f"load > {SLICE_ROWS}"), keys, "load")
-    slices = F.broadcast(busy.selectExpr(*keys, f"{_slices('load', facts)} AS _slices"))
-    dealt = facts.join(slices, list(keys), "left").withColumn("_slice", _one_slice(spread_by, "_slices"))
-    copied = table.join(slices, list(keys), "left").withColumn("_slice", _every_slice("_slices"))
-    return dealt.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+    busy = _busiest(table if loads is None else loads, keys, "load")
+    if not busy:
+        return facts.join(table, list(keys), how)
+    slices = _slices(busy, keys, "load", shuffle_width(facts))
+    dealt = facts.withColumn("_slice", _one_slice(spread_by, slices))
+    return dealt.join(table.withColumn("_slice", _every_slice(slices)), [*keys, "_slice"], how).drop("_slice")
 
 
 def tiled_pairs(members: DataFrame, key: str, probes: str, condition: str) -> DataFrame:
@@ -53,20 +55,13 @@ def tiled_pairs(members: DataFrame, key: str, probes: str, condition: str) -> Da
     go to different tasks. ``members`` needs a ``serial`` column and is read several times, so store it first.
     """
     sides = members.groupBy(key).agg(*exprs(f"count_if({probes}) AS n_probes", "count(*) AS load"))
-    busy = _busiest(sides.where(f"load > {SLICE_ROWS}"), [key], "double(n_probes + 1) * load")
-    grid = busy.selectExpr(key, f"{_slices('n_probes', members)} AS _rows", f"{_slices('load', members)} AS _columns")
-    placed = members.selectExpr(key, f"{probes} AS _probes", "struct(*) AS member").join(F.broadcast(grid), key, "left")
-    left = placed.where("_probes").select(
-        key,
-        F.col("member").alias("a"),
-        _one_slice("member.serial", "_rows").alias("_row"),
-        _every_slice("_columns").alias("_column"),
+    busy = _busiest(sides, [key], "double(n_probes + 1) * load", "n_probes")
+    rows, columns = (_slices(busy, [key], count, shuffle_width(members)) for count in ("n_probes", "load"))
+    left = members.where(probes).select(
+        key, F.struct("*").alias("a"), _one_slice("serial", rows).alias("_row"), _every_slice(columns).alias("_column")
     )
-    right = placed.select(
-        key,
-        F.col("member").alias("b"),
-        _every_slice("_rows").alias("_row"),
-        _one_slice("member.serial", "_columns").alias("_column"),
+    right = members.select(
+        key, F.struct("*").alias("b"), _every_slice(rows).alias("_row"), _one_slice("serial", columns).alias("_column")
     )
     return left.join(right, [key, "_row", "_column"]).where(condition).select("a", "b")
 
@@ -92,26 +87,36 @@ def with_lots(frame: DataFrame, identity: str, seed: int, store: Store) -> DataF
     they scatter like other rows. The draw does not depend on how the input is partitioned.
     """
     table = numbered(frame.withColumn("lot", F.expr(f"xxhash64({seed}L, {identity})")), store)
-    busy = _busiest(loads_of(table, ["lot"]).where(f"load > {SLICE_ROWS}"), ["lot"], "load")
-    if crowded := [row.lot for row in busy.collect()]:
-        copies = table.where(F.col("lot").isin(crowded)).withColumn("range", F.shiftright("serial", 16))
+    if busy := _busiest(loads_of(table, ["lot"]), ["lot"], "load"):
+        crowded = _is_among(["lot"], [row.key for row in busy])
+        copies = table.where(crowded).withColumn("range", F.shiftright("serial", 16))
         copies = with_total_before(copies, range_offsets(copies, ["lot"], F.lit(1)), ["lot"], ["serial"], F.lit(1))
         scattered = copies.withColumn("lot", F.xxhash64("lot", "before")).drop("before")
-        table = table.where(~F.col("lot").isin(crowded)).unionByName(scattered)
+        table = table.where(~crowded).unionByName(scattered)
     return table.withColumn("lot", F.shiftrightunsigned("lot", 1)).drop("serial")
 
 
-def _busiest(loads: DataFrame, keys: Sequence[str], work: str) -> DataFrame:
-    return loads.orderBy(F.expr(work).desc(), *keys).limit(BUSY_KEYS)
+def _busiest(loads: DataFrame, keys: Sequence[str], work: str, *counts: str) -> list[Row]:
+    """Collect the hashed ``key``, the ``load`` and other ``counts`` of the keys with the most ``work``."""
+    heavy = loads.where(f"load > {SLICE_ROWS}").selectExpr(f"xxhash64({', '.join(keys)}) AS key", "load", *counts)
+    return heavy.orderBy(F.expr(work).desc(), "key").limit(BUSY_KEYS).collect()
 
 
-def _slices(load: str, frame: DataFrame) -> str:
-    return f"int(least({load} div {SLICE_ROWS} + 1, {2 * shuffle_width(frame)}))"
+def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def _one_slice(spread_by: str, slices: str) -> Column:
-    return F.expr(f"IF({slices} IS NULL, 0, int(pmod(xxhash64({spread_by}), {slices})))")
+def _slices(busy: Sequence[Row], keys: Sequence[str], count: str, partitions: int) -> Column:
+    """The number of slices for a row's key: a power of two, so that a few set lookups serve all busy keys."""
+    by_slices = defaultdict(list)
+    for row in busy:
+        by_slices[1 << min(row[count] // SLICE_ROWS, 2 * partitions).bit_length()].append(row.key)
+    return F.coalesce(*(F.when(_is_among(keys, hashes), slices) for slices, hashes in by_slices.items()), F.lit(1))
 
 
-def _every_slice(slices: str) -> Column:
-    return F.explode(F.expr(f"sequence(0, coalesce({slices}, 1) - 1)"))
+def _one_slice(spread_by: str, slices: Column) -> Column:
+    return F.pmod(F.expr(f"xxhash64({spread_by})"), slices).cast("int")
+
+
+def _every_slice(slices: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), slices - 1))
