@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline import storage
-from frostline.functions import computed_once, exprs
+from frostline.functions import exprs
 from frostline.llm import skew
 from frostline.llm.corpus import KEY, Corpus, with_text, words
 from frostline.llm.set_filters import LEVELS_PER_DOUBLING, Threshold
@@ -146,7 +146,8 @@ def _postings(lines: DataFrame, rarity: DataFrame, total: int, threshold: Thresh
     flips = "coalesce(aggregate({}, 0L, (bits, token) -> bits ^ shiftleft(1L, token)), 0) AS {}"
     # A line so short that one common word may suffice meets on every word singly too.
     alone = "slice(tokens, 1, IF(n_prefix = size, size, n_single))"
-    singles = f"transform({alone}, (token, i) -> struct(i AS position, token AS token, bigint(token) AS signature))"
+    singles = f"arrays_zip(slice(sequence(0, n_prefix), 1, size({alone})), {alone}, {alone})"
+    singles = f"CAST({singles} AS array<struct<position: int, token: int, signature: bigint>>)"
     signatures = f"IF(n_single = n_prefix, {singles}, concat({singles}, {_pair_signatures(threshold)})) AS signatures"
     return (
         lines.withColumn("table", rarity.select("tokens").scalar())
@@ -174,7 +175,7 @@ def _pair_signatures(threshold: Threshold) -> str:
     def for_each(items: str, variables: str, lists: str) -> str:
         return f"flatten(transform({items}, {variables} -> {lists}))"
 
-    entry = "struct(token % m AS class, n_single + i - m AS position, token AS token)"
+    entry = "struct(token % m AS class, n_single + greatest(i - m, 0) AS position, token AS token)"
     by_class = f"sort_array(transform(slice(tokens, n_single + 1, n_prefix - n_single + m), (token, i) -> {entry}))"
     borders = "filter(sequence(0, size(entries)), i -> NOT get(entries, i).class <=> get(entries, i - 1).class)"
     members = "slice(entries, start + 1, coalesce(get(borders, nth + 1), start) - start)"
@@ -230,6 +231,9 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Threshold,
     tried = scratch.store(distinct_pairs(proposals.where(candidate)))
     settled = scratch.store(verified(tried))
 
-    members = scratch.store(suspects.join(settled.withColumn("settled", F.lit(True)), "serial", "left"))
-    remaining = distinct_pairs(skew.tiled_pairs(members, "signature", "settled IS NULL", candidate))
+    # Two lines whose previous signatures agree too have met there already.
+    previous = "lag(signature) OVER (PARTITION BY serial ORDER BY position, signature) AS previous"
+    first_meeting = f"{candidate} AND (a.previous = b.previous) IS NOT TRUE"
+    members = suspects.join(settled.withColumn("settled", F.lit(True)), "serial", "left").selectExpr("*", previous)
+    remaining = distinct_pairs(skew.tiled_pairs(scratch.store(members), "signature", "settled IS NULL", first_meeting))
     return settled.unionByName(verified(scratch.store(remaining.join(tried, ["a", "b"], "left_anti"))))
