@@ -1,7 +1,8 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join. Built-in functions only.
 
-1. Identical lines collapse into their first occurrence, and each is split, once, into its set of words.
-2. Words are counted over all those sets, and each set is ordered rare first.
+1. Identical lines collapse into their first occurrence. They are stored as text, which is cheaper to split
+   again than lists of hashes are to write and read.
+2. Words are counted over all those lines, and the set of each line's words is ordered rare first.
 3. Lines meet on the *signatures* of their prefixes: rare words singly, others in pairs. Length, positional
    and bitmap filters leave a few *suspects*.
 4. Each suspect is verified against the leading lines of its signatures, which settles a large family of near
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline import storage
-from frostline.functions import exprs
+from frostline.functions import computed_once, exprs
 from frostline.llm import skew
-from frostline.llm.corpus import KEY, Corpus, with_text, words
+from frostline.llm.corpus import KEY, Corpus, with_text
 from frostline.llm.set_filters import LEVELS_PER_DOUBLING, Threshold
-from frostline.operators.joins import shuffle_width
+from frostline.operators.joins import likely_size, shuffle_width
 
 SIMILARITY = 0.8
 
@@ -29,7 +30,10 @@ SIMILARITY = 0.8
 # rarity level; a table of those goes to every task. Words that share a cell cost a few candidates, and lose no match.
 CELL_BITS = 20
 
-# Words that this many lines have meet only in pairs. Else the lines to try would grow in number with the corpus.
+# A counting task sends on a row for nearly every cell, however much it has read. So it reads this much.
+_COUNTED_BYTES = 256 * 1024**2
+
+# Words that occur this often meet only in pairs. Else the lines to try would grow in number with the corpus.
 PAIRED_COUNT = 1024
 
 # The bits of a signature. Those above hold the salt.
@@ -41,6 +45,8 @@ _SIGNATURE_BITS = 46
 _BITMAP = ["rare_bits", "common_bits"]
 _RARE_SHARE = 2**-14
 
+_WORDS = "array_remove(array_distinct(split(coalesce(line, ''), ' ')), '')"
+
 
 def remove_similar_lines(
     documents: DataFrame, similarity: float = SIMILARITY, ignore_case: bool = False, keep_empty: bool = True
@@ -72,8 +78,7 @@ def _sifted(documents: DataFrame, columns: str, similarity: float, ignore_case:
     with storage.Scratch(documents.sparkSession, "lines") as scratch:
         lines = skew.numbered(_distinct_lines(texts), scratch.store)
         suspects = scratch.store(_suspects(lines, scratch.store(_rarity(lines)), threshold))
-        firsts = lines.join(_later_matches(suspects, lines, threshold, scratch), "serial", "left_anti")
-        kept = firsts.select("place.*").groupBy(*KEY).agg(F.collect_list("line_no").alias("kept"))
+        kept = _kept_line_numbers(lines, _later_matches(suspects, lines, threshold, scratch))
         kept = storage.materialize(kept, "kept-lines")
     blank = f"filter(sequence(0, size(lines) - 1), i -> {_is_blank('lines[i]')})"
     return (
@@ -90,22 +95,31 @@ def _sifted(documents: DataFrame, columns: str, similarity: float, ignore_case:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Return, for each distinct line, the ``place`` of the first of its ``copies`` and the ``hashes`` of its words."""
+    """Return each distinct ``line``, its white space as spaces, and the ``place`` of the first of its ``copies``."""
     lines = texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
     # Grouping by a hash first lets the sort decide most comparisons without looking at the lines.
     firsts = lines.groupBy(F.xxhash64("line"), "line").agg(
         *exprs("min(struct(id, twin, line_no)) AS place", "count(*) AS copies")
     )
-    hashes = f"array_distinct(transform({words('line')}, word -> xxhash64(word))) AS hashes"
-    return firsts.where(f"NOT {_is_blank('line')}").selectExpr("place", "copies", hashes)
+    unusual = " OR ".join(f"contains(line, chr({code}))" for code in (9, 11, 12, 13))
+    spaced = rf"IF({unusual}, regexp_replace(line, '\\s', ' '), line) AS line"
+    return firsts.where(f"NOT {_is_blank('line')}").selectExpr("place", "copies", spaced)
+
+
+def _kept_line_numbers(firsts: DataFrame, removed: DataFrame) -> DataFrame:
+    """List as ``kept`` the lines among ``firsts`` but not ``removed``, for each document that has any."""
+    places = firsts.selectExpr("place.*", "false AS removed").union(removed.selectExpr("place.*", "true"))
+    kept = "array_except(collect_list(line_no), collect_list(IF(removed, line_no, NULL))) AS kept"
+    # A task has hardly two lines of one document, so gathering them before the shuffle would gain nothing.
+    return places.repartition(*KEY).groupBy(*KEY).agg(F.expr(kept)).where("size(kept) > 0")
 
 
 def _is_blank(line: str) -> str:
     return rf"({line} < '!' AND NOT {line} RLIKE '\\S')"
 
 
-def _cell(word_hash: str) -> str:
-    return f"int(shiftrightunsigned({word_hash}, {64 - CELL_BITS}))"
+def _cell(word: str) -> str:
+    return f"shiftrightunsigned(hash({word}), {32 - CELL_BITS})"
 
 
 def _first_token(count: float) -> int:
@@ -114,13 +128,15 @@ def _first_token(count: float) -> int:
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """Count the words of all sets. Returns one row: the ``tokens`` of all cells, and the ``total``."""
-    cells = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"{_cell('hash')} AS cell", "1 AS n")
-    unused = lines.sparkSession.range(1 << CELL_BITS).selectExpr("int(id) AS cell", "0 AS n")
-    counts = cells.union(unused).groupBy("cell").agg(F.sum("n").alias("n"))
-    entries = f"sort_array(collect_list(cell * 256 + int({LEVELS_PER_DOUBLING} * log2(greatest(n, 1)))))"
+    """Count the words of all stored ``lines``. Returns one row: the ``tokens`` of all cells, and the ``total``."""
+    spark = lines.sparkSession
+    lines = lines.coalesce(max(spark.sparkContext.defaultParallelism, likely_size(lines) // _COUNTED_BYTES))
+    words = lines.selectExpr("explode_outer(split(line, ' ')) AS word")
+    cells = words.selectExpr(f"{_cell('word')} AS cell").groupBy("cell").agg(F.count("*").alias("n"))
+    counts = spark.range(1 << CELL_BITS).selectExpr("int(id) AS cell").join(cells, "cell", "left")
+    entries = f"sort_array(collect_list(cell * 256 + int({LEVELS_PER_DOUBLING} * log2(coalesce(n, 1)))))"
     tokens = f"transform({entries}, (entry, cell) -> shiftleft(entry % 256, {CELL_BITS}) + cell) AS tokens"
-    return counts.selectExpr(tokens, "sum(n) AS total")
+    return counts.selectExpr(tokens, "coalesce(sum(n), 0) AS total")
 
 
 def _count_below(tokens: str, limit: int) -> str:
@@ -134,8 +150,8 @@ def _postings(lines: DataFrame, rarity: DataFrame, total: int, threshold: Thresh
     """
     # ``table`` is used once, so the optimizer puts the subquery in its place and no row carries a copy. Nothing
     # may be nullable, or a join would push null checks down here that compute it all again.
-    token = f"coalesce(table[{_cell('hash')}], 0)"
-    ordered = f"sort_array(transform(coalesce(hashes, array()), hash -> {token})) AS tokens"
+    token = f"coalesce(table[{_cell('word')}], 0)"
+    ordered = f"sort_array(transform(coalesce(words, array()), word -> {token})) AS tokens"
     n_prefix = threshold.prefix_length("size(tokens)")
     counts = [
         f"{n_prefix} AS n_prefix",
@@ -144,18 +160,27 @@ def _postings(lines: DataFrame, rarity: DataFrame, total: int, threshold: Thresh
     ]
     halves = ["slice(tokens, 1, n_rare)", "slice(tokens, n_rare + 1, size)"]
     flips = "coalesce(aggregate({}, 0L, (bits, token) -> bits ^ shiftleft(1L, token)), 0) AS {}"
-    # A line so short that one common word may suffice meets on every word singly too.
-    alone = "slice(tokens, 1, IF(n_prefix = size, size, n_single))"
-    singles = f"arrays_zip(slice(sequence(0, n_prefix), 1, size({alone})), {alone}, {alone})"
-    singles = f"CAST({singles} AS array<struct<position: int, token: int, signature: bigint>>)"
-    signatures = f"IF(n_single = n_prefix, {singles}, concat({singles}, {_pair_signatures(threshold)})) AS signatures"
+    signatures = [
+        # A line so short that one common word may suffice meets on every word singly too.
+        "slice(tokens, 1, IF(n_prefix = size, size, n_single)) AS singles",
+        f"IF(n_single = n_prefix, array(), {_pair_signatures(threshold)}) AS pairs",
+    ]
+    line = ["serial", "size", *_BITMAP]
     return (
-        lines.withColumn("table", rarity.select("tokens").scalar())
+        lines.selectExpr("serial", computed_once(f"{_WORDS} AS words"))
+        .withColumn("table", rarity.select("tokens").scalar())
         .selectExpr("serial", ordered)
         .selectExpr("*", "size(tokens) AS size", *counts)
-        .selectExpr("serial", "size", *map(flips.format, halves, _BITMAP), signatures)
-        .selectExpr("serial", "size", *_BITMAP, "inline_outer(signatures)")
+        .selectExpr("serial", "size", *map(flips.format, halves, _BITMAP), *signatures)
+        .selectExpr("*", "posexplode_outer(concat(singles, pairs.token)) AS (nth, token)")
         .where(f"token >= {1 << CELL_BITS}")
+        .selectExpr(*line, "nth", "token", "get(pairs, nth - size(singles)) AS pair")
+        .selectExpr(
+            *line,
+            "token",
+            "coalesce(pair.position, nth) AS position",
+            f"coalesce(pair.signature, token) & {2**_SIGNATURE_BITS - 1} AS signature",
+        )
     )
 
 
@@ -179,8 +204,7 @@ def _pair_signatures(threshold: Threshold) -> str:
     by_class = f"sort_array(transform(slice(tokens, n_single + 1, n_prefix - n_single + m), (token, i) -> {entry}))"
     borders = "filter(sequence(0, size(entries)), i -> NOT get(entries, i).class <=> get(entries, i - 1).class)"
     members = "slice(entries, start + 1, coalesce(get(borders, nth + 1), start) - start)"
-    signature = f"shiftrightunsigned(xxhash64(m, one.token, other.token), {64 - _SIGNATURE_BITS})"
-    pair = f"struct(other.position AS position, one.token AS token, {signature} AS signature)"
+    pair = "struct(other.position AS position, one.token AS token, xxhash64(m, one.token, other.token) AS signature)"
     in_class = for_each(members, "(other, i)", f"transform(slice(entries, start + 1, i), one -> {pair})")
     in_prefix = for_each(f"array({borders})", "borders", for_each("borders", "(start, nth)", in_class))
     class_counts = f"transform(sequence({scale('(size - n_prefix + 1)')}, {scale('size')}), n -> shiftleft(1, n))"
@@ -211,8 +235,9 @@ def _suspects(lines: DataFrame, rarity: DataFrame, threshold: Threshold) -> Data
 
 
 def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Threshold, scratch: storage.Scratch) -> DataFrame:
-    """Return the ``serial`` of the lines that are similar to an earlier one."""
-    lines = scratch.store(lines.join(suspects.select("serial").distinct(), "serial"))
+    """Return the ``place`` of the lines that are similar to an earlier one."""
+    lines = lines.join(suspects.select("serial").distinct(), "serial")
+    lines = scratch.store(lines.selectExpr("* EXCEPT (line)", f"transform({_WORDS}, word -> xxhash64(word)) AS hashes"))
     suspects, sets = scratch.store(suspects.join(lines.drop("hashes"), "serial")), lines.select("serial", "hashes")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -236,4 +261,5 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, threshold: Threshold,
     first_meeting = f"{candidate} AND (a.previous = b.previous) IS NOT TRUE"
     members = suspects.join(settled.withColumn("settled", F.lit(True)), "serial", "left").selectExpr("*", previous)
     remaining = distinct_pairs(skew.tiled_pairs(scratch.store(members), "signature", "settled IS NULL", first_meeting))
-    return settled.unionByName(verified(scratch.store(remaining.join(tried, ["a", "b"], "left_anti"))))
+    matches = settled.unionByName(verified(scratch.store(remaining.join(tried, ["a", "b"], "left_anti"))))
+    return lines.join(matches, "serial").select("place")

@@ -40,9 +40,9 @@ def test_every_similar_pair_shares_a_signature_that_passes_the_filters(spark, mo
     originals = [prose(chance, n_words) for n_words in [*range(1, 30), 45, 50, 90, 100]]
     texts = [edited(chance, text, chance.randrange(len(text.split()) // 3 + 2)) for text in originals * 20]
     table = small_table(spark, enumerate(texts), "id int, text string").selectExpr("*", "0 AS twin")
-    lines = materialize(line_dedup._distinct_lines(table).selectExpr("place.id AS serial", "hashes"), "lines")
+    lines = materialize(line_dedup._distinct_lines(table).selectExpr("place.id AS serial", "line"), "lines")
     rarity = materialize(line_dedup._rarity(lines), "rarity")
-    sets = {serial: set(hashes) for serial, hashes in lines.collect()}
+    sets = {serial: set(brute_force.words(line)) for serial, line in lines.collect()}
     pairs = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.permutations(sets, 2)}
     for similarity in (0.25, 0.5, 0.8, 0.9):
         threshold = Threshold(similarity)
@@ -75,8 +75,8 @@ def test_ties_at_the_threshold_and_odd_rows(spark):
 
 
 def test_the_self_join_computes_its_postings_once_and_no_row_carries_the_rarity_table(large, capsys):
-    lines = materialize(large.range(2).selectExpr("id AS serial", "array(1L, 2L, 3L) AS hashes"), "lines")
-    rarity = materialize(large.range(1).selectExpr("array(shiftleft(3, 20)) AS tokens", "6L AS total"), "rarity")
+    lines = materialize(large.range(2).selectExpr("id AS serial", "'a b c' AS line"), "lines")
+    rarity = materialize(line_dedup._rarity(lines), "rarity")
     suspects = line_dedup._suspects(lines, rarity, Threshold(0.8))
     assert len(suspects.collect()) == 2
     suspects.explain()
