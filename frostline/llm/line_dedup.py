@@ -1,7 +1,7 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join. Built-in functions only.
 
-1. Identical lines collapse into their first occurrence. They are stored as text, which is cheaper to split
-   again than lists of hashes are to write and read.
+1. Identical lines collapse into their first occurrence. They are stored as text, which takes less disk
+   than the hashes of their words.
 2. Words are counted over all those lines, and the set of each line's words is ordered rare first.
 3. Lines meet on the *signatures* of their prefixes: rare words singly, others in pairs. Length, positional
    and bitmap filters leave a few *suspects*.
