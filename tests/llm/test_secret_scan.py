@@ -109,9 +109,9 @@ def test_patterns_counts_and_digests(spark, tmp_path):
     expected = {
         None: "",
         "": "",
-        f"😀 Token' = \"{'ab' * 12}\"": "assign:12:36,hex:12:36",
-        f"API_KEY:abcde passwd=abcdef {'a' * 23} {access[:-1]} x{access}": "assign:21:27,access:73:93",
-        "token=token=a, ſecret=abcdefg, secret=token: abcdefg": "assign:6:13",
+        f"😀 Token' = \"{'ab' * 12}\"": "assign:2:36,hex:12:36",
+        f"API_KEY:abcde passwd=abcdef {'a' * 23} {access[:-1]} x{access}": "assign:14:27,access:73:93",
+        "token=token=a, ſecret=abcdefg, secret=token: abcdefg": "assign:0:13",
         "x " * 500_000 + b64(RSA): f"rsa_key:1000000:{1_000_000 + len(b64(RSA))}",
     }
     entries = [*enumerate(expected), (None, ""), (None, "")]
@@ -123,6 +123,12 @@ def test_patterns_counts_and_digests(spark, tmp_path):
         assert tuple(row) == (doc_id, *counts, brute_force.sha256(by_pattern.encode()), expected[text])
 
 
+def test_an_assignment_is_reported_from_its_keyword_on_but_judged_by_its_value():
+    text = "é my_password = 'abcdef', password = 'abcde'"
+    assert find_secrets(text) == [("assign", 5, 23)]
+    assert find_secrets(text, values_only=True) == [("assign", 17, 23)]
+
+
 def test_overlapping_findings_are_masked_as_one(spark):
     table = documents(spark, [(1, f"é token={'ab' * 12}, {armoured(RSA)}"), (2, None), *[(None, "clean")] * 2])
     masked = redact_secrets(table, "*")
