@@ -9,6 +9,9 @@ from pyspark.sql.types import AtomicType
 
 MAX_SALTS = 64
 
+# Sorting and grouping this many narrow rows takes a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
 
 def lookup(
     facts: DataFrame,
@@ -88,6 +91,14 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(frame: DataFrame, n_rows: int) -> int:
+    """The partitions that keep every core busy with ``n_rows`` rows, and give none much over ``ROWS_PER_TASK``.
+
+    Adaptive execution goes by compressed bytes, and narrow rows take some thirty times as much in memory.
+    """
+    return max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def likely_size(frame: DataFrame) -> int:
     """Guess the bytes in ``frame``: the planner's size, which joins inflate, but no more than its sources hold."""
     plan = _plan(frame)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import in_hours
+from frostline.operators.joins import tasks_for
 from frostline.operators.readings import dated, usable
 from frostline.operators.slices import IN_SLICE, ROWS_PER_SLICE, distinct_points
 
@@ -52,34 +53,40 @@ def stuck_sensor_runs(
     """List the long runs of equal temperatures in which each point follows the last ``within_hours``."""
     is_long = f"points >= {min_points} AND last_at - first_at >= INTERVAL {min_hours} HOURS"
 
+    def breaks(other_celsius: str, silence: str) -> str:
+        return f"(temperature_celsius = {other_celsius} AND {silence} <= INTERVAL {within_hours} HOURS) IS NOT TRUE"
+
     def starts_run(start: str, end: str, window: str) -> str:
-        same = f"temperature_celsius = lag(temperature_celsius) {window}"
-        return f"if({same} AND {start} - lag({end}) {window} <= INTERVAL {within_hours} HOURS, 0, 1) AS starts"
+        return breaks(f"lag(temperature_celsius) {window}", f"{start} - lag({end}) {window}") + " AS starts"
 
+    ends_run = breaks(f"lead(temperature_celsius) {IN_SLICE}", f"lead(observed_at) {IN_SLICE} - observed_at")
+    # The first and the last point of a piece tell all about it, so no task keeps a table of its pieces.
     pieces = (
         distinct_points(usable(readings), rows_per_slice=rows_per_slice)
         .selectExpr(
             "*",
             starts_run("observed_at", "observed_at", IN_SLICE),
+            f"{ends_run} AS ends",
+            f"row_number() {IN_SLICE} AS place",
             f"lead(observed_at) {IN_SLICE} IS NULL AS ends_slice",
         )
-        .selectExpr("*", f"sum(starts) {IN_SLICE} AS run")
-        .groupBy("station_id", "slice", "run", "temperature_celsius")
-        .agg(
-            *exprs(
-                "min(observed_at) AS first_at",
-                "max(observed_at) AS last_at",
-                "count(*) AS points",
-                "bool_or(ends_slice) AS ends_slice",
-            )
+        .where("starts != ends OR place = 1 OR ends_slice")
+        .selectExpr(
+            "*",
+            f"if(starts, observed_at, lag(observed_at) {IN_SLICE}) AS first_at",
+            "observed_at AS last_at",
+            f"if(starts, 1L, place - lag(place) {IN_SLICE} + 1L) AS points",
         )
-        .where(f"run = 1 OR ends_slice OR ({is_long})")
+        .selectExpr("*", "points = place AS opens_slice")
+        .where(f"ends AND (opens_slice OR ends_slice OR ({is_long}))")
+        .select("station_id", "first_at", "last_at", "temperature_celsius", "points", "opens_slice")
     )
     # Only the first piece of a slice can continue the piece before it.
     in_station = "OVER (PARTITION BY station_id ORDER BY first_at)"
     return (
-        pieces.selectExpr("*", starts_run("first_at", "last_at", in_station))
-        .selectExpr("*", f"sum(if(run = 1, starts, 1)) {in_station} AS whole_run")
+        pieces.repartition(tasks_for(readings, readings.count()), "station_id")
+        .selectExpr("*", starts_run("first_at", "last_at", in_station))
+        .selectExpr("*", f"sum(int(starts OR NOT opens_slice)) {in_station} AS whole_run")
         .groupBy("station_id", "whole_run", "temperature_celsius")
         .agg(*exprs("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(points) AS points"))
         .where(is_long)

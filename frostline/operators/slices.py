@@ -2,7 +2,8 @@
 
 A slice is a week of one station, or less if the station's busiest week has more than
 ``rows_per_slice`` readings. A single shuffle both merges the repeats of a time and brings each
-slice together, so windows and partial aggregates over slices need no further one.
+slice together, so windows and partial aggregates over slices need no further one. The number of
+tasks follows the number of rows, so the memory of one does not grow with the table.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from frostline import storage
 from frostline.functions import exprs
 from frostline.functions.calendar import EPOCH, day_number
-from frostline.operators.joins import lookup
+from frostline.operators.joins import lookup, tasks_for
 
 ROWS_PER_SLICE = 200_000
 
@@ -42,21 +43,28 @@ def merge_repeats(rows: DataFrame, merges: dict[str, str], rows_per_slice: int =
         groups = frame.groupBy(*(name for name in frame.columns if name not in merges))
         return groups.agg(*exprs(*(f"{merge}({name}) AS {name}" for name, merge in merges.items())))
 
-    busy, meter = storage.metered(_busy_stations(rows, rows_per_slice), "count(*) AS stations")
-    busy = storage.materialize(busy, "busy-stations")
+    figures = ["coalesce(sum(n_rows), 0) AS n_rows", f"count_if(busiest_week > {rows_per_slice}) AS busy_stations"]
+    loads, meter = storage.metered(_station_loads(rows), *figures)
+    loads = storage.materialize(loads, "station-loads")
     sliced = rows.selectExpr("*", _slice(_WEEK))
-    if meter.get["stations"]:
+    if meter.get["busy_stations"]:
+        busy = storage.materialize(_busy_stations(loads, rows_per_slice), "busy-stations")
         # A busy station may owe its size to one time, which no slicing splits, so its repeats are merged first.
         crowded = merged(lookup(rows, busy, ["station_id"]))
         narrow = crowded.selectExpr(*rows.columns, _slice(f"bigint(observed_at - {EPOCH}) div slice_seconds"))
         sliced = lookup(sliced, busy, ["station_id"], "left_anti").unionByName(narrow)
-    return merged(sliced.select("slice", *rows.columns).repartition("slice", "station_id"))
+    tasks = tasks_for(rows, meter.get["n_rows"])
+    return merged(sliced.select("slice", *rows.columns).repartition(tasks, "slice", "station_id"))
 
 
-def _busy_stations(rows: DataFrame, rows_per_slice: int) -> DataFrame:
-    weeks = rows.groupBy(*exprs("station_id", _WEEK)).count().where(f"count > {rows_per_slice}")
-    seconds = f"ceil({_WEEK_SECONDS * rows_per_slice}L / max(count)) AS slice_seconds"
-    return weeks.groupBy("station_id").agg(*exprs(seconds))
+def _station_loads(rows: DataFrame) -> DataFrame:
+    weeks = rows.groupBy(*exprs("station_id", _WEEK)).count()
+    return weeks.groupBy("station_id").agg(*exprs("sum(count) AS n_rows", "max(count) AS busiest_week"))
+
+
+def _busy_stations(loads: DataFrame, rows_per_slice: int) -> DataFrame:
+    seconds = f"ceil({_WEEK_SECONDS * rows_per_slice}L / busiest_week) AS slice_seconds"
+    return loads.where(f"busiest_week > {rows_per_slice}").selectExpr("station_id", seconds)
 
 
 def _slice(number: str) -> str:
