@@ -100,18 +100,23 @@ def reporting_gaps(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
     The median is exact. Intervals of up to an hour can be no gaps, so they shrink to a count per
     length before a station's intervals meet; longer ones are bounded by the hours in the calendar.
     """
-    is_long = "length > INTERVAL 1 HOUR"
+    is_long, tasks = "length > INTERVAL 1 HOUR", tasks_for(readings, readings.count())
     end = f"if(length IS NULL OR {is_long} OR ends_slice, observed_at, NULL) AS end"
     intervals = (
         distinct_points(dated(readings), rows_per_slice=rows_per_slice)
         .selectExpr(
+            "slice",
             "station_id",
             "observed_at",
             f"observed_at - lag(observed_at) {IN_SLICE} AS length",
             f"lead(observed_at) {IN_SLICE} IS NULL AS ends_slice",
         )
-        .groupBy(*exprs("station_id", "length", end))
+        .groupBy(*exprs("slice", "station_id", "length", end))
         .agg(*exprs("count(*) AS n"))
+        .repartition(tasks, "station_id", "length")
+        .groupBy("station_id", "length", "end")
+        .agg(*exprs("sum(n) AS n"))
+        .repartition(tasks, "station_id")
     )
     stitched = "coalesce(length, end - lag(end) OVER (PARTITION BY station_id ORDER BY end))"
     by_station = "OVER (PARTITION BY station_id)"

@@ -31,3 +31,10 @@ def test_stuck_runs_are_found_and_stitched_in_tasks_of_bounded_size(spark, readi
     runs = sequences.stuck_sensor_runs(readings.selectExpr("*", "double(hour div 50) AS temperature_celsius"))
     assert fixed_shuffles(runs, capsys) == [(key, tasks_needed(spark)) for key in ("slice", "station_id")]
     assert rows(runs, "points") == [(50,)] * (readings.count() // 50)
+
+
+def test_gaps_are_counted_and_ranked_in_tasks_of_bounded_size(spark, readings, capsys):
+    delayed = "observed_at + if(hour < 50, 0, 2) * INTERVAL 1 HOUR AS observed_at"
+    gaps = sequences.reporting_gaps(readings.selectExpr("station_id", delayed, "0D AS temperature_celsius"))
+    assert fixed_shuffles(gaps, capsys) == [(key, tasks_needed(spark)) for key in ("slice", "station_id", "station_id")]
+    assert rows(gaps, "gap_hours", "cadence_hours") == [(3.0, 1.0)] * 10
