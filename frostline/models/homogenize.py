@@ -3,18 +3,20 @@
 import itertools
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from frostline import storage
-from frostline.functions import exprs
+from frostline.functions import exprs, sphere
 from frostline.operators.climate import find_splits
-from frostline.operators.joins import lookup
+from frostline.operators.joins import tasks_for
 from frostline.operators.nearest import nearest_neighbours
 
 logger = logging.getLogger(__name__)
@@ -30,8 +32,14 @@ MIN_STEP_CELSIUS = 0.5
 # A place has settled when a pass moves its adjustments by less than this, on average over its months.
 SETTLED_CELSIUS = 0.01
 
-_COMPARISON = pa.struct(
+# Places that lie close together are compared in one block. They share most of their neighbours, so a record
+# goes to a block or two instead of to every place that it is a neighbour of.
+PLACES_PER_BLOCK = 256
+
+_STATE = pa.schema(
     {
+        "serial": pa.int64(),
+        "blocks": pa.list_(pa.int64()),
         "offsets": pa.list_(pa.float64()),
         "gain": pa.float64(),
         "pull": pa.float64(),
@@ -41,6 +49,13 @@ _COMPARISON = pa.struct(
 )
 
 
+class _Blocks(NamedTuple):
+    """The anomalies that each block compares, and the number of tasks that they are dealt to."""
+
+    series: DataFrame
+    tasks: int
+
+
 def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf) -> DataFrame:
     """Adjust each place's record to the level of its latest site, by comparison with its neighbours.
 
@@ -56,13 +71,14 @@ def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf
     """
     # A place's record is one row of arrays, which the calendar bounds.
     in_order = "sort_array(collect_list(struct(year * 12 + month AS step, date_month, value, anomaly))) AS months"
-    untouched = ["array_repeat(0D, size(months)) AS offsets", "1D AS gain", "double('inf') AS pull"]
-    records = anomalies.groupBy("climate_id").agg(*exprs(in_order)).selectExpr("*", *untouched)
+    records = anomalies.groupBy("climate_id").agg(*exprs(in_order))
     with storage.Scratch(anomalies.sparkSession, "homogenization") as scratch:
-        records = scratch.store(records)
-        recorded = places.join(records, "climate_id", "left_semi")
-        links = nearest_neighbours(recorded, NEIGHBOURS, max_km, "climate_id").select("climate_id", "neighbour_id")
-        records = storage.materialize(_settle(records, scratch.store(links), scratch), "homogenized")
+        records = _in_blocks(scratch.store(records), places, max_km, scratch)
+        untouched = ["array_repeat(0D, size(months)) AS offsets", "1D AS gain", "double('inf') AS pull"]
+        states = scratch.store(records.selectExpr("serial", "blocks", *untouched))
+        with _held_in_blocks(records) as blocks:
+            settled = records.join(_settle(states, blocks, scratch), "serial")
+        records = storage.materialize(settled.select("climate_id", "months", "offsets", "neighbours"), "homogenized")
     return (
         records.selectExpr(
             "climate_id", "element_at(offsets, -1) AS latest", "inline(arrays_zip(months, offsets, neighbours))"
@@ -79,52 +95,98 @@ def homogenize(anomalies: DataFrame, places: DataFrame, max_km: float = math.inf
     )
 
 
-def _settle(records: DataFrame, links: DataFrame, scratch: storage.Scratch) -> DataFrame:
-    """Realign the records until a pass moves none of them; return the records that this pass started from."""
-    records = scratch.store(_realign(records, links))
+def _in_blocks(records: DataFrame, places: DataFrame, max_km: float, scratch: storage.Scratch) -> DataFrame:
+    """Store each record with a ``serial``, the places ``around`` it, its ``home`` block and all ``blocks`` it is in."""
+    recorded = scratch.store(places.join(records, "climate_id", "left_semi"))
+    links = nearest_neighbours(recorded, NEIGHBOURS, max_km, "climate_id")
+    around = links.groupBy("climate_id").agg(*exprs("collect_list(neighbour_id) AS around"))
+    positions = recorded.groupBy("climate_id").agg(*exprs(f"min(struct({', '.join(sphere.z_order())})) AS position"))
+    homes = scratch.store(
+        scratch.store(records.select("climate_id").join(positions.join(around, "climate_id"), "climate_id", "left"))
+        .orderBy("position", "climate_id")
+        .selectExpr("climate_id AS place", "around", "monotonically_increasing_id() AS serial")
+        .selectExpr("*", f"serial div {PLACES_PER_BLOCK} AS home")
+    )
+    needed = homes.selectExpr("explode(around) AS place", "home").union(homes.select("place", "home"))
+    blocks = needed.groupBy("place").agg(*exprs("collect_set(home) AS blocks"))
+    routes = homes.join(blocks, "place", "left").selectExpr("* EXCEPT (blocks)", "nvl(blocks, array(home)) AS blocks")
+    return scratch.store(records.join(routes, exprs("climate_id <=> place")).drop("place"))
+
+
+@contextmanager
+def _held_in_blocks(records: DataFrame) -> Iterator[_Blocks]:
+    """Deal the anomalies to their blocks and keep them there, so that a pass has only the offsets to send."""
+    tasks = tasks_for(records, records.selectExpr("coalesce(sum(size(months) * bigint(size(blocks))), 0)").first()[0])
+    at_home = [f"if(block = home, {name}, NULL) AS {name}" for name in ("around", "blocks")]
+    series = _dealt(records, tasks, "climate_id", "months.step", "months.anomaly", *at_home).persist()
+    try:
+        yield _Blocks(series, tasks)
+    finally:
+        series.unpersist()
+
+
+def _dealt(frame: DataFrame, tasks: int, *columns: str) -> DataFrame:
+    copies = frame.selectExpr("*", "explode(blocks) AS block")
+    return copies.selectExpr("block", "serial", *columns).repartition(tasks, "block")
+
+
+def _settle(states: DataFrame, blocks: _Blocks, scratch: storage.Scratch) -> DataFrame:
+    """Realign the records until a pass moves none of them; return the states that this pass started from."""
+    states = scratch.store(_realign(states, blocks))
     for number in itertools.count(2):
-        realigned = scratch.store(_realign(records, links))
+        realigned = scratch.store(_realign(states, blocks))
         moving = realigned.where(f"change >= {SETTLED_CELSIUS}").count()
         logger.info("Pass %d moved %d places", number, moving)
         if not moving:
-            return records
-        records = realigned
+            return states
+        states = realigned
 
 
-def _realign(records: DataFrame, links: DataFrame) -> DataFrame:
+def _realign(states: DataFrame, blocks: _Blocks) -> DataFrame:
     """Estimate anew the ``offsets`` of each record: how far each stretch of it lies above the aligned neighbours."""
+    dealt = _dealt(states, blocks.tasks, "offsets", "gain", "pull").groupBy("block")
+    return blocks.series.groupBy("block").cogroup(dealt).applyInArrow(_realign_block, from_arrow_schema(_STATE))
 
-    @F.arrow_udf(from_arrow_type(_COMPARISON))
-    def compare(own: pa.Array, around: pa.Array) -> pa.Array:
-        return pa.array([_compare(record, others.values or []) for record, others in zip(own, around)], _COMPARISON)
 
-    series = "struct(months.step, months.anomaly, offsets)"
-    own = f"struct({series} AS series, gain, pull)"
-    offered = records.selectExpr("climate_id AS neighbour_id", f"{series} AS series")
-    linked = lookup(links, offered, ["neighbour_id"])
-    around = linked.groupBy("climate_id").agg(*exprs("collect_list(series) AS around"))
-    compared = records.join(around, "climate_id", "left").withColumn("result", compare(*exprs(own, "around")))
-    return compared.selectExpr("climate_id", "months", "result.*")
+def _realign_block(series: pa.Table, states: pa.Table) -> pa.Table:
+    """Compare a block's own records. Its neighbours from other blocks have a row too, with null ``blocks``."""
 
+    def split(lists: pa.ChunkedArray, values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())[:-1])
 
-def _compare(record: pa.StructScalar, others: Sequence[pa.StructScalar]) -> dict:
-    """Move a record's offsets the share ``gain`` of the way to where its neighbours pull them.
+    series, states = series.sort_by("serial"), states.sort_by("serial")
+    months, columns = np.unique(pc.list_flatten(series["step"]).to_numpy(), return_inverse=True)
+    columns = split(series["step"], columns)
+    anomalies, offsets = (
+        split(lists, pc.list_flatten(lists).to_numpy()) for lists in (series["anomaly"], states["offsets"])
+    )
+    around = split(series["around"], pc.index_in(pc.list_flatten(series["around"]), series["climate_id"]).to_numpy())
+    aligned = np.full((len(series), len(months)), np.nan)
+    for row, own in enumerate(columns):
+        aligned[row, own] = anomalies[row] - offsets[row]
+    gains, pulls = states["gain"].to_pylist(), states["pull"].to_pylist()
+    compared = [
+        record | _compare(anomalies[row], offsets[row], aligned[around[row]][:, columns[row]], gains[row], pulls[row])
+        for row, record in enumerate(series.select(["serial", "blocks"]).to_pylist())
+        if record["blocks"]
+    ]
+    return pa.Table.from_pylist(compared, _STATE)
+
+
+def _compare(
+    anomalies: np.ndarray, old_offsets: np.ndarray, aligned: np.ndarray, gain: float, last_pull: float
+) -> dict:
+    """Move a record's offsets the share ``gain`` of the way to where its ``aligned`` neighbours pull them.
 
     Neighbours can push a doubtful step back and forth for ever. So whenever the ``pull`` fails to
     shrink, the gain is halved. One of the two keeps falling, and with it the move.
     """
-    steps, anomalies, old_offsets = (column.values.to_numpy() for column in record["series"].values())
-    aligned = np.full((len(others), len(steps)), np.nan)
-    for row, other in zip(aligned, others):
-        their_steps, their_anomalies, their_offsets = (column.values.to_numpy() for column in other.values())
-        _, mine, theirs = np.intersect1d(steps, their_steps, assume_unique=True, return_indices=True)
-        row[mine] = (their_anomalies - their_offsets)[theirs]
     neighbours = np.isfinite(aligned).sum(axis=0)
-    differences, enough = np.full(len(steps), np.nan), neighbours >= MIN_NEIGHBOURS
+    differences, enough = np.full(len(anomalies), np.nan), neighbours >= MIN_NEIGHBOURS
     if enough.any():
-        differences[enough] = anomalies[enough] - np.nanmedian(aligned[:, enough], axis=0)
+        differences[enough] = anomalies[enough] - _medians(aligned[:, enough])
     move = np.nan_to_num(_stepwise_level(differences) - old_offsets, posinf=0, neginf=0)
-    pull, gain, last_pull = np.abs(move - move[-1]).mean(), record["gain"].as_py(), record["pull"].as_py()
+    pull = np.abs(move - move[-1]).mean()
     if pull >= SETTLED_CELSIUS:
         gain, last_pull = gain / 2 if pull > (1 - gain / 2) * last_pull else gain, pull
     return {
@@ -136,6 +198,12 @@ def _compare(record: pa.StructScalar, others: Sequence[pa.StructScalar]) -> dict
     }
 
 
+def _medians(values: np.ndarray) -> np.ndarray:
+    """The median of each column without its NaNs. ``np.nanmedian`` is slow on matrices this small."""
+    ordered, counts, columns = np.sort(values, axis=0), (~np.isnan(values)).sum(axis=0), np.arange(values.shape[1])
+    return (ordered[(counts - 1) // 2, columns] + ordered[counts // 2, columns]) / 2
+
+
 def _stepwise_level(differences: np.ndarray) -> np.ndarray:
     """The mean of each stretch between steps, for every month; one without a difference takes that of its stretch."""
     compared = np.flatnonzero(~np.isnan(differences))

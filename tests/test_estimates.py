@@ -245,6 +245,20 @@ def test_one_more_pass_moves_no_place_after_homogenization(spark, sample_dir, mo
     assert len(moves) > 10 and max(moves) < homogenization.SETTLED_CELSIUS
 
 
+def test_a_record_goes_to_few_blocks_and_their_size_does_not_matter(spark, sample_dir, monkeypatch):
+    settle, copies = homogenization._settle, []
+
+    def count_copies_and_settle(states, blocks, scratch):
+        copies.append(blocks.series.count() / states.count())
+        return settle(states, blocks, scratch)
+
+    monkeypatch.setattr(homogenization, "_settle", count_copies_and_settle)
+    in_one_block = climate.homogenize_history(spark, sample_dir).toArrow()
+    monkeypatch.setattr(homogenization, "PLACES_PER_BLOCK", 16)
+    assert_same_rows(climate.homogenize_history(spark, sample_dir).toArrow(), in_one_block)
+    assert copies[0] == 1 < copies[1] < homogenization.NEIGHBOURS / 4
+
+
 def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
     with pytest.raises(ArithmeticError, match="did not converge"):
