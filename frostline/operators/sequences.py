@@ -30,13 +30,15 @@ def temperature_spikes(
         AND observed_at - previous_at <= INTERVAL {within_hours} HOURS
         AND next_at - observed_at <= INTERVAL {within_hours} HOURS"""
     # Rows inside a slice are complete and stay in it; the edge rows of a station form one more group.
-    edges = "OVER (PARTITION BY station_id, if(at_edge, NULL, slice) ORDER BY observed_at)"
+    edges = "OVER (PARTITION BY station_id, inner_slice ORDER BY observed_at)"
     stitched = [f"coalesce({name}, {offset} {edges}) AS {name}" for name, offset in adjacent.items()]
     return (
         distinct_points(usable(readings), rows_per_slice=rows_per_slice)
         .selectExpr("*", *(f"{offset} {IN_SLICE} AS {name}" for name, offset in adjacent.items()))
         .selectExpr("*", "previous_at IS NULL OR next_at IS NULL AS at_edge")
         .where(f"at_edge OR ({is_spike})")
+        .selectExpr("* EXCEPT (at_edge, slice)", "if(at_edge, NULL, slice) AS inner_slice")
+        .repartition(tasks_for(readings, readings.count()), "station_id", "inner_slice")
         .selectExpr("station_id", "observed_at", "temperature_celsius", *stitched)
         .where(is_spike)
         .drop("previous_at", "next_at")

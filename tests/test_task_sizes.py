@@ -38,3 +38,9 @@ def test_gaps_are_counted_and_ranked_in_tasks_of_bounded_size(spark, readings, c
     gaps = sequences.reporting_gaps(readings.selectExpr("station_id", delayed, "0D AS temperature_celsius"))
     assert fixed_shuffles(gaps, capsys) == [(key, tasks_needed(spark)) for key in ("slice", "station_id", "station_id")]
     assert rows(gaps, "gap_hours", "cadence_hours") == [(3.0, 1.0)] * 10
+
+
+def test_spikes_are_found_and_stitched_in_tasks_of_bounded_size(spark, readings, capsys):
+    spikes = sequences.temperature_spikes(readings.selectExpr("*", "if(hour = 96, 20D, 0D) AS temperature_celsius"))
+    assert fixed_shuffles(spikes, capsys) == [(key, tasks_needed(spark)) for key in ("slice", "station_id")]
+    assert rows(spikes, "temperature_celsius", "previous_celsius", "next_celsius") == [(20.0, 0.0, 0.0)] * 10
