@@ -7,6 +7,7 @@ import random
 import pytest
 
 from frostline.functions.csv_text import MISSING_TOKENS
+from frostline.operators import payloads, text_quality
 from frostline.operators.csv_blocks import CsvColumn, missing_counts, parse_texts, typed_values
 from frostline.operators.extracts import decode_readings, standardize
 from frostline.operators.files import screen_files
@@ -84,6 +85,20 @@ def test_files_read_in_splits_equal_texts_read_whole(spark, tmp_path):
     assert rows(profile_blocks(split.where("state = 'sound'"), "file_name"), *expected.columns) == rows(expected)
 
 
+def test_a_long_payload_is_profiled_in_pieces_to_the_same_figures(spark, monkeypatch):
+    lines = [f'2023-01-0{1 + n % 2 * 3}, " {n % 3} ","a,""b"' for n in range(40)]
+    lines += ['" 2023-01-02 ",99," NA ",x', "2023-02-30,1x", ',"",é,']
+    bodies = ["\n".join(["Date/Time,Temp (°C),Note,Note", *lines]), "Date/Time,Temp (°C)", "a\nNA", None]
+    texts = table(spark, "place_files", [{"file_name": str(n), "csv_text": body} for n, body in enumerate(bodies)])
+    texts = texts.withColumnRenamed("csv_text", "body")
+    whole = payloads.profile_payloads(texts, ["file_name"])
+    figures = rows(whole.where("file_name = '0'"), "* EXCEPT (file_name, missing_dates)")
+    assert figures == [(43, {"Date/Time": 1, "Temp (°C)": 1, "Note": 2}, 4, 1, 1)]
+    monkeypatch.setattr(payloads, "LONG_PAYLOAD_BYTES", 10)
+    monkeypatch.setattr(text_quality, "LINES_PER_PIECE", 7)
+    assert rows(payloads.profile_payloads(texts, ["file_name"])) == rows(whole)
+
+
 def test_names_are_stored_and_read_as_they_are(spark, tmp_path):
     plain = ["station_%37_2023.csv", "100% a+b.txt", "気" * 80 + ".txt"]
     escaped = ["_a:b", ".", "~%~YQ==~%~", "%~%~%"]
