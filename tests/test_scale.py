@@ -10,6 +10,7 @@ from frostline.operators.joins import lookup, product, salted_join
 from frostline.operators.ordering import number_rows
 from frostline.operators.reports import extreme_high_temps
 from frostline.operators.slices import IN_SLICE, distinct_points
+from frostline.plans.transform import roll_up_folder
 from frostline.queries import downloads, files, monthly, quality, spatial, weather
 from frostline.sources.tables import read_table
 from tests.support import rows
@@ -117,6 +118,22 @@ def test_merging_repeats_and_a_window_over_slices_share_one_shuffle(spark, sampl
     assert plan_of(points.selectExpr(f"lag(observed_at) {IN_SLICE}")).count("Exchange") == 1
 
 
+def test_a_folder_of_small_files_is_rolled_up_in_few_tasks(spark, tmp_path):
+    session, context, n_files = spark.newSession(), spark.sparkContext, 320 * spark.sparkContext.defaultParallelism
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    (tmp_path / "landing").mkdir()
+    for station in range(n_files):
+        (tmp_path / f"landing/station_{station}_2023.csv").write_bytes("Date/Time,Temp (°C)\n2023-01-01,1".encode())
+    context.setLocalProperty("spark.jobGroup.id", "small-files")
+    try:
+        assert roll_up_folder(session, str(tmp_path / "landing"), str(tmp_path))[1] == n_files
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("small-files") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= n_files / 64
+
+
 def test_rows_are_numbered_across_many_ranges(large):
     frame = large.range(1000).selectExpr("string(id % 3) AS kind", "id")
     numbered = number_rows(frame, ["-id"], within=["kind"])
