@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from frostline import storage
 from frostline.models.linear import fit_least_squares
 from frostline.models.seasonal import damped_curves, expected
-from frostline.operators.joins import lookup
+from frostline.operators.joins import tasks_for
 from frostline.operators.nearest import with_neighbour_median
 
 logger = logging.getLogger(__name__)
@@ -15,11 +15,11 @@ logger = logging.getLogger(__name__)
 # The straight line between the anomalies of the known days ``before`` and ``after`` a day.
 _BRIDGE = "(before.anomaly + (after.anomaly - before.anomaly) * (day - before.day) / (after.day - before.day))"
 
-# Evidence about a day's anomaly. What a known day tells fades with its distance.
-FEATURES = {
-    "fading_bridge": f"{_BRIDGE} * pow(0.7, least(day - before.day, after.day - day) - 1)",
-    "neighbour_surprise": "coalesce(neighbour_median, 0)",
-}
+# What a known day tells fades with its distance.
+_FADING_BRIDGE = f"{_BRIDGE} * pow(0.7, least(day - before.day, after.day - day) - 1)"
+
+# Evidence about a day's anomaly.
+FEATURES = {"fading_bridge": "fading_bridge", "neighbour_surprise": "coalesce(neighbour_median, 0)"}
 
 
 def impute_missing_days(daily: DataFrame, neighbours: DataFrame, folder: str, held_back_day: int = 15) -> DataFrame:
@@ -36,7 +36,9 @@ def impute_missing_days(daily: DataFrame, neighbours: DataFrame, folder: str, he
     daily = storage.materialize(daily.select("station_id", "observed_date", "daily_avg"), "daily-means")
     known = daily.where(f"NOT {is_held_back}")
     curves = storage.store(damped_curves(known), f"{folder}/curves")
-    days = _known_days_and_holes(lookup(known, curves, ["station_id"]))
+    # The calendar bounds a station's days, so one shuffle by station serves the curves, the years and the months.
+    by_station = known.repartition(tasks_for(daily, daily.count()), "station_id")
+    days = _known_days_and_holes(by_station.join(curves, "station_id"))
     days = storage.materialize(
         with_neighbour_median(days, neighbours, "surprise").selectExpr(
             "station_id",
@@ -52,8 +54,9 @@ def impute_missing_days(daily: DataFrame, neighbours: DataFrame, folder: str, he
     model.save(spark, f"{folder}/model.json")
 
     actuals = daily.where(is_held_back).withColumnRenamed("daily_avg", "actual")
+    tested = days.where(is_held_back).join(actuals, ["station_id", "observed_date"], "left")
     filled, error = storage.metered(
-        days.join(actuals, ["station_id", "observed_date"], "left").selectExpr(
+        tested.unionByName(days.where(f"NOT {is_held_back}"), allowMissingColumns=True).selectExpr(
             "station_id",
             "observed_date",
             f"coalesce(daily_avg, seasonal + {model.score}) AS daily_avg",
@@ -70,7 +73,7 @@ def impute_missing_days(daily: DataFrame, neighbours: DataFrame, folder: str, he
 
 
 def _known_days_and_holes(known: DataFrame) -> DataFrame:
-    """Return each known day and each day of the hole after it, with the known days on both sides."""
+    """Return each known day and each day of the hole after it, with what the known days on both sides tell."""
     in_year = "OVER (PARTITION BY station_id, year(observed_date) ORDER BY observed_date)"
     point = f"struct(unix_date(observed_date) AS day, daily_avg - {expected('observed_date')} AS anomaly)"
     return (
@@ -86,5 +89,9 @@ def _known_days_and_holes(known: DataFrame) -> DataFrame:
             "if(day = point.day, earlier, point) AS before",
             "after",
         )
-        .selectExpr("*", f"daily_avg - seasonal - {_BRIDGE} AS surprise")
+        .selectExpr(
+            "* EXCEPT (day, before, after)",
+            f"{_FADING_BRIDGE} AS fading_bridge",
+            f"daily_avg - seasonal - {_BRIDGE} AS surprise",
+        )
     )

@@ -73,27 +73,35 @@ def with_neighbour_median(daily: DataFrame, neighbours: DataFrame, value: str) -
     key of a lookup.
     """
     month = ["station_id", "month"]
-    # A month's days are listed in order, with a bit mask of the dates that they stand for.
+    carried = ["observed_date", *(f"`{name}`" for name in daily.columns if name not in ("station_id", "observed_date"))]
+    # Each column of a month is one list in order of date, with a bit mask of the dates that they stand for.
+    lists = ", ".join(f"days.{name} AS {name}" for name in carried)
     months = storage.materialize(
-        daily.selectExpr("station_id", "observed_date", f"{value} AS value", "struct(*) AS entry")
-        .groupBy(*exprs("station_id", "trunc(observed_date, 'month') AS month"))
+        daily.groupBy(*exprs("station_id", "trunc(observed_date, 'month') AS month"))
         .agg(
             *exprs(
-                f"sort_array(collect_list(struct({day_bit('observed_date')} AS bit, value, entry))) AS days",
+                f"sort_array(collect_list(struct({', '.join(carried)}))) AS days",
                 f"bit_or({day_bit('observed_date')}) AS mask",
             )
-        ),
+        )
+        .selectExpr(*month, "mask", f"struct({lists}) AS days"),
         "station-months",
     )
     wanted = months.select(*month).join(neighbours.select("station_id", "neighbour_id"), "station_id")
-    offered = months.selectExpr("station_id AS neighbour_id", "month", "struct(mask, days.value) AS other")
+    offered = months.selectExpr("station_id AS neighbour_id", "month", f"struct(mask, days.{value} AS value) AS other")
     around = lookup(wanted, offered, ["neighbour_id", "month"]).groupBy(*month)
-    same_date = "if(other.mask & day.bit = 0, NULL, other.value[bit_count(other.mask & (day.bit - 1))])"
+    same_date = "if(other.mask & bit = 0, NULL, other.value[bit_count(other.mask & (bit - 1))])"
     values = f"sort_array(array_compact(transform(coalesce(around, array()), other -> {same_date})))"
+    by_day = f"transform(transform(days.observed_date, day -> {day_bit('day')}), bit -> {values})"
+    zipped = f"arrays_zip({', '.join(f'days.{name}' for name in carried)}, {by_day})"
     return (
         months.join(around.agg(*exprs("collect_list(other) AS around")), month, "left")
-        .selectExpr(f"inline(transform(days, day -> struct(day.entry AS entry, {values} AS values)))")
-        .selectExpr("entry.*", "size(values) AS neighbours", f"{numbers.sorted_median('values')} AS neighbour_median")
+        .selectExpr("station_id", f"inline({zipped}) AS ({', '.join(carried)}, _values)")
+        .selectExpr(
+            *(f"`{name}`" for name in daily.columns),
+            "size(_values) AS neighbours",
+            f"{numbers.sorted_median('_values')} AS neighbour_median",
+        )
     )
 
 

@@ -9,6 +9,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from frostline import storage
 from frostline.frames import small_table
 from frostline.models import faults, linear
 from frostline.models import homogenize as homogenization
@@ -259,6 +260,18 @@ def test_a_record_goes_to_few_blocks_and_their_size_does_not_matter(spark, sampl
     assert copies[0] == 1 < copies[1] < homogenization.NEIGHBOURS / 4
 
 
+def test_imputation_carries_only_four_numbers_a_day_past_the_neighbours(spark, sample_dir, monkeypatch):
+    materialize, schemas = storage.materialize, {}
+
+    def note_schema(frame, label):
+        schemas[label] = frame.schema.simpleString()
+        return materialize(frame, label)
+
+    monkeypatch.setattr(storage, "materialize", note_schema)
+    assert estimates.impute_missing_days(spark, sample_dir).count() > 0
+    assert schemas["station-months"].count("double") == 4 and schemas["station-months"].count("station_id") == 1
+
+
 def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
     with pytest.raises(ArithmeticError, match="did not converge"):
