dedupe_readings: shuffle one copy less of each temperature

Symptom: Choosing the latest deliveries took so much disk that the job was stopped on 0.10 GB of readings.
Evidence: Its first shuffle wrote 598 MB. Each row held a finite temperature both as the tie-breaker and again among the row's own columns.
Fix: The row's own copy is left out when it equals the tie-breaker, and is put back in the winner. Stored rows and ties are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 915 -> 965 s, shuffle 6.45 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.10 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5969 -> 5013 s, shuffle 52.71 -> 35.77 GB, spill 0.00 -> 0.00 GB, read 25.20 -> 13.59 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 865 -> 810 s, shuffle 5.76 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.38 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -1,6 +1,7 @@
 """Rules that a reading must obey, repeated deliveries, and monthly figures without either."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from frostline.frames import require_columns
 from frostline.functions import exprs, numbers
@@ -62,6 +63,8 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
     return (
         dated(readings)
         .selectExpr("*", f"{_VALUE} AS _value")
+        # A finite temperature crosses the shuffle as ``_value`` alone, and is put back afterwards.
+        .withColumn("temperature_celsius", F.expr("if(_value IS NULL, temperature_celsius, NULL)"))
         .groupBy(*_READING)
         .agg(
             *exprs(
@@ -70,7 +73,9 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
                 "min(_value) != max(_value) AS disputed",
             )
         )
-        .selectExpr(*winner, "deliveries", "disputed")
+        .selectExpr(*winner, "deliveries", "disputed", "winner._value")
+        .withColumn("temperature_celsius", F.coalesce("_value", "temperature_celsius"))
+        .drop("_value")
     )
 
 
