dedupe_readings: recount only disputes among three or more deliveries

Symptom: The job read five times as many rows as its input has.
Evidence: It scanned the readings twice and the stored winners three times (58,952,362 rows for 11,888,253), and shuffled every usable reading again to count the temperatures of disputed times.
Fix: Two deliveries that disagree had two temperatures, so only larger disputes are set aside and recounted. When they come from few stations, the second scan is filtered to those.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 915 -> 965 s, shuffle 6.45 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.10 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5969 -> 5013 s, shuffle 52.71 -> 35.77 GB, spill 0.00 -> 0.00 GB, read 25.20 -> 13.59 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 865 -> 810 s, shuffle 5.76 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.38 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -7,7 +7,7 @@ from frostline.frames import require_columns
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import MONTH_LABEL, MONTH_OF_READING
 from frostline.operators.clipping import weighted_bands
-from frostline.operators.joins import lookup
+from frostline.operators.joins import lookup, narrow_scan
 from frostline.operators.readings import HAS_TEMPERATURE, dated, usable
 from frostline.operators.slices import merge_repeats
 from frostline.schemas import EXTRACT
@@ -82,15 +82,18 @@ def latest_deliveries(readings: DataFrame) -> DataFrame:
 def with_distinct_temperatures(winners: DataFrame, readings: DataFrame) -> DataFrame:
     """Add to the stored :func:`latest_deliveries` of ``readings`` how many different temperatures each had.
 
-    Only the few disputed readings need counting. Their keys are stored, so that the planner sees how
-    few they are and spares the others a second shuffle.
+    Deliveries that agree had one temperature, and two that disagree had two. Only disputes among more
+    need counting. They are stored, so that the planner sees their size, and only their stations are read
+    again. A dispute without a station matches no delivery and is left out.
     """
-    disputed = winners.where("disputed")
-    values = usable(readings).select(*_READING, "temperature_celsius")
-    delivered = lookup(values, materialize(disputed.select(*_READING), "disputed-times"), _READING)
+    is_unclear = "disputed AND (deliveries > 2 OR station_id IS NULL)"
+    unclear = materialize(winners.where(is_unclear), "unclear-disputes")
+    values = narrow_scan(usable(readings).select(*_READING, "temperature_celsius"), unclear, "station_id")
+    delivered = lookup(values, unclear.select(*_READING), _READING)
     counts = delivered.groupBy(*_READING).agg(*exprs("count(DISTINCT temperature_celsius) AS distinct_temperatures"))
-    agreed = winners.where("disputed IS NOT TRUE").selectExpr("*", "nvl2(disputed, 1L, 0L) AS distinct_temperatures")
-    return agreed.unionByName(disputed.join(counts, _READING))
+    evident = "CASE WHEN disputed THEN 2L WHEN NOT disputed THEN 1L ELSE 0L END AS distinct_temperatures"
+    clear = winners.where(f"({is_unclear}) IS NOT TRUE").selectExpr("*", evident)
+    return clear.unionByName(unclear.join(counts, _READING))
 
 
 def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS) -> DataFrame:

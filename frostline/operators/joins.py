@@ -12,6 +12,9 @@ MAX_SALTS = 64
 # Sorting and grouping this many narrow rows takes a few hundred MB.
 ROWS_PER_TASK = 1_000_000
 
+# A filter travels with every task, so its list of keys has to stay short.
+KEYS_PER_FILTER = 1000
+
 
 def lookup(
     facts: DataFrame,
@@ -58,6 +61,16 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_scan(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Before an inner join, filter ``facts`` on the values of ``key`` in the stored ``dimension``, if they are few.
+
+    Unlike the join, the filter reaches the Parquet scan, which skips the row groups and pages without those values.
+    An empty dimension needs no filter, since adaptive execution drops its join altogether.
+    """
+    values = [row[key] for row in dimension.select(key).distinct().take(KEYS_PER_FILTER + 1)]
+    return facts.where(F.col(key).isin(values)) if 0 < len(values) <= KEYS_PER_FILTER else facts
+
+
 def product(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Pair every row of ``facts`` with every row of ``dimension``, for the few results that are defined so.
 

@@ -2,25 +2,55 @@
 
 import pytest
 
-from frostline.operators import cleaning
-from tests.support import INF, NAN, reading, rows, table
+from frostline.operators import cleaning, joins
+from frostline.plans import checks
+from frostline.queries import quality, quality_sql
+from tests.support import INF, NAN, add_file, assert_same_rows, reading, rows, run_sql, table
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame):
-        frame.explain()
+    def explain(frame, mode="simple"):
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
 
 
+def deliveries(*sent):
+    """The temperatures that stations 0, 1 and so on sent for one and the same time."""
+    return [reading(station, "2023-01-01", value) for station, values in enumerate(sent) for value in values]
+
+
 def test_a_winner_gets_back_the_temperature_that_was_left_out_of_the_shuffle(spark, plan_of):
-    sent = [[1.5, 2.5], [-0.0], [None, INF, NAN], [None, -INF], [None], [INF, 999.9]]
-    deliveries = [reading(station, "2023-01-01", value) for station, values in enumerate(sent) for value in values]
-    readings = table(spark, "observations", deliveries).repartition(3)
+    sent = deliveries([1.5, 2.5], [-0.0], [None, INF, NAN], [None, -INF], [None], [INF, 999.9])
+    readings = table(spark, "observations", sent).repartition(3)
     winners = cleaning.latest_deliveries(readings)
     assert "if (isnull(_value" in plan_of(winners)
     assert winners.columns == [*readings.columns, "deliveries", "disputed"]
     kept = [str(value) for _, value in rows(winners, "station_id", "temperature_celsius")]
     assert kept == ["2.5", "-0.0", "nan", "-inf", "None", "999.9"]
+
+
+def test_a_dispute_between_two_deliveries_needs_no_second_look_at_the_readings(spark, tmp_path, plan_of):
+    add_file(tmp_path, "observations", deliveries([1.0, 2.0], [1.0, 1.0, 1.0], [None, NAN], [0.0, -0.0], [1.0, INF]))
+    result = quality.dedupe_readings(spark, str(tmp_path))
+    assert [distinct for *_, distinct in rows(result)] == [2, 1, 0, 1, 1]
+    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize(("n_keys", "filtered"), [(3, True), (2, False)])
+def test_larger_disputes_are_counted_from_their_own_stations(large, tmp_path, plan_of, monkeypatch, n_keys, filtered):
+    monkeypatch.setattr(joins, "KEYS_PER_FILTER", n_keys)
+    sent = deliveries([1.0, 2.0, 3.0], [1.0, 2.0, NAN], [0.0, -0.0, 5.0, 5.0, None], [1.0, 2.0], [4.0])
+    add_file(tmp_path, "observations", [*sent, reading(0, None, 7.0), reading(0, "2023-01-02", 7.0)])
+    result = quality.dedupe_readings(large, str(tmp_path))
+    assert ("In(station_id, [0,1,2])" in plan_of(result, "formatted")) == filtered
+    assert_same_rows(result.toArrow(), run_sql(quality_sql.DEDUPE_READINGS, tmp_path))
+
+
+def test_readings_without_a_station_are_stored_and_reported_unless_disputed(spark, tmp_path):
+    sent = [reading(None, day, value) for day, value in [("2023-01-01", 1.0), ("2023-01-01", 2.0), ("2023-01-02", 3.0)]]
+    result = checks.dedupe_readings(table(spark, "observations", sent), str(tmp_path))
+    assert rows(result, "temperature_celsius", "distinct_temperatures") == [(3.0, 1)]
+    assert rows(spark.read.parquet(str(tmp_path / "latest")), "temperature_celsius") == [(2.0,), (3.0,)]
