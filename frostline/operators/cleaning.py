@@ -103,14 +103,10 @@ def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS)
     the outliers of the month. After the first step the readings shrink to a count per value.
     """
     month = ["station_id", "year", "month"]
-    deliveries = dated(readings).selectExpr(
-        *_READING,
-        f"struct(received_at, {_VALUE} AS value) AS winner",
-        f"nvl2({_VALUE}, 1L, 0L) AS raw_count",
-        f"{_VALUE} AS raw_sum",
-    )
+    deliveries = dated(readings).selectExpr("station_id", "observed_at", "received_at", f"{_VALUE} AS value")
+    terms = {"winner": "struct(received_at, value)", "raw_count": "nvl2(value, 1L, 0L)", "raw_sum": "value"}
     histogram = materialize(
-        merge_repeats(deliveries, {"winner": "max", "raw_count": "sum", "raw_sum": "sum"})
+        merge_repeats(deliveries, {"winner": "max", "raw_count": "sum", "raw_sum": "sum"}, terms=terms)
         .selectExpr("*", "winner.value AS kept")
         .groupBy(*exprs("station_id", *MONTH_OF_READING, f"if({numbers.is_plausible('kept')}, kept, NULL) AS value"))
         .agg(*exprs("count(*) AS weight", "sum(raw_count) AS raw_count", "sum(raw_sum) AS raw_sum")),

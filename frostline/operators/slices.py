@@ -32,29 +32,39 @@ def distinct_points(
     return merge_repeats(rows, {"temperature_celsius": "max"}, rows_per_slice)
 
 
-def merge_repeats(rows: DataFrame, merges: dict[str, str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def merge_repeats(
+    rows: DataFrame, merges: dict[str, str], rows_per_slice: int = ROWS_PER_SLICE, terms: dict[str, str] | None = None
+) -> DataFrame:
     """Merge the rows that differ only in the columns of ``merges``, and add their ``slice``.
 
     ``merges`` names an aggregate for each of those columns that can be applied to its own results,
     such as ``max`` or ``sum``. Rows need a ``station_id`` and an ``observed_at``.
+
+    With ``terms``, all rows of a station and time are merged, and each column of ``merges`` is computed
+    from its SQL there. That happens after the shuffle, so the columns need not cross it.
     """
+    keys = ["observed_at", "station_id"] if terms else [name for name in rows.columns if name not in merges]
+    themselves = {name: name for name in merges}
+    terms = terms or themselves
 
-    def merged(frame: DataFrame) -> DataFrame:
-        groups = frame.groupBy(*(name for name in frame.columns if name not in merges))
-        return groups.agg(*exprs(*(f"{merge}({name}) AS {name}" for name, merge in merges.items())))
+    def merged(frame: DataFrame, by: list[str], values: dict[str, str]) -> DataFrame:
+        aggregates = (f"{merge}({values[name]}) AS {name}" for name, merge in merges.items())
+        return frame.groupBy(*by).agg(*exprs(*aggregates))
 
     figures = ["coalesce(sum(n_rows), 0) AS n_rows", f"count_if(busiest_week > {rows_per_slice}) AS busy_stations"]
     loads, meter = storage.metered(_station_loads(rows), *figures)
     loads = storage.materialize(loads, "station-loads")
-    sliced = rows.selectExpr("*", _slice(_WEEK))
-    if meter.get["busy_stations"]:
-        busy = storage.materialize(_busy_stations(loads, rows_per_slice), "busy-stations")
-        # A busy station may owe its size to one time, which no slicing splits, so its repeats are merged first.
-        crowded = merged(lookup(rows, busy, ["station_id"]))
-        narrow = crowded.selectExpr(*rows.columns, _slice(f"bigint(observed_at - {EPOCH}) div slice_seconds"))
-        sliced = lookup(sliced, busy, ["station_id"], "left_anti").unionByName(narrow)
     tasks = tasks_for(rows, meter.get["n_rows"])
-    return merged(sliced.select("slice", *rows.columns).repartition(tasks, "slice", "station_id"))
+    if not meter.get["busy_stations"]:
+        return merged(_in_slices(rows, _WEEK, tasks), ["slice", *keys], terms)
+    busy = storage.materialize(_busy_stations(loads, rows_per_slice), "busy-stations")
+    quiet = _in_slices(lookup(rows, busy, ["station_id"], "left_anti"), _WEEK, tasks)
+    quiet = quiet.selectExpr("slice", *keys, *(f"{term} AS {name}" for name, term in terms.items()))
+    # A busy station may owe its size to one time, which no slicing splits, so its repeats are merged first.
+    crowded = merged(lookup(rows, busy, ["station_id"]), [*keys, "slice_seconds"], terms)
+    narrow = _in_slices(crowded, f"bigint(observed_at - {EPOCH}) div slice_seconds", tasks).drop("slice_seconds")
+    # Both sides are partitioned alike, and the union keeps that partitioning.
+    return merged(quiet.unionByName(narrow), ["slice", *keys], themselves)
 
 
 def _station_loads(rows: DataFrame) -> DataFrame:
@@ -67,6 +77,6 @@ def _busy_stations(loads: DataFrame, rows_per_slice: int) -> DataFrame:
     return loads.where(f"busiest_week > {rows_per_slice}").selectExpr("station_id", seconds)
 
 
-def _slice(number: str) -> str:
+def _in_slices(rows: DataFrame, number: str, tasks: int) -> DataFrame:
     # Spark sorts fastest when the first key tells groups apart. The hash is one-to-one within a station.
-    return f"xxhash64(station_id, {number}) AS slice"
+    return rows.selectExpr(f"xxhash64(station_id, {number}) AS slice", "*").repartition(tasks, "slice", "station_id")

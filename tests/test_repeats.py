@@ -1,11 +1,16 @@
 """Jobs that remove repeated deliveries: their results on odd rows, and how much they read and shuffle."""
 
+import re
+from functools import partial
+
 import pytest
 
-from frostline.operators import cleaning, joins
+from frostline import storage
+from frostline.operators import cleaning, joins, slices
 from frostline.plans import checks
 from frostline.queries import quality, quality_sql
-from tests.support import INF, NAN, add_file, assert_same_rows, reading, rows, run_sql, table
+from frostline.sources.tables import read_table
+from tests.support import INF, NAN, add_file, assert_same_rows, at, reading, rows, run_sql, table
 
 
 @pytest.fixture
@@ -54,3 +59,37 @@ def test_readings_without_a_station_are_stored_and_reported_unless_disputed(spar
     result = checks.dedupe_readings(table(spark, "observations", sent), str(tmp_path))
     assert rows(result, "temperature_celsius", "distinct_temperatures") == [(3.0, 1)]
     assert rows(spark.read.parquet(str(tmp_path / "latest")), "temperature_celsius") == [(2.0,), (3.0,)]
+
+
+def test_cleaning_shuffles_bare_readings(large, sample_dir, plan_of, monkeypatch):
+    plans = []
+
+    def materialize(frame, label):
+        plans.append(plan_of(frame))
+        return storage.materialize(frame, label)
+
+    monkeypatch.setattr(cleaning, "materialize", materialize)
+    quality.cleaned_monthly_rollup(large, sample_dir)
+    assert not re.search("winner|raw_", plans[0].rpartition("Exchange")[2])
+
+
+@pytest.mark.parametrize("rows_per_slice", [3, slices.ROWS_PER_SLICE])
+def test_a_month_is_cleaned_alike_whole_or_in_slices(large, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(cleaning, "merge_repeats", partial(slices.merge_repeats, rows_per_slice=rows_per_slice))
+    january = {f"2023-01-{1 + 3 * step:02}": value for step, value in enumerate([0.0, -0.0] * 5 + [11.0])}
+    sent = [reading(station, day, value) for station in (None, 1) for day, value in january.items()]
+    sent += [reading(1, "2023-02-01", 5.0), reading(1, "2023-02-01", NAN, received_at=at("2023-02-02"))]
+    sent += [reading(1, "2024-01-31", 3.0), reading(1, "2024-01-31", 9.0, received_at=None)]
+    sent += [reading(1, None, 1.0), reading(2, "2023-01-01", None), reading(2, "2023-01-02", INF)]
+    assert rows(cleaning.cleaned_monthly_rollup(table(large, "observations", sent * 2))) == [
+        (None, "2023-01", 22, 1.0, 11, 1.0, 0.0, 11.0),
+        (1, "2023-01", 22, 1.0, 10, 0.0, 0.0, 0.0),
+        (1, "2023-02", 2, 5.0, 0, None, None, None),
+        (1, "2024-01", 4, 6.0, 1, 3.0, 3.0, 3.0),
+    ]
+
+
+def test_a_window_over_slices_needs_no_shuffle_when_a_station_is_busy(spark, sample_dir, plan_of):
+    points = slices.distinct_points(read_table(spark, sample_dir, "observations"), rows_per_slice=100)
+    after_union, union, _ = plan_of(points.selectExpr(f"lag(observed_at) {slices.IN_SLICE}")).partition("Union")
+    assert union and "Exchange" not in after_union
