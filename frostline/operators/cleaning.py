@@ -11,7 +11,7 @@ from frostline.operators.joins import lookup, narrow_scan
 from frostline.operators.readings import HAS_TEMPERATURE, dated, usable
 from frostline.operators.slices import merge_repeats
 from frostline.schemas import EXTRACT
-from frostline.storage import materialize
+from frostline.storage import materialize, metered
 
 # Each rule is true for a reading that breaks it. A null or NaN measure breaks none.
 RULES = {
@@ -29,6 +29,8 @@ _BREAKS_ANY = "(" + " OR ".join(f"({rule})" for rule in RULES.values()) + ") IS
 _VALUE = numbers.finite("temperature_celsius")
 # Time comes first because Spark sorts these groups, and sorts fastest on a varied first key.
 _READING = ["observed_at", "station_id"]
+# A join key with this many rows is too small a part of a task to be worth spreading.
+_VALUES_PER_SALT = 10_000
 
 
 def split_by_rules(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,18 +107,21 @@ def cleaned_monthly_rollup(readings: DataFrame, sigmas: float = numbers.SIGMAS)
     month = ["station_id", "year", "month"]
     deliveries = dated(readings).selectExpr("station_id", "observed_at", "received_at", f"{_VALUE} AS value")
     terms = {"winner": "struct(received_at, value)", "raw_count": "nvl2(value, 1L, 0L)", "raw_sum": "value"}
-    histogram = materialize(
+    counts, meter = metered(
         merge_repeats(deliveries, {"winner": "max", "raw_count": "sum", "raw_sum": "sum"}, terms=terms)
         .selectExpr("*", "winner.value AS kept")
         .groupBy(*exprs("station_id", *MONTH_OF_READING, f"if({numbers.is_plausible('kept')}, kept, NULL) AS value"))
         .agg(*exprs("count(*) AS weight", "sum(raw_count) AS raw_count", "sum(raw_sum) AS raw_sum")),
-        "month-histogram",
+        "approx_count_distinct(value) AS n_values",
     )
+    histogram = materialize(counts, "month-histogram")
+    # Each salt costs a copy of every band, and no month has more different values than the whole table.
+    salts = min(1 + meter.get["n_values"] // _VALUES_PER_SALT, 16)
     bands = weighted_bands(histogram.where("value IS NOT NULL"), month).select(*month, "centre", "deviation")
     clean = f"if({numbers.is_outlier('value', 'centre', 'deviation', sigmas)}, NULL, value) AS clean"
     clean_mean = "try_divide(sum(clean * weight), sum(if(clean IS NULL, 0, weight)))"
     return (
-        lookup(histogram, bands, month, "left", salts=16)
+        lookup(histogram, bands, month, "left", salts=salts)
         .selectExpr("*", clean)
         .groupBy(*month)
         .agg(

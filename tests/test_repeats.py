@@ -89,6 +89,24 @@ def test_a_month_is_cleaned_alike_whole_or_in_slices(large, monkeypatch, rows_pe
     ]
 
 
+@pytest.mark.parametrize(("n_values", "salts"), [(500, 1), (25_000, 3), (200_000, 16)])
+def test_bands_are_copied_only_as_often_as_the_values_of_a_month_need(large, plan_of, n_values, salts):
+    readings = large.range(n_values).selectExpr(
+        "1L AS station_id",
+        "TIMESTAMP_NTZ '2023-01-01 00:00:00' + id * INTERVAL 1 SECOND AS observed_at",
+        "observed_at AS received_at",
+        f"id / {n_values} AS temperature_celsius",
+    )
+    months = cleaning.cleaned_monthly_rollup(readings)
+    assert re.search(rf"pmod\(xxhash64\(.*\), {salts}\) as int\) AS _salt", plan_of(months))
+    assert rows(months, "raw_count", "clean_count") == [(n_values, n_values)]
+
+
+def test_cleaning_no_dated_readings_gives_no_months(large):
+    for sent in ([], [reading(1, None, 1.0)]):
+        assert rows(cleaning.cleaned_monthly_rollup(table(large, "observations", sent))) == []
+
+
 def test_a_window_over_slices_needs_no_shuffle_when_a_station_is_busy(spark, sample_dir, plan_of):
     points = slices.distinct_points(read_table(spark, sample_dir, "observations"), rows_per_slice=100)
     after_union, union, _ = plan_of(points.selectExpr(f"lag(observed_at) {slices.IN_SLICE}")).partition("Union")
