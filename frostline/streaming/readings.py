@@ -1,17 +1,22 @@
 """Jobs on a stream of readings."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from frostline import storage
 from frostline.concurrency import side_by_side
+from frostline.frames import small_table
 from frostline.functions import exprs, numbers
 from frostline.functions.calendar import DATE_OF_READING, MONTH_OF_READING, absent_dates
 from frostline.operators.history import records
-from frostline.operators.joins import lookup
+from frostline.operators.joins import advised_bytes, lookup
 from frostline.operators.quality import BAND
 from frostline.operators.readings import plausible, usable
 from frostline.operators.rollup import MERGED_TALLY, TALLY, TALLY_MEAN
 from frostline.operators.sequences import daily_periods, merge_periods
+from frostline.operators.slices import ROWS_PER_SLICE
 from frostline.schemas import EXTRACT, MONTHLY_FIGURES
 from frostline.sinks.upserts import UpsertTable, start_table
 from frostline.streaming.jobs import StreamJob, keep_aggregate, keep_rows, start_batches
@@ -19,6 +24,9 @@ from frostline.streaming.jobs import StreamJob, keep_aggregate, keep_rows, start
 # The table of distinct readings is partitioned by year and by this many hash buckets of the station.
 STATION_BUCKETS = 16
 
+# A station, a time and a temperature take eight bytes each.
+_POINT_BYTES = 24
+
 
 def keep_quality_profile(readings: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each extract's record count, null temperatures, missing days and outlier band current.
@@ -98,15 +106,18 @@ def append_distinct(readings: DataFrame, folder: str, every: str | None = None)
         return storage.read_if_present(spark, path, points.schema)
 
     def append(arrived: DataFrame, _batch: int, store: storage.Store) -> None:
-        fresh = arrived.distinct()
+        fresh, loads = arrived, _partition_loads(arrived)
+        if busy := {load.bucket for load in loads if load.busiest_month > ROWS_PER_SLICE}:
+            # A busy station may owe its size to one reading, whose copies must not all meet in one task.
+            is_busy = F.col("bucket").isin(busy)
+            fresh = arrived.where(~is_busy).unionByName(arrived.where(is_busy).distinct())
         if storage.exists(spark, path):
             fresh, known = store(fresh), stored().selectExpr("*", DATE_OF_READING)
             for name, values in zip(reach, fresh.selectExpr(*(f"collect_set({name})" for name in reach)).first()):
                 known = known.where(known[name].isin(values))
             days = fresh.selectExpr("station_id", DATE_OF_READING).distinct()
             fresh = fresh.join(lookup(known, days, days.columns, "left_semi"), fresh.columns, "left_anti")
-        in_order = fresh.hint("rebalance", "year", "bucket").sortWithinPartitions(*reach)
-        in_order.write.partitionBy("year", "bucket").mode("append").parquet(path)
+        _distinct_in_order(fresh, loads).write.partitionBy("year", "bucket").mode("append").parquet(path)
 
     return StreamJob([start_batches(points, append, folder, every)], lambda: stored().drop(*reach))
 
@@ -155,3 +166,34 @@ def keep_reporting_periods(
         table.apply(batch, merge_periods(table.read(fresh.select("station_id")).unionByName(fresh), within_hours))
 
     return StreamJob([start_batches(readings.select("station_id", "observed_at"), merge, folder, every)], table.read)
+
+
+def _partition_loads(points: DataFrame) -> list[Row]:
+    """Count the points of each year and bucket, and those of its busiest station-month."""
+    months = points.groupBy("year", "bucket", "month", "station_id").count()
+    return months.groupBy("year", "bucket").agg(*exprs("sum(count) AS n_rows", "max(count) AS busiest_month")).collect()
+
+
+def _distinct_in_order(points: DataFrame, loads: list[Row]) -> DataFrame:
+    """Drop repeats and lay the rest out for writing, with one shuffle and one sort.
+
+    Each partition of the table gets as many tasks as its load needs, so that a task writes a single file.
+    """
+    shares, n_tasks, task_bytes = [], 0, advised_bytes(points)
+    for load in loads:
+        share = math.ceil(load.n_rows * _POINT_BYTES / task_bytes)
+        shares.append((load.year, load.bucket, n_tasks, share))
+        n_tasks += share
+    # However many points there are, this has at most STATION_BUCKETS rows a year.
+    layout = small_table(points.sparkSession, shares, "year int, bucket int, first_task int, share int")
+    point = "station_id, observed_at, temperature_celsius"
+    return (
+        points.join(F.broadcast(layout), ["year", "bucket"])
+        # Adding zero turns -0.0 into 0.0, so that the stored value does not depend on which came first.
+        .withColumn("temperature_celsius", F.col("temperature_celsius") + 0.0)
+        .selectExpr(f"first_task + pmod(hash({point}), share) AS task", "* EXCEPT (first_task, share)")
+        .repartitionById(max(n_tasks, 1), "task")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY year, bucket, month, {point}, task ORDER BY task) AS copy")
+        .where("copy = 1")
+        .select(*points.columns)
+    )

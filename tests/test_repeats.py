@@ -3,13 +3,16 @@
 import re
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from frostline import storage
 from frostline.operators import cleaning, joins, slices
 from frostline.plans import checks
 from frostline.queries import quality, quality_sql
-from frostline.sources.tables import read_table
+from frostline.sources.tables import read_table, stream_table
+from frostline.streaming import readings as streams
 from tests.support import INF, NAN, add_file, assert_same_rows, at, reading, rows, run_sql, table
 
 
@@ -111,3 +114,50 @@ def test_a_window_over_slices_needs_no_shuffle_when_a_station_is_busy(spark, sam
     points = slices.distinct_points(read_table(spark, sample_dir, "observations"), rows_per_slice=100)
     after_union, union, _ = plan_of(points.selectExpr(f"lag(observed_at) {slices.IN_SLICE}")).partition("Union")
     assert union and "Exchange" not in after_union
+
+
+def append_distinct(spark, folder, arriving):
+    add_file(folder, "observations", arriving)
+    return streams.append_distinct(stream_table(spark, str(folder), "observations"), str(folder / "job")).result()
+
+
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def test_a_batch_is_made_distinct_and_laid_out_in_one_shuffle(large, tmp_path, written_plans):
+    assert append_distinct(large, tmp_path, deliveries([1.0, 1.0, 2.0])).count() == 2
+    assert [plan.count("- Exchange") for plan in written_plans] == [1]
+    assert append_distinct(large, tmp_path, deliveries([2.0, 3.0, 3.0])).count() == 3
+    assert "Exchange" not in written_plans[1]
+
+
+def test_a_flood_of_one_reading_is_combined_before_it_is_shuffled(spark, tmp_path, written_plans, monkeypatch):
+    monkeypatch.setattr(streams, "ROWS_PER_SLICE", 100)
+    assert rows(append_distinct(spark, tmp_path, deliveries([1.0] * 101, [2.0] * 2)), "station_id") == [(0,), (1,)]
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", written_plans[0])
+
+
+def test_a_large_partition_of_distinct_readings_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "12k")
+    append_distinct(session, tmp_path, deliveries([value / 100 for value in range(2000)]))
+    sizes = [pq.read_metadata(part).num_rows for part in tmp_path.glob("job/table/year=2023/bucket=*/part-*")]
+    assert len(sizes) == 4 and sum(sizes) == 2000 and max(sizes) < 600
+
+
+def test_odd_readings_are_appended_once(large, tmp_path):
+    assert rows(append_distinct(large, tmp_path, [*deliveries([None, NAN, INF]), reading(1, None, 1.0)])) == []
+    append_distinct(large, tmp_path, deliveries([-0.0], [0.0, -0.0, 1.0]) + [reading(None, "2023-01-01", 5.0)] * 2)
+    stored = append_distinct(large, tmp_path, deliveries([0.0, -0.0], [1.0, 2.0, 2.0]))
+    assert stored.columns == ["station_id", "observed_at", "temperature_celsius"]
+    found = rows(stored, "station_id", "string(temperature_celsius)")
+    assert found == [(None, "5.0"), (0, "0.0"), (1, "0.0"), (1, "1.0"), (1, "2.0")]
